@@ -1,0 +1,35 @@
+"""Adding up one numpy array per task."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemap.functions.arrays import to_lists, to_matrix
+
+_STRIP = 16
+
+
+def sum_over_tasks(
+    frame: DataFrame, accumulate: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Run ``accumulate`` on every partition and return the sum of the arrays it gives.
+
+    The arrays are cut into strips and added by an ordinary aggregation, so only one array of ``shape`` is
+    collected however many tasks there are. The caller must have checked that size.
+    """
+    size = int(np.prod(shape))
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strips = np.pad(accumulate(batches).ravel(), (0, -size % _STRIP)).reshape(-1, _STRIP)
+        used = np.flatnonzero(strips.any(axis=1))
+        yield pa.record_batch({"strip": used, "cells": to_lists(strips[used])})
+
+    sums = ", ".join(f"sum(cells[{index}])" for index in range(_STRIP))
+    partial = frame.mapInArrow(emit, "strip bigint, cells array<double>")
+    added = partial.groupBy("strip").agg(F.expr(f"array({sums}) AS cells")).toArrow()
+    total = np.zeros((-(-size // _STRIP), _STRIP))
+    total[added["strip"].to_numpy()] = to_matrix(added["cells"], _STRIP)
+    return total.ravel()[:size].reshape(shape)
