@@ -1,4 +1,4 @@
-"""Whole batch jobs: they take paths and table names, store their output and return a ``Result``.
+"""Whole jobs: they take paths and table names, store their output and return a ``Result``.
 
 Steps run one after another and the first failure ends the job. Bad input goes to a ``quarantine`` table in the
 output folder, or fails the job if it is ``strict``.

@@ -1,25 +1,15 @@
 """Bringing stored ratings and a stored matrix up to date with new events."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tastemap.operators.cooccurrence import MATRIX_SCHEMA, build_matrix, matrix_increments
-from tastemap.operators.joins import keep_keys
-from tastemap.operators.ratings import (
-    TALLY_SCHEMA,
-    current_ratings,
-    tally,
-    usable,
-    usable_events,
-    users_of,
-    with_faults,
-)
+from tastemap.operators.ratings import current_ratings, usable, usable_events, with_faults
 from tastemap.plans.result import QUARANTINE, Result, finish
 from tastemap.runtime.files import refuse_existing
 from tastemap.runtime.scratch import materialize, scratch_path
 from tastemap.sources.quarantine import screen
 from tastemap.sources.tables import read_as
-from tastemap.sources.versions import BatchTable, is_published, publish, read_current, sum_per
+from tastemap.sources.versions import BatchTable, is_published, publish, read_current
+from tastemap.streaming.matrix import StoredMatrix
 
 
 def merge_feed(
@@ -42,37 +32,6 @@ def merge_feed(
     return finish("merge_feed", merged.drop("event_id"), table=table_path, quarantine=quarantine_path)
 
 
-class StoredMatrix:
-    """A co-occurrence matrix that grows by numbered batches of ratings and always equals a full rebuild."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.entries = BatchTable(spark, f"{path}/matrix", MATRIX_SCHEMA, sum_per("item_a", "item_b"))
-        self.histories = BatchTable(spark, f"{path}/histories", TALLY_SCHEMA, sum_per("user_id", "item_id"))
-
-    def add(self, batch_id: int, ratings: DataFrame) -> None:
-        """Add a batch. Numbers run from 0 without gaps, and adding a number again changes nothing."""
-        expected = len(self.histories.batches())
-        if batch_id < expected:
-            return
-        if batch_id > expected:
-            raise ValueError(f"Batch {expected} has to be added before batch {batch_id}.")
-        added = tally(ratings)
-        if batch_id == 0:
-            increments = build_matrix(added)
-        else:
-            earlier = self.histories.read(batch_id - 1, narrow=keep_keys(users_of(added.frame)))
-            increments = matrix_increments(earlier, added.frame)
-        # The histories go last: they mark the batch as done.
-        self.entries.commit(batch_id, increments)
-        self.histories.commit(batch_id, added.frame)
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The entries that one batch changed, with ``n_before`` and ``n_after``."""
-        before = self.entries.read(batch_id - 1).withColumnRenamed("n", "n_before")
-        changed = self.entries.read_batch(batch_id).join(before, ["item_a", "item_b"], "left").fillna(0, "n_before")
-        return changed.select("item_a", "item_b", "n_before", (F.col("n_before") + F.col("n")).alias("n_after"))
-
-
 def store_matrix(spark: SparkSession, ratings_path: str, matrix_path: str) -> Result:
     """Start a stored matrix from a ratings table, as its batch 0."""
     stored = StoredMatrix(spark, matrix_path)

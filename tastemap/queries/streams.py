@@ -2,25 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemap.plans import streams
 from tastemap.queries import sql
+from tastemap.queries.inputs import cell_table
 from tastemap.runtime.scratch import scratch_path
-from tastemap.sources.models import load_model
-from tastemap.sources.tables import read_table, table_path
-from tastemap.streaming.factors import FactorRefresh
-from tastemap.streaming.feed import Cooccurrence, DailyItemRatings, ModelError, UserVectors
-from tastemap.streaming.ingest import CellRecords, RatingImport
-from tastemap.streaming.inputs import stream_lines, stream_table
-from tastemap.streaming.recommendations import RefreshedLists, RequestAnswers
-
-
-def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, name), name)
+from tastemap.sources.tables import table_path
 
 
 def stream_ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import rating lines as they arrive, each exactly once, quarantining the bad ones."""
-    job = RatingImport(spark, scratch_path(spark, "stream"))
-    return job.catch_up(stream_lines(spark, table_path(data_dir, "rating_lines")))
+    return streams.follow_rating_files(spark, table_path(data_dir, "rating_lines"), scratch_path(spark, "stream")).rows
 
 
 INGESTED_RATINGS_SQL = f"""
@@ -30,8 +21,8 @@ WITH {sql.TYPED_LINES} SELECT file_name, user_id, item_id, rating FROM typed_lin
 
 def stream_cell_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep rating records current while cell writes arrive late and out of order."""
-    job = CellRecords(spark, scratch_path(spark, "stream"), read_table(spark, data_dir, "rating_cells"))
-    return job.catch_up(_arriving(spark, data_dir, "cell_puts"))
+    puts = table_path(data_dir, "cell_puts")
+    return streams.follow_puts(spark, puts, cell_table(spark, data_dir), scratch_path(spark, "stream")).rows
 
 
 WRITTEN_RECORDS_SQL = f"""
@@ -43,7 +34,7 @@ FROM cell_puts LEFT JOIN records USING (row_key) GROUP BY ALL
 
 def stream_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every user's rating vector current from the feed."""
-    return UserVectors(spark, scratch_path(spark, "stream")).catch_up(_arriving(spark, data_dir, "rating_feed"))
+    return streams.follow_user_vectors(spark, table_path(data_dir, "rating_feed"), scratch_path(spark, "stream")).rows
 
 
 FEED_VECTORS_SQL = f"""
@@ -55,7 +46,7 @@ FROM feed GROUP BY user_id
 
 def stream_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the co-occurrence matrix current from the feed."""
-    return Cooccurrence(spark, scratch_path(spark, "stream")).catch_up(_arriving(spark, data_dir, "rating_feed"))
+    return streams.follow_matrix(spark, table_path(data_dir, "rating_feed"), scratch_path(spark, "stream")).rows
 
 
 FEED_MATRIX_SQL = f"WITH {sql.EVENTS}, used AS (SELECT * FROM feed), {sql.MATRIX} SELECT * FROM matrix"
@@ -63,7 +54,7 @@ FEED_MATRIX_SQL = f"WITH {sql.EVENTS}, used AS (SELECT * FROM feed), {sql.MATRIX
 
 def stream_daily_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each item's ratings per day, correcting past days when events come late."""
-    return DailyItemRatings(spark, scratch_path(spark, "stream")).catch_up(_arriving(spark, data_dir, "rating_feed"))
+    return streams.follow_daily_ratings(spark, table_path(data_dir, "rating_feed"), scratch_path(spark, "stream")).rows
 
 
 DAILY_RATINGS_SQL = f"""
@@ -76,8 +67,8 @@ FROM feed WHERE rated_at IS NOT NULL GROUP BY ALL
 
 def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the saved model's error and coverage on the feed day by day, to know when to retrain."""
-    job = ModelError(spark, scratch_path(spark, "stream"), load_model(spark, data_dir))
-    return job.catch_up(_arriving(spark, data_dir, "rating_feed"))
+    feed = table_path(data_dir, "rating_feed")
+    return streams.follow_model_error(spark, feed, data_dir, scratch_path(spark, "stream")).rows
 
 
 DAILY_ERRORS_SQL = f"""
@@ -92,8 +83,8 @@ FROM errors GROUP BY received_on
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each arriving request with the model's ten best items besides the one being looked at."""
-    job = RequestAnswers(spark, scratch_path(spark, "stream"), load_model(spark, data_dir))
-    return job.catch_up(_arriving(spark, data_dir, "serve_requests"))
+    requests = table_path(data_dir, "serve_requests")
+    return streams.follow_requests(spark, requests, data_dir, scratch_path(spark, "stream")).rows
 
 
 REQUEST_ANSWERS_SQL = f"""
@@ -107,8 +98,8 @@ SELECT request_id, rank, item_id, score FROM {sql.top("options", "request_id", "
 
 def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a user's co-occurrence top ten whenever they rate something, between rebuilds of the matrix."""
-    job = RefreshedLists(spark, scratch_path(spark, "stream"), read_table(spark, data_dir, "ratings"))
-    return job.catch_up(_arriving(spark, data_dir, "rating_feed"))
+    feed, ratings = table_path(data_dir, "rating_feed"), table_path(data_dir, "ratings")
+    return streams.follow_recommendations(spark, feed, ratings, scratch_path(spark, "stream")).rows
 
 
 REFRESHED_LISTS_SQL = f"""
@@ -124,6 +115,5 @@ FROM {sql.top_items("scores ANTI JOIN known USING (user_id, item_id)")}
 
 def stream_als_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the saved model learn from the feed; return the latest vectors, each with the version that set it."""
-    model, ratings = load_model(spark, data_dir), read_table(spark, data_dir, "ratings")
-    job = FactorRefresh(spark, scratch_path(spark, "stream"), model, ratings)
-    return job.catch_up(_arriving(spark, data_dir, "rating_feed"))
+    feed, ratings = table_path(data_dir, "rating_feed"), table_path(data_dir, "ratings")
+    return streams.follow_factors(spark, feed, ratings, data_dir, scratch_path(spark, "stream")).rows

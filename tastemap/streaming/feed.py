@@ -8,10 +8,10 @@ from tastemap.operators.joins import keep_keys
 from tastemap.operators.ratings import RATING_COLUMNS, usable_events, users_of
 from tastemap.operators.serving import predict
 from tastemap.operators.vectors import vectors_by_user
-from tastemap.plans.updates import StoredMatrix
 from tastemap.sources.models import FactorModel
 from tastemap.sources.versions import latest_per, sum_per
 from tastemap.streaming.job import StreamJob
+from tastemap.streaming.matrix import StoredMatrix
 
 _LATE_AFTER_MICROS = SECONDS_PER_DAY * 10**6
 

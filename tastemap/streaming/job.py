@@ -65,8 +65,3 @@ class StreamJob(ABC):
         writer = writer.foreachBatch(lambda batch, batch_id: self.process(materialize(batch).frame, batch_id))
         with _state_on_disk(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
-
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has arrived and return the result."""
-        self.start(stream).awaitTermination()
-        return self.read()
