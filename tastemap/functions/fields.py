@@ -1,5 +1,7 @@
 """Reading ids and numbers from text, and writing them back."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def decimal_text(number: Column) -> Column:
 
 def split_fields(text: Column, separator: str, count: int) -> list[Column]:
     """The first ``count`` fields of ``text``, null where it has fewer. The rest is not split at all."""
-    fields = F.split(text, separator, count + 1)
+    fields = F.split(text, re.escape(separator), count + 1)
     return [F.get(fields, index) for index in range(count)]
 
 

@@ -113,8 +113,9 @@ def top_matches(
     """
     spark = subjects.spark
     subject, candidate = subjects.frame.columns[0], candidates.frame.columns[0]
+    # The second alias keeps the sides apart when both come from one table.
     subjects = subjects.select(F.col(subject).alias("subject"), "features")
-    candidates = candidates.select(F.col(candidate).alias("candidate"), "features")
+    candidates = candidates.select(F.col(candidate).alias("candidate"), F.col("features").alias("features"))
     if skip is not None:
         pairs = skip.selectExpr(f"{subject} AS subject", f"{candidate} AS candidate").distinct()
         skip = lookup_join(pairs, candidates.select("candidate"), ["candidate"], "semi")
