@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The accepted spellings of an id and of a rating. Nothing is trimmed, and there are no exponents.
@@ -41,12 +41,24 @@ def decimal_text(number: Column) -> Column:
     return F.when(usual, number.cast("string")).otherwise(spelled_out)
 
 
-def split_fields(text: Column, separator: str, count: int) -> list[Column]:
-    """The first ``count`` fields of ``text``, null where it has fewer. The rest is not split at all."""
-    fields = F.split(text, re.escape(separator), count + 1)
-    return [F.get(fields, index) for index in range(count)]
+def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that filters will test.
+
+    The optimizer copies a plain projection into every filter above it, which would split and parse each line
+    several times over. It does not look through a generator, even one that yields a single row.
+    """
+    return frame.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))
+
+
+def split_fields(frame: DataFrame, text: Column, separator: str, count: int) -> tuple[DataFrame, list[Column]]:
+    """Split ``text`` into the column ``fields``. Returns the first ``count``, each null where there are fewer.
+
+    What follows them is not split, and stays in one further field.
+    """
+    split = evaluate_once(frame, fields=F.split(text, re.escape(separator), count + 1))
+    return split, [F.get("fields", index) for index in range(count)]
 
 
 def folder_name(path: Column) -> Column:
     """The name of the folder that directly holds a file; empty for a bare file name."""
-    return F.coalesce(F.try_element_at(F.split(path, "/"), F.lit(-2)), F.lit(""))
+    return F.when(path.contains("/"), F.substring_index(F.substring_index(path, "/", -2), "/", 1)).otherwise("")

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.arrays import runs, to_lists, to_matrix, whole_runs
+from tastemap.operators.blocks import Blocks
 from tastemap.operators.joins import ROW_BYTES, lookup_join
-from tastemap.operators.reduction import sum_over_tasks
 from tastemap.runtime.limits import fits_broadcast, task_count
 from tastemap.runtime.scratch import Counted, counted, materialize
 from tastemap.sources.models import DEFAULT_RANK, FactorModel
@@ -198,8 +198,7 @@ def _alternate_by_broadcast(
     spark = tallies.spark
     sum_slices = _slices([settings.n_sums for settings in grid])
     n_sums = sum_slices[-1].stop
-    spread = tallies.frame.repartition(task_count(spark, tallies.rows * n_sums / _SUMS_PER_ROW), "user_id")
-    by_user = materialize(spread.sortWithinPartitions("user_id", "item_id")).frame
+    by_user = Blocks(tallies.frame, ["user_id", "item_id"], task_count(spark, tallies.rows * n_sums / _SUMS_PER_ROW))
 
     start = items.frame.toArrow().sort_by("item_id")
     item_ids = start["item_id"].to_numpy()
@@ -207,12 +206,12 @@ def _alternate_by_broadcast(
     for _ in range(grid[0].iterations):
         previous = vectors
         shared = spark.sparkContext.broadcast((item_ids, vectors))
-        sums = sum_over_tasks(by_user, _Pass(shared, grid).item_sums, (len(item_ids) + 1, n_sums))
+        sums = by_user.sum(_Pass(shared, grid).item_sums, (len(item_ids) + 1, n_sums))
         shared.destroy()
         vectors = np.hstack([_solve(sums[:-1, at], settings, sums[-1, at]) for settings, at in zip(grid, sum_slices)])
 
     shared = spark.sparkContext.broadcast((item_ids, vectors if refit_users else previous))
-    users = materialize(by_user.mapInArrow(_Pass(shared, grid).user_vectors, _vector_schema("user_id")))
+    users = materialize(by_user.map(_Pass(shared, grid).user_vectors, _vector_schema("user_id")))
     shared.destroy()
     fitted = pa.table(_vector_batch("item_id", item_ids, sums[:-1, -1], vectors))
     return users.frame, materialize(spark.createDataFrame(fitted, _vector_schema("item_id"))).frame

@@ -22,7 +22,7 @@ def fit_biases(tallies: Counted, penalty: float = 5.0, tolerance: float = 5e-4)
         centered.groupBy("user_id").agg(F.sum("n_ratings").alias("user_n"), F.sum("excess").alias("user_excess"))
     )
     share = F.col("n_ratings") / (F.col("user_n") + penalty)
-    links = materialize(lookup_join(centered, users, ["user_id"]).withColumn("share", share)).frame
+    links = materialize_table(lookup_join(centered, users, ["user_id"]).withColumn("share", share)).frame
 
     equations = links.groupBy("item_id").agg(
         F.expr("sum(n_ratings) AS n_ratings"),

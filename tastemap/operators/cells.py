@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.functions.fields import NUMBER_PATTERN, matches, parse_id, parse_number
-from tastemap.operators.ranking import number_rows
+from tastemap.functions.fields import NUMBER_PATTERN, evaluate_once, matches, parse_id, parse_number
+from tastemap.operators.ranking import number_lines, number_rows
 from tastemap.sources.catalog import CELL_COLUMNS, CELL_KEY
+from tastemap.sources.quarantine import first_fault
 
 # How a rating is laid out: its row key prefix, its column family and the qualifier of each field.
 ROW_KEY_PREFIX = "row"
@@ -22,14 +23,14 @@ def _row_key(number: str) -> Column:
 def key_lines(accepted: DataFrame) -> DataFrame:
     """Give accepted upload lines the ``row_key`` ``row1``, ``row2``, ... by file name and line order."""
     fields = accepted.select("file_name", "position", *QUALIFIERS)
-    numbered = number_rows(fields, ["file_name", "position"], "row_no")
+    numbered = number_lines(fields, "row_no")
     return numbered.select(_row_key("row_no").alias("row_key"), *QUALIFIERS)
 
 
 def trace_row_keys(parsed: DataFrame) -> DataFrame:
     """Every upload line with its number in its file and, unless it is rejected, its row key and fields."""
     flagged = parsed.select("file_name", "position", F.col("fault").isNull().alias("accepted"), *QUALIFIERS)
-    in_file = number_rows(flagged, ["position"], "line_no", within=["file_name"])
+    in_file = number_lines(flagged, "line_no", within=["file_name"])
     in_table = number_rows(in_file, ["file_name", "line_no"], "row_no", within=["accepted"])
     loaded = {"row_key": _row_key("row_no"), **{field: F.col(field) for field in QUALIFIERS}}
     return in_table.select(
@@ -55,20 +56,14 @@ def cells_to_records(cells: DataFrame) -> DataFrame:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add typed fields, null where invalid, and the ``fault`` of records that make no rating."""
-    typed = records.withColumns(
-        {
-            "user_id": parse_id(records.user_text),
-            "item_id": parse_id(records.item_text),
-            "rating": parse_number(records.rating_text),
-            "ts": parse_id(records.time_text),
-        }
+    typed = evaluate_once(
+        records,
+        user_id=parse_id(records.user_text),
+        item_id=parse_id(records.item_text),
+        rating=parse_number(records.rating_text),
     )
-    fault = (
-        F.when(F.expr(" OR ".join(f"{field} IS NULL" for field in RECORD_FIELDS)), "missing_cell")
-        .when(typed.user_id.isNull() | typed.item_id.isNull(), "bad_id")
-        .when(typed.rating.isNull(), "bad_rating")
-    )
-    return typed.withColumn("fault", fault)
+    fault = first_fault(missing_cell=RECORD_FIELDS, bad_id=["user_id", "item_id"], bad_rating=["rating"])
+    return typed.withColumns({"ts": parse_id(records.time_text), "fault": fault})
 
 
 def record_lines(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators.joins import ROW_BYTES, lookup_join
 from tastemap.runtime.limits import fits_broadcast
-from tastemap.runtime.scratch import Counted, materialize
+from tastemap.runtime.scratch import Counted, materialize, materialize_table
 
 _ITERATIONS_PER_PLAN = 5
 
@@ -20,7 +20,7 @@ def pagerank(matrix: Counted, iterations: int = 20, damping: float = 0.85) -> Da
     strength = F.expr("sum(if(item_a != item_b, double(n), NULL)) AS strength")
     items = materialize(matrix.frame.groupBy("item_a").agg(strength), alone=F.expr("count_if(strength IS NULL)"))
     weighted = lookup_join(matrix.frame.where("item_a != item_b"), items, ["item_a"])
-    links = materialize(weighted.selectExpr("item_a AS item_id", "item_b AS target", "n / strength AS share"))
+    links = materialize_table(weighted.selectExpr("item_a AS item_id", "item_b AS target", "n / strength AS share"))
 
     def at_value(condition: str, value: float) -> DataFrame:
         return items.frame.where(condition).select(F.col("item_a").alias("item_id"), F.lit(value).alias("centrality"))

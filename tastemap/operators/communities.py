@@ -32,7 +32,7 @@ def find_communities(tallies: Counted, tolerance: float = 0.04) -> Communities:
     Nodes only ever join a neighbour, so no community spans two islands of the graph.
     """
     # The weightless diagonal keeps unlinked items in the graph and lets every node consider staying put.
-    links = materialize(
+    links = materialize_table(
         build_matrix(once_per_pair(tallies)).selectExpr(
             "item_a AS node", "item_b AS target", "if(item_a = item_b, 0D, double(n)) AS weight"
         ),
@@ -47,7 +47,7 @@ def find_communities(tallies: Counted, tolerance: float = 0.04) -> Communities:
             break
         items = materialize(_relabel(items.frame, "node", members))
         merged = _relabel(_relabel(links.frame, "node", members), "target", members)
-        links = materialize(merged.groupBy("node", "target").agg(F.sum("weight").alias("weight")))
+        links = materialize_table(merged.groupBy("node", "target").agg(F.sum("weight").alias("weight")))
 
     groups = items.frame.groupBy("node").agg(
         F.min("item_id").alias("community_id"), F.count("*").alias("community_size")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.fields import is_finite
 from tastemap.operators.ranking import top_per_group
-from tastemap.runtime.scratch import Counted, materialize
+from tastemap.runtime.scratch import Counted, materialize, materialize_table
 
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 TALLY_SCHEMA = "user_id bigint, item_id bigint, n_ratings bigint, rating_sum double"
@@ -45,7 +45,7 @@ def tally(ratings: DataFrame) -> Counted:
     Both recommenders depend on ratings only through these tallies. Repeats collapse before the shuffle, and no
     user keeps more rows than there are items.
     """
-    return materialize(sum_by_pair(ratings))
+    return materialize_table(sum_by_pair(ratings))
 
 
 def once_per_pair(tallies: Counted) -> Counted:
@@ -57,7 +57,7 @@ def latest_items(ratings: DataFrame, k: int) -> Counted:
     """Tallies of each user's ``k`` most recently rated items, once each. Unknown times are the oldest."""
     dated = ratings.groupBy("user_id", "item_id").agg(F.max("ts").alias("ts"))
     kept = top_per_group(dated, "user_id", [F.desc_nulls_last("ts"), "item_id"], k)
-    return once_per_pair(materialize(kept.select("user_id", "item_id")))
+    return once_per_pair(materialize_table(kept.select("user_id", "item_id")))
 
 
 def users_of(rows: DataFrame) -> Counted:

@@ -18,8 +18,9 @@ def vector_segments(entries: DataFrame, key: str, index: str, value: str, value_
     distinct = entries.groupBy(key, index, value).agg(F.count("*").alias("copies"))
     entry = F.concat_ws(":", index, value_text)
     text = F.concat(entry, F.repeat(F.concat(F.lit(","), entry), (F.col("copies") - 1).cast("int")))
-    in_order = F.sort_array(F.collect_list(F.struct(index, value, text.alias("text"))))
-    return distinct.groupBy(key, F.shiftright(index, _SEGMENT_BITS).alias("segment")).agg(
+    rendered = distinct.withColumn("entry", F.struct(index, value, text.alias("text")))
+    in_order = F.sort_array(F.collect_list("entry"))
+    return rendered.groupBy(key, F.shiftright(index, _SEGMENT_BITS).alias("segment")).agg(
         F.sum("copies").alias("n_entries"), F.array_join(in_order["text"], ",").alias("entries")
     )
 

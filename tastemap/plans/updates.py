@@ -35,7 +35,7 @@ def merge_feed(
 def store_matrix(spark: SparkSession, ratings_path: str, matrix_path: str) -> Result:
     """Start a stored matrix from a ratings table, as its batch 0."""
     stored = StoredMatrix(spark, matrix_path)
-    if stored.histories.batches():
+    if stored.entries.batches():
         refuse_existing(spark, matrix_path)
     stored.add(0, usable(read_as(spark, ratings_path, "ratings")))
     return finish("store_matrix", stored.entries.read(), matrix=matrix_path)

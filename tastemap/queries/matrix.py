@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemap.operators.cooccurrence import build_matrix, measure_matrix, similarity_measures, top_neighbors
 from tastemap.operators.itemsets import frequent_pairs, frequent_triples
-from tastemap.operators.ranking import number_rows
+from tastemap.operators.ranking import number_lines
 from tastemap.operators.ratings import latest_items
 from tastemap.operators.vectors import neighbor_lists, vectors_by_item, vectors_by_user
 from tastemap.plans.cooccurrence import write_sorted_stages
@@ -66,7 +66,7 @@ def key_ordered_output(spark: SparkSession, data_dir: str) -> DataFrame:
         "position",
         F.substring_index("line_text", "\t", 1).alias("line_key"),
     )
-    return number_rows(keys, ["file_name", "position"], "line_no", ["stage"]).select("stage", "line_no", "line_key")
+    return number_lines(keys, "line_no", within=["stage"]).select("stage", "line_no", "line_key")
 
 
 SORTED_KEYS_SQL = f"""

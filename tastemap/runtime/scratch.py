@@ -45,8 +45,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that does not exist yet."""
-    return f"{_shared_folder(spark).rstrip('/')}/tastemap-{label}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. Each application has a subfolder, which can expire as a whole."""
+    return f"{_shared_folder(spark).rstrip('/')}/tastemap-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def counted(frame: DataFrame) -> Counted:
@@ -70,10 +70,10 @@ def materialize(frame: DataFrame, **totals: Column) -> Counted:
 
 
 def materialize_table(frame: DataFrame, **totals: Column) -> Counted:
-    """Like :func:`materialize`, but through a Parquet table.
+    """Like :func:`materialize`, but through a Parquet table: slower to write and faster to read many times.
 
-    A checkpoint inherits the optimizer's size estimate, which loops with self-joins square on every turn
-    until planning itself stalls. A table resets the estimate to the true size.
+    It also has a true size. A checkpoint inherits the optimizer's estimate, which a loop with self-joins squares
+    on every turn until planning itself stalls.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "step")

@@ -24,8 +24,9 @@ def archive_schema(file_column: str) -> str:
 
 def source_file(file_column: str) -> Column:
     """``file_name`` or ``file_path`` of the text file being scanned, without URL escapes."""
-    escaped = F.replace(F.col(f"_metadata.{file_column}"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias(file_column)
+    name = F.col(f"_metadata.{file_column}")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name).alias(file_column)
 
 
 def _read(spark: SparkSession, paths: Sequence[str], file_column: str, recursive: bool) -> DataFrame:

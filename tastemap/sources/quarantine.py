@@ -3,7 +3,10 @@
 Parsers keep every row and name what is wrong with it in a ``fault`` column, which is null for good rows.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tastemap.runtime.files import write_once
 
@@ -14,6 +17,11 @@ class BadInputError(ValueError):
     """A job in strict mode met a bad row."""
 
 
+def first_fault(**required: Sequence[Column | str]) -> Column:
+    """The name of the first argument that has a null among its columns."""
+    return F.coalesce(*(F.when(F.isnull(column), name) for name, columns in required.items() for column in columns))
+
+
 def good_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("fault IS NULL").drop("fault")
 

@@ -6,36 +6,25 @@ Every parser adds its columns and a ``fault`` to the lines it is given; see ``qu
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.functions.fields import parse_id, parse_number, split_fields
+from tastemap.functions.fields import evaluate_once, parse_id, parse_number, split_fields
+from tastemap.sources.quarantine import first_fault
 
 UPLOAD_FIELDS = ("user_text", "item_text", "rating_text", "time_text")
 
 
 def parse_rating_lines(lines: DataFrame, separator: str = "\t") -> DataFrame:
     """Read ``user, item, rating[, ts]``. A bad ``ts`` becomes null, and further fields are ignored."""
-    user, item, rating, ts = split_fields(lines.line_text, separator, 4)
-    typed = lines.withColumns(
-        {
-            "user_id": parse_id(user),
-            "item_id": parse_id(item),
-            "rating": parse_number(rating),
-            "ts": parse_id(ts),
-        }
-    )
-    fault = (
-        F.when(rating.isNull(), "short")
-        .when(typed.user_id.isNull() | typed.item_id.isNull(), "bad_id")
-        .when(typed.rating.isNull(), "bad_rating")
-    )
-    return typed.withColumn("fault", fault)
+    split, (user, item, rating, ts) = split_fields(lines, lines.line_text, separator, 4)
+    typed = evaluate_once(split, user_id=parse_id(user), item_id=parse_id(item), rating=parse_number(rating))
+    fault = first_fault(short=[rating], bad_id=["user_id", "item_id"], bad_rating=["rating"])
+    return typed.withColumns({"ts": parse_id(ts), "fault": fault}).drop("fields")
 
 
 def parse_id_lines(lines: DataFrame) -> DataFrame:
     """Read only the user and the item of rating lines, for jobs that have no use for the rating."""
-    user, item = split_fields(lines.line_text, "\t", 2)
-    typed = lines.withColumns({"user_id": parse_id(user), "item_id": parse_id(item)})
-    fault = F.when(item.isNull(), "short").when(typed.user_id.isNull() | typed.item_id.isNull(), "bad_id")
-    return typed.withColumn("fault", fault)
+    split, (user, item) = split_fields(lines, lines.line_text, "\t", 2)
+    typed = evaluate_once(split, user_id=parse_id(user), item_id=parse_id(item))
+    return typed.withColumn("fault", first_fault(short=[item], bad_id=["user_id", "item_id"])).drop("fields")
 
 
 def parse_upload_lines(lines: DataFrame) -> DataFrame:
@@ -43,9 +32,8 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
 
     Empty fields count, except at the end of the line.
     """
-    fields = split_fields(F.rtrim(lines.line_text), " ", len(UPLOAD_FIELDS))
-    fault = F.when(fields[-1].isNull(), "short")
-    return lines.withColumns({**dict(zip(UPLOAD_FIELDS, fields)), "fault": fault})
+    split, fields = split_fields(lines, F.rtrim(lines.line_text), " ", len(UPLOAD_FIELDS))
+    return split.withColumns({**dict(zip(UPLOAD_FIELDS, fields)), "fault": first_fault(short=fields)}).drop("fields")
 
 
 def parse_title_lines(lines: DataFrame) -> DataFrame:
@@ -54,7 +42,6 @@ def parse_title_lines(lines: DataFrame) -> DataFrame:
     ``lookup_key`` is the key as a double. ``item_id`` is its exact value if it is a whole number, which a
     double cannot tell for ids beyond 53 bits.
     """
-    key, title = split_fields(lines.line_text, "\t", 2)
-    item_id = parse_id(F.regexp_replace(key, r"[.]0+\z", ""))
-    typed = lines.withColumns({"lookup_key": parse_number(key), "item_id": item_id, "title": title})
-    return typed.withColumn("fault", F.when(title.isNull(), "short").when(typed.lookup_key.isNull(), "bad_key"))
+    split, (key, title) = split_fields(lines, lines.line_text, "\t", 2)
+    typed = evaluate_once(split, lookup_key=parse_number(key), item_id=parse_id(F.regexp_replace(key, r"[.]0+\z", "")))
+    return typed.withColumns({"title": title, "fault": first_fault(short=[title], bad_key=["lookup_key"])}).drop("fields")

@@ -6,8 +6,9 @@ Writers refuse an existing folder. Parsers add their columns and a ``fault``; se
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.functions.fields import decimal_text, parse_id, parse_number, split_fields
+from tastemap.functions.fields import decimal_text, evaluate_once, parse_id, parse_number, split_fields
 from tastemap.sources.lines import write_lines
+from tastemap.sources.quarantine import first_fault
 
 # The folder names, with the lines that each holds.
 USER_VECTORS = "output1"  # user<TAB>item:rating,item:rating,...
@@ -75,9 +76,9 @@ def _read_triples(spark: SparkSession, path: str, first: str, second: str, value
 
 
 def _halves(text: Column) -> tuple[Column, Column]:
-    """What precedes and what follows the first colon."""
-    parts = F.split(text, ":", 2)
-    return F.get(parts, 0), F.get(parts, 1)
+    """What precedes and what follows the first colon; without one, the second half is empty."""
+    first = F.substring_index(text, ":", 1)
+    return first, F.substr(text, F.length(first) + 2)
 
 
 def parse_vector_lines(lines: DataFrame) -> DataFrame:
@@ -90,19 +91,12 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
         item, rating = _halves(text)
         return F.struct(parse_id(item).alias("item_id"), parse_number(rating).alias("rating"))
 
-    parts = F.split(lines.line_text, "\t", 2)
-    typed = lines.where(lines.source == USER_VECTORS).withColumns(
-        {
-            "user_id": parse_id(F.get(parts, 0)),
-            "entries": F.transform(F.split(F.get(parts, 1), ","), parse_entry),
-        }
-    )
-    fault = (
-        F.when(F.size(parts) < 2, "short")
-        .when(typed.user_id.isNull(), "bad_id")
-        .when(F.exists("entries", lambda entry: entry.item_id.isNull() | entry.rating.isNull()), "bad_entry")
-    )
-    return typed.withColumn("fault", fault)
+    split, (user,) = split_fields(lines.where(lines.source == USER_VECTORS), lines.line_text, "\t", 1)
+    entries = F.transform(F.split(F.get("fields", 1), ","), parse_entry)
+    typed = evaluate_once(split, user_id=parse_id(user), entries=entries)
+    has_bad_entry = F.exists("entries", lambda entry: entry.item_id.isNull() | entry.rating.isNull())
+    fault = F.coalesce(first_fault(short=["entries"], bad_id=["user_id"]), F.when(has_bad_entry, "bad_entry"))
+    return typed.withColumn("fault", fault).drop("fields")
 
 
 def parse_scoring_lines(lines: DataFrame) -> DataFrame:
@@ -110,31 +104,26 @@ def parse_scoring_lines(lines: DataFrame) -> DataFrame:
 
     The last two are the second item and the count of a matrix line, or the user and the rating otherwise.
     """
-    key, value = split_fields(lines.line_text, "\t", 2)
+    split, (key, value) = split_fields(lines.where(lines.source.isin(MATRIX, ITEM_RATINGS)), lines.line_text, "\t", 2)
     (item_a, item_b), (user, rating) = _halves(key), _halves(value)
-    in_matrix = lines.source == MATRIX
-    typed = lines.where(lines.source.isin(MATRIX, ITEM_RATINGS)).withColumns(
-        {
-            "item_id": parse_id(F.when(in_matrix, item_a).otherwise(key)),
-            "other_id": parse_id(F.when(in_matrix, item_b).otherwise(user)),
-            "amount": F.when(in_matrix, parse_id(value).cast("double")).otherwise(parse_number(rating)),
-        }
+    in_matrix = F.col("source") == MATRIX
+    typed = evaluate_once(
+        split,
+        item_id=F.when(in_matrix, parse_id(item_a)).otherwise(parse_id(key)),
+        other_id=F.when(in_matrix, parse_id(item_b)).otherwise(parse_id(user)),
+        amount=F.when(in_matrix, parse_id(value).cast("double")).otherwise(parse_number(rating)),
     )
-    fault = (
-        F.when(value.isNull(), "short")
-        .when(typed.item_id.isNull() | typed.other_id.isNull(), "bad_id")
-        .when(typed.amount.isNull(), "bad_amount")
-    )
-    return typed.withColumn("fault", fault)
+    fault = first_fault(short=[value], bad_id=["item_id", "other_id"], bad_amount=["amount"])
+    return typed.withColumn("fault", fault).drop("fields")
 
 
 def tag_scoring_lines(lines: DataFrame) -> DataFrame:
     """Give the matrix and item-rating lines among ``lines`` a ``tag`` and an unchecked ``key,value`` payload."""
-    key, value = split_fields(F.rtrim(lines.line_text, F.lit("\t")), "\t", 2)
-    return lines.where(lines.source.isin(*TAGS)).withColumns(
-        {
-            "tag": F.when(lines.source == MATRIX, TAGS[MATRIX]).otherwise(TAGS[ITEM_RATINGS]),
-            "payload": F.concat(key, F.lit(","), value),
-            "fault": F.when(value.isNull(), "short"),
-        }
-    )
+    wanted = lines.where(lines.source.isin(*TAGS))
+    split, (key, value) = split_fields(wanted, F.rtrim(lines.line_text, F.lit("\t")), "\t", 2)
+    tagged = {
+        "tag": F.when(F.col("source") == MATRIX, TAGS[MATRIX]).otherwise(TAGS[ITEM_RATINGS]),
+        "payload": F.concat(key, F.lit(","), value),
+        "fault": first_fault(short=[value]),
+    }
+    return split.withColumns(tagged).drop("fields")

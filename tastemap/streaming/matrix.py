@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tastemap.operators.cooccurrence import MATRIX_SCHEMA, build_matrix, matrix_increments
 from tastemap.operators.joins import keep_keys
-from tastemap.operators.ratings import TALLY_SCHEMA, tally, users_of
+from tastemap.operators.ratings import TALLY_SCHEMA, sum_by_pair, users_of
+from tastemap.runtime.scratch import counted
 from tastemap.sources.versions import BatchTable, sum_per
 
 
@@ -18,20 +19,19 @@ class StoredMatrix:
 
     def add(self, batch_id: int, ratings: DataFrame) -> None:
         """Add a batch. Numbers run from 0 without gaps, and adding a number again changes nothing."""
-        expected = len(self.histories.batches())
+        expected = len(self.entries.batches())
         if batch_id < expected:
             return
         if batch_id > expected:
             raise ValueError(f"Batch {expected} has to be added before batch {batch_id}.")
-        added = tally(ratings)
+        self.histories.commit(batch_id, sum_by_pair(ratings))
+        added = self.histories.read_batch(batch_id)
         if batch_id == 0:
-            increments = build_matrix(added)
+            increments = build_matrix(counted(added))
         else:
-            earlier = self.histories.read(batch_id - 1, narrow=keep_keys(users_of(added.frame)))
-            increments = matrix_increments(earlier, added.frame)
-        # The histories go last: they mark the batch as done.
+            earlier = self.histories.read(batch_id - 1, narrow=keep_keys(users_of(added)))
+            increments = matrix_increments(earlier, added)
         self.entries.commit(batch_id, increments)
-        self.histories.commit(batch_id, added.frame)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The entries that one batch changed, with ``n_before`` and ``n_after``."""

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tastemap.operators.profiles import check_files
-from tastemap.operators.ranking import number_rows
+from tastemap.operators.ranking import number_lines
 from tastemap.plans.imports import import_ratings, import_titles
 from tastemap.runtime.scratch import CHECKPOINT_DIR, materialize, scratch_path
 from tastemap.sources.lines import archive_schema, read_folders, read_lines
@@ -22,9 +22,9 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     for name, lines in files.items():
         write_text(tmp_path / name, lines)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 0}):
-        numbered = number_rows(read_lines(spark, str(tmp_path)), ["file_name", "position"], "number")
-    found = [row[1:] for row in rows_of(numbered.select("number", "file_name", "line_text"))]
-    assert found == [(name, line) for name, lines in files.items() for line in lines]
+        numbered = number_lines(read_lines(spark, str(tmp_path)).where("NOT endswith(line_text, '7')"), "number")
+    kept = [(name, line) for name, lines in files.items() for line in lines if not line.endswith("7")]
+    assert rows_of(numbered.select("number", "file_name", "line_text")) == [(n, *row) for n, row in enumerate(kept, 1)]
 
 
 def test_folders_and_archives_are_read_together(spark, tmp_path):
