@@ -59,7 +59,7 @@ def slabs(keys: np.ndarray, costs: np.ndarray, budget: int) -> Iterator[slice]:
 def best_per_group(groups: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions of each group's ``k`` highest scores, and their ranks from 1.
 
-    ``groups`` must ascend. Of equal scores the earlier one ranks first.
+    ``groups`` are numbers from 0 in ascending order. Of equal scores the earlier one ranks first.
     """
     contenders = _contenders(groups, scores, k)
     ordered = contenders[np.lexsort((-scores[contenders], groups[contenders]))]
@@ -73,11 +73,10 @@ def _contenders(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
 
     Each group is dealt into lanes. The k-th best lane maximum cannot exceed the group's k-th best score.
     """
-    lanes = 3 * k
-    starts, run = runs(groups)
-    if len(scores) <= lanes * len(starts):
+    lanes = 1 << (2 * k).bit_length()
+    if not len(scores) or len(scores) <= lanes * (groups[-1] + 1):
         return np.arange(len(scores))
-    peaks = np.full(lanes * len(starts), -np.inf)
-    np.maximum.at(peaks, run * lanes + np.arange(len(scores)) % lanes, scores)
+    peaks = np.full(lanes * (groups[-1] + 1), -np.inf)
+    np.maximum.at(peaks, groups * lanes + (np.arange(len(scores)) & (lanes - 1)), scores)
     floors = np.partition(peaks.reshape(-1, lanes), -k)[:, -k]
-    return np.flatnonzero(~(scores < floors[run]))
+    return np.flatnonzero(~(scores < floors.take(groups)))

@@ -15,11 +15,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.functions.arrays import runs, to_lists, to_matrix, whole_runs
-from tastemap.operators.blocks import Blocks
+from tastemap.functions.arrays import runs, to_lists, to_matrix
+from tastemap.operators.blocks import Batches, Blocks
 from tastemap.operators.joins import ROW_BYTES, lookup_join
 from tastemap.runtime.limits import fits_broadcast, task_count
-from tastemap.runtime.scratch import Counted, counted, materialize
+from tastemap.runtime.scratch import Counted, counted, materialize, materialize_table
 from tastemap.sources.models import DEFAULT_RANK, FactorModel
 
 _START_NOISE = 0.1
@@ -88,7 +88,7 @@ def solve_vectors(
 ) -> DataFrame:
     """``key``, ``n_ratings`` and the best ``features`` for each row of :func:`problem_sums`."""
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve(batches: Batches) -> Batches:
         for batch in batches:
             sums = to_matrix(batch["sums"], settings.n_sums)
             yield _vector_batch(key, batch[key], sums[:, -1], _solve(sums, settings, background))
@@ -130,8 +130,8 @@ def train_together(tallies: Counted, grid: Sequence[AlsSettings]) -> FactorModel
 
 def retrain(tallies: Counted, saved_items: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Continue from saved item vectors, on the ratings of those items. Each iteration solves users, then items."""
-    kept = materialize(lookup_join(tallies.frame, counted(saved_items.select("item_id")), ["item_id"], "semi"))
-    items = materialize(saved_items.join(kept.frame.select("item_id").distinct(), "item_id"))
+    items = materialize(saved_items.join(tallies.frame.select("item_id").distinct(), "item_id"))
+    kept = Counted(lookup_join(tallies.frame, items.select("item_id"), ["item_id"], "semi"), tallies.rows)
     model = _alternate(kept, items, [settings], refit_users=False)
     return FactorModel(model.users, model.items, settings.rank, asdict(settings))
 
@@ -147,10 +147,10 @@ def _alternate(tallies: Counted, items: Counted, grid: Sequence[AlsSettings], re
     rank = sum(settings.rank for settings in grid)
     if fits_broadcast(items.spark, items.rows, 8 * sum(settings.n_sums for settings in grid)):
         return FactorModel(*_alternate_by_broadcast(tallies, items, grid, refit_users), rank)
-    sides = None
+    stored, sides = materialize_table(tallies.frame).frame, None
     for settings, part in zip(grid, feature_slices(grid)):
         start = items.select("item_id", F.slice("features", part.start + 1, settings.rank).alias("features"))
-        fitted = _alternate_by_joins(tallies.frame, start, settings, refit_users)
+        fitted = _alternate_by_joins(stored, start, settings, refit_users)
         sides = fitted if sides is None else tuple(map(_lay_end_to_end, sides, fitted))
     return FactorModel(*sides, rank)
 
@@ -217,12 +217,13 @@ def _alternate_by_broadcast(
     return users.frame, materialize(spark.createDataFrame(fitted, _vector_schema("item_id"))).frame
 
 
-def _add_problems(starts: np.ndarray, partners: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The numpy form of :func:`problem_sums`, for runs of tallies with their partners' vectors."""
-    first, second = np.triu_indices(partners.shape[1])
-    columns = np.ascontiguousarray(partners.T)
-    terms = np.vstack([(columns * counts)[first] * columns[second], columns * totals, counts])
-    return np.add.reduceat(terms, starts, axis=1).T
+def _add_problems(sums: np.ndarray, owners: np.ndarray, partners: np.ndarray, tallies: pa.RecordBatch) -> None:
+    """The numpy form of :func:`problem_sums`. ``sums`` has a column per owner and ``partners`` one per tally."""
+    counts = tallies["n_ratings"].to_numpy().astype(float)
+    weighted = partners * counts
+    products = (weighted[i] * partners[j] for i, j in itertools.combinations_with_replacement(range(len(partners)), 2))
+    for total, terms in zip(sums, itertools.chain(products, partners * tallies["rating_sum"].to_numpy(), [counts])):
+        np.add.at(total, owners, terms)
 
 
 def _all_products(vectors: np.ndarray) -> np.ndarray:
@@ -231,40 +232,39 @@ def _all_products(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Pass:
-    """What a task does with its tallies, sorted by user, given the ``shared`` item ids and vectors."""
+    """What a task does with its blocks of whole histories, given the ``shared`` item ids and vectors."""
 
     shared: Broadcast
     grid: Sequence[AlsSettings]
 
-    def _solved(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list]]:
-        """Batches of whole histories, with each row's item number and each model's user vectors."""
+    def _solved(self, blocks: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[np.ndarray]]]:
+        """Each block with its rows' item numbers and each model's user vectors."""
         item_ids, vectors = self.shared.value
-        models = [np.ascontiguousarray(vectors[:, part]) for part in feature_slices(self.grid)]
-        backgrounds = list(map(_all_products, models))
-        for batch in whole_runs(batches, "user_id"):
-            starts, _ = runs(batch["user_id"].to_numpy())
-            item_no = np.searchsorted(item_ids, batch["item_id"].to_numpy())
-            weights = batch["n_ratings"].to_numpy(), batch["rating_sum"].to_numpy()
-            sums = (_add_problems(starts, model[item_no], *weights) for model in models)
-            yield batch, item_no, list(map(_solve, sums, self.grid, backgrounds))
-
-    def user_vectors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _, solved in self._solved(batches):
-            user_ids = batch["user_id"].to_numpy()
-            starts, _ = runs(user_ids)
-            counts = np.add.reduceat(batch["n_ratings"].to_numpy(), starts)
-            yield _vector_batch("user_id", user_ids[starts], counts, np.hstack(solved))
-
-    def item_sums(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        models = [np.ascontiguousarray(vectors[:, part].T) for part in feature_slices(self.grid)]
+        backgrounds = [_all_products(model.T) for model in models]
+        for block in blocks:
+            starts, user_no = runs(block["user_id"].to_numpy())
+            item_no = np.searchsorted(item_ids, block["item_id"].to_numpy())
+            solved = []
+            for settings, model, background in zip(self.grid, models, backgrounds):
+                sums = np.zeros((settings.n_sums, len(starts)))
+                _add_problems(sums, user_no, model.take(item_no, axis=1), block)
+                solved.append(_solve(sums.T, settings, background))
+            yield block, item_no, solved
+
+    def user_vectors(self, blocks: Batches) -> Batches:
+        for block, _, solved in self._solved(blocks):
+            starts, _ = runs(block["user_id"].to_numpy())
+            counts = np.add.reduceat(block["n_ratings"].to_numpy(), starts)
+            yield _vector_batch("user_id", block["user_id"].take(starts), counts, np.hstack(solved))
+
+    def item_sums(self, blocks: Batches) -> np.ndarray:
         """One row of sums per item, and a last row with the products over all users."""
         n_items = len(self.shared.value[0])
-        sums = [np.zeros((n_items + 1, settings.n_sums)) for settings in self.grid]
-        for batch, item_no, solved in self._solved(batches):
-            by_item = np.argsort(item_no)
-            starts, _ = runs(item_no[by_item])
-            user_no = runs(batch["user_id"].to_numpy())[1][by_item]
-            weights = batch["n_ratings"].to_numpy()[by_item], batch["rating_sum"].to_numpy()[by_item]
+        sums = [np.zeros((settings.n_sums, n_items + 1)) for settings in self.grid]
+        for block, item_no, solved in self._solved(blocks):
+            _, user_no = runs(block["user_id"].to_numpy())
             for model_sums, users in zip(sums, solved):
-                model_sums[item_no[by_item[starts]]] += _add_problems(starts, users[user_no], *weights)
-                model_sums[-1, : -users.shape[1] - 1] += _all_products(users)
-        return np.hstack(sums)
+                _add_problems(model_sums, item_no, users.T.take(user_no, axis=1), block)
+                model_sums[: -users.shape[1] - 1, -1] += _all_products(users)
+        return np.vstack(sums).T

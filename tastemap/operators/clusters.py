@@ -2,17 +2,18 @@
 
 A single k-means run often ends in a poor optimum, and Spark's estimator can neither restart cheaply nor take
 starting means. So the restarts run on a small weighted summary of the vectors (Bachem et al., 2018), and only
-the winner is refined by aggregations over all users.
+the winner is refined by passes over all users.
 """
 
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.arrays import to_matrix
-from tastemap.runtime.scratch import materialize
+from tastemap.runtime.scratch import Counted, materialize
 
 _SUMMARY_SIZE = 4096
 _RESTARTS = 16
@@ -34,53 +35,33 @@ def cluster_users(users: DataFrame, rank: int, k: int = 8, unsettled_share: floa
 
     Refinement ends when at most ``unsettled_share`` of the users are nearer to another cluster's mean.
     """
+    overall_mean = ", ".join(f"sum(weight * features[{index}]) / sum(weight)" for index in range(rank))
     distinct = materialize(
-        users.groupBy("features").agg(F.count("*").alias("weight")),
-        center=F.try_divide(F.lit(1), F.sum("weight")),
-        sums=_weighted_sums(rank),
+        users.groupBy("features").agg(F.count("*").alias("weight")), mean=F.expr(f"array({overall_mean})")
     )
-    centers = np.zeros((1, rank))
-    if distinct.rows:
-        overall_mean = np.array(distinct.totals["sums"]) * distinct.totals["center"]
-        points, weights = _summarize(distinct.frame, overall_mean)
-        random = np.random.default_rng(seed)
-        tries = (_local_kmeans(points, weights, min(k, len(points)), random) for _ in range(_RESTARTS))
-        centers = _refine(distinct.frame, min(tries, key=lambda found: found[0])[1], points, unsettled_share)
-
-    placed = users.select("user_id", "features", _nearest(centers).alias("cluster"))
-    mean = F.array(*(F.avg(F.col("features")[index]) for index in range(rank)))
-    means = materialize(
-        placed.groupBy("cluster").agg(F.min("user_id").alias("cluster_id"), F.count("*").alias("n_users"), mean.alias("mean"))
-    ).frame
-    squares = " + ".join(f"pow(features[{index}] - mean[{index}], 2)" for index in range(rank))
-    measured = placed.join(F.broadcast(means), "cluster").selectExpr("user_id", "cluster_id", f"sqrt({squares}) AS distance")
-    return Clusters(measured, means.drop("cluster"))
-
-
-def _weighted_sums(rank: int) -> Column:
-    return F.expr(f"array({', '.join(f'sum(weight * features[{index}])' for index in range(rank))})")
-
-
-def _squared_distance(center: np.ndarray) -> str:
-    return " + ".join(f"pow(features[{index}] - {value!r}D, 2)" for index, value in enumerate(center.tolist()))
-
+    points, weights = _summarize(distinct) if distinct.rows else (np.zeros((1, rank)), np.ones(1))
+    random = np.random.default_rng(seed)
+    tries = (_local_kmeans(points, weights, min(k, len(points)), random) for _ in range(_RESTARTS))
+    centers, found = _refine(users, min(tries, key=lambda attempt: attempt[0])[1], points, unsettled_share)
 
-def _nearest(centers: np.ndarray) -> Column:
-    options = (f"struct({_squared_distance(center)} AS d, {number} AS number)" for number, center in enumerate(centers))
-    return F.expr(f"array_min(array({', '.join(options)})).number")
+    means = users.sparkSession.createDataFrame(found.drop_columns("moved"))
+    squares = " + ".join(f"pow(features[{index}] - mean[{index}], 2)" for index in range(rank))
+    placed = _with_nearest(users, cluster=centers).join(F.broadcast(means), "cluster")
+    return Clusters(placed.selectExpr("user_id", "cluster_id", f"sqrt({squares}) AS distance"), means.drop("cluster"))
 
 
-def _summarize(distinct: DataFrame, overall_mean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summarize(distinct: Counted) -> tuple[np.ndarray, np.ndarray]:
     """A priority sample that favours common and outlying vectors, weighted to stand for all of them."""
-    spread = distinct.selectExpr("*", f"{_squared_distance(overall_mean)} AS spread")
-    variance = spread.selectExpr("sum(weight * spread) / sum(weight)").first()[0] or 1.0
-    drawn = spread.withColumn("boost", 1 + F.col("spread") / variance).selectExpr(
+    mean = distinct.totals["mean"]
+    spread = sum(F.pow(F.col("features")[index] - value, 2) for index, value in enumerate(mean))
+    variance = distinct.frame.agg(F.sum(F.col("weight") * spread) / F.sum("weight")).first()[0] or 1.0
+    drawn = distinct.frame.withColumn("boost", 1 + spread / variance).selectExpr(
         "*", f"weight * boost * {2**53} / (1 + shiftrightunsigned(xxhash64(features), 11)) AS priority"
     )
     sample = drawn.orderBy(F.desc("priority"), "features").limit(_SUMMARY_SIZE).toArrow()
     threshold = sample["priority"][-1].as_py() if len(sample) == _SUMMARY_SIZE else 0.0
     weights = np.maximum(sample["weight"].to_numpy(), threshold / sample["boost"].to_numpy())
-    return to_matrix(sample["features"], len(overall_mean)), weights
+    return to_matrix(sample["features"], len(mean)), weights
 
 
 def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -107,25 +88,40 @@ def _local_kmeans(
     return cost, centers
 
 
-def _refine(distinct: DataFrame, centers: np.ndarray, spares: np.ndarray, unsettled_share: float) -> np.ndarray:
-    """Lloyd iterations over all vectors. Returns centers whose clusters hardly change under their own means."""
-    previous = None
+def _with_nearest(users: DataFrame, **center_sets: np.ndarray) -> DataFrame:
+    """Add a column for each set of centers, with the number of the one nearest to the user."""
+
+    def nearest_of(centers: np.ndarray):
+        def nearest(features: pa.Array) -> pa.Array:
+            return pa.array(_squared_distances(to_matrix(features, centers.shape[1]), centers).argmin(axis=0))
+
+        return F.arrow_udf(nearest, "bigint")
+
+    return users.withColumns({name: nearest_of(centers)("features") for name, centers in center_sets.items()})
+
+
+def _refine(
+    users: DataFrame, centers: np.ndarray, spares: np.ndarray, unsettled_share: float
+) -> tuple[np.ndarray, pa.Table]:
+    """Lloyd iterations. Returns centers, and their clusters, which hardly change under their own means."""
+    k, rank = centers.shape
+    candidate = None
     for _ in range(_MAX_ITERATIONS):
-        placed = distinct.withColumn("cluster", _nearest(centers))
-        moved = F.lit(True) if previous is None else F.col("cluster") != _nearest(previous)
+        placed = _with_nearest(users, cluster=centers, earlier=candidate[0] if candidate else centers)
         clusters = placed.groupBy("cluster").agg(
-            F.sum("weight").alias("size"),
-            F.sum(F.col("weight") * moved.cast("int")).alias("moved"),
-            _weighted_sums(centers.shape[1]).alias("sums"),
+            F.expr("min(user_id) AS cluster_id"),
+            F.expr("count(*) AS n_users"),
+            F.expr(f"array({', '.join(f'avg(features[{index}])' for index in range(rank))}) AS mean"),
+            F.expr("count_if(cluster != earlier) AS moved"),
         )
         found = clusters.toArrow().sort_by("cluster")
-        sizes = found["size"].to_numpy()
-        if previous is not None and found["moved"].to_numpy().sum() <= unsettled_share * sizes.sum():
-            return previous
-        means = to_matrix(found["sums"], centers.shape[1]) / sizes[:, None]
-        previous = centers if len(means) == len(centers) else None
+        if not len(found):
+            return centers, found
+        if candidate and sum(found["moved"].to_pylist()) <= unsettled_share * sum(found["n_users"].to_pylist()):
+            return candidate
+        candidate = (centers, found) if len(found) == k else None
+        centers = to_matrix(found["mean"], rank)
         # A cluster that ran empty starts again from the vector that is served worst.
-        while len(means) < len(centers):
-            means = np.vstack([means, spares[_squared_distances(spares, means).min(axis=0).argmax()]])
-        centers = means
-    return centers
+        while len(centers) < k:
+            centers = np.vstack([centers, spares[_squared_distances(spares, centers).min(axis=0).argmax()]])
+    raise ArithmeticError(f"The clusters did not settle in {_MAX_ITERATIONS} iterations.")

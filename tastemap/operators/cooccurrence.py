@@ -16,30 +16,26 @@ from tastemap.runtime.scratch import Counted, materialize
 MATRIX_SCHEMA = "item_a bigint, item_b bigint, n bigint"
 
 
-def _products(tallies: Counted, left_weight: Column, right_weight: Column) -> DataFrame:
-    """The terms of a matrix product over users. Items with a zero or null weight stay off that side."""
+def _entry(weight: str, *more: str) -> Column:
+    return F.struct("item_id", F.col(weight).alias("weight"), *more)
 
-    def side(weight: Column) -> Column:
-        return F.when(weight != 0, F.struct("item_id", weight.alias("weight")))
 
-    terms = tiled_product(tallies, "user_id", "item_id", side(left_weight), side(right_weight))
-    return terms.selectExpr("left.item_id AS item_a", "right.item_id AS item_b", "left.weight * right.weight AS n")
-
-
-def _add_up(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("item_a", "item_b").agg(F.sum("n").alias("n"))
+def _add_up(pairs: DataFrame) -> DataFrame:
+    """Sum the products of paired entries into one half of a symmetric matrix, where ``item_a <= item_b``."""
+    ids = "left.item_id", "right.item_id"
+    cells = pairs.groupBy(F.least(*ids).alias("item_a"), F.greatest(*ids).alias("item_b"))
+    return cells.agg(F.expr("sum(left.weight * right.weight) AS n"))
 
 
 def _mirror(half: DataFrame) -> DataFrame:
-    flips = F.expr("explode(if(item_a = item_b, array(false), array(false, true)))")
-    return half.withColumn("flip", flips).selectExpr(
-        "if(flip, item_b, item_a) AS item_a", "if(flip, item_a, item_b) AS item_b", "n"
-    )
+    both_ways = half.selectExpr("stack(2, item_a, item_b, false, item_b, item_a, true) AS (a, b, flipped)", "n")
+    return both_ways.where("a != b OR NOT flipped").selectExpr("a AS item_a", "b AS item_b", "n")
 
 
 def half_matrix(tallies: Counted) -> DataFrame:
     """The entries with ``item_a <= item_b``."""
-    return _add_up(_products(tallies, F.col("n_ratings"), F.col("n_ratings")).where("item_a <= item_b"))
+    pairs = tiled_product(tallies, "user_id", "item_id", _entry("n_ratings"))
+    return _add_up(pairs.where("left.item_id <= right.item_id"))
 
 
 def build_matrix(tallies: Counted) -> DataFrame:
@@ -47,11 +43,13 @@ def build_matrix(tallies: Counted) -> DataFrame:
     return _mirror(half_matrix(tallies))
 
 
-def matrix_rows(tallies: Counted, items: Counted) -> DataFrame:
-    """The entries whose ``item_a`` is one of the distinct ``items``, without computing any other."""
+def matrix_around(tallies: Counted, items: Counted) -> DataFrame:
+    """The rows and columns of the distinct ``items``, without computing any other entry."""
     wanted = items.select("item_id", F.lit(True).alias("wanted"))
     marked = Counted(lookup_join(tallies.frame, wanted, ["item_id"], "left"), tallies.rows)
-    return _add_up(_products(marked, F.when(F.col("wanted"), F.col("n_ratings")), F.col("n_ratings")))
+    left, right = F.when(F.col("wanted"), _entry("n_ratings")), _entry("n_ratings", "wanted")
+    pairs = tiled_product(marked, "user_id", "item_id", left, right)
+    return _mirror(_add_up(pairs.where("left.item_id <= right.item_id OR right.wanted IS NULL")))
 
 
 def matrix_increments(earlier: DataFrame, added: DataFrame) -> DataFrame:
@@ -66,8 +64,8 @@ def matrix_increments(earlier: DataFrame, added: DataFrame) -> DataFrame:
     weights = materialize(
         both.groupBy("user_id", "item_id").agg(F.sum("new").alias("new"), F.sum("partner").alias("partner"))
     )
-    terms = _products(weights, F.col("new"), F.col("partner"))
-    folded = _add_up(terms.selectExpr("least(item_a, item_b) AS item_a", "greatest(item_a, item_b) AS item_b", "n"))
+    left = F.when(F.col("new") > 0, _entry("new"))
+    folded = _add_up(tiled_product(weights, "user_id", "item_id", left, _entry("partner")))
     return _mirror(folded.withColumn("n", F.expr("if(item_a = item_b, n, n DIV 2)")))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.arrays import best_per_group, locate, runs, slabs, whole_runs
-from tastemap.operators.cooccurrence import build_matrix, matrix_rows
+from tastemap.operators.cooccurrence import build_matrix, matrix_around
 from tastemap.operators.joins import lookup_join, salted_join
 from tastemap.operators.ranking import LIST_LENGTH, top_per_group
 from tastemap.operators.ratings import users_of
@@ -20,9 +20,9 @@ from tastemap.runtime.scratch import Counted, materialize
 
 _ENTRY_BYTES = 24
 
-# Products are formed a cache-sized slab at a time, and cost about an eighth of a Spark row each.
-_SLAB_PRODUCTS = 2**17
-_PRODUCTS_PER_ROW = 8
+# Products are formed a cache-sized slab at a time, and a few dozen cost as much as one Spark row.
+_SLAB_PRODUCTS = 2**15
+_PRODUCTS_PER_ROW = 32
 
 # A dense accumulator beats sorting until it has this many cells per product.
 _MAX_CELLS_PER_PRODUCT = 16
@@ -46,42 +46,49 @@ def _compress(entries: pa.Table) -> _SparseRows:
     return _SparseRows(*rows, column_ids, columns.astype(np.int32), entries["n"].to_numpy().astype(np.float64))
 
 
-def _add_by_cell(cells: np.ndarray, products: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+def _add_by_cell(
+    cells: np.ndarray, products: np.ndarray, n_cells: int, dropped: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells that are not ``dropped``, ascending, and the sums of their products."""
     if n_cells > _MAX_CELLS_PER_PRODUCT * len(cells):
         reached, slots = np.unique(cells, return_inverse=True)
-        return reached, np.bincount(slots, products)
+        kept = ~np.isin(reached, dropped)
+        return reached[kept], np.bincount(slots, products)[kept]
     is_reached = np.zeros(n_cells, dtype=bool)
     is_reached[cells] = True
+    is_reached[dropped] = False
     reached = np.flatnonzero(is_reached)
-    return reached, np.bincount(cells, products)[reached]
+    return reached, np.bincount(cells, products).take(reached)
 
 
 def _multiply(
-    tallies: pa.RecordBatch, matrix: _SparseRows, unseen_only: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Users, items and scores, in that order, for whole histories sorted by user."""
+    tallies: pa.RecordBatch, matrix: _SparseRows, k: int | None, unseen_only: bool
+) -> Iterator[pa.RecordBatch]:
+    """All scores, or the ``k`` best per user, for whole histories sorted by user."""
     users, items, weights = (tallies[name].to_numpy() for name in ("user_id", "item_id", "rating_sum"))
     rows, has_row = locate(matrix.row_ids, items)
-    all_lengths = matrix.row_lengths[rows] * has_row
+    own_columns, has_column = locate(matrix.column_ids, items)
+    row_starts, row_lengths = matrix.row_starts[rows], matrix.row_lengths[rows] * has_row
     width = len(matrix.column_ids)
-    for slab in slabs(users, all_lengths, _SLAB_PRODUCTS):
-        lengths = all_lengths[slab]
-        if not lengths.any():
+    for slab in slabs(users, row_lengths, _SLAB_PRODUCTS):
+        lengths = row_lengths[slab]
+        ends = np.cumsum(lengths)
+        if not ends[-1]:
             continue
         user_starts, user_no = runs(users[slab])
-        ends = np.cumsum(lengths)
-        entries = np.arange(ends[-1]) + np.repeat(matrix.row_starts[rows[slab]] - (ends - lengths), lengths)
+        entries = np.arange(ends[-1]) + np.repeat(row_starts[slab] - (ends - lengths), lengths)
         cells, scores = _add_by_cell(
-            np.repeat(user_no * width, lengths) + matrix.columns[entries],
-            np.repeat(weights[slab], lengths) * matrix.values[entries],
+            np.repeat(user_no * width, lengths) + matrix.columns.take(entries),
+            np.repeat(weights[slab], lengths) * matrix.values.take(entries),
             len(user_starts) * width,
+            dropped=(user_no * width + own_columns[slab])[has_column[slab] & unseen_only],
         )
-        if unseen_only:
-            columns, has_column = locate(matrix.column_ids, items[slab])
-            places, is_scored = locate(cells, (user_no * width + columns)[has_column])
-            cells, scores = np.delete(cells, places[is_scored]), np.delete(scores, places[is_scored])
-        owners = cells // width
-        yield users[slab][user_starts][owners], matrix.column_ids[cells - owners * width], scores
+        owners, ranked = cells // width, {}
+        if k is not None:
+            best, ranked["rank"] = best_per_group(owners, scores, k)
+            owners, cells, scores = owners[best], cells[best], scores[best]
+        ids = {"user_id": users[slab][user_starts][owners], "item_id": matrix.column_ids[cells - owners * width]}
+        yield pa.record_batch({**ids, "score": scores, **ranked})
 
 
 class Scorer:
@@ -132,12 +139,7 @@ class Scorer:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matrix = _SparseRows(*shared.value)
             for batch in whole_runs(batches, "user_id"):
-                for users, items, scores in _multiply(batch, matrix, unseen_only):
-                    scored = pa.record_batch({"user_id": users, "item_id": items, "score": scores})
-                    if k is not None:
-                        best, ranks = best_per_group(users, scores, k)
-                        scored = scored.take(best).append_column("rank", pa.array(ranks))
-                    yield scored
+                yield from _multiply(batch, matrix, k, unseen_only)
 
         tasks = task_count(tallies.spark, tallies.rows * max(1.0, self._typical_row_length / _PRODUCTS_PER_ROW))
         by_user = tallies.frame.select("user_id", "item_id", "rating_sum").repartition(tasks, "user_id")
@@ -154,13 +156,13 @@ def score_users(tallies: Counted, users: DataFrame) -> DataFrame:
     """Scores for some users from everyone's tallies. Only the matrix rows of their items are computed."""
     theirs = materialize(tallies_of(tallies, users_of(users)).frame)
     items = materialize(theirs.frame.select("item_id").distinct())
-    return Scorer(materialize(matrix_rows(tallies, items))).scores(theirs)
+    return Scorer(materialize(matrix_around(tallies, items))).scores(theirs)
 
 
 def _partial_products(tallies: Counted, pairs: Counted) -> DataFrame:
     """For each wanted user and item, the user's tally of each ``rated_item_id`` that co-occurs ``n`` times."""
     items = materialize(pairs.frame.select("item_id").distinct())
-    entries = materialize(matrix_rows(tallies, items).toDF("item_id", "rated_item_id", "n"))
+    entries = materialize(matrix_around(tallies, items).toDF("item_id", "rated_item_id", "n"))
     histories = salted_join(tallies.frame.withColumnRenamed("item_id", "rated_item_id"), pairs.frame, ["user_id"])
     return lookup_join(histories, entries, ["item_id", "rated_item_id"])
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.functions.arrays import best_per_group, locate, to_matrix
+from tastemap.functions.arrays import best_per_group, locate, runs, to_matrix
 from tastemap.operators.joins import lookup_join
 from tastemap.operators.ranking import top_per_group
 from tastemap.runtime.limits import ROWS_PER_TASK, TILE_SIZE, fits_broadcast, limit, task_count
@@ -91,7 +91,8 @@ class _Matcher:
     def merge(self, first: pa.RecordBatch, second: pa.RecordBatch) -> pa.RecordBatch:
         """The best matches of two sets. Ranks are not renewed."""
         both = pa.concat_batches([first, second]).sort_by([("subject", "ascending"), ("candidate", "ascending")])
-        return both.take(best_per_group(both["subject"].to_numpy(), both["sort_key"].to_numpy(), self.k)[0])
+        _, subject_no = runs(both["subject"].to_numpy())
+        return both.take(best_per_group(subject_no, both["sort_key"].to_numpy(), self.k)[0])
 
 
 def top_matches(

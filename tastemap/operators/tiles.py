@@ -10,30 +10,29 @@ from tastemap.runtime.scratch import Counted, materialize
 _TYPICAL_GROUP_SIZE = 16
 
 
-def tiled_product(members: Counted, group: str, member: str, left: Column, right: Column) -> DataFrame:
+def tiled_product(members: Counted, group: str, member: str, left: Column, right: Column | None = None) -> DataFrame:
     """Combine each ``left`` value of a group with each of its ``right`` values, as columns of those names.
 
-    ``members`` has one row per group and member; a null value keeps a member off that side. A group of more
-    than ``spark.tastemap.tileSize`` members is cut into pieces of about that size, and every combination of two
-    pieces is a tile that can go to its own task. Only pieces are shuffled. The combinations exist inside
-    generated code alone, so follow this with an aggregation and they are folded as they arise.
+    ``members`` has one row per group and member. A null value keeps a member off that side, and ``right`` defaults
+    to ``left``. A group of more than ``spark.tastemap.tileSize`` members is cut into pieces of about that size, and
+    every combination of two pieces is a tile that can go to its own task. Only pieces are shuffled. The
+    combinations exist inside generated code alone: follow this with an aggregation and they are folded as they arise.
     """
     spark = members.spark
-    n_pieces = F.ceil(F.count("*") / limit(spark, TILE_SIZE)).alias("_pieces")
-    large = materialize(
-        members.frame.groupBy(group).agg(n_pieces, F.pow(F.count("*"), 2).alias("_work")).where("_pieces > 1"),
-        work=F.sum("_work"),
-    )
-    sides = F.collect_list(left).alias("_left"), F.collect_list(right).alias("_right")
-
-    small = lookup_join(members.frame, large, [group], "anti") if large.rows else members.frame
+    sizes = members.frame.groupBy(group).agg(F.ceil(F.count("*") / limit(spark, TILE_SIZE)).alias("_pieces"))
+    large = materialize(sizes.where("_pieces > 1"), tiles=F.expr("sum(_pieces * _pieces)"))
+
+    values = members.frame.withColumns({"_left": left, "_right": left if right is None else right})
+    sides = F.collect_list("_left").alias("_left"), F.collect_list("_left" if right is None else "_right").alias("_right")
+    small = lookup_join(values, large, [group], "anti") if large.rows else values
     spread = small.repartition(task_count(spark, members.rows * _TYPICAL_GROUP_SIZE), group)
     tiles = spread.groupBy(group).agg(*sides).select("_left", "_right")
 
     if large.rows:
         piece = F.pmod(F.xxhash64(member), F.col("_pieces")).alias("_piece")
-        pieces = lookup_join(members.frame, large, [group]).groupBy(group, "_pieces", piece).agg(*sides)
-        tiles = tiles.unionByName(_pair_pieces(pieces, group, task_count(spark, large.totals["work"])))
+        pieces = lookup_join(values, large, [group]).groupBy(group, "_pieces", piece).agg(*sides)
+        tasks = task_count(spark, large.totals["tiles"] * limit(spark, TILE_SIZE) ** 2)
+        tiles = tiles.unionByName(_pair_pieces(pieces, group, tasks))
 
     rows = tiles.select(F.explode("_left").alias("left"), "_right")
     return rows.select("left", F.explode("_right").alias("right"))

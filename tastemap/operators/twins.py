@@ -77,8 +77,7 @@ def _candidates(contents: Counted, width: int, bands: int, min_jaccard: float) -
     minima = ", ".join(f"min(xxhash64(band * {width} + {row}, item_id))" for row in range(width))
     banded = spread.withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
     buckets = banded.groupBy("history", "n_items", "band").agg(F.expr(f"xxhash64({minima}) AS bucket"))
-    member = F.struct("history", "n_items")
-    met = tiled_product(materialize(buckets), "bucket", "history", member, member)
+    met = tiled_product(materialize(buckets), "bucket", "history", F.struct("history", "n_items"))
     size_ratio = F.expr("least(left.n_items, right.n_items) / greatest(left.n_items, right.n_items)")
     plausible = met.where("left.history < right.history").where(size_ratio >= min_jaccard)
     return plausible.selectExpr(

@@ -58,8 +58,8 @@ def test_dates_are_taken_in_utc(spark):
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(-4, 4)), max_size=80), st.integers(1, 4))
 def test_best_per_group_agrees_with_sorting(rows, k):
     rows.sort(key=lambda row: row[0])
-    groups, scores = np.array(rows, dtype=float).reshape(-1, 2).T
-    places, ranks = arrays.best_per_group(groups, scores, k)
+    groups, scores = np.array(rows, dtype=int).reshape(-1, 2).T
+    places, ranks = arrays.best_per_group(groups, scores.astype(float), k)
     expected = brute_force.top({(group, place): score for place, (group, score) in enumerate(rows)}, k)
     assert list(zip(groups[places], ranks, places, scores[places])) == expected
 
