@@ -22,6 +22,7 @@ from tastemap.runtime.limits import fits_broadcast, task_count
 from tastemap.runtime.scratch import Counted, counted, materialize, materialize_table
 from tastemap.sources.models import DEFAULT_RANK, FactorModel
 
+_SIDES = ("user_id", "item_id")
 _START_NOISE = 0.1
 
 # This many sums take numpy about as long as one row takes Spark.
@@ -145,6 +146,8 @@ def fold_in(tallies: DataFrame, model: FactorModel, regularization: float = 0.1)
 
 def _alternate(tallies: Counted, items: Counted, grid: Sequence[AlsSettings], refit_users: bool) -> FactorModel:
     rank = sum(settings.rank for settings in grid)
+    if not items.rows:
+        return FactorModel(*(items.spark.createDataFrame([], _vector_schema(key)) for key in _SIDES), rank)
     if fits_broadcast(items.spark, items.rows, 8 * sum(settings.n_sums for settings in grid)):
         return FactorModel(*_alternate_by_broadcast(tallies, items, grid, refit_users), rank)
     stored, sides = materialize_table(tallies.frame).frame, None
@@ -179,7 +182,8 @@ def _alternate_by_joins(
         if settings.confidence is not None:
             unweighted = partners.frame.selectExpr("features", "1L AS n_ratings", "0D AS rating_sum")
             background = np.array(unweighted.agg(_sums_column(settings.rank)).first().sums, dtype=float)
-        return materialize(solve_vectors(problem_sums(tallies, key, partners, settings.rank), key, settings, background))
+        problems = problem_sums(tallies, key, partners, settings.rank)
+        return materialize(solve_vectors(problems, key, settings, background))
 
     for _ in range(settings.iterations):
         users = refit("user_id", items)

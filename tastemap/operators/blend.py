@@ -17,7 +17,7 @@ from tastemap.sources.models import FactorModel
 SIGNALS = ("cooccurrence", "prediction", "has_prediction", "popularity")
 
 # With nothing to learn from, co-occurrence decides and popularity breaks its ties.
-_UNTRAINED_WEIGHTS = {"intercept": 0.0, "cooccurrence": 1.0, "prediction": 0.0, "has_prediction": 0.0, "popularity": 1e-6}
+_UNTRAINED_WEIGHTS = dict.fromkeys(("intercept", *SIGNALS), 0.0) | {"cooccurrence": 1.0, "popularity": 1e-6}
 
 
 def gather_candidates(tallies: Counted, model: FactorModel, k: int = LIST_LENGTH) -> Counted:
@@ -85,4 +85,5 @@ def rank_candidates(
         candidates = candidates.join(seen.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "anti")
     log_odds = sum((weights[signal] * F.col(signal) for signal in SIGNALS), F.lit(weights["intercept"]))
     scored = candidates.select("user_id", "item_id", (1 / (1 + F.exp(-log_odds))).alias("score"))
-    return top_per_group(scored, "user_id", [F.desc("score"), "item_id"], k).select("user_id", "rank", "item_id", "score")
+    ranked = top_per_group(scored, "user_id", [F.desc("score"), "item_id"], k)
+    return ranked.select("user_id", "rank", "item_id", "score")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.functions.fields import NUMBER_PATTERN, evaluate_once, matches, parse_id, parse_number
+from tastemap.functions.fields import NUMBER_PATTERN, matches, parse_id
 from tastemap.operators.ranking import number_lines, number_rows
 from tastemap.sources.catalog import CELL_COLUMNS, CELL_KEY
-from tastemap.sources.quarantine import first_fault
+from tastemap.sources.records import project_ratings
 
 # How a rating is laid out: its row key prefix, its column family and the qualifier of each field.
 ROW_KEY_PREFIX = "row"
@@ -56,14 +56,7 @@ def cells_to_records(cells: DataFrame) -> DataFrame:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add typed fields, null where invalid, and the ``fault`` of records that make no rating."""
-    typed = evaluate_once(
-        records,
-        user_id=parse_id(records.user_text),
-        item_id=parse_id(records.item_text),
-        rating=parse_number(records.rating_text),
-    )
-    fault = first_fault(missing_cell=RECORD_FIELDS, bad_id=["user_id", "item_id"], bad_rating=["rating"])
-    return typed.withColumns({"ts": parse_id(records.time_text), "fault": fault})
+    return project_ratings(records, *RECORD_FIELDS).withColumn("ts", parse_id(records.time_text))
 
 
 def record_lines(records: DataFrame) -> DataFrame:

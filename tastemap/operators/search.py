@@ -18,7 +18,7 @@ from tastemap.runtime.scratch import Counted
 
 _MATCH_SCHEMA = "subject bigint, rank int, candidate bigint, score double, sort_key double"
 _MATCH_COLUMNS = pa.schema(
-    {"subject": pa.int64(), "rank": pa.int32(), "candidate": pa.int64(), "score": pa.float64(), "sort_key": pa.float64()}
+    {"subject": "int64", "rank": "int32", "candidate": "int64", "score": "double", "sort_key": "double"}
 )
 
 # Scores are formed a cache-sized block at a time, and a hundred cost about as much as one Spark row.

@@ -90,7 +90,9 @@ def predict(pairs: DataFrame, model: FactorModel, few_per_user: bool = False) ->
     )
 
 
-def top_items_or_popular(model: FactorModel, requests: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+def top_items_or_popular(
+    model: FactorModel, requests: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
     """A list for every requesting user. Its ``origin`` is the model or, for strangers, the most rated items."""
     users = users_of(requests).frame
     personal = top_items(for_users(model, users), k).withColumn("origin", F.lit("model"))
@@ -109,7 +111,8 @@ def answer_requests(requests: DataFrame, model: FactorModel, k: int = LIST_LENGT
     Each user is searched once, for one item more than needed, however often they ask.
     """
     spare = top_items(for_users(model, requests), k + 1)
-    lists = materialize(spare.groupBy("user_id").agg(F.expr("sort_array(collect_list(struct(rank, item_id, score))) AS list")))
+    in_order = F.expr("sort_array(collect_list(struct(rank, item_id, score))) AS list")
+    lists = materialize(spare.groupBy("user_id").agg(in_order))
     asked = requests.selectExpr("request_id", "user_id", "item_id AS viewed")
     answered = lookup_join(asked, lists, ["user_id"], row_bytes=ROW_BYTES + 80 * k)
     others = f"slice(filter(list, entry -> NOT entry.item_id <=> viewed), 1, {k})"

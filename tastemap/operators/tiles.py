@@ -23,7 +23,8 @@ def tiled_product(members: Counted, group: str, member: str, left: Column, right
     large = materialize(sizes.where("_pieces > 1"), tiles=F.expr("sum(_pieces * _pieces)"))
 
     values = members.frame.withColumns({"_left": left, "_right": left if right is None else right})
-    sides = F.collect_list("_left").alias("_left"), F.collect_list("_left" if right is None else "_right").alias("_right")
+    lefts = F.collect_list("_left")
+    sides = lefts.alias("_left"), (lefts if right is None else F.collect_list("_right")).alias("_right")
     small = lookup_join(values, large, [group], "anti") if large.rows else values
     spread = small.repartition(task_count(spark, members.rows * _TYPICAL_GROUP_SIZE), group)
     tiles = spread.groupBy(group).agg(*sides).select("_left", "_right")

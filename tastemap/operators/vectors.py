@@ -1,53 +1,66 @@
-"""Sparse vectors as text: ``id:value`` entries joined by commas, by ascending id and then value."""
+"""Sparse vectors as text: ``id:value`` entries joined by commas, by ascending id and then value.
+
+A vector is one row, up to ``spark.tastemap.entriesPerLine`` entries. No Spark string or line of text can hold more
+than 2 GB, so a longer vector continues in further rows of the same key, each sorted in itself. No entry is lost.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.fields import decimal_text
+from tastemap.operators.joins import lookup_join
+from tastemap.runtime.limits import ENTRIES_PER_LINE, limit
+from tastemap.runtime.scratch import Counted, materialize
 
-# A segment covers this many bits' worth of consecutive ids, which bounds what one task sorts for a key.
+# A segment covers this many bits' worth of consecutive ids.
 _SEGMENT_BITS = 16
 
 
-def vector_segments(entries: DataFrame, key: str, index: str, value: str, value_text: Column) -> DataFrame:
-    """Each key's vector in ordered pieces: ``key``, ``segment``, ``n_entries`` and ``entries``.
+def _deal_into_lines(entries: Counted, key: str) -> DataFrame:
+    """Add the ``line`` of its key's vector that each entry goes to."""
+    capacity = limit(entries.spark, ENTRIES_PER_LINE)
+    if entries.rows > capacity:
+        sizes = entries.frame.groupBy(key).agg(F.ceil(F.count("*") / capacity).alias("n_lines"))
+        if (long := materialize(sizes.where("n_lines > 1"))).rows:
+            # Copies of one entry must part too, so they get serial numbers, which the checkpoint pins.
+            serial = materialize(entries.frame.withColumn("serial", F.monotonically_increasing_id())).frame
+            line = F.expr("pmod(xxhash64(serial), coalesce(n_lines, 1))")
+            return lookup_join(serial, long, [key], "left").withColumn("line", line)
+    return entries.frame.withColumn("line", F.lit(0))
+
 
-    Equal entries are counted before the shuffle, and a long vector is sorted and rendered by many tasks. Use
-    this form directly for vectors whose text would pass the 2 GB that one Spark string can hold.
+def _vectors(entries: Counted, key: str, index: str, value: str, value_text: Column) -> DataFrame:
+    """Equal entries are counted before the shuffle, and many tasks sort and render the segments of a long vector.
+    The task that owns a line only concatenates finished text.
     """
-    distinct = entries.groupBy(key, index, value).agg(F.count("*").alias("copies"))
+    dealt = _deal_into_lines(entries.select(key, index, value), key)
+    distinct = dealt.groupBy(key, "line", index, value).agg(F.count("*").cast("int").alias("copies"))
     entry = F.concat_ws(":", index, value_text)
-    text = F.concat(entry, F.repeat(F.concat(F.lit(","), entry), (F.col("copies") - 1).cast("int")))
+    text = F.concat(entry, F.repeat(F.concat(F.lit(","), entry), F.col("copies") - 1))
     rendered = distinct.withColumn("entry", F.struct(index, value, text.alias("text")))
-    in_order = F.sort_array(F.collect_list("entry"))
-    return rendered.groupBy(key, F.shiftright(index, _SEGMENT_BITS).alias("segment")).agg(
-        F.sum("copies").alias("n_entries"), F.array_join(in_order["text"], ",").alias("entries")
+    segments = rendered.groupBy(key, "line", F.shiftright(index, _SEGMENT_BITS).alias("segment")).agg(
+        F.expr("sum(copies) AS n_entries"), F.expr("array_join(sort_array(collect_list(entry)).text, ',') AS text")
     )
-
-
-def _whole_vectors(entries: DataFrame, key: str, index: str, value: str, value_text: Column) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("segment", "entries")))
-    return (
-        vector_segments(entries, key, index, value, value_text)
-        .groupBy(key)
-        .agg(F.sum("n_entries").alias("n_entries"), F.array_join(in_order["entries"], ",").alias("entries"))
+    lines = segments.groupBy(key, "line").agg(
+        F.expr("sum(n_entries) AS n_entries"),
+        F.expr("array_join(sort_array(collect_list(struct(segment, text))).text, ',') AS entries"),
     )
+    return lines.drop("line")
 
 
-def vectors_by_user(ratings: DataFrame) -> DataFrame:
+def vectors_by_user(ratings: Counted) -> DataFrame:
     """``user_id``, ``n_entries`` and all the user's ratings as ``item:rating`` ``entries``."""
-    return _whole_vectors(ratings, "user_id", "item_id", "rating", decimal_text(F.col("rating")))
+    return _vectors(ratings, "user_id", "item_id", "rating", decimal_text(F.col("rating")))
 
 
-def vectors_by_item(ratings: DataFrame) -> DataFrame:
+def vectors_by_item(ratings: Counted) -> DataFrame:
     """``item_id``, ``n_entries`` and all the item's ratings as ``user:rating`` ``entries``."""
-    return _whole_vectors(ratings, "item_id", "user_id", "rating", decimal_text(F.col("rating")))
+    return _vectors(ratings, "item_id", "user_id", "rating", decimal_text(F.col("rating")))
 
 
-def neighbor_lists(matrix: DataFrame) -> DataFrame:
+def neighbor_lists(matrix: Counted) -> DataFrame:
     """``item_a``, ``n_neighbors`` and the item's whole matrix row as ``item:n`` ``neighbors``."""
-    rows = _whole_vectors(matrix, "item_a", "item_b", "n", F.col("n").cast("string"))
-    return rows.toDF("item_a", "n_neighbors", "neighbors")
+    return _vectors(matrix, "item_a", "item_b", "n", F.col("n")).toDF("item_a", "n_neighbors", "neighbors")
 
 
 def flatten_vectors(vectors: DataFrame, *carried: Column | str) -> DataFrame:

@@ -9,10 +9,10 @@ from tastemap.operators.ratings import RATING_COLUMNS, tally
 from tastemap.plans.cooccurrence import recommend, store_scores
 from tastemap.plans.result import QUARANTINE, Result, finish
 from tastemap.runtime.files import refuse_existing
-from tastemap.runtime.scratch import materialize, scratch_path
+from tastemap.runtime.scratch import materialize
 from tastemap.sources.catalog import read_cells, replace_cells
 from tastemap.sources.lines import read_lines, write_lines
-from tastemap.sources.quarantine import screen
+from tastemap.sources.quarantine import new_quarantine, screen
 from tastemap.sources.records import parse_upload_lines
 from tastemap.sources.tables import read_as, write_table
 
@@ -33,8 +33,7 @@ def load_table(
 
     The old content stays in place until the input has been checked and the new cells have been written.
     """
-    quarantine_path = quarantine_path or scratch_path(spark, QUARANTINE)
-    refuse_existing(spark, quarantine_path)
+    quarantine_path = new_quarantine(spark, quarantine_path)
     accepted = screen(parse_upload_lines(read_lines(spark, input_path)), quarantine_path, strict)
     replace_cells(cells.records_to_cells(cells.key_lines(accepted)), table, namespace_location)
     return finish("load_table", read_cells(spark, table), n_rows=accepted.count(), quarantine=quarantine_path)

@@ -13,27 +13,27 @@ from tastemap.operators.vectors import flatten_vectors, vectors_by_user
 from tastemap.plans.imports import read_rating_files
 from tastemap.plans.result import QUARANTINE, Result, finish
 from tastemap.runtime.files import claim_or_resume, refuse_existing, write_once
-from tastemap.runtime.scratch import Counted, materialize
+from tastemap.runtime.scratch import Counted, counted, materialize, materialize_table
 from tastemap.sources import stages
 from tastemap.sources.lines import read_folders
 from tastemap.sources.quarantine import screen
 from tastemap.sources.tables import read_as, write_table
 
 
-def write_stages(ratings: DataFrame, output: str, ordered: bool = False) -> tuple[Counted, Counted]:
+def write_stages(ratings: Counted, output: str, ordered: bool = False) -> tuple[Counted, Counted]:
     """Write user vectors, matrix and item-major ratings below ``output``; return the tallies and the matrix."""
     stages.write_vectors(vectors_by_user(ratings), "user_id", f"{output}/{stages.USER_VECTORS}", ordered)
-    tallies = tally(ratings)
+    tallies = tally(ratings.frame)
     matrix = materialize(build_matrix(tallies))
     stages.write_matrix(matrix.frame, f"{output}/{stages.MATRIX}", ordered)
-    stages.write_item_ratings(ratings, f"{output}/{stages.ITEM_RATINGS}", ordered)
+    stages.write_item_ratings(ratings.frame, f"{output}/{stages.ITEM_RATINGS}", ordered)
     return tallies, matrix
 
 
 def write_sorted_stages(spark: SparkSession, ratings_path: str, output: str) -> Result:
     """Write the first three stage folders of a ratings table, each sorted by key; the result is their lines."""
     refuse_existing(spark, output)
-    write_stages(usable(read_as(spark, ratings_path, "ratings")), output, ordered=True)
+    write_stages(counted(usable(read_as(spark, ratings_path, "ratings"))), output, ordered=True)
     return finish("write_sorted_stages", read_folders(spark, [output]), output=output)
 
 
@@ -46,7 +46,7 @@ def store_scores(tallies: Counted, matrix: Counted, output: str) -> DataFrame:
 
 def recommend(ratings: DataFrame, output: str, ordered: bool = False) -> DataFrame:
     """Write all four stages for ``ratings``, which are evaluated once, and return the scores as stored."""
-    typed = materialize(ratings.select(*RATING_COLUMNS)).frame
+    typed = materialize_table(ratings.select(*RATING_COLUMNS))
     return store_scores(*write_stages(typed, output, ordered), output)
 
 

@@ -20,10 +20,10 @@ from tastemap.operators.serving import for_users, top_items, top_users
 from tastemap.plans.imports import read_rating_files
 from tastemap.plans.result import QUARANTINE, Result, finish
 from tastemap.runtime.files import claim_or_resume, refuse_existing, write_once
-from tastemap.runtime.scratch import materialize, scratch_path
+from tastemap.runtime.scratch import materialize
 from tastemap.sources.lines import read_lines, write_lines
 from tastemap.sources.models import FactorModel, is_saved, load_model, read_factors, refuse_overwrite, save_model
-from tastemap.sources.quarantine import screen
+from tastemap.sources.quarantine import new_quarantine, screen
 from tastemap.sources.records import parse_id_lines
 from tastemap.sources.tables import read_as, write_table
 
@@ -55,8 +55,7 @@ def train_model(
 ) -> Result:
     """Profile tab-separated rating files, fit the factor model to them and save it."""
     refuse_overwrite(spark, model_path)
-    quarantine_path = quarantine_path or scratch_path(spark, QUARANTINE)
-    refuse_existing(spark, quarantine_path)
+    quarantine_path = new_quarantine(spark, quarantine_path)
     ratings = read_rating_files(spark, input_path, quarantine_path, strict)
     profile = _profile(ratings)
     model = als.train(tally(ratings), settings)
@@ -111,15 +110,20 @@ def export_reports(spark: SparkSession, model_path: str, output: str, k: int = L
     return finish("export_reports", by_user.unionByName(by_item), output=output)
 
 
-def import_model(spark: SparkSession, source_path: str, model_path: str) -> Result:
-    """Save bare factor tables, or a model from Spark's own ALS, as a model; invalid vectors are left out."""
+def import_model(
+    spark: SparkSession, source_path: str, model_path: str, quarantine_path: str | None = None, strict: bool = False
+) -> Result:
+    """Save bare factor tables, or a model from Spark's own ALS, as a model; invalid vectors are quarantined."""
     refuse_overwrite(spark, model_path)
+    quarantine_path = new_quarantine(spark, quarantine_path)
     source = read_factors(spark, source_path)
-    invalid = source.stacked().where(~is_valid_vector("features", source.rank))
-    left_out = invalid.selectExpr(*(f"count_if(kind = '{kind}') AS {kind}s_left_out" for kind in ("user", "item")))
+    judged = source.stacked().withColumn("fault", F.when(~is_valid_vector("features", source.rank), "bad_vector"))
+    screen(judged, quarantine_path, strict)
+    counts = (f"count(fault) FILTER (WHERE kind = '{kind}') AS {kind}s_left_out" for kind in ("user", "item"))
+    left_out = judged.selectExpr(*counts).first().asDict()
     save_model(source.validated(), model_path)
-    restored = load_model(spark, model_path)
-    return finish("import_model", restored.flattened(), **left_out.first().asDict(), model=model_path)
+    restored = load_model(spark, model_path).flattened()
+    return finish("import_model", restored, **left_out, model=model_path, quarantine=quarantine_path)
 
 
 def fold_in_users(spark: SparkSession, feed_path: str, model_path: str, new_model_path: str) -> Result:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators.ratings import current_ratings, usable, usable_events, with_faults
-from tastemap.plans.result import QUARANTINE, Result, finish
+from tastemap.plans.result import Result, finish
 from tastemap.runtime.files import refuse_existing
-from tastemap.runtime.scratch import materialize, scratch_path
-from tastemap.sources.quarantine import screen
+from tastemap.runtime.scratch import materialize
+from tastemap.sources.quarantine import new_quarantine, screen
 from tastemap.sources.tables import read_as
 from tastemap.sources.versions import BatchTable, is_published, publish, read_current
 from tastemap.streaming.matrix import StoredMatrix
@@ -21,8 +21,7 @@ def merge_feed(
     strict: bool = False,
 ) -> Result:
     """Upsert a feed into the published table of current ratings, which starts from the history in ``ratings_path``."""
-    quarantine_path = quarantine_path or scratch_path(spark, QUARANTINE)
-    refuse_existing(spark, quarantine_path)
+    quarantine_path = new_quarantine(spark, quarantine_path)
 
     def screened(path: str, name: str) -> DataFrame:
         return screen(with_faults(read_as(spark, path, name)), f"{quarantine_path}/{name}", strict)

@@ -8,10 +8,19 @@ from tastemap.queries import sql
 from tastemap.queries.inputs import archived_lines, cell_table, new_table_name
 from tastemap.runtime.scratch import scratch_path
 from tastemap.sources.quarantine import good_rows
-from tastemap.sources.records import parse_upload_lines
+from tastemap.sources.records import UPLOAD_FIELDS, parse_upload_lines
 from tastemap.sources.tables import read_table, table_path
 
 
+def scan_ratings_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a load: the uploads' accepted lines as four uninterpreted text fields."""
+    lines = archived_lines(spark, data_dir, "loader_lines")
+    return good_rows(parse_upload_lines(lines)).select("file_name", *UPLOAD_FIELDS)
+
+
+UPLOAD_FIELDS_SQL = f"WITH {sql.UPLOAD} SELECT file_name, user_text, item_text, rating_text, time_text FROM upload"
+
+
 def assign_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every upload line to the row key it gets when loaded, so that table rows can be traced back."""
     return cells.trace_row_keys(parse_upload_lines(archived_lines(spark, data_dir, "loader_lines")))

@@ -14,7 +14,7 @@ from tastemap.plans.cooccurrence import write_sorted_stages
 from tastemap.plans.updates import merge_feed, store_matrix, update_matrix
 from tastemap.queries import sql
 from tastemap.queries.inputs import history, history_tallies
-from tastemap.runtime.scratch import scratch_path
+from tastemap.runtime.scratch import counted, materialize, scratch_path
 from tastemap.sources import stages
 from tastemap.sources.tables import table_path
 
@@ -22,7 +22,7 @@ from tastemap.sources.tables import table_path
 def user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's ratings as one line of text, and return the lines as read back."""
     path = scratch_path(spark, "user-vectors")
-    stages.write_vectors(vectors_by_user(history(spark, data_dir)), "user_id", path)
+    stages.write_vectors(vectors_by_user(counted(history(spark, data_dir))), "user_id", path)
     return stages.read_vectors(spark, "user_id", path)
 
 
@@ -36,7 +36,7 @@ FROM used GROUP BY user_id
 def item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each item's ratings as one line of text, and return the lines as read back."""
     path = scratch_path(spark, "item-vectors")
-    stages.write_vectors(vectors_by_item(history(spark, data_dir)), "item_id", path)
+    stages.write_vectors(vectors_by_item(counted(history(spark, data_dir))), "item_id", path)
     return stages.read_vectors(spark, "item_id", path)
 
 
@@ -80,7 +80,7 @@ UNION ALL SELECT 'output3', row_number() OVER (ORDER BY item_id), item_id::VARCH
 
 def cooccurrence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the matrix into one complete neighbour list per item."""
-    return neighbor_lists(build_matrix(history_tallies(spark, data_dir)))
+    return neighbor_lists(materialize(build_matrix(history_tallies(spark, data_dir))))
 
 
 NEIGHBOR_LISTS_SQL = f"""

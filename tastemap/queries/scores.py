@@ -56,6 +56,15 @@ SELECT * FROM scores
 """
 
 
+def item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every user of the typed history on all the items they reach, without any stage files."""
+    tallies = history_tallies(spark, data_dir)
+    return Scorer.from_tallies(tallies).scores(tallies)
+
+
+HISTORY_SCORES_SQL = f"WITH {sql.USED}, {sql.MATRIX}, {sql.SCORES} SELECT * FROM scores"
+
+
 def top_unseen_by_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every user's ten best items among those they have not rated."""
     tallies = history_tallies(spark, data_dir)

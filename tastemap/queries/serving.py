@@ -80,7 +80,8 @@ def titled_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TITLED_LISTS_SQL = f"""
 WITH {_LISTS}, titles AS (
-    SELECT {sql.as_id("regexp_replace(f[1], '[.]0+$', '')")} AS item_id, arg_max(f[2], (file_name, byte_offset)) AS title
+    SELECT {sql.as_id("regexp_replace(f[1], '[.]0+$', '')")} AS item_id,
+           arg_max(f[2], (file_name, byte_offset)) AS title
     FROM (SELECT *, string_split(line_text, chr(9)) AS f FROM title_lines) WHERE len(f) >= 2 GROUP BY ALL
 )
 SELECT lists.*, title FROM lists LEFT JOIN titles USING (item_id)

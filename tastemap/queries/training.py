@@ -36,7 +36,8 @@ FROM (SELECT 'user', * FROM model_users UNION ALL SELECT 'item', * FROM model_it
 
 def als_fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the feed's unknown users a vector without retraining, and save the model with them added."""
-    return factors.fold_in_users(spark, table_path(data_dir, "rating_feed"), data_dir, scratch_path(spark, "model")).rows
+    feed = table_path(data_dir, "rating_feed")
+    return factors.fold_in_users(spark, feed, data_dir, scratch_path(spark, "model")).rows
 
 
 def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:

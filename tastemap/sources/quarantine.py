@@ -3,15 +3,19 @@
 Parsers keep every row and name what is wrong with it in a ``fault`` column, which is null for good rows.
 """
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.runtime.files import write_once
+from tastemap.runtime.files import refuse_existing, write_once
+from tastemap.runtime.scratch import scratch_path
 
 _EXAMPLE_LENGTH = 500
 
+_log = logging.getLogger("tastemap")
+
 
 class BadInputError(ValueError):
     """A job in strict mode met a bad row."""
@@ -30,11 +34,25 @@ def bad_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("fault IS NOT NULL")
 
 
+def new_quarantine(spark: SparkSession, path: str | None) -> str:
+    """For jobs without an output folder: ``path``, which must not exist, or else a place in the scratch space."""
+    path = path or scratch_path(spark, "quarantine")
+    refuse_existing(spark, path)
+    return path
+
+
 def screen(parsed: DataFrame, quarantine_path: str, strict: bool = False) -> DataFrame:
     """Return the good rows, after writing the bad ones to a Parquet table. If ``strict``, fail on any."""
     bad = bad_rows(parsed)
+
+    def set_aside(path: str) -> None:
+        observation = Observation()
+        bad.observe(observation, F.expr("count(*) AS rows")).write.parquet(path)
+        if observation.get["rows"]:
+            _log.warning("Quarantined %d bad rows at %s", observation.get["rows"], path)
+
     if not strict:
-        write_once(parsed.sparkSession, quarantine_path, bad.write.parquet)
+        write_once(parsed.sparkSession, quarantine_path, set_aside)
     elif (example := bad.first()) is not None:
         raise BadInputError(f"Bad input ({example.fault}): {str(example.asDict())[:_EXAMPLE_LENGTH]}")
     return good_rows(parsed)

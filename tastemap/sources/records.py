@@ -3,7 +3,7 @@
 Every parser adds its columns and a ``fault`` to the lines it is given; see ``quarantine``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.fields import evaluate_once, parse_id, parse_number, split_fields
@@ -12,12 +12,18 @@ from tastemap.sources.quarantine import first_fault
 UPLOAD_FIELDS = ("user_text", "item_text", "rating_text", "time_text")
 
 
+def project_ratings(frame: DataFrame, user: Column | str, item: Column | str, rating: Column | str) -> DataFrame:
+    """Add ``user_id``, ``item_id`` and ``rating`` from three text columns of any frame, null where invalid."""
+    user, item, rating = (F.col(text) if isinstance(text, str) else text for text in (user, item, rating))
+    typed = evaluate_once(frame, user_id=parse_id(user), item_id=parse_id(item), rating=parse_number(rating))
+    fault = first_fault(short=[user, item, rating], bad_id=["user_id", "item_id"], bad_rating=["rating"])
+    return typed.withColumn("fault", fault)
+
+
 def parse_rating_lines(lines: DataFrame, separator: str = "\t") -> DataFrame:
     """Read ``user, item, rating[, ts]``. A bad ``ts`` becomes null, and further fields are ignored."""
     split, (user, item, rating, ts) = split_fields(lines, lines.line_text, separator, 4)
-    typed = evaluate_once(split, user_id=parse_id(user), item_id=parse_id(item), rating=parse_number(rating))
-    fault = first_fault(short=[rating], bad_id=["user_id", "item_id"], bad_rating=["rating"])
-    return typed.withColumns({"ts": parse_id(ts), "fault": fault}).drop("fields")
+    return project_ratings(split, user, item, rating).withColumn("ts", parse_id(ts)).drop("fields")
 
 
 def parse_id_lines(lines: DataFrame) -> DataFrame:
@@ -44,4 +50,5 @@ def parse_title_lines(lines: DataFrame) -> DataFrame:
     """
     split, (key, title) = split_fields(lines, lines.line_text, "\t", 2)
     typed = evaluate_once(split, lookup_key=parse_number(key), item_id=parse_id(F.regexp_replace(key, r"[.]0+\z", "")))
-    return typed.withColumns({"title": title, "fault": first_fault(short=[title], bad_key=["lookup_key"])}).drop("fields")
+    fault = first_fault(short=[title], bad_key=["lookup_key"])
+    return typed.withColumns({"title": title, "fault": fault}).drop("fields")

@@ -7,7 +7,7 @@ and a run that stopped can simply be repeated.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemap.runtime.files import is_finished, list_names, write_once
@@ -45,11 +45,11 @@ def publish(frame: DataFrame, path: str) -> DataFrame:
 
 
 def latest_per(*keys: str, by: Sequence[str] = ("batch_id",)) -> Merge:
-    """Upserts: of the rows with the same key, the one that is greatest ``by`` those columns stays."""
+    """Upserts: of the rows with the same key, those that are greatest ``by`` the given columns stay."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*rows.columns), F.struct(*by)).alias("latest")
-        return rows.groupBy(*keys).agg(latest).select("latest.*")
+        recency = F.rank().over(Window.partitionBy(*keys).orderBy(*map(F.desc, by)))
+        return rows.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
     return merge
 
@@ -68,9 +68,9 @@ def sum_per(*keys: str) -> Merge:
 class BatchTable:
     """A table built from numbered batches, each of which takes effect exactly once.
 
-    A batch writes only its own rows. Without ``merge`` they are appended. With it, each batch holds one row
-    per key, readers merge the batches, and a merged copy is stored every ``compact_every`` batches so that
-    reads stay short.
+    A batch writes only its own rows. Without ``merge`` they are appended. With it, each batch must be merged in
+    itself, readers merge the batches, and a merged copy is stored every ``compact_every`` batches so that reads
+    stay short.
     """
 
     spark: SparkSession

@@ -8,6 +8,7 @@ from tastemap.operators.joins import keep_keys
 from tastemap.operators.ratings import RATING_COLUMNS, usable_events, users_of
 from tastemap.operators.serving import predict
 from tastemap.operators.vectors import vectors_by_user
+from tastemap.runtime.scratch import materialize
 from tastemap.sources.models import FactorModel
 from tastemap.sources.versions import latest_per, sum_per
 from tastemap.streaming.job import StreamJob
@@ -33,7 +34,7 @@ class UserVectors(FeedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._events.commit(batch_id, batch.select(*RATING_COLUMNS))
-        histories = self._events.read(batch_id, narrow=keep_keys(users_of(batch)))
+        histories = materialize(self._events.read(batch_id, narrow=keep_keys(users_of(batch))))
         self._vectors.commit(batch_id, vectors_by_user(histories))
 
     def read(self) -> DataFrame:

@@ -44,7 +44,9 @@ class CellRecords(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cells: DataFrame):
         super().__init__(spark, folder)
         self._cells = cells
-        self._winners = self.table("puts", SCHEMAS["cell_puts"], latest_per(*CELL_KEY, by=("written_at", "put_id")))
+        self._winners = self.table(
+            "puts", SCHEMAS["cell_puts"], latest_per(*CELL_KEY, by=("written_at", "put_id", "batch_id"))
+        )
         self._records = self.table(
             "records",
             "row_key string, user_text string, item_text string, rating_text string, last_written_at timestamp",

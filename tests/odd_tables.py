@@ -62,8 +62,10 @@ TITLE_FILES = {
 STAGE_FILES = {
     "a/output1/r-0": ["1\t20:3,10:5.0,10:1", "1\t30:2", "1\t30:2", "2\t10:4,30:", "2", "", "3\t10:1\tx", "04\t+10:-2"],
     "b/output1/r-0": ["5\t10:1:2", "6\t10:0,", "7\t", "8\t20:0"],
-    "a/output2/r-0": ["10:10\t2", "10:20\t1\tretry", "10:20\t-3", "20:10\t0", "10:\t1", "1:2:3\t1", "10:30\t1.5", "30:1"],
-    "a/output3/r-0": ["10\t1:5", "10\t1:5", "20\t2:1.5\tx", "99\t3:1", "10\t4", "10\t\t", "\t1:1", "10\t\tx", "10\t1:1:1"],
+    "a/output2/r-0": ["10:10\t2", "10:20\t1\tretry", "10:20\t-3", "20:10\t0"],
+    "a/output2/r-1": ["10:\t1", "1:2:3\t1", "10:30\t1.5", "30:1", "10\t5"],
+    "a/output3/r-0": ["10\t1:5", "10\t1:5", "20\t2:1.5\tx", "99\t3:1"],
+    "a/output3/r-1": ["10\t4", "10\t\t", "\t1:1", "10\t\tx", "10\t1:1:1"],
     "a/output3/backup/r-0": ["10\t9:5"],
     "a/Output3/r-0": ["10\t9:5"],
     "a/output2_old/r-0": ["10:10\t99"],

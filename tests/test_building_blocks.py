@@ -70,4 +70,13 @@ def test_a_long_vector_is_assembled_in_numeric_order(spark, separate_tasks):
     users = [-(2**63), -70_000, -1, 0, 9, 10, *range(65_530, 65_540), 2**40, 2**63 - 1]
     ratings = [(user, 7, rating) for user in users for rating in (-1.0, 2.5, 2.5, 10.0)]
     expected = ",".join(f"{user}:{rating}" for user, _, rating in ratings)
-    assert rows_of(vectors_by_item(frame(spark, ratings[::-1]))) == [(7, len(ratings), expected)]
+    assert rows_of(vectors_by_item(counted(frame(spark, ratings[::-1])))) == [(7, len(ratings), expected)]
+
+
+def test_a_vector_too_long_for_one_line_continues_in_others(spark):
+    ratings = [(0, 7, 5.0)] * 300 + [(user, 7, 1.0) for user in range(200)] + [(1, 8, 2.0), (2, 8, 2.0)]
+    with settings(spark, {limits.ENTRIES_PER_LINE: 100}):
+        lines = rows_of(vectors_by_item(counted(frame(spark, ratings))))
+    assert lines[-1] == (8, 2, "1:2.0,2:2.0") and len(lines) == 6 and max(line[1] for line in lines) < 140
+    entries = [(item, entry) for item, _, text in lines for entry in text.split(",")]
+    assert sorted(entries) == sorted((item, f"{user}:{rating}") for user, item, rating in ratings)

@@ -9,11 +9,13 @@ STATEMENTS = {
     scores.recommend_cooccurrence: scores.FILE_SCORES_SQL,
     scores.resume_from_user_vectors: scores.RESUMED_SCORES_SQL,
     scores.score_stage_folders: scores.STAGED_SCORES_SQL,
+    scores.item_scores: scores.HISTORY_SCORES_SQL,
     scores.top_unseen_by_cooccurrence: scores.TOP_UNSEEN_SQL,
     scores.scores_for_requested_users: scores.REQUESTED_SCORES_SQL,
     scores.explain_requested_scores: scores.PARTIAL_SCORES_SQL,
     scores.neighbor_rating_predictions: scores.NEIGHBOR_PREDICTIONS_SQL,
     scores.cooccurrence_holdout_hits: scores.HOLDOUT_HITS_SQL,
+    cell_table.scan_ratings_space: cell_table.UPLOAD_FIELDS_SQL,
     cell_table.assign_row_keys: cell_table.TRACED_LINES_SQL,
     cell_table.load_cell_table: cell_table.LOADED_CELLS_SQL,
     cell_table.export_table_text: cell_table.DUMPED_LINES_SQL,

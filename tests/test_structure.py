@@ -73,7 +73,8 @@ def test_similar_users_are_exact_for_copies_and_near_copies(spark, either_plan):
 def test_hardly_any_pair_at_the_threshold_is_missed(spark):
     random = np.random.default_rng(12)
     pools = [random.choice(500, 25, replace=False).tolist() for _ in range(150)]
-    ratings = [(2 * n + side, item, 1.0) for n, pool in enumerate(pools) for side in (0, 1) for item in pool[5 * side :]]
+    histories = [pool[dropped:] for pool in pools for dropped in (0, 5)]
+    ratings = [(user, item, 1.0) for user, items in enumerate(histories) for item in items]
     found, expected = rows_of(similar_users(tallies(spark, ratings))), brute_force.similar_users(ratings, 0.8, 20)
     assert len(expected) == 150 and set(found) <= set(expected) and len(found) >= 147
 
