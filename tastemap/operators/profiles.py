@@ -21,9 +21,10 @@ _SKETCH_BITS = 15
 _QUANTILE_ACCURACY = 10_000
 
 
-def ids_by_kind(ratings: DataFrame) -> DataFrame:
-    """Two rows per rating, ``kind`` and ``id``: one for its user and one for its item."""
-    return ratings.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (kind, id)")
+def count_by_id(ratings: DataFrame) -> DataFrame:
+    """``kind``, ``id`` and ``n_ratings`` of every user and every item."""
+    ids = ratings.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (kind, id)")
+    return ids.groupBy("kind", "id").agg(F.count("*").alias("n_ratings"))
 
 
 def count_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,7 +46,7 @@ def count_distinct_ids(ratings: DataFrame) -> DataFrame:
 
 def list_ids(ratings: DataFrame) -> DataFrame:
     """The distinct ids of each ``kind``, numbered in ascending order by ``id_no``."""
-    return number_rows(ids_by_kind(ratings).distinct(), ["id"], "id_no", within=["kind"])
+    return number_rows(count_by_id(ratings).select("kind", "id"), ["id"], "id_no", within=["kind"])
 
 
 def profile_items(ratings: DataFrame) -> DataFrame:
@@ -115,10 +116,9 @@ def estimate_monthly_counts(ratings: DataFrame) -> DataFrame:
 
 def estimate_count_quantiles(ratings: DataFrame, permilles: Sequence[int]) -> DataFrame:
     """Approximate quantiles of the number of ratings per user and per item."""
-    sizes = ids_by_kind(ratings).groupBy("kind", "id").count()
     fractions = [permille / 1000 for permille in permilles]
-    quantiles = F.percentile_approx("count", fractions, _QUANTILE_ACCURACY).alias("n_ratings")
-    per_kind = sizes.groupBy("kind").agg(F.lit(list(permilles)).alias("permille"), quantiles)
+    quantiles = F.percentile_approx("n_ratings", fractions, _QUANTILE_ACCURACY).alias("n_ratings")
+    per_kind = count_by_id(ratings).groupBy("kind").agg(F.lit(list(permilles)).alias("permille"), quantiles)
     return per_kind.select("kind", F.inline(F.arrays_zip("permille", "n_ratings")))
 
 

@@ -13,7 +13,7 @@ from tastemap.operators.als import AlsSettings
 from tastemap.operators.clusters import cluster_users
 from tastemap.operators.evaluation import search_settings
 from tastemap.operators.presentation import render_reports
-from tastemap.operators.profiles import count_distinct_ids
+from tastemap.operators.profiles import count_by_id
 from tastemap.operators.ranking import LIST_LENGTH
 from tastemap.operators.ratings import once_per_pair, sum_by_pair, tally, usable, usable_events
 from tastemap.operators.serving import for_users, top_items, top_users
@@ -28,8 +28,14 @@ from tastemap.sources.records import parse_id_lines
 from tastemap.sources.tables import read_as, write_table
 
 
-def _profile(ratings: DataFrame) -> dict[str, int]:
-    return count_distinct_ids(ratings).first().asDict()
+def _profile(ids: DataFrame) -> dict[str, int]:
+    """The numbers of ratings, users and items, from one row of ``kind`` and ``n_ratings`` per distinct id."""
+    totals = ids.selectExpr(
+        "coalesce(sum(n_ratings) FILTER (WHERE kind = 'user'), 0) AS n_ratings",
+        "count_if(kind = 'user') AS n_users",
+        "count_if(kind = 'item') AS n_items",
+    )
+    return totals.first().asDict()
 
 
 def _write_reports(reports: DataFrame, path: str) -> None:
@@ -57,9 +63,9 @@ def train_model(
     refuse_overwrite(spark, model_path)
     quarantine_path = new_quarantine(spark, quarantine_path)
     ratings = read_rating_files(spark, input_path, quarantine_path, strict)
-    profile = _profile(ratings)
     model = als.train(tally(ratings), settings)
     save_model(model, model_path)
+    profile = _profile(model.stacked())
     return finish("train_model", model.flattened(), **profile, model=model_path, quarantine=quarantine_path)
 
 
@@ -69,8 +75,10 @@ def serve_model(
     """List the best items of a saved model for every user in tab-separated rating files."""
     refuse_existing(spark, output)
     model = load_model(spark, model_path)
-    ids = screen(parse_id_lines(read_lines(spark, input_path)), f"{output}/{QUARANTINE}", strict)
-    return finish("serve_model", _publish_lists(for_users(model, ids), output, k), **_profile(ids), output=output)
+    lines = screen(parse_id_lines(read_lines(spark, input_path)), f"{output}/{QUARANTINE}", strict)
+    ids = materialize(count_by_id(lines)).frame
+    served = for_users(model, ids.where("kind = 'user'").selectExpr("id AS user_id"))
+    return finish("serve_model", _publish_lists(served, output, k), **_profile(ids), output=output)
 
 
 def train_and_serve(
@@ -86,17 +94,18 @@ def train_and_serve(
 
     Run again after a stop, the job serves from the model it had saved. Any other model at that path is refused.
     """
-    origin = {**asdict(settings), "input_path": input_path, "output": output}
-    resumed = is_saved(spark, model_path) and read_factors(spark, model_path).settings == origin
+    run = {"input_path": input_path, "model_path": model_path, "output": output, "k": k, **asdict(settings)}
+    resumed = is_saved(spark, model_path) and read_factors(spark, model_path).settings.get("run") == run
     if not resumed:
         refuse_overwrite(spark, model_path)
-    claim_or_resume(spark, output, {"job": "train_and_serve", "model_path": model_path, "k": k, **origin})
-    ratings = read_rating_files(spark, input_path, f"{output}/{QUARANTINE}", strict)
-    profile = _profile(ratings)
+    claim_or_resume(spark, output, run)
     if not resumed:
-        save_model(replace(als.train(tally(ratings), settings), settings=origin), model_path)
-    ranked = _publish_lists(load_model(spark, model_path), output, k)
-    return finish("train_and_serve", ranked, **profile, trained=not resumed, output=output)
+        trained = als.train(tally(read_rating_files(spark, input_path, f"{output}/{QUARANTINE}", strict)), settings)
+        notes = {"run": run, "profile": _profile(trained.stacked())}
+        save_model(replace(trained, settings={**trained.settings, **notes}), model_path)
+    model = load_model(spark, model_path)
+    ranked = _publish_lists(model, output, k)
+    return finish("train_and_serve", ranked, **model.settings["profile"], trained=not resumed, output=output)
 
 
 def export_reports(spark: SparkSession, model_path: str, output: str, k: int = LIST_LENGTH) -> Result:
