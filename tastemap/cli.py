@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from tastemap.plans import cell_table, cooccurrence, factors, imports, streams, studies, updates
+from tastemap.plans import cell_table, cooccurrence, factors, imports, lists, streams, studies, updates
 from tastemap.plans.result import Result
 from tastemap.queries.runner import run_query
 from tastemap.sources.quarantine import BadInputError
@@ -39,6 +39,10 @@ JOBS: tuple[Callable[..., Result], ...] = (
     factors.train_implicit_model,
     factors.tune_model,
     factors.segment_users,
+    lists.publish_matrix_lists,
+    lists.publish_model_lists,
+    lists.publish_titled_lists,
+    lists.publish_blended_lists,
     updates.merge_feed,
     updates.store_matrix,
     updates.update_matrix,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.arrays import runs, to_lists, to_matrix
 from tastemap.operators.blocks import Batches, Blocks
 from tastemap.operators.joins import ROW_BYTES, lookup_join
+from tastemap.operators.ratings import once_per_pair
 from tastemap.runtime.limits import fits_broadcast, task_count
 from tastemap.runtime.scratch import Counted, counted, materialize, materialize_table
 from tastemap.sources.models import DEFAULT_RANK, FactorModel
@@ -33,8 +34,8 @@ _SUMS_PER_ROW = 10
 class AlsSettings:
     """Each rating adds ``(rating - x·y)² + regularization * (|x|² + |y|²)`` to the loss.
 
-    With a ``confidence`` the feedback is implicit: the squared error of rated pairs is weighted by it, and every
-    unrated pair adds ``(x·y)²``. That form expects one rating per pair.
+    With a ``confidence`` the feedback is implicit: each rated pair counts once as a rating of 1, its squared error
+    is weighted by the confidence, and every unrated pair adds ``(x·y)²``.
     """
 
     rank: int = DEFAULT_RANK
@@ -47,6 +48,13 @@ class AlsSettings:
         if self.rank < 1 or self.iterations < 1 or self.regularization <= 0:
             raise ValueError("Rank, iterations and regularization must be positive.")
 
+    @classmethod
+    def for_updating(cls, model: FactorModel) -> "AlsSettings":
+        """The settings under which new ratings are fitted into ``model``: its own, as far as it records them."""
+        if model.settings.get("confidence") is not None:
+            raise ValueError("A model of implicit feedback does not predict ratings; train it anew instead.")
+        return cls(model.rank, regularization=model.settings.get("regularization", cls.regularization))
+
     @property
     def n_sums(self) -> int:
         """The sums that state one vector's problem: a triangle of products, a right-hand side and a count."""
@@ -122,8 +130,8 @@ def train(tallies: Counted, settings: AlsSettings = AlsSettings()) -> FactorMode
 
 def train_together(tallies: Counted, grid: Sequence[AlsSettings]) -> FactorModel:
     """Fit several models in the same passes over the data. Each vector is their vectors laid end to end."""
-    if len({settings.iterations for settings in grid}) != 1:
-        raise ValueError("Models trained together need the same number of iterations.")
+    if len({(settings.iterations, settings.confidence is None) for settings in grid}) != 1:
+        raise ValueError("Models trained together need the same number of iterations and kind of feedback.")
     start = F.concat(*map(start_vector, grid))
     items = materialize(tallies.frame.select("item_id").distinct().withColumn("features", start))
     return _alternate(tallies, items, grid, refit_users=True)
@@ -137,15 +145,17 @@ def retrain(tallies: Counted, saved_items: DataFrame, settings: AlsSettings = Al
     return FactorModel(model.users, model.items, settings.rank, asdict(settings))
 
 
-def fold_in(tallies: DataFrame, model: FactorModel, regularization: float = 0.1) -> DataFrame:
+def fold_in(tallies: DataFrame, model: FactorModel) -> DataFrame:
     """Vectors for the users of ``tallies`` whom ``model`` does not know, against its unchanged item vectors."""
     problems = problem_sums(tallies, "user_id", counted(model.items), model.rank)
     newcomers = problems.join(model.users, "user_id", "anti")
-    return solve_vectors(newcomers, "user_id", AlsSettings(model.rank, regularization=regularization))
+    return solve_vectors(newcomers, "user_id", AlsSettings.for_updating(model))
 
 
 def _alternate(tallies: Counted, items: Counted, grid: Sequence[AlsSettings], refit_users: bool) -> FactorModel:
     rank = sum(settings.rank for settings in grid)
+    if grid[0].confidence is not None:
+        tallies = once_per_pair(tallies)
     if not items.rows:
         return FactorModel(*(items.spark.createDataFrame([], _vector_schema(key)) for key in _SIDES), rank)
     if fits_broadcast(items.spark, items.rows, 8 * sum(settings.n_sums for settings in grid)):

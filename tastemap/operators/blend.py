@@ -20,7 +20,7 @@ SIGNALS = ("cooccurrence", "prediction", "has_prediction", "popularity")
 _UNTRAINED_WEIGHTS = dict.fromkeys(("intercept", *SIGNALS), 0.0) | {"cooccurrence": 1.0, "popularity": 1e-6}
 
 
-def gather_candidates(tallies: Counted, model: FactorModel, k: int = LIST_LENGTH) -> Counted:
+def gather_candidates(tallies: Counted, model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
     """For every user with ratings, the unseen items that any one signal puts forward, with all ``SIGNALS``.
 
     ``cooccurrence`` is relative to the user's strongest score, so that long and short histories compare, and 0
@@ -51,15 +51,15 @@ def gather_candidates(tallies: Counted, model: FactorModel, k: int = LIST_LENGTH
             "double(prediction IS NOT NULL) AS has_prediction",
             "log1p(coalesce(n_raters, 0)) AS popularity",
         )
-    )
+    ).frame
 
 
-def learn_weights(candidates: DataFrame, later: DataFrame, liked_from: float = 3.5) -> dict[str, float]:
-    """Fit by logistic regression which candidates their users later rated ``liked_from`` or higher.
+def learn_weights(candidates: DataFrame, later: Counted, liked_from: float = 3.5) -> dict[str, float]:
+    """Fit by logistic regression which candidates are rated ``liked_from`` or higher in the ``later`` tallies.
 
     Only users with later ratings are examples; the others say nothing about their candidates.
     """
-    outcomes = materialize(later.groupBy("user_id", "item_id").agg((F.avg("rating") >= liked_from).alias("liked")))
+    outcomes = later.select("user_id", "item_id", (F.expr("rating_sum / n_ratings") >= liked_from).alias("liked"))
     active = Counted(outcomes.frame.select("user_id").distinct(), outcomes.rows)
     judged = candidates.join(broadcast_if_small(active), "user_id", "semi").join(
         broadcast_if_small(outcomes), ["user_id", "item_id"], "left"
@@ -75,15 +75,14 @@ def learn_weights(candidates: DataFrame, later: DataFrame, liked_from: float = 3
 
 
 def rank_candidates(
-    candidates: DataFrame, weights: Mapping[str, float], k: int = LIST_LENGTH, seen: DataFrame | None = None
+    candidates: DataFrame, weights: Mapping[str, float], later: Counted, k: int = LIST_LENGTH
 ) -> DataFrame:
     """``user_id``, ``rank``, ``item_id`` and ``score``, the estimated chance that the user rates and likes it.
 
-    ``seen`` holds pairs that were rated since the candidates were gathered, which are left out.
+    Pairs in the ``later`` tallies were rated since the candidates were gathered, and are left out.
     """
-    if seen is not None:
-        candidates = candidates.join(seen.select("user_id", "item_id").distinct(), ["user_id", "item_id"], "anti")
+    unseen = candidates.join(broadcast_if_small(later), ["user_id", "item_id"], "anti")
     log_odds = sum((weights[signal] * F.col(signal) for signal in SIGNALS), F.lit(weights["intercept"]))
-    scored = candidates.select("user_id", "item_id", (1 / (1 + F.exp(-log_odds))).alias("score"))
+    scored = unseen.select("user_id", "item_id", (1 / (1 + F.exp(-log_odds))).alias("score"))
     ranked = top_per_group(scored, "user_id", [F.desc("score"), "item_id"], k)
     return ranked.select("user_id", "rank", "item_id", "score")

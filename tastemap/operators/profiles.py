@@ -107,7 +107,8 @@ def estimate_monthly_counts(ratings: DataFrame) -> DataFrame:
         F.hll_sketch_agg("item_id", _SKETCH_BITS).alias("items"),
     )
     periods = monthly.withColumn("period", F.explode(F.array("month", F.lit("all"))))
-    return periods.groupBy("period").agg(
+    always_there = ratings.sparkSession.sql("SELECT 'all' AS period, 0L AS n_ratings")
+    return periods.unionByName(always_there, allowMissingColumns=True).groupBy("period").agg(
         F.sum("n_ratings").alias("n_ratings"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("n_users"),
         F.hll_sketch_estimate(F.hll_union_agg("items")).alias("n_items"),

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators.cooccurrence import build_matrix
-from tastemap.operators.ratings import RATING_COLUMNS, tally, usable
+from tastemap.operators.ratings import RATING_COLUMNS, tally
 from tastemap.operators.scoring import Scorer
 from tastemap.operators.vectors import flatten_vectors, vectors_by_user
-from tastemap.plans.imports import read_rating_files
+from tastemap.plans.imports import read_history, read_rating_files
 from tastemap.plans.result import QUARANTINE, Result, finish
 from tastemap.runtime.files import claim_or_resume, refuse_existing, write_once
 from tastemap.runtime.scratch import Counted, counted, materialize, materialize_table
 from tastemap.sources import stages
 from tastemap.sources.lines import read_folders
 from tastemap.sources.quarantine import screen
-from tastemap.sources.tables import read_as, write_table
+from tastemap.sources.tables import write_table
 
 
 def write_stages(ratings: Counted, output: str, ordered: bool = False) -> tuple[Counted, Counted]:
@@ -33,7 +33,7 @@ def write_stages(ratings: Counted, output: str, ordered: bool = False) -> tuple[
 def write_sorted_stages(spark: SparkSession, ratings_path: str, output: str) -> Result:
     """Write the first three stage folders of a ratings table, each sorted by key; the result is their lines."""
     refuse_existing(spark, output)
-    write_stages(counted(usable(read_as(spark, ratings_path, "ratings"))), output, ordered=True)
+    write_stages(counted(read_history(spark, ratings_path)), output, ordered=True)
     return finish("write_sorted_stages", read_folders(spark, [output]), output=output)
 
 

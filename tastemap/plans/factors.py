@@ -15,17 +15,25 @@ from tastemap.operators.evaluation import search_settings
 from tastemap.operators.presentation import render_reports
 from tastemap.operators.profiles import count_by_id
 from tastemap.operators.ranking import LIST_LENGTH
-from tastemap.operators.ratings import once_per_pair, sum_by_pair, tally, usable, usable_events
+from tastemap.operators.ratings import sum_by_pair, tally
 from tastemap.operators.serving import for_users, top_items, top_users
-from tastemap.plans.imports import read_rating_files
+from tastemap.plans.imports import read_events, read_history, read_rating_files
 from tastemap.plans.result import QUARANTINE, Result, finish
 from tastemap.runtime.files import claim_or_resume, refuse_existing, write_once
 from tastemap.runtime.scratch import materialize
 from tastemap.sources.lines import read_lines, write_lines
-from tastemap.sources.models import FactorModel, is_saved, load_model, read_factors, refuse_overwrite, save_model
+from tastemap.sources.models import (
+    FactorModel,
+    is_saved,
+    load_model,
+    load_vectors,
+    read_factors,
+    refuse_overwrite,
+    save_model,
+)
 from tastemap.sources.quarantine import new_quarantine, screen
 from tastemap.sources.records import parse_id_lines
-from tastemap.sources.tables import read_as, write_table
+from tastemap.sources.tables import write_table
 
 
 def _profile(ids: DataFrame) -> dict[str, int]:
@@ -139,9 +147,8 @@ def fold_in_users(spark: SparkSession, feed_path: str, model_path: str, new_mode
     """Save a copy of a model that also knows the new users of a feed; the result is their vectors."""
     refuse_overwrite(spark, new_model_path)
     model = load_model(spark, model_path)
-    events = usable_events(read_as(spark, feed_path, "rating_feed"))
-    regularization = model.settings.get("regularization", AlsSettings.regularization)
-    added = materialize(als.fold_in(sum_by_pair(events), model, regularization))
+    events = read_events(spark, feed_path)
+    added = materialize(als.fold_in(sum_by_pair(events), model))
     save_model(replace(model, users=model.users.unionByName(added.frame.drop("n_ratings"))), new_model_path)
     vectors = added.frame.select("user_id", "n_ratings", *elements("features", model.rank))
     return finish("fold_in_users", vectors, n_users=added.rows, model=new_model_path)
@@ -152,9 +159,9 @@ def retrain_model(
 ) -> Result:
     """Train on a ratings table from the item vectors of a saved model, whose rank is kept."""
     refuse_overwrite(spark, new_model_path)
-    old = load_model(spark, model_path)
-    tallies = tally(usable(read_as(spark, ratings_path, "ratings")))
-    model = als.retrain(tallies, old.items, replace(settings, rank=old.rank))
+    old_items, rank = load_vectors(spark, model_path, "item")
+    tallies = tally(read_history(spark, ratings_path))
+    model = als.retrain(tallies, old_items, replace(settings, rank=rank))
     save_model(model, new_model_path)
     return finish("retrain_model", model.flattened(), model=new_model_path)
 
@@ -164,7 +171,7 @@ def train_implicit_model(
 ) -> Result:
     """Fit and save factors from who rated what in a ratings table, ignoring the ratings themselves."""
     refuse_overwrite(spark, model_path)
-    model = als.train(once_per_pair(tally(usable(read_as(spark, ratings_path, "ratings")))), settings)
+    model = als.train(tally(read_history(spark, ratings_path)), settings)
     save_model(model, model_path)
     return finish("train_implicit_model", model.flattened().withColumnRenamed("n_ratings", "n_pairs"), model=model_path)
 
@@ -181,7 +188,7 @@ def tune_model(
     refuse_overwrite(spark, model_path)
     combinations = itertools.product(sorted(ranks), sorted(regularizations))
     grid = [AlsSettings(rank, regularization=regularization) for rank, regularization in combinations]
-    trials, best = search_settings(usable(read_as(spark, ratings_path, "ratings")), cutoff, grid)
+    trials, best = search_settings(read_history(spark, ratings_path), cutoff, grid)
     if best is None:
         return finish("tune_model", trials, model=None)
     save_model(best, model_path)
@@ -191,7 +198,6 @@ def tune_model(
 def segment_users(spark: SparkSession, model_path: str, output: str, n_clusters: int = 8) -> Result:
     """Cluster a saved model's users by taste, into the tables ``means`` and ``users`` of a new folder."""
     refuse_existing(spark, output)
-    model = load_model(spark, model_path)
-    clusters = cluster_users(model.users, model.rank, n_clusters)
+    clusters = cluster_users(*load_vectors(spark, model_path, "user"), n_clusters)
     write_table(clusters.means, f"{output}/means")
     return finish("segment_users", write_table(clusters.users, f"{output}/users"), output=output)

@@ -1,15 +1,25 @@
-"""Turning text files into typed tables."""
+"""Getting ratings and titles in: typed tables from text files, and the readers that other jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators.presentation import last_titles
-from tastemap.operators.ratings import RATING_COLUMNS
+from tastemap.operators.ratings import RATING_COLUMNS, usable, usable_events
 from tastemap.plans.result import QUARANTINE, Result, finish
 from tastemap.runtime.files import refuse_existing
 from tastemap.sources.lines import read_lines
 from tastemap.sources.quarantine import screen
 from tastemap.sources.records import parse_rating_lines, parse_title_lines
-from tastemap.sources.tables import write_table
+from tastemap.sources.tables import read_as, write_table
+
+
+def read_history(spark: SparkSession, ratings_path: str) -> DataFrame:
+    """The usable rows of a typed ratings table, such as the one :func:`import_ratings` writes."""
+    return usable(read_as(spark, ratings_path, "ratings"))
+
+
+def read_events(spark: SparkSession, feed_path: str) -> DataFrame:
+    """Each usable event of a stored rating feed once."""
+    return usable_events(read_as(spark, feed_path, "rating_feed"))
 
 
 def read_rating_files(

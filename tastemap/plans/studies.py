@@ -7,16 +7,16 @@ from tastemap.operators.als import AlsSettings
 from tastemap.operators.communities import find_communities
 from tastemap.operators.evaluation import backtest_cooccurrence, predict_held_out
 from tastemap.operators.ranking import LIST_LENGTH
-from tastemap.operators.ratings import tally, usable
+from tastemap.operators.ratings import tally
+from tastemap.plans.imports import read_history
 from tastemap.plans.result import Result, finish
 from tastemap.runtime.scratch import materialize
-from tastemap.sources.tables import read_as
 
 
 def backtest_matrix(spark: SparkSession, ratings_path: str, cutoff: int, k: int = LIST_LENGTH) -> Result:
     """Report the share of users who, from ``cutoff`` on, rated an item of their co-occurrence list."""
     users = materialize(
-        backtest_cooccurrence(usable(read_as(spark, ratings_path, "ratings")), cutoff, k),
+        backtest_cooccurrence(read_history(spark, ratings_path), cutoff, k),
         hit_share=F.expr("avg(double(n_hits > 0))"),
     )
     return finish("backtest_matrix", users.frame, n_users=users.rows, hit_share=users.totals["hit_share"])
@@ -30,11 +30,11 @@ def backtest_model(
         "rmse": F.expr("sqrt(avg(pow(prediction - mean_rating, 2)))"),
         "unpredicted_share": F.expr("avg(double(prediction IS NULL))"),
     }
-    pairs = materialize(predict_held_out(usable(read_as(spark, ratings_path, "ratings")), cutoff, settings), **figures)
+    pairs = materialize(predict_held_out(read_history(spark, ratings_path), cutoff, settings), **figures)
     return finish("backtest_model", pairs.frame, n_pairs=pairs.rows, **{name: pairs.totals[name] for name in figures})
 
 
 def group_items(spark: SparkSession, ratings_path: str) -> Result:
     """Find genre-like communities of items and report the modularity reached."""
-    items, modularity = find_communities(tally(usable(read_as(spark, ratings_path, "ratings"))))
+    items, modularity = find_communities(tally(read_history(spark, ratings_path)))
     return finish("group_items", items, modularity=modularity)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.operators.ratings import current_ratings, usable, usable_events, with_faults
+from tastemap.operators.ratings import current_ratings, with_faults
+from tastemap.plans.imports import read_events, read_history
 from tastemap.plans.result import Result, finish
 from tastemap.runtime.files import refuse_existing
 from tastemap.runtime.scratch import materialize
@@ -34,9 +35,9 @@ def merge_feed(
 def store_matrix(spark: SparkSession, ratings_path: str, matrix_path: str) -> Result:
     """Start a stored matrix from a ratings table, as its batch 0."""
     stored = StoredMatrix(spark, matrix_path)
-    if stored.entries.batches():
+    if stored.entries.next_batch():
         refuse_existing(spark, matrix_path)
-    stored.add(0, usable(read_as(spark, ratings_path, "ratings")))
+    stored.add(0, read_history(spark, ratings_path))
     return finish("store_matrix", stored.entries.read(), matrix=matrix_path)
 
 
@@ -45,12 +46,13 @@ def update_matrix(spark: SparkSession, feed_path: str, matrix_path: str, batch_i
 
     Neither a repeated batch nor an event that an earlier batch held counts twice.
     """
+    # Batch 0 of the matrix is the history, so the event ids of batch n are stored under n - 1.
     counted_events = BatchTable(spark, f"{matrix_path}/events", "event_id bigint")
-    if not 1 <= batch_id <= len(counted_events.batches()) + 1:
-        raise ValueError(f"The next batch is number {len(counted_events.batches()) + 1}, not {batch_id}.")
-    events = usable_events(read_as(spark, feed_path, "rating_feed"))
-    fresh = materialize(events.join(counted_events.read(batch_id - 1), "event_id", "anti")).frame
+    if not 1 <= batch_id <= (expected := counted_events.next_batch() + 1):
+        raise ValueError(f"The next batch is number {expected}, not {batch_id}.")
+    events = read_events(spark, feed_path)
+    fresh = materialize(events.join(counted_events.read(through=batch_id - 2), "event_id", "anti")).frame
     stored = StoredMatrix(spark, matrix_path)
     stored.add(batch_id, fresh)
-    counted_events.commit(batch_id, fresh.select("event_id"))
+    counted_events.commit(batch_id - 1, fresh.select("event_id"))
     return finish("update_matrix", stored.changes(batch_id), matrix=matrix_path, batch_id=batch_id)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemap.operators import cells
 from tastemap.plans import cell_table as jobs
 from tastemap.queries import sql
-from tastemap.queries.inputs import archived_lines, cell_table, new_table_name
+from tastemap.queries.inputs import archived_lines, cell_table, cell_view, new_table_name
 from tastemap.runtime.scratch import scratch_path
 from tastemap.sources.quarantine import good_rows
 from tastemap.sources.records import UPLOAD_FIELDS, parse_upload_lines
@@ -50,7 +50,7 @@ FROM upload
 
 def export_table_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the wide-column table as ``user item rating`` lines, to verify a load."""
-    return jobs.export_table(spark, cell_table(spark, data_dir), scratch_path(spark, "dump")).rows
+    return jobs.export_table(spark, cell_view(spark, data_dir), scratch_path(spark, "dump")).rows
 
 
 DUMPED_LINES_SQL = f"""
@@ -60,7 +60,7 @@ WITH {sql.RECORDS} SELECT row_key, concat(user_text, ' ', item_text, ' ', rating
 
 def cells_to_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the wide-column table into a typed table with one record per row key."""
-    return jobs.convert_table(spark, cell_table(spark, data_dir), scratch_path(spark, "records")).rows
+    return jobs.convert_table(spark, cell_view(spark, data_dir), scratch_path(spark, "records")).rows
 
 
 TYPED_RECORDS_SQL = f"""
@@ -113,7 +113,7 @@ GROUP BY col_family, qualifier
 
 def recommend_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole co-occurrence recommender on the wide-column table."""
-    return jobs.recommend_from_table(spark, cell_table(spark, data_dir), scratch_path(spark, "run")).rows
+    return jobs.recommend_from_table(spark, cell_view(spark, data_dir), scratch_path(spark, "run")).rows
 
 
 TABLE_SCORES_SQL = f"""

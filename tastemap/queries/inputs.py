@@ -27,13 +27,20 @@ def archived_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_lines(spark, table_path(data_dir, name))
 
 
+def cell_view(spark: SparkSession, data_dir: str) -> str:
+    """The name of a temporary view of the folder's cells, for jobs that read a named table."""
+    name = f"rating_cells_{uuid.uuid4().hex}"
+    read_table(spark, data_dir, "rating_cells").createTempView(name)
+    return name
+
+
 def new_table_name() -> str:
     """A table in a namespace of its own, so that concurrent queries cannot collide."""
     return f"tastemap_{uuid.uuid4().hex}.rating_cells"
 
 
 def cell_table(spark: SparkSession, data_dir: str) -> str:
-    """Enter the folder's cells in the catalog, without copying them, and return the table's name."""
+    """The name of a new catalog table that starts as the folder's cells, for jobs that change a table."""
     table = new_table_name()
     create_namespace(spark, table.partition(".")[0], scratch_path(spark, "namespace"))
     point_table(spark, table, table_path(data_dir, "rating_cells"))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators.scoring import Scorer, explain_scores, predict_from_neighbors, score_users
 from tastemap.plans.cooccurrence import recommend_from_files, resume_from_vectors, score_stages
+from tastemap.plans.lists import publish_matrix_lists
 from tastemap.plans.studies import backtest_matrix
 from tastemap.queries import sql
 from tastemap.queries.inputs import HOLDOUT_CUTOFF, history_tallies
 from tastemap.runtime.scratch import scratch_path
 from tastemap.sources.tables import read_table, table_path
-from tastemap.sources.versions import publish
 
 
 def recommend_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +67,7 @@ HISTORY_SCORES_SQL = f"WITH {sql.USED}, {sql.MATRIX}, {sql.SCORES} SELECT * FROM
 
 def top_unseen_by_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every user's ten best items among those they have not rated."""
-    tallies = history_tallies(spark, data_dir)
-    return publish(Scorer.from_tallies(tallies).top(tallies, unseen_only=True), scratch_path(spark, "lists"))
+    return publish_matrix_lists(spark, table_path(data_dir, "ratings"), scratch_path(spark, "lists")).rows
 
 
 TOP_UNSEEN_SQL = f"WITH {sql.USED}, {sql.MATRIX}, {sql.SCORES}, {sql.UNSEEN_SCORES} FROM {sql.top_items('unseen')}"

@@ -2,20 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.operators import blend, serving
+from tastemap.operators import serving
 from tastemap.operators.evaluation import compare_recommenders, measure_exposure
-from tastemap.operators.presentation import with_titles
-from tastemap.operators.ratings import usable_events
 from tastemap.operators.scoring import Scorer
 from tastemap.plans.factors import export_reports, serve_model
+from tastemap.plans.lists import publish_blended_lists, publish_model_lists, publish_titled_lists
 from tastemap.queries import sql
-from tastemap.queries.inputs import archived_lines, history, history_tallies
+from tastemap.queries.inputs import history, history_tallies
 from tastemap.runtime.scratch import scratch_path
-from tastemap.sources.models import load_model
-from tastemap.sources.quarantine import good_rows
-from tastemap.sources.records import parse_title_lines
+from tastemap.sources.models import load_model, load_vectors
 from tastemap.sources.tables import read_table, table_path
-from tastemap.sources.versions import publish
 
 _LISTS = f"{sql.MODEL}, {sql.PREDICTIONS}, lists AS {sql.top_items('predictions')}"
 
@@ -62,8 +58,7 @@ def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_unseen_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, for every user of the model, the ten best items among those they have not rated."""
-    lists = serving.top_items(load_model(spark, data_dir), seen=history(spark, data_dir))
-    return publish(lists, scratch_path(spark, "lists"))
+    return publish_model_lists(spark, table_path(data_dir, "ratings"), data_dir, scratch_path(spark, "lists")).rows
 
 
 TOP_UNSEEN_PREDICTIONS_SQL = f"""
@@ -74,8 +69,7 @@ FROM {sql.top_items("predictions ANTI JOIN used USING (user_id, item_id)")}
 
 def titled_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every user's top ten with the items' current titles."""
-    titles = good_rows(parse_title_lines(archived_lines(spark, data_dir, "title_lines")))
-    return publish(with_titles(serving.top_items(load_model(spark, data_dir)), titles), scratch_path(spark, "lists"))
+    return publish_titled_lists(spark, table_path(data_dir, "title_lines"), data_dir, scratch_path(spark, "lists")).rows
 
 
 TITLED_LISTS_SQL = f"""
@@ -106,8 +100,7 @@ FROM serve_requests LEFT JOIN model_users u USING (user_id) LEFT JOIN model_item
 
 def similar_items_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every item of the model, list the ten others whose vectors point most nearly the same way."""
-    model = load_model(spark, data_dir)
-    return serving.similar_items(model.items, model.rank)
+    return serving.similar_items(*load_vectors(spark, data_dir, "item"))
 
 
 SIMILAR_ITEMS_SQL = f"""
@@ -179,12 +172,6 @@ FROM {sql.top("predicted", "user_id", "prediction DESC NULLS LAST, score DESC, i
 
 
 def learned_blend_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the feed how to blend co-occurrence, the model and popularity; list each user's top ten.
-
-    The signals come from the history alone, so the feed, which is later, cannot leak into them. Items that a
-    user rated in either are not recommended.
-    """
-    candidates = blend.gather_candidates(history_tallies(spark, data_dir), load_model(spark, data_dir)).frame
-    later = usable_events(read_table(spark, data_dir, "rating_feed"))
-    weights = blend.learn_weights(candidates, later)
-    return blend.rank_candidates(candidates, weights, seen=later)
+    """Learn from the feed how to blend co-occurrence, the model and popularity; publish each user's top ten."""
+    ratings, feed = table_path(data_dir, "ratings"), table_path(data_dir, "rating_feed")
+    return publish_blended_lists(spark, ratings, feed, data_dir, scratch_path(spark, "lists")).rows

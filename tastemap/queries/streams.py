@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.plans import streams
 from tastemap.queries import sql
-from tastemap.queries.inputs import cell_table
+from tastemap.queries.inputs import cell_view
 from tastemap.runtime.scratch import scratch_path
 from tastemap.sources.tables import table_path
 
@@ -22,7 +22,7 @@ WITH {sql.TYPED_LINES} SELECT file_name, user_id, item_id, rating FROM typed_lin
 def stream_cell_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep rating records current while cell writes arrive late and out of order."""
     puts = table_path(data_dir, "cell_puts")
-    return streams.follow_puts(spark, puts, cell_table(spark, data_dir), scratch_path(spark, "stream")).rows
+    return streams.follow_puts(spark, puts, cell_view(spark, data_dir), scratch_path(spark, "stream")).rows
 
 
 WRITTEN_RECORDS_SQL = f"""

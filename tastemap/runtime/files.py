@@ -26,14 +26,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(target) and system.getFileStatus(target).isFile()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``; none if it does not exist."""
-    system, target = _locate(spark, folder)
-    if not system.exists(target):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(target))
-
-
 def write_json(spark: SparkSession, path: str, content: Mapping[str, Any]) -> None:
     """Write a small JSON file, failing if it exists."""
     system, target = _locate(spark, path)

@@ -33,16 +33,24 @@ def read_cells(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(_identifier(table)).select(*CELL_COLUMNS)
 
 
+def _holds_cells(spark: SparkSession, name: str) -> bool:
+    """Whether the table exists. Any table but a Parquet table of cells is an error."""
+    if not spark.catalog.tableExists(name):
+        return False
+    parquet = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Provider' AND data_type ILIKE 'parquet'")
+    if parquet.isEmpty() or spark.table(name).dtypes != [(column, "string") for column in CELL_COLUMNS]:
+        raise ValueError(f"{name} exists and is not a Parquet table of cells.")
+    return True
+
+
 def point_table(spark: SparkSession, table: str, path: str) -> None:
     """Make ``table`` show the cells stored at ``path``, creating the table if there is none."""
     name = _identifier(table)
-    if not spark.catalog.tableExists(name):
+    if _holds_cells(spark, name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
+        spark.catalog.refreshTable(name)
+    else:
         spark.sql(f"CREATE TABLE {name} ({SCHEMAS['rating_cells']}) USING parquet LOCATION {_literal(path)}")
-        return
-    if tuple(spark.table(name).columns) != CELL_COLUMNS:
-        raise ValueError(f"{table} exists and is not a cell table.")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
-    spark.catalog.refreshTable(name)
 
 
 def replace_cells(cells: DataFrame, table: str, namespace_location: str | None = None) -> None:

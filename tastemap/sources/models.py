@@ -9,7 +9,6 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemap.functions.vectors import elements, is_valid_vector
 from tastemap.runtime import files
@@ -19,8 +18,8 @@ DEFAULT_RANK = 5
 
 _METADATA_FILE = "model.json"
 
-# Where Spark's own ALS models keep their user and item factors: the RDD API's, then the DataFrame API's.
-_MLLIB_LAYOUTS = (("data/user", "data/product"), ("userFactors", "itemFactors"))
+# Where Spark's own ALS models keep their vectors: those of the RDD API, then those of the DataFrame API.
+_MLLIB_FOLDERS = {"user": ("data/user", "userFactors"), "item": ("data/product", "itemFactors")}
 
 
 class ModelNotFoundError(FileNotFoundError):
@@ -83,34 +82,40 @@ def save_model(model: FactorModel, path: str) -> None:
     files.write_once(spark, path, write)
 
 
-def read_factors(spark: SparkSession, path: str) -> FactorModel:
-    """The model at ``path`` with all its vectors, valid or not.
-
-    Besides saved models this reads a bare pair of factor tables, taken to have the default rank, and models
-    saved by either of Spark's own ALS APIs.
-    """
-    names = ("user_factors", "item_factors")
+def _read_side(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, dict[str, Any]]:
+    """All the ``user`` or ``item`` vectors of the model at ``path``, and its metadata."""
+    table = f"{kind}_factors"
     if _was_started(spark, path):
         if not files.is_finished(spark, path):
             raise ModelNotFoundError(f"The model at {path} was not saved completely; train it again.")
-        metadata = files.read_json(spark, f"{path}/{_METADATA_FILE}")
-        return FactorModel(*(read_table(spark, path, name) for name in names), **metadata)
-    if all(files.exists(spark, table_path(path, name)) for name in names):
-        return FactorModel(*(read_table(spark, path, name) for name in names))
-    for users, items in _MLLIB_LAYOUTS:
-        if files.exists(spark, f"{path}/{users}") and files.exists(spark, f"{path}/{items}"):
-            rank = spark.read.schema("rank int").json(f"{path}/metadata").first()["rank"]
-            user_side = _read_mllib_side(spark, f"{path}/{users}", "user_id")
-            return FactorModel(user_side, _read_mllib_side(spark, f"{path}/{items}", "item_id"), rank)
+        return read_table(spark, path, table), files.read_json(spark, f"{path}/{_METADATA_FILE}")
+    if files.exists(spark, table_path(path, table)):
+        return read_table(spark, path, table), {"rank": DEFAULT_RANK}
+    for folder in _MLLIB_FOLDERS[kind]:
+        if files.exists(spark, f"{path}/{folder}"):
+            vectors = spark.read.parquet(f"{path}/{folder}").selectExpr(
+                f"bigint(id) AS {kind}_id", "CAST(features AS array<double>) AS features"
+            )
+            return vectors, spark.read.schema("rank int").json(f"{path}/metadata").first().asDict()
     raise ModelNotFoundError(f"There is no model at {path}; train one first.")
 
 
-def _read_mllib_side(spark: SparkSession, path: str, key: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        F.col("id").cast("bigint").alias(key), F.col("features").cast("array<double>")
-    )
+def read_factors(spark: SparkSession, path: str) -> FactorModel:
+    """The model at ``path`` with all its vectors, valid or not.
+
+    Besides saved models this reads a bare pair of factor tables, taken to have the default rank, and models
+    saved by either of Spark's own ALS APIs.
+    """
+    (users, metadata), (items, _) = _read_side(spark, path, "user"), _read_side(spark, path, "item")
+    return FactorModel(users, items, **metadata)
 
 
 def load_model(spark: SparkSession, path: str) -> FactorModel:
     """The model at ``path``, ready to serve; see :func:`read_factors` for what is understood."""
     return read_factors(spark, path).validated()
+
+
+def load_vectors(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, int]:
+    """Only the valid ``user`` or ``item`` vectors of the model at ``path``, and its rank."""
+    vectors, metadata = _read_side(spark, path, kind)
+    return vectors.where(is_valid_vector("features", metadata["rank"])), metadata["rank"]

@@ -1,50 +1,57 @@
 """Parquet tables that change without ever being overwritten.
 
-Each change is a numbered folder that counts once it is finished. Readers therefore never see half a change,
-and a run that stopped can simply be repeated.
+Each change is a folder, numbered from 0 without gaps, that counts once it is finished. Readers therefore never see
+half a change, and a run that stopped can simply be repeated.
 """
 
+import bisect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastemap.runtime.files import is_finished, list_names, write_once
+from tastemap.runtime.files import is_finished, write_once
 
-Merge = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def _folder(path: str, kind: str, number: int) -> str:
     return f"{path}/{kind}-{number:010d}"
 
 
-def _finished_numbers(spark: SparkSession, path: str, kind: str) -> list[int]:
-    numbers = [int(name.split("-")[1]) for name in list_names(spark, path) if name.startswith(f"{kind}-")]
-    return [number for number in numbers if is_finished(spark, _folder(path, kind, number))]
+def _count_finished(spark: SparkSession, path: str, kind: str) -> int:
+    """Found by bisection, since listing would slow down as a table ages."""
 
+    def is_missing(number: int) -> bool:
+        return not is_finished(spark, _folder(path, kind, number))
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The content that :func:`publish` last completed at ``path``."""
-    versions = _finished_numbers(spark, path, "version")
-    if not versions:
-        raise FileNotFoundError(f"No table has been published at {path}.")
-    return spark.read.parquet(_folder(path, "version", versions[-1]))
+    bound = 0
+    while not is_missing(bound):
+        bound = 2 * bound + 1
+    return bisect.bisect_left(range(bound), True, key=is_missing)
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
-    return bool(_finished_numbers(spark, path, "version"))
+    return _count_finished(spark, path, "version") > 0
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The content that :func:`publish` last completed at ``path``."""
+    if not (versions := _count_finished(spark, path, "version")):
+        raise FileNotFoundError(f"No table has been published at {path}.")
+    return spark.read.parquet(_folder(path, "version", versions - 1))
 
 
 def publish(frame: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` by ``frame``, which may be derived from it, and return it as stored."""
     spark = frame.sparkSession
-    folder = _folder(path, "version", max(_finished_numbers(spark, path, "version"), default=0) + 1)
+    folder = _folder(path, "version", _count_finished(spark, path, "version"))
     write_once(spark, folder, frame.write.parquet)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def latest_per(*keys: str, by: Sequence[str] = ("batch_id",)) -> Merge:
+def latest_per(*keys: str, by: Sequence[str] = ("batch_id",)) -> Transform:
     """Upserts: of the rows with the same key, those that are greatest ``by`` the given columns stay."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def latest_per(*keys: str, by: Sequence[str] = ("batch_id",)) -> Merge:
     return merge
 
 
-def sum_per(*keys: str) -> Merge:
+def sum_per(*keys: str) -> Transform:
     """Increments: a batch's row adds to earlier rows with the same key."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -64,6 +71,11 @@ def sum_per(*keys: str) -> Merge:
     return merge
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """Appends, for a table that is read often enough to be worth compacting."""
+    return rows
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table built from numbered batches, each of which takes effect exactly once.
@@ -76,18 +88,20 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: str
-    merge: Merge | None = None
+    merge: Transform | None = None
     compact_every: int = 32
 
-    def batches(self) -> list[int]:
-        """The committed batch numbers, ascending."""
-        return _finished_numbers(self.spark, self.path, "batch")
+    def next_batch(self) -> int:
+        """The number of batches committed so far."""
+        return _count_finished(self.spark, self.path, "batch")
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a batch, unless that number has been stored already."""
+        """Store the next batch. Storing an earlier number again changes nothing."""
+        if not 0 <= batch_id <= (expected := self.next_batch()):
+            raise ValueError(f"The next batch of {self.path} is number {expected}, not {batch_id}.")
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         write_once(self.spark, _folder(self.path, "batch", batch_id), stamped.write.parquet)
-        if self.merge and (batch_id + 1) % self.compact_every == 0:
+        if self._compacts_after(batch_id):
             merged = self.read_stamped(through=batch_id)
             write_once(self.spark, _folder(self.path, "merged", batch_id), merged.write.parquet)
 
@@ -95,20 +109,25 @@ class BatchTable:
         """The rows that one batch committed."""
         return self._scan([_folder(self.path, "batch", batch_id)]).drop("batch_id")
 
-    def read(self, through: int | None = None, narrow: Merge | None = None) -> DataFrame:
+    def read(self, through: int | None = None, narrow: Transform = keep_all) -> DataFrame:
         """The table as of batch ``through``, by default the latest. ``narrow`` picks keys before merging."""
         return self.read_stamped(through, narrow).drop("batch_id")
 
-    def read_stamped(self, through: int | None = None, narrow: Merge | None = None) -> DataFrame:
+    def read_stamped(self, through: int | None = None, narrow: Transform = keep_all) -> DataFrame:
         """Like :meth:`read`, with the ``batch_id`` that last changed each row."""
-        last = float("inf") if through is None else through
-        merged = [number for number in _finished_numbers(self.spark, self.path, "merged") if number <= last]
-        covered = max(merged, default=-1)
-        folders = [_folder(self.path, "merged", number) for number in merged[-1:]]
-        folders += [_folder(self.path, "batch", number) for number in self.batches() if covered < number <= last]
-        rows = narrow(self._scan(folders)) if narrow else self._scan(folders)
+        folders = []
+        for number in reversed(range(self.next_batch() if through is None else through + 1)):
+            merged = _folder(self.path, "merged", number)
+            if self._compacts_after(number) and is_finished(self.spark, merged):
+                folders.append(merged)
+                break
+            folders.append(_folder(self.path, "batch", number))
+        rows = narrow(self._scan(folders))
         return self.merge(rows) if self.merge and len(folders) > 1 else rows
 
+    def _compacts_after(self, batch_id: int) -> bool:
+        return self.merge is not None and (batch_id + 1) % self.compact_every == 0
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint"
         if not folders:

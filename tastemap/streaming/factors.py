@@ -23,27 +23,25 @@ class FactorRefresh(FeedJob):
     old terms are swapped for new ones and the item is solved exactly without rereading its other ratings.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, model: FactorModel, ratings: DataFrame, regularization: float = 0.1
-    ):
+    def __init__(self, spark: SparkSession, folder: str, model: FactorModel, ratings: DataFrame):
         super().__init__(spark, folder)
         self._start_model = model
         self._ratings = ratings
-        self._settings = AlsSettings(model.rank, regularization=regularization)
+        self._settings = AlsSettings.for_updating(model)
         self._histories = self.table("histories", TALLY_SCHEMA, sum_per("user_id", "item_id"))
         self._users = self.table("users", "user_id bigint, features array<double>", latest_per("user_id"))
         self._items = self.table(
             "items", "item_id bigint, features array<double>, sums array<double>", latest_per("item_id")
         )
 
-    def versions(self) -> list[int]:
+    def versions(self) -> range:
         """The published versions. Items are committed last, so these are complete."""
-        return self._items.batches()
+        return range(self._items.next_batch())
 
     def model(self, version: int | None = None) -> FactorModel:
         """A version to serve from, by default the latest. Each vector has the ``version`` that last changed it."""
         published = self.versions()
-        version = max(published, default=None) if version is None else version
+        version = len(published) - 1 if version is None else version
         if version not in published:
             raise ModelNotFoundError(f"No such model version has been published at {self.folder}.")
         users, items = (

@@ -10,7 +10,7 @@ from tastemap.operators.serving import predict
 from tastemap.operators.vectors import vectors_by_user
 from tastemap.runtime.scratch import materialize
 from tastemap.sources.models import FactorModel
-from tastemap.sources.versions import latest_per, sum_per
+from tastemap.sources.versions import keep_all, latest_per, sum_per
 from tastemap.streaming.job import StreamJob
 from tastemap.streaming.matrix import StoredMatrix
 
@@ -29,7 +29,7 @@ class UserVectors(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = self.table("events", "user_id bigint, item_id bigint, rating double")
+        self._events = self.table("events", "user_id bigint, item_id bigint, rating double", keep_all)
         self._vectors = self.table("vectors", "user_id bigint, n_entries bigint, entries string", latest_per("user_id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

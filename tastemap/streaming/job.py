@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemap.runtime.scratch import materialize
-from tastemap.sources.versions import BatchTable, Merge
+from tastemap.sources.versions import BatchTable, Transform
 
 # No event is ever too late, so state never expires and belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
@@ -43,7 +43,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, schema: str, merge: Merge | None = None) -> BatchTable:
+    def table(self, name: str, schema: str, merge: Transform | None = None) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -19,11 +19,8 @@ class StoredMatrix:
 
     def add(self, batch_id: int, ratings: DataFrame) -> None:
         """Add a batch. Numbers run from 0 without gaps, and adding a number again changes nothing."""
-        expected = len(self.entries.batches())
-        if batch_id < expected:
-            return
-        if batch_id > expected:
-            raise ValueError(f"Batch {expected} has to be added before batch {batch_id}.")
+        if batch_id > (expected := self.entries.next_batch()):
+            raise ValueError(f"The next batch is number {expected}, not {batch_id}.")
         self.histories.commit(batch_id, sum_by_pair(ratings))
         added = self.histories.read_batch(batch_id)
         if batch_id == 0:

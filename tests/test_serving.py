@@ -160,11 +160,13 @@ def test_the_blend_learns_which_signal_predicts_held_out_users(spark):
     history = [(user, int(item), 3.0) for user in users for item in random.choice(60, 5, replace=False)]
     unseen = {pair: score for pair, score in all_scores(users, items).items() if (*pair, 3.0) not in history}
     liked = [(user, item, 5.0) for user, _, item, _ in brute_force.top(unseen, 2)]
-    candidates = blend.gather_candidates(tallies(spark, history), model_of(spark, users, items), k=3).frame
+    candidates = blend.gather_candidates(tallies(spark, history), model_of(spark, users, items), k=3)
 
     def held_out_hits(later):
-        lists = rows_of(blend.rank_candidates(candidates, blend.learn_weights(candidates, frame(spark, later)), k=3))
-        assert len(lists) == 3 * len(users) and all((user, item) in unseen for user, _, item, _ in lists)
+        stored = tallies(spark, later)
+        lists = rows_of(blend.rank_candidates(candidates, blend.learn_weights(candidates, stored), stored, k=3))
+        assert len(lists) == 3 * len(users)
+        assert all((user, item) in unseen and (user, item, 5.0) not in later for user, _, item, _ in lists)
         return sum(user >= 100 and (user, item, 5.0) in liked for user, _, item, _ in lists)
 
     assert held_out_hits([]) < 50

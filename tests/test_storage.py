@@ -95,5 +95,7 @@ def test_batches_count_once_through_compaction(spark, tmp_path, merge, expected)
     assert rows_of(table.read()) == []
     for batch_id, value in [(0, 1), (1, 2), (1, 99), (2, 3)]:
         table.commit(batch_id, frame(spark, [("a", value)], table.schema))
+    with pytest.raises(ValueError, match="number 3, not 4"):
+        table.commit(4, table.read())
     assert [table.read(through).first().value for through in range(3)] == expected
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"merged-0000000001", "batch-0000000002"}

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tastemap.plans import streams as jobs
 from tastemap.queries import streams
-from tastemap.queries.inputs import cell_table
+from tastemap.queries.inputs import cell_view
 from tastemap.sources.models import ModelNotFoundError
 from tastemap.sources.tables import SCHEMAS, table_path
 from tastemap.sources.versions import BatchTable
@@ -34,7 +34,7 @@ from tests.test_training import assert_same_vectors
 
 # For each job: the table that it streams, its other inputs given the data folder, and its expected result.
 JOBS = {
-    jobs.follow_puts: ("cell_puts", lambda spark, data: [cell_table(spark, data)], streams.WRITTEN_RECORDS_SQL),
+    jobs.follow_puts: ("cell_puts", lambda spark, data: [cell_view(spark, data)], streams.WRITTEN_RECORDS_SQL),
     jobs.follow_user_vectors: ("rating_feed", lambda spark, data: [], streams.FEED_VECTORS_SQL),
     jobs.follow_matrix: ("rating_feed", lambda spark, data: [], streams.FEED_MATRIX_SQL),
     jobs.follow_daily_ratings: ("rating_feed", lambda spark, data: [], streams.DAILY_RATINGS_SQL),
@@ -132,7 +132,7 @@ def test_each_model_version_is_an_exact_step_and_old_ones_stay_servable(spark, t
     crash_after_first_commit(monkeypatch, run)
     job = run()
 
-    assert job.versions() == [0, 1, 2]
+    assert list(job.versions()) == [0, 1, 2]
     assert_same_vectors(vectors_of(job.model(0).items), items)
     assert_same_vectors(vectors_of(serving.users), first_users)
     everything = ratings + batches[0] + batches[1]

@@ -1,5 +1,7 @@
 """Fitting factors and biases."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -13,7 +15,7 @@ from tastemap.queries.inputs import HOLDOUT_CUTOFF
 from tastemap.sources.models import load_model
 from tastemap.sources.tables import SCHEMAS, table_path
 from tests import brute_force
-from tests.support import frame, random_ratings, rows_of, settings, sql_rows, tallies, vectors_of
+from tests.support import frame, model_of, random_ratings, rows_of, settings, sql_rows, tallies, vectors_of
 
 
 def history(data_dir, condition="true"):
@@ -48,10 +50,11 @@ def assert_converged(ratings, users, items, **loss):
     assert reachable > 0.98 * reached
 
 
-def test_models_trained_together_each_follow_their_own_alternation(spark, either_plan):
-    ratings = brute_force.once_each(random_ratings(7))
-    grid = [als.AlsSettings(2, 2, 0.3), als.AlsSettings(3, 2, 0.05, confidence=10.0, seed=4)]
-    stored = tallies(spark, ratings)
+@pytest.mark.parametrize("confidence", [None, 10.0])
+def test_models_trained_together_each_follow_their_own_alternation(spark, either_plan, confidence):
+    stored = tallies(spark, random_ratings(7))
+    ratings = brute_force.once_each(random_ratings(7)) if confidence else random_ratings(7)
+    grid = [als.AlsSettings(2, 2, 0.3, confidence), als.AlsSettings(3, 2, 0.05, confidence, seed=4)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
         model = als.train_together(stored, grid)
     for one, part in zip(grid, als.feature_slices(grid)):
@@ -101,6 +104,12 @@ def test_folding_in_adds_only_the_unknown_users(spark, odd_dir, tmp_path, either
     assert_same_vectors(vectors_of(new.items), items)
 
 
+def test_ratings_are_not_folded_into_an_implicit_model(spark):
+    implicit = replace(model_of(spark, {1: [1.0]}, {10: [1.0]}), settings={"confidence": 10.0})
+    with pytest.raises(ValueError, match="implicit"):
+        als.fold_in(tallies(spark, [(2, 10, 5.0)]).frame, implicit)
+
+
 def test_held_out_predictions_beat_the_training_mean(spark, sample_dir):
     earlier = history(sample_dir, f"NOT {sql.IS_HELD_OUT}")
     users, items, ratings = map(list, zip(*earlier))
