@@ -5,17 +5,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.runtime.limits import ROWS_PER_TASK, fits_broadcast, limit
-from tastemap.runtime.scratch import Counted
+from tastemap.runtime.limits import ROWS_PER_TASK, fits_broadcast, limit, task_count
+from tastemap.runtime.scratch import Counted, materialize
 
 # What a row of a few numbers costs in a broadcast hash table, including the copies made while it is built.
 ROW_BYTES = 256
 
 # Only the heaviest keys are split. No other key can hold more than one part in this many of the work.
-_MAX_HOT_KEYS = 100_000
+_MAX_SALTED_KEYS = 100_000
 _MAX_SALTS = 10_000
 _SALTS_PER_TASK = 16
 
+# Up to this many output rows per input row, a join can be left to adaptive execution.
+_MAX_FAN_OUT = 4
+
 
 def broadcast_if_small(table: Counted, row_bytes: float = ROW_BYTES) -> DataFrame:
     """One side of a join on evenly spread keys: broadcast if its size allows, shuffled otherwise."""
@@ -37,26 +40,39 @@ def keep_keys(keys: Counted) -> Callable[[DataFrame], DataFrame]:
 
 
 def salted_join(facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join that splits each heavy key over as many tasks as its output needs.
+    """An inner, left, semi or anti join that is divided into tasks by its output rather than its input.
 
-    The facts of such a key are dealt out by a hash of the whole row, which a retried task repeats exactly, and
-    its rows of ``other`` are copied to every share. Identical facts stay together, so aggregate them first.
+    A first pass counts the keys of both sides. The facts of a heavy key are then dealt out by a hash of the whole
+    row, which a retried task repeats exactly, and its rows of ``other`` are copied to every share. Identical facts
+    stay together, so aggregate them first.
     """
-    keys = list(keys)
-    hot = F.broadcast(_hot_keys(facts, other, keys))
+    spark, keys = facts.sparkSession, list(keys)
+    heavy = _heavy_keys(facts, other, keys)
+    if not heavy.rows:
+        return facts.join(other, keys, how)
+
+    heaviest = heavy.frame.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(_MAX_SALTED_KEYS)
+    salted = F.broadcast(heaviest.select(*keys, "_salts"))
     salts = F.coalesce("_salts", F.lit(1))
     matches_nothing = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
     salt = F.pmod(F.xxhash64(*facts.columns), F.when(matches_nothing, _MAX_SALTS).otherwise(salts))
-    dealt = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-    copied = other.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    dealt = facts.join(salted, keys, "left").withColumn("_salt", salt)
+    copied = other.join(salted, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    tasks = max(task_count(spark, heavy.totals["output"]), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    left, right = (side.drop("_salts").repartition(tasks, *keys, "_salt") for side in (dealt, copied))
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+def _heavy_keys(facts: DataFrame, other: DataFrame, keys: list[str]) -> Counted:
+    """The keys that need several ``_salts`` or multiply their rows, with their total ``output``."""
     rows_per_salt = max(1, limit(facts.sparkSession, ROWS_PER_TASK) // _SALTS_PER_TASK)
     sides = facts.selectExpr(*keys, "true AS _fact").unionByName(other.selectExpr(*keys, "false AS _fact"))
     n_facts, n_others = F.count_if("_fact"), F.count_if(~F.col("_fact"))
-    output_rows = n_facts.cast("double") * F.greatest(n_others, F.lit(1))
-    salts = F.least(F.ceil(output_rows / rows_per_salt), n_facts, F.lit(_MAX_SALTS))
-    sized = sides.groupBy(*keys).agg(salts.alias("_salts"))
-    return sized.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(_MAX_HOT_KEYS)
+    output = n_facts.cast("double") * F.greatest(n_others, F.lit(1))
+    sized = sides.groupBy(*keys).agg(
+        output.alias("_output"),
+        F.least(F.ceil(output / rows_per_salt), n_facts, F.lit(_MAX_SALTS)).alias("_salts"),
+        (output > _MAX_FAN_OUT * F.count("*")).alias("_multiplies"),
+    )
+    return materialize(sized.where("_salts > 1 OR _multiplies"), output=F.sum("_output"))

@@ -21,9 +21,10 @@ _MATCH_COLUMNS = pa.schema(
     {"subject": "int64", "rank": "int32", "candidate": "int64", "score": "double", "sort_key": "double"}
 )
 
-# Scores are formed a cache-sized block at a time, and a hundred cost about as much as one Spark row.
-_BLOCK_SCORES = 2**19
-_SCORES_PER_ROW = 100
+# Scores are formed a cache-sized block at a time, and two hundred cost about as much as one Spark row.
+_BLOCK_SCORES = 2**18
+_MIN_BLOCK_ROWS = 4
+_SCORES_PER_ROW = 200
 
 # A generous bound on the relative error by which two ways of adding up a dot product can differ.
 _SUMMATION_ERROR = 1e-12
@@ -57,36 +58,44 @@ class _Matcher:
         return pa.record_batch([subjects["subject"].take(rows), ranks, ids[columns], scores, keys], _MATCH_COLUMNS)
 
     def _match_blocks(self, own: np.ndarray, vectors: np.ndarray, skipped: np.ndarray) -> Iterator[tuple]:
-        """The matrix product only shortlists. The scores are added up again in a fixed order, so equal vectors
-        tie exactly and a result does not depend on the block that it fell into.
+        """Rows, ranks, columns, scores and sort keys of the winners, a block of subjects at a time.
+
+        The matrix product only shortlists. The scores are added up again in a fixed order, so equal vectors tie
+        exactly and a result does not depend on the block that it fell into.
         """
         n, largest = len(vectors), np.abs(vectors).max()
-        transposed = np.ascontiguousarray(vectors.T)
-        step = max(1, _BLOCK_SCORES // n)
+        lanes = max(self.k, math.isqrt(self.k * n))
+        padded = np.pad(np.ascontiguousarray(vectors.T), [(0, 0), (0, -n % lanes)])
+        step = max(_MIN_BLOCK_ROWS, _BLOCK_SCORES // n)
         for first in range(0, len(own), step):
             block = own[first : first + step]
-            rough = block @ transposed
+            rough = block @ padded
+            # For a zero vector all candidates tie, so only the lowest ids need a look.
+            if (zero := ~block.any(axis=1)).any():
+                rough[zero, :n] = -np.arange(n)
             low, high = np.searchsorted(skipped, [first * n, (first + step) * n])
-            rough.ravel()[skipped[low:high] - first * n] = -np.inf
-            rows, columns = np.divmod(np.flatnonzero(self._shortlist(block, rough, largest)), n)
+            rough[np.divmod(skipped[low:high] - first * n, n)] = rough[:, n:] = -np.inf
+
+            slack = _SUMMATION_ERROR * largest * np.abs(block).sum(axis=1)
+            rows, columns = self._shortlist(rough.reshape(len(block), -1, lanes), slack)
             scores = sum((block[rows] * vectors[columns]).T)
             keys = scores if self.decimals is None else scores.round(self.decimals)
             best, ranks = best_per_group(rows, keys, self.k)
             yield rows[best] + first, ranks, columns[best], scores[best], keys[best]
 
-    def _shortlist(self, block: np.ndarray, rough: np.ndarray, largest: float) -> np.ndarray:
-        """Which scores may be among the best. The k-th best maximum over lanes of candidates is a lower bound."""
-        lanes = min(12 * self.k, rough.shape[1])
-        peaks = rough[:, : rough.shape[1] // lanes * lanes].reshape(len(block), -1, lanes).max(axis=1)
-        floors = np.partition(peaks, -min(self.k, lanes))[:, -min(self.k, lanes)]
-        floors -= _SUMMATION_ERROR * largest * np.abs(block).sum(axis=1)
-        if self.decimals is not None:
-            floors -= 10.0**-self.decimals
-        close = rough >= np.fmax(floors, np.finfo(float).min)[:, None]
-        # For a zero vector all candidates tie, and the lowest ids win.
-        zero = ~block.any(axis=1)
-        close[zero] &= close[zero].cumsum(axis=1) <= self.k
-        return close
+    def _shortlist(self, rough: np.ndarray, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns, in order, of the scores that may be among the best.
+
+        Each row comes dealt into lanes. Its k-th best lane maximum is a lower bound, and only lanes that reach the
+        bound are searched.
+        """
+        _, depth, lanes = rough.shape
+        peaks = rough.max(axis=1)
+        tie_width = 0 if self.decimals is None else 10.0**-self.decimals
+        floors = np.fmax(np.partition(peaks, -self.k)[:, -self.k] - slack - tie_width, np.finfo(float).min)
+        rows, lane = np.nonzero(peaks >= floors[:, None])
+        hit, level = np.nonzero(rough[rows, :, lane] >= floors[rows, None])
+        return np.divmod(np.sort((rows[hit] * depth + level) * lanes + lane[hit]), depth * lanes)
 
     def merge(self, first: pa.RecordBatch, second: pa.RecordBatch) -> pa.RecordBatch:
         """The best matches of two sets. Ranks are not renewed."""

@@ -34,12 +34,17 @@ def test_salting_does_not_change_a_join(spark, tight_limits, how):
 
 
 @pytest.mark.parametrize("hot_key", ["1L", "bigint(NULL)"])
-def test_a_hot_key_is_spread_over_tasks(spark, tight_limits, separate_tasks, hot_key):
+def test_a_hot_key_is_spread_over_tasks(spark, tight_limits, hot_key):
     facts = spark.range(3000).selectExpr(f"if(id < 2900, {hot_key}, id) AS key", "id")
     lookup = counted(frame(spark, [(1, "a")], "key bigint, label string"))
     assert largest_share(lookup_join(facts, lookup, ["key"], "left")) < 0.25
 
 
+def test_a_join_that_multiplies_a_small_input_is_not_merged_into_one_task(spark):
+    facts, other = (spark.range(2000).selectExpr("id % 100 AS key", f"id AS {name}") for name in ("fact", "partner"))
+    assert largest_share(salted_join(facts, other, ["key"])) < 0.3
+
+
 @pytest.mark.parametrize(("budget", "broadcasts"), [(10**6, True), (10**3, False)])
 def test_a_lookup_is_broadcast_only_within_the_budget(spark, capsys, budget, broadcasts):
     with settings(spark, {limits.BROADCAST_BYTES: budget, "spark.sql.autoBroadcastJoinThreshold": -1}):
