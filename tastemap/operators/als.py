@@ -61,6 +61,9 @@ class AlsSettings:
         return self.rank * (self.rank + 1) // 2 + self.rank + 1
 
 
+IMPLICIT = AlsSettings(confidence=10.0)
+
+
 def _solve(sums: np.ndarray, settings: AlsSettings, background: np.ndarray | None) -> np.ndarray:
     """One minimiser per row of sums. ``background`` holds the products over all partners, rated or not."""
     rank = settings.rank

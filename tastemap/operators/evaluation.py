@@ -1,37 +1,45 @@
 """Judging the recommenders: against later ratings, against each other and against the catalogue."""
 
-from collections.abc import Sequence
+import itertools
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators import als
-from tastemap.operators.joins import broadcast_if_small
+from tastemap.operators.joins import broadcast_if_small, lookup_join
 from tastemap.operators.ranking import LIST_LENGTH
 from tastemap.operators.ratings import is_held_out, raters_per_item, tally
 from tastemap.operators.scoring import Scorer, tallies_of
 from tastemap.operators.serving import for_users, predict, top_items, with_vectors
-from tastemap.runtime.scratch import Counted, counted, materialize
+from tastemap.runtime.scratch import Counted, counted, materialize, materialize_table
 from tastemap.sources.models import FactorModel
 
+_FACTOR_MODELS = {"explicit_factors": als.AlsSettings(), "implicit_factors": als.IMPLICIT}
 
-def backtest_cooccurrence(ratings: DataFrame, cutoff: int, k: int = LIST_LENGTH) -> DataFrame:
-    """Recommend from the ratings before ``cutoff`` and count the new items each user went on to rate.
 
-    One row per user with both earlier ratings and such targets: ``n_targets``, ``n_hits``, ``first_hit_rank``.
-    """
+def _split(ratings: DataFrame, cutoff: int) -> tuple[Counted, Counted, Counted]:
+    """The tallies known before ``cutoff``, the pairs first rated later, and ``n_targets`` of the users with both."""
     earlier = ~is_held_out(cutoff)
-    pairs = materialize(
+    pairs = materialize_table(
         ratings.groupBy("user_id", "item_id").agg(
             F.count_if(earlier).alias("n_ratings"), F.sum(F.when(earlier, F.col("rating"))).alias("rating_sum")
         )
     )
-    known, targets = pairs.where("n_ratings > 0"), pairs.where("n_ratings = 0")
     sizes = pairs.frame.groupBy("user_id").agg(F.expr("count_if(n_ratings = 0) AS n_targets"), F.expr("count(*) AS n"))
-    users = materialize(sizes.where("n_targets > 0 AND n_targets < n"))
+    users = materialize(sizes.where("n_targets > 0 AND n_targets < n").drop("n"))
+    return pairs.where("n_ratings > 0"), pairs.where("n_ratings = 0").select("user_id", "item_id"), users
+
+
+def backtest_cooccurrence(ratings: DataFrame, cutoff: int, k: int = LIST_LENGTH) -> DataFrame:
+    """Recommend from the ratings before ``cutoff`` and count the new items each user went on to rate.
 
+    One row per user with both earlier ratings and such targets: ``n_targets``, ``n_hits``, ``first_hit_rank``.
+    """
+    known, targets, users = _split(ratings, cutoff)
     lists = Scorer.from_tallies(known).top(tallies_of(known, users), k, unseen_only=True)
     hits = lists.join(broadcast_if_small(targets), ["user_id", "item_id"], "semi")
     per_user = hits.groupBy("user_id").agg(F.count("*").alias("n_hits"), F.min("rank").alias("first_hit_rank"))
@@ -40,6 +48,38 @@ def backtest_cooccurrence(ratings: DataFrame, cutoff: int, k: int = LIST_LENGTH)
     )
 
 
+def backtest_all(
+    ratings: DataFrame, cutoff: int, k: int = LIST_LENGTH, models: Mapping[str, als.AlsSettings] = _FACTOR_MODELS
+) -> DataFrame:
+    """One row per ``recommender`` on the back-test of :func:`backtest_cooccurrence`, with popularity as the yardstick.
+
+    ``hit_share``, ``recall`` and ``ndcg`` are means over the ``n_users``. ``n_items_listed`` shows how much of the
+    catalogue the lists draw on. A recommender that lists nothing has no row.
+    """
+    known, targets, users = _split(ratings, cutoff)
+    theirs = materialize_table(tallies_of(known, users).frame)
+
+    # Popularity is the factor model of rank 1 in which all users are alike.
+    raters = known.frame.groupBy("item_id").agg(F.expr("array(double(count(*))) AS features"))
+    fitted = {"popularity": FactorModel(users.frame.selectExpr("user_id", "array(1D) AS features"), raters, rank=1)}
+    fitted |= {name: for_users(als.train(known, settings), users.frame) for name, settings in models.items()}
+    lists = Scorer.from_tallies(known).top(theirs, k, unseen_only=True).withColumn("recommender", F.lit("cooccurrence"))
+    for name, model in fitted.items():
+        lists = lists.unionByName(top_items(model, k, seen=theirs.frame).withColumn("recommender", F.lit(name)))
+
+    sized_targets = Counted(lookup_join(targets.frame, users, ["user_id"]), targets.rows)
+    judged = lists.join(broadcast_if_small(sized_targets), ["user_id", "item_id"], "left")
+    best_gains = F.lit(list(itertools.accumulate(1 / math.log2(rank + 1) for rank in range(1, k + 1))))
+    best_gain = F.get(best_gains, F.expr(f"int(if(n_targets > {k}, {k}, n_targets)) - 1"))
+    return judged.groupBy("recommender").agg(
+        F.lit(users.rows).cast("bigint").alias("n_users"),
+        (F.expr("count(DISTINCT if(n_targets IS NULL, NULL, user_id))") / users.rows).alias("hit_share"),
+        (F.zeroifnull(F.sum(1 / F.col("n_targets"))) / users.rows).alias("recall"),
+        (F.zeroifnull(F.sum(1 / F.log2(F.col("rank") + 1) / best_gain)) / users.rows).alias("ndcg"),
+        F.count_distinct("item_id").alias("n_items_listed"),
+    )
+
+
 def predict_held_out(ratings: DataFrame, cutoff: int, settings: als.AlsSettings = als.AlsSettings()) -> DataFrame:
     """Train on the ratings before ``cutoff``; give each later pair its ``mean_rating`` and ``prediction``."""
     model = als.train(tally(ratings.where(~is_held_out(cutoff))), settings)
@@ -74,7 +114,7 @@ def search_settings(ratings: DataFrame, cutoff: int, grid: Sequence[als.AlsSetti
     )
     errors = sums.selectExpr("later", "n", "posexplode(errors) AS (trial, error)")
     trials = materialize(
-        _settings_table(ratings, grid)
+        _settings_table(ratings.sparkSession, grid)
         .join(errors, "trial", "left")
         .groupBy("trial", "rank", "regularization")
         .agg(
@@ -94,9 +134,9 @@ def search_settings(ratings: DataFrame, cutoff: int, grid: Sequence[als.AlsSetti
     return Search(marked, FactorModel(*sides, settings.rank, asdict(settings)))
 
 
-def _settings_table(beside: DataFrame, grid: Sequence[als.AlsSettings]) -> DataFrame:
+def _settings_table(spark: SparkSession, grid: Sequence[als.AlsSettings]) -> DataFrame:
     rows = ", ".join(f"({trial}, {each.rank}, {each.regularization!r}D)" for trial, each in enumerate(grid))
-    return beside.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS settings(trial, rank, regularization)")
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS settings(trial, rank, regularization)")
 
 
 def compare_recommenders(tallies: Counted, model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:

@@ -167,7 +167,7 @@ def retrain_model(
 
 
 def train_implicit_model(
-    spark: SparkSession, ratings_path: str, model_path: str, settings: AlsSettings = AlsSettings(confidence=10.0)
+    spark: SparkSession, ratings_path: str, model_path: str, settings: AlsSettings = als.IMPLICIT
 ) -> Result:
     """Fit and save factors from who rated what in a ratings table, ignoring the ratings themselves."""
     refuse_overwrite(spark, model_path)

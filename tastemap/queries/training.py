@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators.baseline import fit_biases
+from tastemap.operators.evaluation import backtest_all
 from tastemap.plans import factors
 from tastemap.plans.studies import backtest_model
 from tastemap.queries import sql
-from tastemap.queries.inputs import HOLDOUT_CUTOFF, history_tallies
+from tastemap.queries.inputs import HOLDOUT_CUTOFF, history, history_tallies
 from tastemap.runtime.scratch import scratch_path
 from tastemap.sources.tables import table_path
 
@@ -63,6 +64,11 @@ def als_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recommender_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test popularity, co-occurrence and both factor models on the same later ratings, to choose among them."""
+    return backtest_all(history(spark, data_dir), HOLDOUT_CUTOFF)
+
+
 def rating_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell generous raters from good items by their offsets: the baseline that a factor model should beat."""
     return fit_biases(history_tallies(spark, data_dir))

@@ -75,13 +75,13 @@ class FactorRefresh(FeedJob):
         solved = solve_vectors(problem_sums(histories, "user_id", items, rank), "user_id", self._settings)
         self._users.commit(new, solved.drop("n_ratings"))
 
-        def terms(tallies: DataFrame, vectors: DataFrame, sign: int) -> DataFrame:
-            return problem_sums(tallies, "item_id", Counted(vectors, users.rows), rank).withColumn("sign", F.lit(sign))
+        def terms(tallies: DataFrame, vectors: Counted, sign: int) -> DataFrame:
+            return problem_sums(tallies, "item_id", vectors, rank).withColumn("sign", F.lit(sign))
 
         parts = [
             items.frame.selectExpr("item_id", "sums", "1 AS sign"),
-            terms(histories, self._users.read_batch(new), 1),
-            terms(self._histories.read(old, narrow=theirs), self._users.read(old, narrow=theirs), -1),
+            terms(histories, Counted(self._users.read_batch(new), users.rows), 1),
+            terms(self._histories.read(old, narrow=theirs), materialize(self._users.read(old, narrow=theirs)), -1),
         ]
         added = F.expr(f"array({', '.join(f'sum(sign * sums[{i}])' for i in range(self._settings.n_sums))}) AS sums")
         problems = materialize(reduce(DataFrame.unionByName, parts).groupBy("item_id").agg(added)).frame

@@ -3,17 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tastemap.runtime import limits
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
-
-# Limits under which nothing is broadcast, histories are tiled and even short tables are split and salted.
-TIGHT_LIMITS = {
-    limits.BROADCAST_BYTES: 0,
-    limits.ROWS_PER_TASK: 96,
-    limits.TILE_SIZE: 4,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-}
+from tests.support import TIGHT_LIMITS, settings
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(home / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
+        # A Cartesian product in any plan of any test is an error.
+        .config("spark.sql.crossJoin.enabled", "false")
         # Far from UTC, so that a date taken in the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

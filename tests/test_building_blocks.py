@@ -9,6 +9,7 @@ from tastemap.operators.joins import lookup_join, salted_join
 from tastemap.operators.ranking import number_rows
 from tastemap.operators.tiles import tiled_product
 from tastemap.operators.vectors import vectors_by_item
+from tastemap.queries.profiles import distinct_counts, item_rating_profile
 from tastemap.runtime import limits
 from tastemap.runtime.scratch import counted
 from tests.support import frame, rows_of, settings
@@ -52,6 +53,18 @@ def test_a_lookup_is_broadcast_only_within_the_budget(spark, capsys, budget, bro
     assert ("SortMergeJoin" not in capsys.readouterr().out) == broadcasts
 
 
+def test_filters_and_column_choices_reach_the_scan(spark, odd_dir, capsys):
+    item_rating_profile(spark, odd_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "IsNotNull(user_id)" in plan and "partial_count" in plan
+    assert "ts:bigint" not in plan and "Python" not in plan
+
+
+def test_a_filtered_line_is_split_only_once(spark, odd_dir, capsys):
+    distinct_counts(spark, odd_dir).explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
 def test_numbers_have_no_gaps_across_ranges(spark, separate_tasks):
     rows = spark.range(1000).selectExpr("if(id < 900, 'large', string(id % 3)) AS kind", "xxhash64(id) AS key")
     groups = itertools.groupby(rows_of(rows), key=lambda row: row[0])

@@ -1,9 +1,11 @@
 """Every query whose result SQL can state, against that statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tastemap.queries import cell_table, files, matrix, profiles, scores, serving, streams, training
-from tests.support import assert_same_table, run_sql
+from tests.support import TIGHT_LIMITS, assert_same_table, run_sql
 
 STATEMENTS = {
     scores.recommend_cooccurrence: scores.FILE_SCORES_SQL,
@@ -72,16 +74,31 @@ STATEMENTS = {
     streams.stream_refresh_recommendations: streams.REFRESHED_LISTS_SQL,
 }
 
-pytestmark = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+
+@pytest.fixture(scope="module")
+def cases(spark, sample_dir, odd_dir):
+    """Sample data under the default limits, and odd rows under those that force the plans for large data."""
+    tight = spark.newSession()
+    for name, value in TIGHT_LIMITS.items():
+        tight.conf.set(name, str(value))
+    return {"sample": (spark, sample_dir), "odd": (tight, odd_dir)}
 
 
-def check(spark, query, data_dir):
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[query]))
+@pytest.fixture(scope="module")
+def results(request, cases):
+    """The selected queries, run side by side: on so few rows each spends most of its time being planned."""
 
+    def run(query, case):
+        return query(*cases[case]).toArrow()
 
-def test_on_sample_data(spark, query, sample_dir):
-    check(spark, query, sample_dir)
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(params["query"], params["case"]): pool.submit(run, **params) for params in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_odd_rows_with_the_plans_for_large_data(spark, query, odd_dir, tight_limits):
-    check(spark, query, odd_dir)
+@pytest.mark.parametrize("case", ["sample", "odd"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_a_query_returns_what_its_statement_does(results, cases, query, case):
+    _, data_dir = cases[case]
+    assert_same_table(results[query, case].result(), run_sql(data_dir, STATEMENTS[query]))

@@ -7,7 +7,7 @@ import pytest
 
 from tastemap.operators import als
 from tastemap.operators.baseline import fit_biases
-from tastemap.operators.evaluation import predict_held_out, search_settings
+from tastemap.operators.evaluation import backtest_all, predict_held_out, search_settings
 from tastemap.plans.factors import fold_in_users, tune_model
 from tastemap.plans.studies import backtest_model
 from tastemap.queries import sql, training
@@ -154,6 +154,32 @@ def test_a_search_without_later_ratings_has_no_winner(spark):
     assert rows_of(trials.select("n_train", "n_test", "test_rmse", "best")) == [(1, 0, None, False)]
 
 
+def test_the_leaderboard_matches_metrics_worked_out_user_by_user(spark):
+    earlier, later, k = random_ratings(15), random_ratings(16, 24, 14, 90), 3
+    seen = {row[:2] for row in earlier}
+    targets = brute_force.histories(row for row in later if row[:2] not in seen and row[0] in dict(seen))
+    one_step = als.AlsSettings(iterations=1)
+    model = als.train(tallies(spark, earlier), one_step)
+    users, items = vectors_of(model.users), vectors_of(model.items)
+    scores = {
+        "cooccurrence": brute_force.scores(earlier, brute_force.matrix(earlier)),
+        "factors": {(user, item): users[user] @ items[item] for user in users for item in items},
+        "popularity": {(user, item): sum(pair[1] == item for pair in seen) for user in users for item in items},
+    }
+
+    def metrics(name):
+        unseen = {pair: score for pair, score in scores[name].items() if pair not in seen and pair[0] in targets}
+        lists, per_user = brute_force.top(unseen, k), []
+        for user, wanted in ((user, dict(rated)) for user, rated in targets.items()):
+            ranks = np.array([rank for owner, rank, item, _ in lists if owner == user and item in wanted])
+            best = (1 / np.log2(np.arange(min(k, len(wanted))) + 2)).sum()
+            per_user.append((len(ranks) > 0, len(ranks) / len(wanted), (1 / np.log2(ranks + 1)).sum() / best))
+        return name, len(targets), *map(pytest.approx, np.mean(per_user, axis=0)), len({row[2] for row in lists})
+
+    ratings = frame(spark, [(*row, 0) for row in earlier] + [(*row, 1) for row in later], SCHEMAS["ratings"])
+    assert rows_of(backtest_all(ratings, 1, k, {"factors": one_step})) == list(map(metrics, scores))
+
+
 def biases_of(result):
     return {(row.kind, row.id): row.bias for row in result.collect()}
 
