@@ -7,6 +7,7 @@ import json
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tastemap.plans import cell_table, cooccurrence, factors, imports, lists, streams, studies, updates
@@ -114,6 +115,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
     try:
         result = options.job(spark, *(_value(options, parameter) for parameter in _parameters(options.job)))
-    except (BadInputError, FileExistsError, FileNotFoundError) as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
+    except (AnalysisException, BadInputError, FileExistsError, FileNotFoundError) as error:
+        parser.exit(1, f"{parser.prog}: {str(error).splitlines()[0]}\n")
     print(json.dumps(result.report))
