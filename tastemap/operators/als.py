@@ -234,13 +234,13 @@ def _alternate_by_broadcast(
     return users.frame, materialize(spark.createDataFrame(fitted, _vector_schema("item_id"))).frame
 
 
-def _add_problems(sums: np.ndarray, owners: np.ndarray, partners: np.ndarray, tallies: pa.RecordBatch) -> None:
-    """The numpy form of :func:`problem_sums`. ``sums`` has a column per owner and ``partners`` one per tally."""
-    counts = tallies["n_ratings"].to_numpy().astype(float)
+def _block_sums(block: pa.RecordBatch, owners: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """The numpy form of :func:`problem_sums`, with a row per owner number. ``partners`` has a column per tally."""
+    counts = block["n_ratings"].to_numpy().astype(float)
     weighted = partners * counts
     products = (weighted[i] * partners[j] for i, j in itertools.combinations_with_replacement(range(len(partners)), 2))
-    for total, terms in zip(sums, itertools.chain(products, partners * tallies["rating_sum"].to_numpy(), [counts])):
-        np.add.at(total, owners, terms)
+    terms = itertools.chain(products, partners * block["rating_sum"].to_numpy(), [counts])
+    return np.array([np.bincount(owners, term) for term in terms]).T
 
 
 def _all_products(vectors: np.ndarray) -> np.ndarray:
@@ -260,14 +260,10 @@ class _Pass:
         models = [np.ascontiguousarray(vectors[:, part].T) for part in feature_slices(self.grid)]
         backgrounds = [_all_products(model.T) for model in models]
         for block in blocks:
-            starts, user_no = runs(block["user_id"].to_numpy())
+            _, user_no = runs(block["user_id"].to_numpy())
             item_no = np.searchsorted(item_ids, block["item_id"].to_numpy())
-            solved = []
-            for settings, model, background in zip(self.grid, models, backgrounds):
-                sums = np.zeros((settings.n_sums, len(starts)))
-                _add_problems(sums, user_no, model.take(item_no, axis=1), block)
-                solved.append(_solve(sums.T, settings, background))
-            yield block, item_no, solved
+            sums = (_block_sums(block, user_no, model.take(item_no, axis=1)) for model in models)
+            yield block, item_no, list(map(_solve, sums, self.grid, backgrounds))
 
     def user_vectors(self, blocks: Batches) -> Batches:
         for block, _, solved in self._solved(blocks):
@@ -278,10 +274,11 @@ class _Pass:
     def item_sums(self, blocks: Batches) -> np.ndarray:
         """One row of sums per item, and a last row with the products over all users."""
         n_items = len(self.shared.value[0])
-        sums = [np.zeros((settings.n_sums, n_items + 1)) for settings in self.grid]
+        sums = [np.zeros((n_items + 1, settings.n_sums)) for settings in self.grid]
         for block, item_no, solved in self._solved(blocks):
             _, user_no = runs(block["user_id"].to_numpy())
+            rated, rated_no = np.unique(item_no, return_inverse=True)
             for model_sums, users in zip(sums, solved):
-                _add_problems(model_sums, item_no, users.T.take(user_no, axis=1), block)
-                model_sums[: -users.shape[1] - 1, -1] += _all_products(users)
-        return np.vstack(sums).T
+                model_sums[rated] += _block_sums(block, rated_no, users.T.take(user_no, axis=1))
+                model_sums[-1, : -users.shape[1] - 1] += _all_products(users)
+        return np.hstack(sums)
