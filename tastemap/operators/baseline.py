@@ -1,9 +1,17 @@
 """The bias baseline: a rating is the overall mean plus an offset for its user and one for its item."""
 
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.operators.joins import broadcast_if_small, lookup_join
+from tastemap.functions.arrays import runs
+from tastemap.operators.blocks import Batches, Blocks
+from tastemap.operators.joins import ROW_BYTES, broadcast_if_small, lookup_join
+from tastemap.runtime.limits import fits_broadcast, task_count
 from tastemap.runtime.scratch import Counted, materialize, materialize_table
 
 _MAX_ITERATIONS = 500
@@ -22,17 +30,23 @@ def fit_biases(tallies: Counted, penalty: float = 5.0, tolerance: float = 5e-4)
         centered.groupBy("user_id").agg(F.sum("n_ratings").alias("user_n"), F.sum("excess").alias("user_excess"))
     )
     share = F.col("n_ratings") / (F.col("user_n") + penalty)
-    links = materialize_table(lookup_join(centered, users, ["user_id"]).withColumn("share", share)).frame
+    links = materialize_table(lookup_join(centered, users, ["user_id"]).withColumn("share", share))
 
-    equations = links.groupBy("item_id").agg(
+    equations = links.frame.groupBy("item_id").agg(
         F.expr("sum(n_ratings) AS n_ratings"),
         F.expr("sum(excess - share * user_excess) AS residual"),
         (penalty + F.expr("sum(n_ratings * (1 - share))")).alias("diagonal"),
         (penalty * (1 + F.sum("share"))).alias("row_sum"),
     )
-    items = _solve(materialize(equations), links, users.rows, penalty, tolerance)
+    system = materialize(equations)
+    if fits_broadcast(system.spark, system.rows, ROW_BYTES):
+        weights = links.frame.select("user_id", "item_id", "n_ratings", "share")
+        echo = partial(_echo_by_broadcast, Blocks(weights, ["user_id"], task_count(links.spark, links.rows)))
+    else:
+        echo = partial(_echo_by_joins, links.frame)
+    items = _solve(system, echo, penalty, tolerance)
 
-    explained = lookup_join(links, items.select("item_id", "bias"), ["item_id"])
+    explained = lookup_join(links.frame, items.select("item_id", "bias"), ["item_id"])
     user_biases = explained.groupBy("user_id").agg(
         F.sum("n_ratings").alias("n_ratings"),
         (F.expr("sum(excess - n_ratings * bias)") / (F.sum("n_ratings") + penalty)).alias("bias"),
@@ -42,16 +56,19 @@ def fit_biases(tallies: Counted, penalty: float = 5.0, tolerance: float = 5e-4)
     )
 
 
-def _solve(equations: Counted, links: DataFrame, n_users: int, penalty: float, tolerance: float) -> Counted:
+def _solve(equations: Counted, echo: Callable[[Counted], DataFrame], penalty: float, tolerance: float) -> Counted:
     """Diagonally preconditioned conjugate gradients, with all the sums of one iteration in a single job.
 
-    The system's inverse has no negative entry, so no bias is further off than the largest ratio of an
-    equation's residual to its row sum.
+    Given each item's ``direction``, ``echo`` moves the users' biases in response and returns what that sends
+    ``back`` to each item. The system's inverse has no negative entry, so no bias is further off than the largest
+    ratio of an equation's residual to its row sum.
     """
+    image = (F.col("n_ratings") + penalty) * F.col("direction") - F.col("back")
     state = equations.select("*", F.expr("0D AS bias"), F.expr("residual / diagonal AS direction"))
     for _ in range(_MAX_ITERATIONS):
+        echoed = echo(state.select("item_id", "direction")).join(broadcast_if_small(state), "item_id")
         state = materialize_table(
-            _with_image(state, links, n_users, penalty),
+            echoed.withColumn("image", image).drop("back"),
             error=F.expr("coalesce(max(abs(residual) / row_sum), 0)"),
             norm=F.expr("sum(residual * residual / diagonal)"),
             curvature=F.expr("sum(direction * image)"),
@@ -73,10 +90,25 @@ def _solve(equations: Counted, links: DataFrame, n_users: int, penalty: float, t
     raise ArithmeticError(f"The biases did not settle within {tolerance}; check the ratings for extreme values.")
 
 
-def _with_image(state: Counted, links: DataFrame, n_users: int, penalty: float) -> DataFrame:
-    """Add ``image``, the system's matrix times ``direction``, by going from items to users and back."""
-    outward = lookup_join(links, state.select("item_id", "direction"), ["item_id"])
-    pulls = Counted(outward.groupBy("user_id").agg(F.expr("sum(share * direction) AS pull")), n_users)
-    back = lookup_join(links, pulls, ["user_id"]).groupBy("item_id").agg(F.expr("sum(n_ratings * pull) AS back"))
-    image = (F.col("n_ratings") + penalty) * F.col("direction") - F.col("back")
-    return back.join(broadcast_if_small(state), "item_id").withColumn("image", image).drop("back")
+def _echo_by_joins(links: DataFrame, directions: Counted) -> DataFrame:
+    outward = lookup_join(links, directions, ["item_id"])
+    pulls = materialize(outward.groupBy("user_id").agg(F.expr("sum(share * direction) AS pull")))
+    return lookup_join(links, pulls, ["user_id"]).groupBy("item_id").agg(F.expr("sum(n_ratings * pull) AS back"))
+
+
+def _echo_by_broadcast(by_user: Blocks, directions: Counted) -> DataFrame:
+    """For a catalogue that fits a broadcast: each task holds whole histories, so no rating is shuffled again."""
+    table = directions.frame.toArrow().sort_by("item_id")
+    shared = directions.spark.sparkContext.broadcast([column.to_numpy() for column in table.columns])
+
+    def there_and_back(blocks: Batches) -> Batches:
+        item_ids, direction = shared.value
+        for block in blocks:
+            users, items, n_ratings, share = (column.to_numpy() for column in block.columns)
+            _, user_no = runs(users)
+            rated, rated_no = np.unique(items, return_inverse=True)
+            pulls = np.bincount(user_no, share * direction[np.searchsorted(item_ids, rated)][rated_no])
+            yield pa.record_batch({"item_id": rated, "back": np.bincount(rated_no, n_ratings * pulls[user_no])})
+
+    parts = by_user.map(there_and_back, "item_id bigint, back double")
+    return parts.groupBy("item_id").agg(F.sum("back").alias("back"))
