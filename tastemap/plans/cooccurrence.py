@@ -1,6 +1,6 @@
 """The co-occurrence recommender from end to end, and its stages on their own."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +59,6 @@ def recommend_from_files(
     return finish("recommend_from_files", recommend(ratings, output, ordered), output=output)
 
 
-def _read_stage_lines(
-    spark: SparkSession, input_paths: Sequence[str], parse: Callable[[DataFrame], DataFrame], output: str, strict: bool
-) -> DataFrame:
-    return screen(parse(read_folders(spark, input_paths)), f"{output}/{QUARANTINE}", strict)
-
-
 def resume_from_vectors(spark: SparkSession, input_paths: Sequence[str], output: str, strict: bool = False) -> Result:
     """Carry the user-vector files of stopped runs through to scores.
 
@@ -72,7 +66,7 @@ def resume_from_vectors(spark: SparkSession, input_paths: Sequence[str], output:
     finished and redoes the one it was writing.
     """
     claim_or_resume(spark, output, {"job": "resume_from_vectors", "input_paths": list(input_paths)})
-    vectors = _read_stage_lines(spark, input_paths, stages.parse_vector_lines, output, strict)
+    vectors = screen(stages.scan_vector_lines(spark, input_paths), f"{output}/{QUARANTINE}", strict)
 
     @cache
     def entries() -> DataFrame:
@@ -96,7 +90,7 @@ def resume_from_vectors(spark: SparkSession, input_paths: Sequence[str], output:
 def score_stages(spark: SparkSession, input_paths: Sequence[str], output: str, strict: bool = False) -> Result:
     """Multiply the matrix files by the item-major rating files found below ``input_paths``."""
     refuse_existing(spark, output)
-    lines = _read_stage_lines(spark, input_paths, stages.parse_scoring_lines, output, strict)
+    lines = screen(stages.scan_scoring_lines(spark, input_paths), f"{output}/{QUARANTINE}", strict)
     summed = materialize(
         lines.groupBy("source", "item_id", "other_id").agg(F.sum("amount").alias("amount")),
         entries=F.count_if(F.col("source") == stages.MATRIX),
@@ -113,7 +107,7 @@ def score_stages(spark: SparkSession, input_paths: Sequence[str], output: str, s
 def transpose_vectors(spark: SparkSession, input_paths: Sequence[str], output: str, strict: bool = False) -> Result:
     """Rewrite the user-vector files found below ``input_paths`` as item-major rating lines."""
     refuse_existing(spark, output)
-    vectors = _read_stage_lines(spark, input_paths, stages.parse_vector_lines, output, strict)
+    vectors = screen(stages.scan_vector_lines(spark, input_paths), f"{output}/{QUARANTINE}", strict)
     path = f"{output}/{stages.ITEM_RATINGS}"
     stages.write_item_ratings(flatten_vectors(vectors), path)
     return finish("transpose_vectors", stages.read_item_ratings(spark, path), output=output)
@@ -122,5 +116,5 @@ def transpose_vectors(spark: SparkSession, input_paths: Sequence[str], output: s
 def merge_stages(spark: SparkSession, input_paths: Sequence[str], output: str, strict: bool = False) -> Result:
     """Merge matrix lines and item-major rating lines into the table ``records`` of ``tag`` and ``payload``."""
     refuse_existing(spark, output)
-    tagged = _read_stage_lines(spark, input_paths, stages.tag_scoring_lines, output, strict)
+    tagged = screen(stages.tag_scoring_lines(spark, input_paths), f"{output}/{QUARANTINE}", strict)
     return finish("merge_stages", write_table(tagged.select("tag", "payload"), f"{output}/records"), output=output)

@@ -5,8 +5,8 @@ many files as ``file_name`` (or ``file_path``), ``byte_offset`` and ``line_text`
 ``position`` column orders the lines of one file and means nothing else.
 """
 
+import itertools
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,41 +29,45 @@ def source_file(file_column: str) -> Column:
     return F.when(name.contains("%"), decoded).otherwise(name).alias(file_column)
 
 
-def _read(spark: SparkSession, paths: Sequence[str], file_column: str, recursive: bool) -> DataFrame:
-    parts = []
-    if archives := [path for path in paths if is_archive(path)]:
-        stored = spark.read.schema(archive_schema(file_column)).parquet(*archives)
-        parts.append(stored.withColumnRenamed("byte_offset", "position"))
-    if plain := [path for path in paths if not is_archive(path)]:
-        # One task reads a split from start to end, so the generated ids rise with its lines.
-        position = F.struct(
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("step"),
-        )
-        text = spark.read.text(plain, recursiveFileLookup=recursive)
-        parts.append(
-            text.select(source_file(file_column), position.alias("position"), text.value.alias("line_text"))
-        )
-    if not parts:
-        raise ValueError("No input path was given.")
-    if len(parts) > 1:
-        as_struct = F.expr("named_struct('split_start', position, 'step', 0L)")
-        parts[0] = parts[0].withColumn("position", as_struct)
-    return reduce(DataFrame.unionByName, parts)
+def _archived(spark: SparkSession, paths: Sequence[str], file_column: str) -> DataFrame:
+    return spark.read.schema(archive_schema(file_column)).parquet(*paths).withColumnRenamed("byte_offset", "position")
+
+
+def _positioned(text: DataFrame, file_column: str) -> DataFrame:
+    """One task reads a split from start to end, so generated ids rise with its lines."""
+    position = F.struct(
+        F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id().alias("step")
+    )
+    return text.select(source_file(file_column), position.alias("position"), text.value.alias("line_text"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``position`` and ``line_text`` of a file, a folder of files or an archive."""
-    return _read(spark, [path], "file_name", recursive=False)
+    if is_archive(path):
+        return _archived(spark, [path], "file_name")
+    return _positioned(spark.read.text(path), "file_name")
 
 
-def read_folders(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_folders(spark: SparkSession, paths: Sequence[str], only: Sequence[str] = ()) -> DataFrame:
     """``file_path``, ``position`` and ``line_text`` of all files below ``paths``, in one scan.
 
-    ``source`` labels each line with the name of the folder that directly holds its file.
+    ``source`` labels each line with the name of the folder that directly holds its file. With ``only``, files in
+    folders of other names are not even opened.
     """
-    lines = _read(spark, paths, "file_path", recursive=True)
-    return lines.withColumn("source", folder_name(lines.file_path))
+
+    def is_wanted(file_path: Column) -> Column:
+        return folder_name(file_path).isin(*only) if only else F.lit(True)
+
+    archives, plain = list(filter(is_archive, paths)), list(itertools.filterfalse(is_archive, paths))
+    if plain:
+        text = spark.read.text(plain, recursiveFileLookup=True)
+        lines = _positioned(text.where(is_wanted(source_file("file_path"))), "file_path")
+        if archives:
+            as_struct = F.expr("named_struct('split_start', position, 'step', 0L)")
+            lines = lines.unionByName(_archived(spark, archives, "file_path").withColumn("position", as_struct))
+    else:
+        lines = _archived(spark, archives, "file_path")
+    return lines.where(is_wanted(lines.file_path)).withColumn("source", folder_name(lines.file_path))
 
 
 def write_lines(frame: DataFrame, line: Column, path: str, order: Sequence[Column | str] = ()) -> None:

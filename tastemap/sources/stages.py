@@ -1,13 +1,16 @@
 """The four stage folders of a co-occurrence run and their line formats.
 
-Writers refuse an existing folder. Parsers add their columns and a ``fault``; see ``quarantine``.
+Writers refuse an existing folder, and readers trust what a writer wrote. Files of unknown origin are scanned
+instead, which gives every line a ``fault``; see ``quarantine``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.fields import decimal_text, evaluate_once, parse_id, parse_number, split_fields
-from tastemap.sources.lines import write_lines
+from tastemap.sources.lines import read_folders, write_lines
 from tastemap.sources.quarantine import first_fault
 
 # The folder names, with the lines that each holds.
@@ -81,8 +84,8 @@ def _halves(text: Column) -> tuple[Column, Column]:
     return first, F.substr(text, F.length(first) + 2)
 
 
-def parse_vector_lines(lines: DataFrame) -> DataFrame:
-    """Read the user-vector lines among ``lines`` as ``user_id`` and ``entries`` of item and rating.
+def scan_vector_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read the user-vector lines below ``paths`` as ``user_id`` and ``entries`` of item and rating.
 
     One bad entry makes the whole line bad.
     """
@@ -91,7 +94,8 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
         item, rating = _halves(text)
         return F.struct(parse_id(item).alias("item_id"), parse_number(rating).alias("rating"))
 
-    split, (user,) = split_fields(lines.where(lines.source == USER_VECTORS), lines.line_text, "\t", 1)
+    lines = read_folders(spark, paths, only=[USER_VECTORS])
+    split, (user,) = split_fields(lines, lines.line_text, "\t", 1)
     entries = F.transform(F.split(F.get("fields", 1), ","), parse_entry)
     typed = evaluate_once(split, user_id=parse_id(user), entries=entries)
     has_bad_entry = F.exists("entries", lambda entry: entry.item_id.isNull() | entry.rating.isNull())
@@ -99,12 +103,13 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("fault", fault).drop("fields")
 
 
-def parse_scoring_lines(lines: DataFrame) -> DataFrame:
-    """Read the matrix and item-rating lines among ``lines`` as ``item_id``, ``other_id`` and ``amount``.
+def scan_scoring_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read the matrix and item-rating lines below ``paths`` as ``item_id``, ``other_id`` and ``amount``.
 
     The last two are the second item and the count of a matrix line, or the user and the rating otherwise.
     """
-    split, (key, value) = split_fields(lines.where(lines.source.isin(MATRIX, ITEM_RATINGS)), lines.line_text, "\t", 2)
+    lines = read_folders(spark, paths, only=[MATRIX, ITEM_RATINGS])
+    split, (key, value) = split_fields(lines, lines.line_text, "\t", 2)
     (item_a, item_b), (user, rating) = _halves(key), _halves(value)
     in_matrix = F.col("source") == MATRIX
     typed = evaluate_once(
@@ -117,10 +122,10 @@ def parse_scoring_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("fault", fault).drop("fields")
 
 
-def tag_scoring_lines(lines: DataFrame) -> DataFrame:
-    """Give the matrix and item-rating lines among ``lines`` a ``tag`` and an unchecked ``key,value`` payload."""
-    wanted = lines.where(lines.source.isin(*TAGS))
-    split, (key, value) = split_fields(wanted, F.rtrim(lines.line_text, F.lit("\t")), "\t", 2)
+def tag_scoring_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Give the matrix and item-rating lines below ``paths`` a ``tag`` and an unchecked ``key,value`` payload."""
+    lines = read_folders(spark, paths, only=list(TAGS))
+    split, (key, value) = split_fields(lines, F.rtrim(lines.line_text, F.lit("\t")), "\t", 2)
     tagged = {
         "tag": F.when(F.col("source") == MATRIX, TAGS[MATRIX]).otherwise(TAGS[ITEM_RATINGS]),
         "payload": F.concat(key, F.lit(","), value),

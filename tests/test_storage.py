@@ -35,6 +35,13 @@ def test_folders_and_archives_are_read_together(spark, tmp_path):
     assert rows_of(lines.select("source", "line_text")) == [("backup", "y"), ("output2", "z"), ("output3", "x")]
 
 
+def test_files_in_unwanted_folders_are_not_opened(spark, tmp_path):
+    write_text(tmp_path / "output3" / "part-0", ["x"])
+    # Made up for the test: not the gzip file that its name claims, so opening it would fail.
+    write_text(tmp_path / "logs" / "job.gz", ["broken"])
+    assert rows_of(read_folders(spark, [str(tmp_path)], only=["output3"]).select("line_text")) == [("x",)]
+
+
 def test_imported_and_quarantined_lines_add_up_to_the_input(spark, tmp_path):
     # The broken lines are made up for the test.
     write_text(tmp_path / "in" / "a.tsv", ["1\t10\t5\t100\textra", "", "x\t10\t5", "1\t10\tgood"])
