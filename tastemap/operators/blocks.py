@@ -1,5 +1,6 @@
 """Rows laid out once for algorithms that pass over them many times with numpy."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -18,27 +19,29 @@ _STRIP = 16
 
 def _pack(batches: Batches, key: str) -> Batches:
     for batch in whole_runs(batches, key):
-        yield pa.record_batch([pa.ListArray.from_arrays([0, len(batch)], c) for c in batch.columns], batch.column_names)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
 
 
 def _unpack(batches: Batches) -> Batches:
     for batch in batches:
-        for row in range(len(batch)):
-            yield pa.record_batch([column[row].values for column in batch.columns], batch.column_names)
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer())
 
 
 class Blocks:
-    """Rows of numbers, partitioned by the first column of ``order``, sorted, and checkpointed in blocks.
+    """Rows partitioned by the first column of ``order``, sorted, and checkpointed as Arrow batches.
 
-    A block is one row of arrays, so a pass pays Spark's cost per row only once per block. All rows of a key lie
-    in one block; the caller must know them to be few enough for that.
+    A pass then pays Spark's cost per row only once per block. All rows of a key lie in one block; the caller must
+    know them to be few enough for that.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str], tasks: int):
         key = order[0]
-        schema = ", ".join(f"{name} array<{kind}>" for name, kind in rows.dtypes)
         in_order = rows.repartition(tasks, key).sortWithinPartitions(*order)
-        self._blocks = materialize(in_order.mapInArrow(lambda batches: _pack(batches, key), schema)).frame
+        self._blocks = materialize(in_order.mapInArrow(lambda batches: _pack(batches, key), "block binary")).frame
         self._tasks = tasks
 
     def map(self, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -46,22 +49,30 @@ class Blocks:
         return self._blocks.mapInArrow(lambda batches: transform(_unpack(batches)), schema)
 
     def sum(self, accumulate: Callable[[Batches], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """Run ``accumulate`` in every task and add up the arrays it gives, whose size the caller has checked.
+        """Run ``accumulate`` in every task and add up the arrays of doubles, whose size the caller has checked.
 
-        Unless all of them together are small, they are added by an ordinary aggregation, strip by strip, so
-        that only one is collected however many tasks there are.
+        Unless all of them together are small, they are added by an ordinary aggregation, so that only one is
+        collected however many tasks there are.
         """
-        size = int(np.prod(shape))
+        size = math.prod(shape)
+        if not fits_broadcast(self._blocks.sparkSession, self._tasks * size, 32):
+            return self._sum_in_strips(accumulate, size).reshape(shape)
 
-        def emit(batches: Batches) -> Batches:
-            strips = np.pad(accumulate(batches).ravel(), (0, -size % _STRIP)).reshape(-1, _STRIP)
+        def emit(blocks: Batches) -> Batches:
+            yield pa.record_batch({"cells": [accumulate(blocks).tobytes()]})
+
+        parts = self.map(emit, "cells binary").toArrow()["cells"]
+        return sum(np.frombuffer(part.as_buffer()) for part in parts).reshape(shape)
+
+    def _sum_in_strips(self, accumulate: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
+        def emit(blocks: Batches) -> Batches:
+            strips = np.pad(accumulate(blocks).ravel(), (0, -size % _STRIP)).reshape(-1, _STRIP)
             used = np.flatnonzero(strips.any(axis=1))
             yield pa.record_batch({"strip": used, "cells": to_lists(strips[used])})
 
+        sums = ", ".join(f"sum(cells[{index}])" for index in range(_STRIP))
         parts = self.map(emit, "strip bigint, cells array<double>")
-        if not fits_broadcast(parts.sparkSession, self._tasks * size, 32):
-            sums = ", ".join(f"sum(cells[{index}])" for index in range(_STRIP))
-            parts = parts.groupBy("strip").agg(F.expr(f"array({sums}) AS cells"))
-        collected = parts.toArrow()
-        places = collected["strip"].to_numpy()[:, None] * _STRIP + np.arange(_STRIP)
-        return np.bincount(places.ravel(), to_matrix(collected["cells"], _STRIP).ravel(), size)[:size].reshape(shape)
+        added = parts.groupBy("strip").agg(F.expr(f"array({sums}) AS cells")).toArrow()
+        total = np.zeros((math.ceil(size / _STRIP), _STRIP))
+        total[added["strip"].to_numpy()] = to_matrix(added["cells"], _STRIP)
+        return total.ravel()[:size]

@@ -27,6 +27,9 @@ _PRODUCTS_PER_ROW = 32
 # A dense accumulator beats sorting until it has this many cells per product.
 _MAX_CELLS_PER_PRODUCT = 16
 
+# Building matrix rows is worth it once each is used this many times on average.
+_MIN_ROW_REUSE = 2
+
 
 class _SparseRows(NamedTuple):
     """A matrix in compressed sparse row form, with its sorted row and column ids."""
@@ -153,12 +156,31 @@ def tallies_of(tallies: Counted, users: Counted) -> Counted:
 
 
 def score_users(tallies: Counted, users: DataFrame) -> DataFrame:
-    """Scores for some users from everyone's tallies. Only the matrix rows of their items are computed."""
+    """Scores for some users from everyone's tallies, computing no more of the matrix than their items need.
+
+    A matrix row pays off when several of the users rated its item. If that is rare, as among a handful of users,
+    no matrix is built at all.
+    """
     theirs = materialize(tallies_of(tallies, users_of(users)).frame)
-    items = materialize(theirs.frame.select("item_id").distinct())
+    askers = Counted(theirs.frame.groupBy("item_id").agg(F.count("*").alias("askers")), theirs.rows)
+    items = materialize(
+        lookup_join(tallies.frame, askers, ["item_id"]).groupBy("item_id", "askers").count(),
+        reuse=F.expr("coalesce(sum(double(askers) * count) / sum(count), 0)"),
+    )
+    if items.totals["reuse"] < _MIN_ROW_REUSE:
+        return _score_through_peers(tallies.frame, theirs)
     return Scorer(materialize(matrix_around(tallies, items))).scores(theirs)
 
 
+def _score_through_peers(everyone: DataFrame, theirs: Counted) -> DataFrame:
+    """The same sum, regrouped: weigh each peer by the items in common, then add up the peers' histories."""
+    peers = everyone.selectExpr("user_id AS peer", "item_id", "n_ratings")
+    in_common = lookup_join(peers, theirs.select("user_id", "item_id", "rating_sum"), ["item_id"])
+    weights = materialize(in_common.groupBy("user_id", "peer").agg(F.expr("sum(rating_sum * n_ratings) AS weight")))
+    reached = lookup_join(peers, weights, ["peer"])
+    return reached.groupBy("user_id", "item_id").agg(F.expr("sum(weight * n_ratings) AS score"))
+
+
 def _partial_products(tallies: Counted, pairs: Counted) -> DataFrame:
     """For each wanted user and item, the user's tally of each ``rated_item_id`` that co-occurs ``n`` times."""
     items = materialize(pairs.frame.select("item_id").distinct())

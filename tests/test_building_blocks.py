@@ -1,10 +1,12 @@
-"""Joins, numbering, tiles and vectors: the parts that keep hot keys from becoming hot tasks."""
+"""Joins, numbering, tiles, blocks and vectors: the parts that keep hot keys from becoming hot tasks."""
 
 import itertools
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tastemap.operators.blocks import Blocks
 from tastemap.operators.joins import lookup_join, salted_join
 from tastemap.operators.ranking import number_rows
 from tastemap.operators.tiles import tiled_product
@@ -84,6 +86,18 @@ def test_tiles_combine_each_pair_once_and_spread_a_large_group(spark):
     assert rows_of(pairs) == sorted((a, b) for team, a in members for other, b in members if team == other and a % 2)
 
 
+def test_blocks_hold_whole_keys_and_their_arrays_add_up(spark, either_plan):
+    rows = spark.range(300).selectExpr("if(id < 100, 0, id % 37) AS key", "id")
+
+    def squared_sizes(blocks):
+        sizes = (np.bincount(block["key"].to_numpy(), minlength=70) for block in blocks)
+        return sum(map(np.square, sizes), np.zeros(70)).reshape(10, 7)
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 8}):
+        total = Blocks(rows, ["key"], tasks=5).sum(squared_sizes, (10, 7))
+    assert total.tolist() == squared_sizes([rows.toArrow()]).tolist()
+
+
 def test_a_long_vector_is_assembled_in_numeric_order(spark, separate_tasks):
     users = [-(2**63), -70_000, -1, 0, 9, 10, *range(65_530, 65_540), 2**40, 2**63 - 1]
     ratings = [(user, 7, rating) for user in users for rating in (-1.0, 2.5, 2.5, 10.0)]

@@ -4,7 +4,7 @@ import pytest
 
 from tastemap.operators.cooccurrence import MATRIX_SCHEMA, build_matrix
 from tastemap.operators.ratings import latest_items
-from tastemap.operators.scoring import Scorer
+from tastemap.operators.scoring import Scorer, score_users
 from tastemap.plans.cooccurrence import recommend_from_files, resume_from_vectors, score_stages
 from tastemap.plans.updates import merge_feed, store_matrix, update_matrix
 from tastemap.runtime.scratch import counted
@@ -54,6 +54,14 @@ def test_scores_and_lists_match_brute_force(spark, either_plan):
         assert rows_of(scorer.top(stored, 3, unseen_only=True)) == brute_force.top(unseen, 3)
 
 
+@pytest.mark.parametrize("asking", [[100, 100, None, 999], [0, -3, *range(100, 112)]], ids=["one", "many"])
+def test_requested_users_get_their_rows_of_a_full_run(spark, asking):
+    ratings = random_ratings(3)
+    expected = [row for row in flat(brute_force.scores(ratings, brute_force.matrix(ratings))) if row[0] in asking]
+    requests = frame(spark, [(user,) for user in asking], "user_id bigint")
+    assert expected and rows_of(score_users(tallies(spark, ratings), requests)) == expected
+
+
 def test_a_wide_sparse_asymmetric_matrix_is_scored(spark):
     entries = {(item, 3 * item + step): step - 1 for item in range(300) for step in range(3)}
     ratings = [(user, item, 1.5) for user in range(40) for item in (user, 7 * user, 1000)] + [(99, -5, 2.0)]
