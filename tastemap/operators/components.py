@@ -1,4 +1,4 @@
-"""Connected components of the co-occurrence graph."""
+"""Connected components by distributed union-find, of any graph and of the co-occurrence graph."""
 
 from collections.abc import Iterator
 
@@ -16,21 +16,29 @@ def item_components(tallies: Counted) -> DataFrame:
     """Each rated item with the smallest item and the size of the island it lies on.
 
     Linking each of a user's items to one of them connects the same items as linking every two, so the matrix
-    is never built. Nodes are the items' 64-bit hashes, a one-to-one relabelling under which even a chain of
-    consecutive ids contracts in logarithmically many steps.
+    is never built.
     """
     rated = tallies.frame.select("user_id", "item_id")
-    anchors = materialize(rated.groupBy("user_id").agg(F.min(F.xxhash64("item_id")).alias("anchor")))
-    links = materialize(lookup_join(rated, anchors, ["user_id"]).select("item_id", "anchor").distinct())
-    roots = _find_roots(links.select(F.xxhash64("item_id").alias("a"), F.col("anchor").alias("b")))
+    anchors = materialize(rated.groupBy("user_id").agg(F.min("item_id").alias("b")))
+    links = materialize(lookup_join(rated, anchors, ["user_id"]).selectExpr("item_id AS a", "b").distinct())
+    return connected_components(links).withColumnRenamed("member", "item_id")
 
-    items = links.frame.select("item_id", F.xxhash64("item_id").alias("node")).distinct()
-    placed = materialize(items.join(roots.frame, "node"))
+
+def connected_components(edges: Counted) -> DataFrame:
+    """Every end of the edges ``a``-``b`` as ``member``, with ``component_id`` (the smallest) and ``component_size``.
+
+    Nodes are the members' 64-bit hashes, a one-to-one relabelling under which even a chain of consecutive ids
+    contracts in logarithmically many steps.
+    """
+    roots = _find_roots(edges.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b")))
+    ends = edges.frame.select(F.explode(F.array("a", "b")).alias("member"))
+    members = ends.groupBy(F.xxhash64("member").alias("node")).agg(F.min("member").alias("member"))
+    placed = materialize(members.join(roots.frame, "node"))
     islands = placed.frame.groupBy("root").agg(
-        F.min("item_id").alias("component_id"), F.count("*").alias("component_size")
+        F.min("member").alias("component_id"), F.count("*").alias("component_size")
     )
     labelled = lookup_join(placed.frame, Counted(islands, placed.rows), ["root"])
-    return labelled.select("item_id", "component_id", "component_size")
+    return labelled.select("member", "component_id", "component_size")
 
 
 def _find_roots(edges: Counted) -> Counted:
@@ -54,7 +62,7 @@ def _find_roots(edges: Counted) -> Counted:
 
 
 def _contract_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each node of one task's edges the smallest node that those edges connect it to."""
+    """Union-find over one task's edges: hook larger roots under smaller ones and compress the paths."""
     if not (share := list(batches)):
         return
     edges = pa.concat_batches(share)
