@@ -1,66 +1,93 @@
 """Sparse vectors as text: ``id:value`` entries joined by commas, by ascending id and then value.
 
-A vector is one row, up to ``spark.tastemap.entriesPerLine`` entries. No Spark string or line of text can hold more
-than 2 GB, so a longer vector continues in further rows of the same key, each sorted in itself. No entry is lost.
+A vector is never split or shortened. As a row it must fit a Spark string, and one that does not is an error that
+names its key. As a line of a file it may have any length; see :func:`user_vector_pieces`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.fields import decimal_text
-from tastemap.operators.joins import lookup_join
-from tastemap.runtime.limits import ENTRIES_PER_LINE, limit
-from tastemap.runtime.scratch import Counted, materialize
+from tastemap.runtime.limits import ROWS_PER_TASK, limit
+from tastemap.runtime.scratch import Counted
+
+# What a Spark row can hold, less some room for its other columns.
+MAX_TEXT_BYTES = 2**31 - 2**10
 
 # A segment covers this many bits' worth of consecutive ids.
 _SEGMENT_BITS = 16
+_COPIES_PER_PIECE = 256
+
 
+class VectorTooLongError(ValueError):
+    """The text of a vector does not fit into one row."""
 
-def _deal_into_lines(entries: Counted, key: str) -> DataFrame:
-    """Add the ``line`` of its key's vector that each entry goes to."""
-    capacity = limit(entries.spark, ENTRIES_PER_LINE)
-    if entries.rows > capacity:
-        sizes = entries.frame.groupBy(key).agg(F.ceil(F.count("*") / capacity).alias("n_lines"))
-        if (long := materialize(sizes.where("n_lines > 1"))).rows:
-            # Copies of one entry must part too, so they get serial numbers, which the checkpoint pins.
-            serial = materialize(entries.frame.withColumn("serial", F.monotonically_increasing_id())).frame
-            line = F.expr("pmod(xxhash64(serial), coalesce(n_lines, 1))")
-            return lookup_join(serial, long, [key], "left").withColumn("line", line)
-    return entries.frame.withColumn("line", F.lit(0))
 
+def _distinct_entries(entries: DataFrame, key: str, index: str, value: str) -> DataFrame:
+    """Each different entry with its ``text`` and its ``copies``, counted before the shuffle.
 
-def _vectors(entries: Counted, key: str, index: str, value: str, value_text: Column) -> DataFrame:
-    """Equal entries are counted before the shuffle, and many tasks sort and render the segments of a long vector.
-    The task that owns a line only concatenates finished text.
+    Rows that already have ``copies`` stand for that many entries.
     """
-    dealt = _deal_into_lines(entries.select(key, index, value), key)
-    distinct = dealt.groupBy(key, "line", index, value).agg(F.count("*").cast("int").alias("copies"))
-    entry = F.concat_ws(":", index, value_text)
-    text = F.concat(entry, F.repeat(F.concat(F.lit(","), entry), F.col("copies") - 1))
-    rendered = distinct.withColumn("entry", F.struct(index, value, text.alias("text")))
-    segments = rendered.groupBy(key, "line", F.shiftright(index, _SEGMENT_BITS).alias("segment")).agg(
+    copies = F.sum("copies") if "copies" in entries.columns else F.count("*")
+    value_text = decimal_text(F.col(value)) if dict(entries.dtypes)[value] == "double" else F.col(value)
+    distinct = entries.groupBy(key, index, value).agg(copies.alias("copies"))
+    return distinct.withColumn("text", F.concat_ws(":", index, value_text))
+
+
+def _repeated(copies: Column) -> Column:
+    return F.concat("text", F.repeat(F.concat(F.lit(","), "text"), copies.cast("int") - 1)).alias("text")
+
+
+def _refuse_oversized(distinct: DataFrame, key: str) -> None:
+    sizes = distinct.groupBy(key).agg(F.expr("sum(copies * (octet_length(text) + 1)) - 1 AS size"))
+    if (found := sizes.where(F.col("size") > MAX_TEXT_BYTES).first()) is not None:
+        raise VectorTooLongError(f"The vector of {key} {found[key]} has {found.size} bytes, more than a row can hold.")
+
+
+def _vectors(entries: Counted, key: str, index: str, value: str) -> DataFrame:
+    """Many tasks sort and render the segments of a long vector. The task that owns it only concatenates text."""
+    distinct = _distinct_entries(entries.frame, key, index, value)
+    if entries.rows > limit(entries.spark, ROWS_PER_TASK):
+        _refuse_oversized(distinct, key)
+    rendered = distinct.withColumn("entry", F.struct(index, value, _repeated(F.col("copies"))))
+    segments = rendered.groupBy(key, F.shiftright(index, _SEGMENT_BITS).alias("segment")).agg(
         F.expr("sum(copies) AS n_entries"), F.expr("array_join(sort_array(collect_list(entry)).text, ',') AS text")
     )
-    lines = segments.groupBy(key, "line").agg(
+    return segments.groupBy(key).agg(
         F.expr("sum(n_entries) AS n_entries"),
         F.expr("array_join(sort_array(collect_list(struct(segment, text))).text, ',') AS entries"),
     )
-    return lines.drop("line")
 
 
 def vectors_by_user(ratings: Counted) -> DataFrame:
-    """``user_id``, ``n_entries`` and all the user's ratings as ``item:rating`` ``entries``."""
-    return _vectors(ratings, "user_id", "item_id", "rating", decimal_text(F.col("rating")))
+    """``user_id``, ``n_entries`` and all the user's ratings as ``item:rating`` ``entries``.
+
+    If ``ratings`` has a column ``copies``, each row is so many ratings, and it must be counted by their sum.
+    """
+    return _vectors(ratings, "user_id", "item_id", "rating")
 
 
 def vectors_by_item(ratings: Counted) -> DataFrame:
     """``item_id``, ``n_entries`` and all the item's ratings as ``user:rating`` ``entries``."""
-    return _vectors(ratings, "item_id", "user_id", "rating", decimal_text(F.col("rating")))
+    return _vectors(ratings, "item_id", "user_id", "rating")
 
 
 def neighbor_lists(matrix: Counted) -> DataFrame:
     """``item_a``, ``n_neighbors`` and the item's whole matrix row as ``item:n`` ``neighbors``."""
-    return _vectors(matrix, "item_a", "item_b", "n", F.col("n")).toDF("item_a", "n_neighbors", "neighbors")
+    return _vectors(matrix, "item_a", "item_b", "n").toDF("item_a", "n_neighbors", "neighbors")
+
+
+def user_vector_pieces(ratings: DataFrame, ordered: bool = False) -> DataFrame:
+    """``user_id`` and short pieces of ``text`` that, joined by commas, are the user's entries.
+
+    A user's pieces follow each other in one partition, but are never held together. If ``ordered``, users ascend
+    through the partitions.
+    """
+    distinct = _distinct_entries(ratings, "user_id", "item_id", "rating")
+    dealt = distinct.repartitionByRange("user_id") if ordered else distinct.repartition("user_id")
+    left = F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_PIECE)))
+    pieces = dealt.sortWithinPartitions("user_id", "item_id", "rating").withColumn("left", left)
+    return pieces.select("user_id", _repeated(F.least("left", F.lit(_COPIES_PER_PIECE))))
 
 
 def flatten_vectors(vectors: DataFrame, *carried: Column | str) -> DataFrame:

@@ -9,20 +9,29 @@ from pyspark.sql import functions as F
 from tastemap.operators.cooccurrence import build_matrix
 from tastemap.operators.ratings import RATING_COLUMNS, tally
 from tastemap.operators.scoring import Scorer
-from tastemap.operators.vectors import flatten_vectors, vectors_by_user
+from tastemap.operators.vectors import flatten_vectors, user_vector_pieces, vectors_by_user
 from tastemap.plans.imports import read_history, read_rating_files
 from tastemap.plans.result import QUARANTINE, Result, finish
 from tastemap.runtime.files import claim_or_resume, refuse_existing, write_once
+from tastemap.runtime.limits import ROWS_PER_TASK, limit
 from tastemap.runtime.scratch import Counted, counted, materialize, materialize_table
 from tastemap.sources import stages
-from tastemap.sources.lines import read_folders
+from tastemap.sources.lines import read_folders, write_long_lines
 from tastemap.sources.quarantine import screen
 from tastemap.sources.tables import write_table
 
 
+def _write_user_vectors(ratings: Counted, path: str, ordered: bool) -> None:
+    """One line per user. Lines are assembled as strings only if all ratings together are few enough for one task."""
+    if ratings.rows <= limit(ratings.spark, ROWS_PER_TASK):
+        stages.write_vectors(vectors_by_user(ratings), "user_id", path, ordered)
+    else:
+        write_long_lines(user_vector_pieces(ratings.frame, ordered), path)
+
+
 def write_stages(ratings: Counted, output: str, ordered: bool = False) -> tuple[Counted, Counted]:
     """Write user vectors, matrix and item-major ratings below ``output``; return the tallies and the matrix."""
-    stages.write_vectors(vectors_by_user(ratings), "user_id", f"{output}/{stages.USER_VECTORS}", ordered)
+    _write_user_vectors(ratings, f"{output}/{stages.USER_VECTORS}", ordered)
     tallies = tally(ratings.frame)
     matrix = materialize(build_matrix(tallies))
     stages.write_matrix(matrix.frame, f"{output}/{stages.MATRIX}", ordered)

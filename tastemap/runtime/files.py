@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _FINISHED_MARKER = "_SUCCESS"
@@ -22,6 +23,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """How a task reaches a :func:`qualified` path: Arrow's file system for it, and the path there."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _locate(spark, path)
     return system.exists(target)
@@ -56,6 +65,11 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_FINISHED_MARKER}")
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    system, marker = _locate(spark, f"{folder}/{_FINISHED_MARKER}")
+    system.createNewFile(marker)
+
+
 def refuse_existing(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         raise FileExistsError(f"{path} already exists; choose a new path.")
@@ -84,5 +98,4 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], object])
         if not system.rename(target, aside):
             raise OSError(f"Could not set aside the unfinished folder {folder}.")
     write(folder)
-    if not is_finished(spark, folder):
-        system.createNewFile(_locate(spark, f"{folder}/{_FINISHED_MARKER}")[1])
+    mark_finished(spark, folder)

@@ -7,13 +7,11 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.tastemap.broadcastBytes"
 ROWS_PER_TASK = "spark.tastemap.rowsPerTask"
 TILE_SIZE = "spark.tastemap.tileSize"
-ENTRIES_PER_LINE = "spark.tastemap.entriesPerLine"
 
 DEFAULTS = {
     BROADCAST_BYTES: 256 * 2**20,
     ROWS_PER_TASK: 4_000_000,
     TILE_SIZE: 512,
-    ENTRIES_PER_LINE: 50_000_000,
 }
 
 # Below this many rows, starting another task costs more than it saves.

@@ -6,12 +6,17 @@ many files as ``file_name`` (or ``file_path``), ``byte_offset`` and ``line_text`
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.fields import folder_name
+from tastemap.runtime import files
 
 
 def is_archive(path: str) -> bool:
@@ -79,3 +84,33 @@ def write_lines(frame: DataFrame, line: Column, path: str, order: Sequence[Colum
     if order:
         frame = frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
     frame.select(line).write.text(path)
+
+
+def write_long_lines(pieces: DataFrame, path: str) -> None:
+    """Write ``key<TAB>text,text,...`` into a new folder for every run of rows with the same key.
+
+    ``pieces`` has a whole-number key and a text. Spark's text writer needs each line as one string; here tasks
+    stream the pieces to their files, so a line may have any length. A file gets its name once it is complete.
+    """
+    spark = pieces.sparkSession
+    files.refuse_existing(spark, path)
+    uri = files.qualified(spark, path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, folder), task = files.file_system(uri), TaskContext.get()
+        unfinished, last_key = f"{folder}/_attempt-{task.taskAttemptId()}", None
+        system.create_dir(folder)
+        with system.open_output_stream(unfinished) as sink:
+            for keys, texts in (batch.columns for batch in batches if len(batch)):
+                ids = keys.to_numpy()
+                heads = pc.binary_join_element_wise("\n", keys.cast(pa.string()), "\t", "")
+                separators = pc.if_else(np.append(ids[0] != last_key, ids[1:] != ids[:-1]), heads, ",")
+                text = "".join(pc.binary_join_element_wise(separators, texts, "").to_pylist())
+                sink.write((text[1:] if last_key is None else text).encode())
+                last_key = ids[-1]
+            sink.write(b"" if last_key is None else b"\n")
+        system.move(unfinished, f"{folder}/part-{task.partitionId():07d}.txt")
+        return iter(())
+
+    pieces.mapInArrow(write, "written boolean").write.format("noop").mode("append").save()
+    files.mark_finished(spark, path)

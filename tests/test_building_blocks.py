@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tastemap.operators import vectors
 from tastemap.operators.blocks import Blocks
 from tastemap.operators.joins import lookup_join, salted_join
 from tastemap.operators.ranking import number_rows
@@ -105,10 +106,12 @@ def test_a_long_vector_is_assembled_in_numeric_order(spark, separate_tasks):
     assert rows_of(vectors_by_item(counted(frame(spark, ratings[::-1])))) == [(7, len(ratings), expected)]
 
 
-def test_a_vector_too_long_for_one_line_continues_in_others(spark):
-    ratings = [(0, 7, 5.0)] * 300 + [(user, 7, 1.0) for user in range(200)] + [(1, 8, 2.0), (2, 8, 2.0)]
-    with settings(spark, {limits.ENTRIES_PER_LINE: 100}):
-        lines = rows_of(vectors_by_item(counted(frame(spark, ratings))))
-    assert lines[-1] == (8, 2, "1:2.0,2:2.0") and len(lines) == 6 and max(line[1] for line in lines) < 140
-    entries = [(item, entry) for item, _, text in lines for entry in text.split(",")]
-    assert sorted(entries) == sorted((item, f"{user}:{rating}") for user, item, rating in ratings)
+def test_a_dominant_vector_stays_one_row_or_fails_by_name(spark, tight_limits, monkeypatch):
+    ratings = [(0, 7, 5.0)] * 300 + [(user, 7, 6.0) for user in range(200)]
+    entries = ",".join(f"{user}:{rating}" for user, _, rating in ratings)
+    stored = counted(frame(spark, [*ratings, (1, 8, 2.0), (2, 8, 2.0)]))
+    monkeypatch.setattr(vectors, "MAX_TEXT_BYTES", len(entries))
+    assert rows_of(vectors_by_item(stored)) == [(7, 500, entries), (8, 2, "1:2.0,2:2.0")]
+    monkeypatch.setattr(vectors, "MAX_TEXT_BYTES", len(entries) - 1)
+    with pytest.raises(vectors.VectorTooLongError, match="item_id 7 "):
+        vectors_by_item(stored)

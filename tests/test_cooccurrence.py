@@ -7,6 +7,7 @@ from tastemap.operators.ratings import latest_items
 from tastemap.operators.scoring import Scorer, score_users
 from tastemap.plans.cooccurrence import recommend_from_files, resume_from_vectors, score_stages
 from tastemap.plans.updates import merge_feed, store_matrix, update_matrix
+from tastemap.runtime.limits import ROWS_PER_TASK
 from tastemap.runtime.scratch import counted
 from tastemap.sources import stages
 from tastemap.sources.quarantine import BadInputError
@@ -95,9 +96,22 @@ def test_a_run_writes_all_four_stages_and_each_can_be_taken_up_again(spark, tmp_
         recommend_from_files(spark, source, str(tmp_path / "strict"), strict=True)
 
 
-def test_ordered_stages_are_sorted_across_their_files(spark, tmp_path):
+def test_a_dominant_user_gets_one_line_from_which_the_run_can_be_resumed(spark, tmp_path):
+    ratings = [(0, 7, 5.0)] * 600 + random_ratings(7)
+    with settings(spark, {ROWS_PER_TASK: 500, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        scores = rows_of(recommend_from_files(spark, rating_file(tmp_path / "in", ratings), str(tmp_path / "run")).rows)
+    lines = [
+        f"{user}\t{','.join(f'{item}:{rating}' for item, rating in sorted(rated))}"
+        for user, rated in brute_force.histories(ratings).items()
+    ]
+    assert sorted(lines_in(tmp_path / "run" / "output1")) == sorted(lines)
+    assert rows_of(resume_from_vectors(spark, [str(tmp_path / "run")], str(tmp_path / "again"), True).rows) == scores
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 1000])
+def test_ordered_stages_are_sorted_across_their_files(spark, tmp_path, rows_per_task):
     source, run = rating_file(tmp_path / "in.tsv", random_ratings(4) + [(9, 1, 1), (9, 10, 1)]), tmp_path / "run"
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", ROWS_PER_TASK: rows_per_task}):
         recommend_from_files(spark, source, str(run), ordered=True)
     for stage, sort_key in [("output1", int), ("output2", str), ("output3", int)]:
         keys = [line.split("\t")[0] for line in lines_in(run / stage)]
