@@ -7,7 +7,6 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -72,11 +71,3 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
         return held["built"]
 
     return built
-
-
-def file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """How a task reaches a path that Spark has qualified: Arrow's file system for it, and the path there."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)

@@ -26,10 +26,10 @@ from tokenizers import Tokenizer
 from tastemap.functions.arrays import slabs
 from tastemap.llm import pfor
 from tastemap.llm.tables import identified_texts
-from tastemap.llm.tasks import file_system, in_slabs, per_worker
+from tastemap.llm.tasks import in_slabs, per_worker
 from tastemap.llm.vocabulary import encode_by_word, tokenizer_file
 from tastemap.llm.words import WordMemo, binary_parts, bounds_of
-from tastemap.runtime.files import qualified, refuse_existing
+from tastemap.runtime.files import file_system, qualified, refuse_existing
 from tastemap.runtime.scratch import materialize_table
 from tastemap.sources.tables import table_path, write_table
 

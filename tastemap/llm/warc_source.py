@@ -28,8 +28,8 @@ from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
-from tastemap.llm.tasks import file_system
 from tastemap.llm.warc_format import RecordReader, decode_response, pack_record
+from tastemap.runtime.files import file_system
 
 # The columns of the standard headers.
 HEADERS = {
