@@ -6,6 +6,7 @@ many files as ``file_name`` (or ``file_path``), ``byte_offset`` and ``line_text`
 """
 
 import itertools
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,6 +19,11 @@ from pyspark.sql import functions as F
 from tastemap.functions.fields import folder_name
 from tastemap.runtime import files
 
+_WILDCARD = re.compile(r"[*?\[{]")
+
+# The scheme and the authority of a path.
+_ORIGIN = re.compile("[^/]*(?://[^/]*)?")
+
 
 def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
@@ -27,30 +33,40 @@ def archive_schema(file_column: str) -> str:
     return f"{file_column} string, byte_offset bigint, line_text string"
 
 
-def source_file(file_column: str) -> Column:
-    """``file_name`` or ``file_path`` of the text file being scanned, without URL escapes."""
-    name = F.col(f"_metadata.{file_column}")
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name.contains("%"), decoded).otherwise(name).alias(file_column)
+def _source_path() -> Column:
+    """The path of the text file being scanned, without URL escapes."""
+    path = F.col("_metadata.file_path")
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+
+
+def source_name(spark: SparkSession, path: str) -> Column:
+    """The ``file_name`` of the text file being scanned: its path below the folder that ``path`` names.
+
+    For a file or a pattern, that is the innermost folder that holds all it can match.
+    """
+    fixed, *pattern = _WILDCARD.split(files.qualified(spark, path), maxsplit=1)
+    is_folder = not pattern and not files.is_file(spark, path)
+    depth = (fixed.rstrip("/") + "/" if is_folder else fixed)[_ORIGIN.match(fixed).end() :].count("/")
+    return F.regexp_replace(_source_path(), f"^{_ORIGIN.pattern}(?:[^/]*/){{{depth}}}", "").alias("file_name")
 
 
 def _archived(spark: SparkSession, paths: Sequence[str], file_column: str) -> DataFrame:
     return spark.read.schema(archive_schema(file_column)).parquet(*paths).withColumnRenamed("byte_offset", "position")
 
 
-def _positioned(text: DataFrame, file_column: str) -> DataFrame:
+def _positioned(text: DataFrame, file: Column) -> DataFrame:
     """One task reads a split from start to end, so generated ids rise with its lines."""
     position = F.struct(
         F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id().alias("step")
     )
-    return text.select(source_file(file_column), position.alias("position"), text.value.alias("line_text"))
+    return text.select(file, position.alias("position"), text.value.alias("line_text"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``position`` and ``line_text`` of a file, a folder of files or an archive."""
+    """``file_name``, ``position`` and ``line_text`` of a file, of all files below a folder, or of an archive."""
     if is_archive(path):
         return _archived(spark, [path], "file_name")
-    return _positioned(spark.read.text(path), "file_name")
+    return _positioned(spark.read.text(path, recursiveFileLookup=True), source_name(spark, path))
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], only: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +82,7 @@ def read_folders(spark: SparkSession, paths: Sequence[str], only: Sequence[str]
     archives, plain = list(filter(is_archive, paths)), list(itertools.filterfalse(is_archive, paths))
     if plain:
         text = spark.read.text(plain, recursiveFileLookup=True)
-        lines = _positioned(text.where(is_wanted(source_file("file_path"))), "file_path")
+        lines = _positioned(text.where(is_wanted(_source_path())), _source_path().alias("file_path"))
         if archives:
             as_struct = F.expr("named_struct('split_start', position, 'step', 0L)")
             lines = lines.unionByName(_archived(spark, archives, "file_path").withColumn("position", as_struct))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tastemap.runtime.files import is_file
-from tastemap.sources.lines import archive_schema, is_archive, source_file
+from tastemap.sources.lines import archive_schema, is_archive, source_name
 from tastemap.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of this size, so that a failure costs little.
@@ -35,5 +35,5 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     reader = _reader(spark, files_per_batch)
     if is_archive(path):
         return reader.schema(archive_schema("file_name")).parquet(_watchable(spark, path)).drop("byte_offset")
-    text = reader.text(_watchable(spark, path))
-    return text.select(source_file("file_name"), text.value.alias("line_text"))
+    text = reader.text(_watchable(spark, path), recursiveFileLookup=True)
+    return text.select(source_name(spark, path), text.value.alias("line_text"))

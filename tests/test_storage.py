@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tastemap.operators.cells import trace_row_keys
 from tastemap.operators.profiles import check_files
 from tastemap.operators.ranking import number_lines
 from tastemap.plans.imports import import_ratings, import_titles
 from tastemap.runtime.scratch import CHECKPOINT_DIR, materialize, scratch_path
 from tastemap.sources.lines import archive_schema, read_folders, read_lines
 from tastemap.sources.quarantine import BadInputError
-from tastemap.sources.records import parse_rating_lines
+from tastemap.sources.records import parse_rating_lines, parse_upload_lines
 from tastemap.sources.versions import BatchTable, latest_per, publish, read_current, sum_per
 from tests.support import frame, rows_of, settings, write_parquet, write_text
 
@@ -27,6 +28,18 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     assert rows_of(numbered.select("number", "file_name", "line_text")) == [(n, *row) for n, row in enumerate(kept, 1)]
 
 
+@pytest.mark.parametrize("pattern", ["", "/", "/day=*/part-0.txt"])
+def test_equally_named_files_in_different_folders_stay_apart(spark, tmp_path, pattern):
+    write_text(tmp_path / "day=1" / "part-0.txt", [f"{n}\t10\t5\t a b c" for n in range(3)])
+    # The lines of this file are made up for the test, with a rating that is no number.
+    write_text(tmp_path / "day=2" / "part-0.txt", [f"{n}\t10\tx a b c" for n in range(3)])
+    lines = read_lines(spark, f"{tmp_path}{pattern}")
+    traced = trace_row_keys(parse_upload_lines(lines)).select("row_key", "file_name", "line_no")
+    assert rows_of(traced) == [(f"row{n + 1}", f"day={n // 3 + 1}/part-0.txt", n % 3 + 1) for n in range(6)]
+    checked = check_files(parse_rating_lines(lines)).select("file_name", "n_lines", "first_bad_line")
+    assert rows_of(checked) == [("day=1/part-0.txt", 3, None), ("day=2/part-0.txt", 3, 1)]
+
+
 def test_folders_and_archives_are_read_together(spark, tmp_path):
     write_text(tmp_path / "run" / "output3" / "part-0", ["x"])
     write_text(tmp_path / "run" / "output3" / "backup" / "part-0", ["y"])

@@ -92,10 +92,10 @@ def test_each_line_of_arriving_files_is_imported_once(spark, tmp_path, monkeypat
     assert job.read().count() == 2
     running.stop()
 
-    os.utime(write_text(inbox / "from-last-year.tsv", ["2\t20\t-1\t7", ""]), (10**9, 10**9))
+    os.utime(write_text(inbox / "year=2001" / "first file.tsv", ["2\t20\t-1\t7", ""]), (10**9, 10**9))
     crash_after_first_commit(monkeypatch, lambda: jobs.follow_rating_files(spark, str(inbox), folder))
     imported = jobs.follow_rating_files(spark, str(inbox), folder).rows
-    assert rows_of(imported) == [*[("first file.tsv", 1, 10, 5.0)] * 2, ("from-last-year.tsv", 2, 20, -1.0)]
+    assert rows_of(imported) == [*[("first file.tsv", 1, 10, 5.0)] * 2, ("year=2001/first file.tsv", 2, 20, -1.0)]
     assert rows_of(job.quarantine.read().select("fault")) == [("bad_id",), ("short",)]
 
 
