@@ -1,15 +1,16 @@
 """Rows laid out once for algorithms that pass over them many times with numpy."""
 
+import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.arrays import to_lists, to_matrix, whole_runs
-from tastemap.runtime.limits import fits_broadcast
+from tastemap.runtime.limits import ROWS_PER_TASK, fits_broadcast, limit, task_count
 from tastemap.runtime.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -41,13 +42,39 @@ class Blocks:
     def __init__(self, rows: DataFrame, order: Sequence[str], tasks: int):
         key = order[0]
         in_order = rows.repartition(tasks, key).sortWithinPartitions(*order)
-        self._blocks = materialize(in_order.mapInArrow(lambda batches: _pack(batches, key), "block binary")).frame
+        packed = in_order.mapInArrow(lambda batches: _pack(batches, key), "block binary")
+        self._blocks = materialize(packed.withColumn("part", F.spark_partition_id().cast("bigint"))).frame
         self._tasks = tasks
 
     def map(self, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
         """Like ``mapInArrow`` on the original rows, with one batch per block."""
         return self._blocks.mapInArrow(lambda batches: transform(_unpack(batches)), schema)
 
+    def meet(self, panels: "Blocks", combine: Callable[[pa.Table, Batches], Batches], schema: str) -> DataFrame:
+        """Run ``combine`` for every partition of ``panels``, held whole, and every one of ours, streaming past it.
+
+        This is a broadcast in instalments, for a side that is too large for a real one.
+        """
+        spark, n_panels, n_meetings = self._blocks.sparkSession, panels._tasks, self._tasks * panels._tasks
+        ours = f"sequence(part * {n_panels}, part * {n_panels} + {n_panels - 1})"
+        theirs = f"sequence(part, {n_meetings - 1}L, {n_panels}L)"
+        copies = self._blocks.selectExpr(f"explode({ours}) AS meeting", "true AS streams", "block").union(
+            panels._blocks.selectExpr(f"explode({theirs}) AS meeting", "false AS streams", "block")
+        )
+        tasks = min(n_meetings, task_count(spark, n_meetings * limit(spark, ROWS_PER_TASK)))
+
+        def hold_meetings(batches: Batches) -> Batches:
+            rows = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+            panel, panel_meeting = None, None
+            for (meeting, streams), side in itertools.groupby(rows, lambda row: (row[0][0], row[1][0].as_py())):
+                if not streams:
+                    panel, panel_meeting = pa.Table.from_batches(_unpack(side)).combine_chunks(), meeting
+                elif meeting == panel_meeting:
+                    yield from combine(panel, _unpack(side))
+
+        dealt = copies.repartitionById(tasks, (F.col("meeting") % tasks).cast("int"))
+        return dealt.sortWithinPartitions("meeting", "streams").mapInArrow(hold_meetings, schema)
+
     def sum(self, accumulate: Callable[[Batches], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """Run ``accumulate`` in every task and add up the arrays of doubles, whose size the caller has checked.
 
@@ -76,3 +103,14 @@ class Blocks:
         total = np.zeros((math.ceil(size / _STRIP), _STRIP))
         total[added["strip"].to_numpy()] = to_matrix(added["cells"], _STRIP)
         return total.ravel()[:size]
+
+
+def grid_shape(spark: SparkSession, rows: float, panel_rows: float, work: float) -> tuple[int, int]:
+    """The numbers of partitions for the two sides of :meth:`Blocks.meet`, given their sizes and the total work.
+
+    Each side is copied once for every partition of the other, so both are as coarse as memory allows, as long as
+    the cores stay busy.
+    """
+    n_panels = max(1, math.ceil(panel_rows / limit(spark, ROWS_PER_TASK)))
+    busy = min(spark.sparkContext.defaultParallelism, task_count(spark, work))
+    return max(task_count(spark, rows), math.ceil(busy / n_panels)), n_panels

@@ -2,8 +2,7 @@
 with a matrix entry ``(a, b, n)``. Items that none of their ratings reach get no score.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.arrays import best_per_group, locate, runs, slabs, whole_runs
+from tastemap.functions.sparse import SparseRows, compress
+from tastemap.operators.blocks import Batches, Blocks, grid_shape
 from tastemap.operators.cooccurrence import build_matrix, matrix_around
-from tastemap.operators.joins import lookup_join, salted_join
+from tastemap.operators.joins import ROW_BYTES, broadcast_if_small, lookup_join, salted_join
 from tastemap.operators.ranking import LIST_LENGTH, top_per_group
-from tastemap.operators.ratings import users_of
+from tastemap.operators.ratings import sum_by_pair, tally, users_of
 from tastemap.runtime.limits import fits_broadcast, task_count
 from tastemap.runtime.scratch import Counted, materialize
 
@@ -27,26 +28,15 @@ _PRODUCTS_PER_ROW = 32
 # A dense accumulator beats sorting until it has this many cells per product.
 _MAX_CELLS_PER_PRODUCT = 16
 
-# Building matrix rows is worth it once each is used this many times on average.
+# Building matrix rows is worth it once each is used this many times on average, or once there are more users
+# than can each be paired with every peer.
 _MIN_ROW_REUSE = 2
+_MAX_PEER_USERS = 64
 
 
-class _SparseRows(NamedTuple):
-    """A matrix in compressed sparse row form, with its sorted row and column ids."""
-
-    row_ids: np.ndarray
-    row_starts: np.ndarray
-    row_lengths: np.ndarray
-    column_ids: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-
-
-def _compress(entries: pa.Table) -> _SparseRows:
-    entries = entries.sort_by("item_a")
-    rows = np.unique(entries["item_a"].to_numpy(), return_index=True, return_counts=True)
+def _compress(entries: pa.Table) -> SparseRows:
     column_ids, columns = np.unique(entries["item_b"].to_numpy(), return_inverse=True)
-    return _SparseRows(*rows, column_ids, columns.astype(np.int32), entries["n"].to_numpy().astype(np.float64))
+    return compress(entries["item_a"].to_numpy(), columns, entries["n"].to_numpy(), column_ids)
 
 
 def _add_by_cell(
@@ -64,28 +54,18 @@ def _add_by_cell(
     return reached, np.bincount(cells, products).take(reached)
 
 
-def _multiply(
-    tallies: pa.RecordBatch, matrix: _SparseRows, k: int | None, unseen_only: bool
-) -> Iterator[pa.RecordBatch]:
+def _multiply(tallies: pa.RecordBatch, matrix: SparseRows, k: int | None, unseen_only: bool) -> Batches:
     """All scores, or the ``k`` best per user, for whole histories sorted by user."""
     users, items, weights = (tallies[name].to_numpy() for name in ("user_id", "item_id", "rating_sum"))
-    rows, has_row = locate(matrix.row_ids, items)
+    rows, width = matrix.find(items), len(matrix.column_ids)
     own_columns, has_column = locate(matrix.column_ids, items)
-    row_starts, row_lengths = matrix.row_starts[rows], matrix.row_lengths[rows] * has_row
-    width = len(matrix.column_ids)
-    for slab in slabs(users, row_lengths, _SLAB_PRODUCTS):
-        lengths = row_lengths[slab]
-        ends = np.cumsum(lengths)
-        if not ends[-1]:
-            continue
+    for slab in slabs(users, matrix.row_lengths[rows], _SLAB_PRODUCTS):
         user_starts, user_no = runs(users[slab])
-        entries = np.arange(ends[-1]) + np.repeat(row_starts[slab] - (ends - lengths), lengths)
-        cells, scores = _add_by_cell(
-            np.repeat(user_no * width, lengths) + matrix.columns.take(entries),
-            np.repeat(weights[slab], lengths) * matrix.values.take(entries),
-            len(user_starts) * width,
-            dropped=(user_no * width + own_columns[slab])[has_column[slab] & unseen_only],
-        )
+        cells, products = matrix.products(rows[slab], weights[slab], user_no * width)
+        if not len(cells):
+            continue
+        dropped = (user_no * width + own_columns[slab])[has_column[slab] & unseen_only]
+        cells, scores = _add_by_cell(cells, products, len(user_starts) * width, dropped)
         owners, ranked = cells // width, {}
         if k is not None:
             best, ranked["rank"] = best_per_group(owners, scores, k)
@@ -97,14 +77,16 @@ def _multiply(
 class Scorer:
     """Scores tallies against one matrix, which need not be symmetric.
 
-    The matrix grows with the catalogue and the tallies with the users. While the matrix is small enough to
-    broadcast, each task multiplies its own users by it and no product or losing score is ever shuffled; a
-    history is then no longer than the catalogue. Beyond that size a salted join does the same work.
+    The matrix grows with the catalogue and the tallies with the users. Each task multiplies its own users by the
+    matrix: by all of it while it is small enough to broadcast, and otherwise by one panel of its columns. Either
+    way a score is finished inside one task, and no partial product is ever shuffled. A history is no longer than
+    the catalogue.
     """
 
     def __init__(self, matrix: Counted):
-        self._matrix = matrix.frame
-        self._shared = None
+        self._matrix = matrix
+        self._shared, self._panels = None, None
+        self._typical_row_length = math.sqrt(matrix.rows)
         if matrix.rows and fits_broadcast(matrix.spark, matrix.rows, _ENTRY_BYTES):
             compressed = _compress(matrix.frame.toArrow())
             self._shared = matrix.spark.sparkContext.broadcast(tuple(compressed))
@@ -117,37 +99,31 @@ class Scorer:
 
     def scores(self, tallies: Counted) -> DataFrame:
         """``user_id``, ``item_id`` and ``score`` for every reached item, rated or not."""
-        if self._shared is not None:
-            return self._multiply_in_tasks(tallies, k=None, unseen_only=False)
-        weights = tallies.frame.selectExpr("user_id", "item_id AS item_a", "rating_sum")
-        products = salted_join(weights, self._matrix, ["item_a"])
-        return products.groupBy("user_id", F.col("item_b").alias("item_id")).agg(
-            F.expr("sum(rating_sum * n) AS score")
-        )
+        return self._multiply_in_tasks(tallies, k=None, unseen_only=False)
 
     def top(self, tallies: Counted, k: int = LIST_LENGTH, unseen_only: bool = False) -> DataFrame:
         """``user_id``, ``rank``, ``item_id`` and ``score`` of each user's best items; ties go to the lower id."""
-        if self._shared is not None:
-            ranked = self._multiply_in_tasks(tallies, k, unseen_only)
-        else:
-            scores = self.scores(tallies)
-            if unseen_only:
-                scores = scores.join(tallies.frame, ["user_id", "item_id"], "anti")
-            ranked = top_per_group(scores, "user_id", [F.desc("score"), "item_id"], k)
+        ranked = self._multiply_in_tasks(tallies, k, unseen_only)
+        if self._shared is None:
+            ranked = top_per_group(ranked, "user_id", [F.desc("score"), "item_id"], k)
         return ranked.select("user_id", "rank", "item_id", "score")
 
     def _multiply_in_tasks(self, tallies: Counted, k: int | None, unseen_only: bool) -> DataFrame:
-        shared = self._shared
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matrix = _SparseRows(*shared.value)
-            for batch in whole_runs(batches, "user_id"):
+        def score(matrix: SparseRows, histories: Batches) -> Batches:
+            for batch in histories:
                 yield from _multiply(batch, matrix, k, unseen_only)
 
-        tasks = task_count(tallies.spark, tallies.rows * max(1.0, self._typical_row_length / _PRODUCTS_PER_ROW))
-        by_user = tallies.frame.select("user_id", "item_id", "rating_sum").repartition(tasks, "user_id")
+        shared, order = self._shared, ["user_id", "item_id"]
+        weights = tallies.frame.select(*order, "rating_sum")
+        work = tallies.rows * max(1.0, self._typical_row_length / _PRODUCTS_PER_ROW)
         schema = "user_id bigint, item_id bigint, score double" + ("" if k is None else ", rank int")
-        return by_user.sortWithinPartitions("user_id", "item_id").mapInArrow(score, schema)
+        if shared is not None:
+            by_user = weights.repartition(task_count(tallies.spark, work), "user_id").sortWithinPartitions(*order)
+            return by_user.mapInArrow(lambda own: score(SparseRows(*shared.value), whole_runs(own, "user_id")), schema)
+        n_parts, n_panels = grid_shape(tallies.spark, tallies.rows, self._matrix.rows, work)
+        self._panels = self._panels or Blocks(self._matrix.frame, ["item_b"], n_panels)
+        histories = Blocks(weights, order, n_parts)
+        return histories.meet(self._panels, lambda panel, own: score(_compress(panel), own), schema)
 
 
 def tallies_of(tallies: Counted, users: Counted) -> Counted:
@@ -155,30 +131,35 @@ def tallies_of(tallies: Counted, users: Counted) -> Counted:
     return Counted(lookup_join(tallies.frame, users.select("user_id"), ["user_id"], "semi"), tallies.rows)
 
 
-def score_users(tallies: Counted, users: DataFrame) -> DataFrame:
-    """Scores for some users from everyone's tallies, computing no more of the matrix than their items need.
+def score_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Scores for some users from everyone's usable ratings, computing no more of the matrix than their items need.
 
     A matrix row pays off when several of the users rated its item. If that is rare, as among a handful of users,
-    no matrix is built at all.
+    no matrix is built and the ratings are not even tallied.
     """
-    theirs = materialize(tallies_of(tallies, users_of(users)).frame)
-    askers = Counted(theirs.frame.groupBy("item_id").agg(F.count("*").alias("askers")), theirs.rows)
-    items = materialize(
-        lookup_join(tallies.frame, askers, ["item_id"]).groupBy("item_id", "askers").count(),
-        reuse=F.expr("coalesce(sum(double(askers) * count) / sum(count), 0)"),
+    theirs = materialize(
+        sum_by_pair(ratings.join(broadcast_if_small(users_of(users)), "user_id", "semi")),
+        n_users=F.approx_count_distinct("user_id"),
+        n_items=F.approx_count_distinct("item_id"),
     )
-    if items.totals["reuse"] < _MIN_ROW_REUSE:
-        return _score_through_peers(tallies.frame, theirs)
-    return Scorer(materialize(matrix_around(tallies, items))).scores(theirs)
+    if theirs.totals["n_users"] <= _MAX_PEER_USERS and theirs.rows <= _MIN_ROW_REUSE * theirs.totals["n_items"]:
+        return _score_through_peers(ratings, theirs)
+    items = Counted(theirs.frame.select("item_id").distinct(), theirs.rows)
+    return Scorer(materialize(matrix_around(tally(ratings), items))).scores(theirs)
 
 
-def _score_through_peers(everyone: DataFrame, theirs: Counted) -> DataFrame:
+def _score_through_peers(ratings: DataFrame, theirs: Counted) -> DataFrame:
     """The same sum, regrouped: weigh each peer by the items in common, then add up the peers' histories."""
-    peers = everyone.selectExpr("user_id AS peer", "item_id", "n_ratings")
-    in_common = lookup_join(peers, theirs.select("user_id", "item_id", "rating_sum"), ["item_id"])
+
+    def joined(lookup: Counted, key: str) -> DataFrame:
+        # Ratings stream past a broadcast as they are. Only a shuffle needs their repeats counted first.
+        small = fits_broadcast(lookup.spark, lookup.rows, ROW_BYTES)
+        peers = ratings.withColumn("n_ratings", F.lit(1)) if small else sum_by_pair(ratings)
+        return lookup_join(peers.selectExpr("user_id AS peer", "item_id", "n_ratings"), lookup, [key])
+
+    in_common = joined(theirs.select("user_id", "item_id", "rating_sum"), "item_id")
     weights = materialize(in_common.groupBy("user_id", "peer").agg(F.expr("sum(rating_sum * n_ratings) AS weight")))
-    reached = lookup_join(peers, weights, ["peer"])
-    return reached.groupBy("user_id", "item_id").agg(F.expr("sum(weight * n_ratings) AS score"))
+    return joined(weights, "peer").groupBy("user_id", "item_id").agg(F.expr("sum(weight * n_ratings) AS score"))
 
 
 def _partial_products(tallies: Counted, pairs: Counted) -> DataFrame:

@@ -7,7 +7,7 @@ from tastemap.plans.cooccurrence import recommend_from_files, resume_from_vector
 from tastemap.plans.lists import publish_matrix_lists
 from tastemap.plans.studies import backtest_matrix
 from tastemap.queries import sql
-from tastemap.queries.inputs import HOLDOUT_CUTOFF, history_tallies
+from tastemap.queries.inputs import HOLDOUT_CUTOFF, history, history_tallies
 from tastemap.runtime.scratch import scratch_path
 from tastemap.sources.tables import read_table, table_path
 
@@ -75,7 +75,7 @@ TOP_UNSEEN_SQL = f"WITH {sql.USED}, {sql.MATRIX}, {sql.SCORES}, {sql.UNSEEN_SCOR
 
 def scores_for_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score only the users who asked, from everyone's ratings."""
-    return score_users(history_tallies(spark, data_dir), read_table(spark, data_dir, "serve_requests"))
+    return score_users(history(spark, data_dir), read_table(spark, data_dir, "serve_requests"))
 
 
 REQUESTED_SCORES_SQL = f"""

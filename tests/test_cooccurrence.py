@@ -56,18 +56,21 @@ def test_scores_and_lists_match_brute_force(spark, either_plan):
 
 
 @pytest.mark.parametrize("asking", [[100, 100, None, 999], [0, -3, *range(100, 112)]], ids=["one", "many"])
-def test_requested_users_get_their_rows_of_a_full_run(spark, asking):
+def test_requested_users_get_their_rows_of_a_full_run(spark, either_plan, asking):
     ratings = random_ratings(3)
     expected = [row for row in flat(brute_force.scores(ratings, brute_force.matrix(ratings))) if row[0] in asking]
     requests = frame(spark, [(user,) for user in asking], "user_id bigint")
-    assert expected and rows_of(score_users(tallies(spark, ratings), requests)) == expected
+    assert expected and rows_of(score_users(frame(spark, ratings), requests)) == expected
 
 
-def test_a_wide_sparse_asymmetric_matrix_is_scored(spark):
+def test_a_wide_sparse_asymmetric_matrix_is_scored_without_shuffling_products(spark, either_plan, capsys):
     entries = {(item, 3 * item + step): step - 1 for item in range(300) for step in range(3)}
     ratings = [(user, item, 1.5) for user in range(40) for item in (user, 7 * user, 1000)] + [(99, -5, 2.0)]
     scorer = Scorer(counted(frame(spark, flat(entries), MATRIX_SCHEMA)))
-    assert rows_of(scorer.scores(tallies(spark, ratings))) == flat(brute_force.scores(ratings, entries))
+    scores = scorer.scores(tallies(spark, ratings))
+    assert rows_of(scores) == flat(brute_force.scores(ratings, entries))
+    scores.explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("MapInArrow")[0]
 
 
 def test_a_capped_history_keeps_the_latest_items(spark):
