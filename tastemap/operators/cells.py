@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.fields import NUMBER_PATTERN, matches, parse_id
 from tastemap.operators.ranking import number_lines, number_rows
+from tastemap.runtime.scratch import Counted
 from tastemap.sources.catalog import CELL_COLUMNS, CELL_KEY
 from tastemap.sources.records import project_ratings
 
@@ -20,7 +21,7 @@ def _row_key(number: str) -> Column:
     return F.concat(F.lit(ROW_KEY_PREFIX), F.col(number).cast("string"))
 
 
-def key_lines(accepted: DataFrame) -> DataFrame:
+def key_lines(accepted: DataFrame) -> Counted:
     """Give accepted upload lines the ``row_key`` ``row1``, ``row2``, ... by file name and line order."""
     fields = accepted.select("file_name", "position", *QUALIFIERS)
     numbered = number_lines(fields, "row_no")
@@ -30,7 +31,7 @@ def key_lines(accepted: DataFrame) -> DataFrame:
 def trace_row_keys(parsed: DataFrame) -> DataFrame:
     """Every upload line with its number in its file and, unless it is rejected, its row key and fields."""
     flagged = parsed.select("file_name", "position", F.col("fault").isNull().alias("accepted"), *QUALIFIERS)
-    in_file = number_lines(flagged, "line_no", within=["file_name"])
+    in_file = number_lines(flagged, "line_no", within=["file_name"]).frame
     in_table = number_rows(in_file, ["file_name", "line_no"], "row_no", within=["accepted"])
     loaded = {"row_key": _row_key("row_no"), **{field: F.col(field) for field in QUALIFIERS}}
     return in_table.select(
@@ -59,9 +60,15 @@ def parse_records(records: DataFrame) -> DataFrame:
     return project_ratings(records, *RECORD_FIELDS).withColumn("ts", parse_id(records.time_text))
 
 
-def record_lines(records: DataFrame) -> DataFrame:
+def cells_to_ratings(cells: DataFrame) -> DataFrame:
+    """Like :func:`parse_records` on all rows, for readers that have no use for the time."""
+    return project_ratings(cells_to_records(cells).drop("time_text"), *RECORD_FIELDS)
+
+
+def record_lines(records: DataFrame, *carried: str) -> DataFrame:
     """``row_key`` and the record as ``user item rating``, with missing fields left blank."""
-    return records.fillna("", RECORD_FIELDS).select("row_key", F.concat_ws(" ", *RECORD_FIELDS).alias("line_text"))
+    line = F.concat_ws(" ", *RECORD_FIELDS).alias("line_text")
+    return records.fillna("", RECORD_FIELDS).select("row_key", line, *carried)
 
 
 def winning_puts(puts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemap.operators.joins import broadcast_if_small
-from tastemap.runtime.scratch import materialize
+from tastemap.runtime.scratch import Counted, materialize
 
 LIST_LENGTH = 10
 
@@ -27,31 +27,35 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str, within: Seque
     A plain window would pull each group through one task. Here the rows are sorted in ranges, and each range
     adds the sizes of the ranges before it to its own running count.
     """
-    keys = [*within, *order]
-    in_order = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return _number_runs(in_order, F.spark_partition_id(), name, within)
+    return _number_ranges(frame, order, name, within).frame
 
 
-def number_lines(lines: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+def number_lines(lines: DataFrame, name: str, within: Sequence[str] = ()) -> Counted:
     """:func:`number_rows` by ``file_name`` and ``position``, for lines that were read and at most filtered.
 
     The splits of plain files are in order as they are, so only archives need sorting. ``within`` must not vary
     inside a file.
     """
     if not isinstance(lines.schema["position"].dataType, StructType):
-        return number_rows(lines, ["file_name", "position"], name, within)
+        return _number_ranges(lines, ["file_name", "position"], name, within)
     return _number_runs(lines, F.struct("file_name", "position.split_start"), name, within)
 
 
-def _number_runs(frame: DataFrame, run: Column, name: str, within: Sequence[str]) -> DataFrame:
+def _number_ranges(frame: DataFrame, order: Sequence[str], name: str, within: Sequence[str]) -> Counted:
+    keys = [*within, *order]
+    in_order = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return _number_runs(in_order, F.spark_partition_id(), name, within)
+
+
+def _number_runs(frame: DataFrame, run: Column, name: str, within: Sequence[str]) -> Counted:
     """Number rows that lie in ordered runs, each inside one partition.
 
     The checkpoint pins the runs and their running counts, so a retried task cannot renumber anything. The
     window sees one row per run.
     """
-    stepped = materialize(frame.withColumns({"_run": run, "_step": F.monotonically_increasing_id()})).frame
-    runs = stepped.groupBy("_run", *within).agg(F.count("*").alias("_size"), F.min("_step").alias("_first"))
+    stepped = materialize(frame.withColumns({"_run": run, "_step": F.monotonically_increasing_id()}))
+    runs = stepped.frame.groupBy("_run", *within).agg(F.count("*").alias("_size"), F.min("_step").alias("_first"))
     earlier = F.sum("_size").over(Window.partitionBy(*within).orderBy("_run")) - F.col("_size")
     shifts = materialize(runs.select("_run", *within, (earlier + 1 - F.col("_first")).alias("_shift")))
-    shifted = stepped.join(broadcast_if_small(shifts), ["_run", *within])
-    return shifted.selectExpr(*frame.columns, f"_step + _shift AS {name}")
+    shifted = stepped.frame.join(broadcast_if_small(shifts), ["_run", *within])
+    return Counted(shifted.selectExpr(*frame.columns, f"_step + _shift AS {name}"), stepped.rows)

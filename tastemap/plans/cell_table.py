@@ -1,4 +1,4 @@
-"""Jobs on ratings kept in a wide-column table."""
+"""Jobs on ratings kept in a wide-column table. ``warehouse`` is where tables are kept; see ``sources.catalog``."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tastemap.runtime.files import refuse_existing
 from tastemap.runtime.scratch import materialize
 from tastemap.sources.catalog import read_cells, replace_cells
 from tastemap.sources.lines import read_lines, write_lines
-from tastemap.sources.quarantine import new_quarantine, screen
+from tastemap.sources.quarantine import new_quarantine, screen, screen_and_store
 from tastemap.sources.records import parse_upload_lines
 from tastemap.sources.tables import read_as, write_table
 
@@ -27,66 +27,67 @@ def load_table(
     table: str,
     quarantine_path: str | None = None,
     strict: bool = False,
-    namespace_location: str | None = None,
+    warehouse: str | None = None,
 ) -> Result:
     """Replace ``table`` by four cells per line of space-separated rating files.
 
     The old content stays in place until the input has been checked and the new cells have been written.
     """
     quarantine_path = new_quarantine(spark, quarantine_path)
-    accepted = screen(parse_upload_lines(read_lines(spark, input_path)), quarantine_path, strict)
-    replace_cells(cells.records_to_cells(cells.key_lines(accepted)), table, namespace_location)
-    return finish("load_table", read_cells(spark, table), n_rows=accepted.count(), quarantine=quarantine_path)
+    records = cells.key_lines(screen(parse_upload_lines(read_lines(spark, input_path)), quarantine_path, strict))
+    folder = replace_cells(cells.records_to_cells(records.frame), table, warehouse)
+    loaded = read_as(spark, folder, "rating_cells")
+    return finish("load_table", loaded, n_rows=records.rows, folder=folder, quarantine=quarantine_path)
 
 
-def export_table(spark: SparkSession, table: str, output: str) -> Result:
+def export_table(spark: SparkSession, table: str, output: str, warehouse: str | None = None) -> Result:
     """Dump ``table`` into a new folder as ``user item rating`` lines, by row key as text, and count its rows."""
     refuse_existing(spark, output)
-    lines = materialize(cells.record_lines(cells.cells_to_records(read_cells(spark, table))))
+    lines = materialize(cells.record_lines(cells.cells_to_records(read_cells(spark, table, warehouse))))
     write_lines(lines.frame, F.col("line_text"), output, order=["row_key"])
     return finish("export_table", lines.frame, n_rows=lines.rows, output=output)
 
 
-def convert_table(spark: SparkSession, table: str, output: str) -> Result:
+def convert_table(spark: SparkSession, table: str, output: str, warehouse: str | None = None) -> Result:
     """Copy ``table`` into a new typed Parquet table, with one record per row key and whether it is ``usable``."""
     refuse_existing(spark, output)
-    records = cells.parse_records(cells.cells_to_records(read_cells(spark, table)))
+    records = cells.parse_records(cells.cells_to_records(read_cells(spark, table, warehouse)))
     typed = records.selectExpr("row_key", *RATING_COLUMNS, "ts", "fault IS NULL AS usable")
     return finish("convert_table", write_table(typed, output), output=output)
 
 
-def apply_puts(spark: SparkSession, puts_path: str, table: str) -> Result:
+def apply_puts(spark: SparkSession, puts_path: str, table: str, warehouse: str | None = None) -> Result:
     """Merge a Parquet log of cell writes and deletions into ``table``. Repeating the job changes nothing."""
     winners = cells.winning_puts(read_as(spark, puts_path, "cell_puts"))
-    replace_cells(cells.overlay(read_cells(spark, table), winners), table)
-    return finish("apply_puts", read_cells(spark, table), table=table)
+    folder = replace_cells(cells.overlay(read_cells(spark, table, warehouse), winners), table, warehouse)
+    return finish("apply_puts", read_as(spark, folder, "rating_cells"), table=table, folder=folder)
 
 
 def recommend_from_table(
-    spark: SparkSession, table: str, output: str, strict: bool = False, ordered: bool = False
+    spark: SparkSession,
+    table: str,
+    output: str,
+    strict: bool = False,
+    ordered: bool = False,
+    warehouse: str | None = None,
 ) -> Result:
     """Score every user of ``table``, leaving all four stage folders in a new output folder."""
     refuse_existing(spark, output)
-    records = cells.parse_records(materialize(cells.cells_to_records(read_cells(spark, table))).frame)
-    ratings = screen(records, f"{output}/{QUARANTINE}", strict)
-    return finish("recommend_from_table", recommend(ratings, output, ordered), output=output)
+    parsed = cells.cells_to_ratings(read_cells(spark, table, warehouse))
+    return finish("recommend_from_table", recommend(parsed, output, strict, ordered), output=output)
 
 
 def load_and_recommend(
-    spark: SparkSession,
-    input_path: str,
-    table: str,
-    output: str,
-    strict: bool = False,
-    namespace_location: str | None = None,
+    spark: SparkSession, input_path: str, table: str, output: str, strict: bool = False, warehouse: str | None = None
 ) -> Result:
     """Load an upload into ``table``, verify the table by dumping it, and score every user from it."""
     refuse_existing(spark, output)
-    loaded = load_table(spark, input_path, table, f"{output}/{QUARANTINE}/lines", strict, namespace_location)
-    n_accepted, n_stored = loaded.report["n_rows"], export_table(spark, table, f"{output}/dump").report["n_rows"]
+    loaded = load_table(spark, input_path, table, f"{output}/{QUARANTINE}/lines", strict, warehouse)
+    dumped = export_table(spark, table, f"{output}/dump", warehouse)
+    n_accepted, n_stored = loaded.report["n_rows"], dumped.report["n_rows"]
     if n_stored != n_accepted:
         raise LoadMismatchError(f"{table} has {n_stored} rows, but {n_accepted} lines were accepted.")
-    records = cells.parse_records(materialize(cells.cells_to_records(read_cells(spark, table))).frame)
-    tallies = tally(screen(records, f"{output}/{QUARANTINE}/rows", strict))
+    parsed = cells.cells_to_ratings(read_cells(spark, table, warehouse))
+    tallies = tally(screen_and_store(parsed, RATING_COLUMNS, f"{output}/{QUARANTINE}/rows", strict).frame)
     scores = store_scores(tallies, materialize(build_matrix(tallies)), output)
     return finish("load_and_recommend", scores, n_rows=n_stored, output=output)

@@ -10,14 +10,15 @@ from tastemap.operators.cooccurrence import build_matrix
 from tastemap.operators.ratings import RATING_COLUMNS, tally
 from tastemap.operators.scoring import Scorer
 from tastemap.operators.vectors import flatten_vectors, user_vector_pieces, vectors_by_user
-from tastemap.plans.imports import read_history, read_rating_files
+from tastemap.plans.imports import read_history
 from tastemap.plans.result import QUARANTINE, Result, finish
 from tastemap.runtime.files import claim_or_resume, refuse_existing, write_once
 from tastemap.runtime.limits import ROWS_PER_TASK, limit
-from tastemap.runtime.scratch import Counted, counted, materialize, materialize_table
+from tastemap.runtime.scratch import Counted, counted, materialize
 from tastemap.sources import stages
 from tastemap.sources.lines import read_folders, write_long_lines
-from tastemap.sources.quarantine import screen
+from tastemap.sources.quarantine import screen, screen_and_store
+from tastemap.sources.records import parse_rating_lines
 from tastemap.sources.tables import write_table
 
 
@@ -53,10 +54,10 @@ def store_scores(tallies: Counted, matrix: Counted, output: str) -> DataFrame:
     return stages.read_scores(tallies.spark, path)
 
 
-def recommend(ratings: DataFrame, output: str, ordered: bool = False) -> DataFrame:
-    """Write all four stages for ``ratings``, which are evaluated once, and return the scores as stored."""
-    typed = materialize_table(ratings.select(*RATING_COLUMNS))
-    return store_scores(*write_stages(typed, output, ordered), output)
+def recommend(parsed: DataFrame, output: str, strict: bool = False, ordered: bool = False) -> DataFrame:
+    """Write the quarantine and all four stages for parsed rows, which are evaluated once; return the scores."""
+    ratings = screen_and_store(parsed, RATING_COLUMNS, f"{output}/{QUARANTINE}", strict)
+    return store_scores(*write_stages(ratings, output, ordered), output)
 
 
 def recommend_from_files(
@@ -64,8 +65,8 @@ def recommend_from_files(
 ) -> Result:
     """Score every user of tab-separated rating files, leaving all four stage folders in a new output folder."""
     refuse_existing(spark, output)
-    ratings = read_rating_files(spark, input_path, f"{output}/{QUARANTINE}", strict)
-    return finish("recommend_from_files", recommend(ratings, output, ordered), output=output)
+    parsed = parse_rating_lines(read_lines(spark, input_path)).drop("ts")
+    return finish("recommend_from_files", recommend(parsed, output, strict, ordered), output=output)
 
 
 def resume_from_vectors(spark: SparkSession, input_paths: Sequence[str], output: str, strict: bool = False) -> Result:

@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemap.operators import cells
 from tastemap.plans import cell_table as jobs
 from tastemap.queries import sql
-from tastemap.queries.inputs import archived_lines, cell_table, cell_view, new_table_name
+from tastemap.queries.inputs import archived_lines, cell_view
 from tastemap.runtime.scratch import scratch_path
+from tastemap.sources.catalog import read_cells, replace_cells
 from tastemap.sources.quarantine import good_rows
 from tastemap.sources.records import UPLOAD_FIELDS, parse_upload_lines
 from tastemap.sources.tables import read_table, table_path
 
+_TABLE = "films:ratings"
+
 
 def scan_ratings_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: the uploads' accepted lines as four uninterpreted text fields."""
@@ -36,8 +39,8 @@ FROM loader_lines LEFT JOIN upload USING (file_name, byte_offset)
 
 def load_cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the uploads into a wide-column table, four cells per line, and return the table."""
-    uploads, location = table_path(data_dir, "loader_lines"), scratch_path(spark, "namespace")
-    return jobs.load_table(spark, uploads, new_table_name(), namespace_location=location).rows
+    uploads = table_path(data_dir, "loader_lines")
+    return jobs.load_table(spark, uploads, _TABLE, warehouse=scratch_path(spark, "warehouse")).rows
 
 
 LOADED_CELLS_SQL = f"""
@@ -48,6 +51,20 @@ FROM upload
 """
 
 
+def reload_and_reopen_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace an older load by the uploads, and return the records that a reader then finds under the table's name."""
+    warehouse = scratch_path(spark, "warehouse")
+    replace_cells(read_table(spark, data_dir, "rating_cells"), _TABLE, warehouse)
+    jobs.load_table(spark, table_path(data_dir, "loader_lines"), _TABLE, warehouse=warehouse)
+    return cells.record_lines(cells.cells_to_records(read_cells(spark, _TABLE, warehouse)), "time_text")
+
+
+RELOADED_RECORDS_SQL = f"""
+WITH {sql.UPLOAD}
+SELECT row_key, concat_ws(' ', user_text, item_text, rating_text) AS line_text, time_text FROM upload
+"""
+
+
 def export_table_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the wide-column table as ``user item rating`` lines, to verify a load."""
     return jobs.export_table(spark, cell_view(spark, data_dir), scratch_path(spark, "dump")).rows
@@ -72,7 +89,8 @@ FROM records
 
 def apply_cell_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the log of cell writes and deletions into the wide-column table, and return the table."""
-    return jobs.apply_puts(spark, table_path(data_dir, "cell_puts"), cell_table(spark, data_dir)).rows
+    puts = table_path(data_dir, "cell_puts")
+    return jobs.apply_puts(spark, puts, cell_view(spark, data_dir), scratch_path(spark, "warehouse")).rows
 
 
 UPDATED_CELLS_SQL = f"WITH {sql.MERGED_CELLS} SELECT * FROM merged"
@@ -125,8 +143,7 @@ SELECT * FROM scores
 def load_verify_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads into a wide-column table, verify it, and score every user from it."""
     uploads, output = table_path(data_dir, "loader_lines"), scratch_path(spark, "run")
-    location = scratch_path(spark, "namespace")
-    return jobs.load_and_recommend(spark, uploads, new_table_name(), output, namespace_location=location).rows
+    return jobs.load_and_recommend(spark, uploads, _TABLE, output, warehouse=scratch_path(spark, "warehouse")).rows
 
 
 UPLOAD_SCORES_SQL = f"""

@@ -66,7 +66,7 @@ def key_ordered_output(spark: SparkSession, data_dir: str) -> DataFrame:
         "position",
         F.substring_index("line_text", "\t", 1).alias("line_key"),
     )
-    return number_lines(keys, "line_no", within=["stage"]).select("stage", "line_no", "line_key")
+    return number_lines(keys, "line_no", within=["stage"]).frame.select("stage", "line_no", "line_key")
 
 
 SORTED_KEYS_SQL = f"""

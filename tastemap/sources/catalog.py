@@ -1,16 +1,23 @@
-"""Wide-column tables in the Spark catalog, stored as Parquet with one row per cell."""
+"""Wide-column tables by name, stored as Parquet with one row per cell.
+
+The table ``namespace:name`` is the versioned folder ``namespace/name.cells`` of a warehouse, by default the
+session's. Any process that knows the warehouse finds it, without a metastore. Names are not case-sensitive.
+"""
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.sources.tables import SCHEMAS
+from tastemap.sources.versions import is_published, publish_folder, read_current
 
 CELL_KEY = ("row_key", "col_family", "qualifier")
 CELL_COLUMNS = (*CELL_KEY, "cell_value")
 
 
+class TableNotFoundError(FileNotFoundError):
+    """No table has the given name."""
+
+
 def _identifier(name: str) -> str:
     """``namespace:table`` and ``namespace.table`` name the same table."""
     if not re.fullmatch(r"\w+([.:]\w+)*", name, re.ASCII):
@@ -18,52 +25,27 @@ def _identifier(name: str) -> str:
     return name.replace(":", ".")
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
-    """Create a namespace unless it exists; without a ``location``, in the session's warehouse."""
-    clause = f" LOCATION {_literal(location)}" if location else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)}{clause}")
-
-
-def read_cells(spark: SparkSession, table: str) -> DataFrame:
-    """Every cell of the named table or view."""
-    return spark.table(_identifier(table)).select(*CELL_COLUMNS)
-
-
-def _holds_cells(spark: SparkSession, name: str) -> bool:
-    """Whether the table exists. Any table but a Parquet table of cells is an error."""
-    if not spark.catalog.tableExists(name):
-        return False
-    parquet = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Provider' AND data_type ILIKE 'parquet'")
-    if parquet.isEmpty() or spark.table(name).dtypes != [(column, "string") for column in CELL_COLUMNS]:
-        raise ValueError(f"{name} exists and is not a Parquet table of cells.")
-    return True
+def _home(spark: SparkSession, table: str, warehouse: str | None) -> str:
+    root = warehouse or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/{_identifier(table).lower().replace('.', '/')}.cells"
 
 
-def point_table(spark: SparkSession, table: str, path: str) -> None:
-    """Make ``table`` show the cells stored at ``path``, creating the table if there is none."""
-    name = _identifier(table)
-    if _holds_cells(spark, name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {name} ({SCHEMAS['rating_cells']}) USING parquet LOCATION {_literal(path)}")
+def read_cells(spark: SparkSession, table: str, warehouse: str | None = None) -> DataFrame:
+    """Every cell of the named table. If the warehouse has none, a table or view of Spark's catalog will do."""
+    if is_published(spark, home := _home(spark, table, warehouse)):
+        return read_current(spark, home)
+    if spark.catalog.tableExists(_identifier(table)):
+        return spark.table(_identifier(table)).select(*CELL_COLUMNS)
+    raise TableNotFoundError(f"There is no table {table}, neither at {home} nor in Spark's catalog.")
 
 
-def replace_cells(cells: DataFrame, table: str, namespace_location: str | None = None) -> None:
-    """Make ``cells`` the whole content of ``table``, creating its namespace if that is missing.
+def replace_cells(cells: DataFrame, table: str, warehouse: str | None = None) -> str:
+    """Make ``cells`` the whole content of ``table``, creating it and its namespace if need be; return their folder.
 
-    The cells go to a new folder and the table then switches to it in one catalog change. Until then the old
-    content stays readable, also to ``cells`` itself, and its files are left in place afterwards.
+    The new folder counts only once it is complete. Until then the old content stays readable, also to ``cells``
+    itself, and its files are left in place afterwards.
     """
-    spark = cells.sparkSession
-    namespace, _, short_name = _identifier(table).rpartition(".")
-    namespace = namespace or spark.catalog.currentDatabase()
-    create_namespace(spark, namespace, namespace_location)
-    home = spark.sql(f"DESCRIBE NAMESPACE {namespace}").where("info_name = 'Location'").first().info_value
-    path = f"{home}/{short_name.lower()}-{uuid.uuid4().hex}"
-    cells.select(*CELL_COLUMNS).write.parquet(path)
-    point_table(spark, table, path)
+    spark, name = cells.sparkSession, _identifier(table)
+    if spark.catalog.tableExists(name) and not set(CELL_COLUMNS) <= set(spark.table(name).columns):
+        raise ValueError(f"{name} exists in Spark's catalog and is not a table of cells.")
+    return publish_folder(spark, _home(spark, table, warehouse), cells.select(*CELL_COLUMNS).write.parquet)

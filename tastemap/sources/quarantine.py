@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.runtime.files import refuse_existing, write_once
-from tastemap.runtime.scratch import scratch_path
+from tastemap.runtime.scratch import Counted, materialize_table, scratch_path
 
 _EXAMPLE_LENGTH = 500
 
@@ -56,3 +56,11 @@ def screen(parsed: DataFrame, quarantine_path: str, strict: bool = False) -> Dat
     elif (example := bad.first()) is not None:
         raise BadInputError(f"Bad input ({example.fault}): {str(example.asDict())[:_EXAMPLE_LENGTH]}")
     return good_rows(parsed)
+
+
+def screen_and_store(parsed: DataFrame, columns: Sequence[str], quarantine_path: str, strict: bool = False) -> Counted:
+    """Like :func:`screen`, for ``columns`` that will be read several times. The input is parsed only once."""
+    rejected = F.when(F.col("fault").isNotNull(), F.struct(*parsed.columns)).alias("rejected")
+    stored = materialize_table(parsed.select(*columns, "fault", rejected), bad=F.count("fault"))
+    screen(bad_rows(stored.frame).select("rejected.*"), quarantine_path, strict)
+    return Counted(good_rows(stored.frame).select(*columns), stored.rows - stored.totals["bad"])

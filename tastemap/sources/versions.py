@@ -36,19 +36,29 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return _count_finished(spark, path, "version") > 0
 
 
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The version that was last completed at ``path``."""
+    if not (versions := _count_finished(spark, path, "version")):
+        raise FileNotFoundError(f"Nothing has been published at {path}.")
+    return _folder(path, "version", versions - 1)
+
+
+def publish_folder(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """Have ``write`` make the next version at ``path``, which takes effect as a whole. Returns its folder."""
+    folder = _folder(path, "version", _count_finished(spark, path, "version"))
+    write_once(spark, folder, write)
+    return folder
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The content that :func:`publish` last completed at ``path``."""
-    if not (versions := _count_finished(spark, path, "version")):
-        raise FileNotFoundError(f"No table has been published at {path}.")
-    return spark.read.parquet(_folder(path, "version", versions - 1))
+    return spark.read.parquet(current_folder(spark, path))
 
 
 def publish(frame: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` by ``frame``, which may be derived from it, and return it as stored."""
     spark = frame.sparkSession
-    folder = _folder(path, "version", _count_finished(spark, path, "version"))
-    write_once(spark, folder, frame.write.parquet)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(publish_folder(spark, path, frame.write.parquet))
 
 
 def latest_per(*keys: str, by: Sequence[str] = ("batch_id",)) -> Transform:

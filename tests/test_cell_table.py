@@ -1,11 +1,12 @@
-"""The jobs on wide-column tables, with real files and a real catalog."""
+"""The jobs on wide-column tables, with real files and a real warehouse."""
 
 import uuid
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tastemap.plans import cell_table
-from tastemap.sources.catalog import read_cells
+from tastemap.sources.catalog import TableNotFoundError, read_cells, replace_cells
 from tastemap.sources.quarantine import BadInputError
 from tastemap.sources.tables import SCHEMAS
 from tests.odd_tables import PUTS
@@ -35,6 +36,22 @@ def test_a_load_replaces_the_table_and_a_failed_one_keeps_it(spark, tmp_path, ta
     assert rows_of(spark.read.parquet(str(tmp_path / "rejected")).select("line_text")) == [("too short",)]
 
 
+def test_a_table_is_found_by_name_and_warehouse_alone_and_survives_a_stopped_load(spark, tmp_path, table):
+    warehouse = str(tmp_path / "warehouse")
+    with pytest.raises(TableNotFoundError, match=table):
+        read_cells(spark, table, warehouse)
+    for day in (1, 2):
+        write_text(tmp_path / "in" / f"day={day}" / "part-0.txt", TINY_UPLOAD[:3])
+    loaded = cell_table.load_table(spark, str(tmp_path / "in"), table, warehouse=warehouse)
+    with pytest.raises(PySparkException, match="stopped"):
+        replace_cells(loaded.rows.where("row_key != 'row6' OR raise_error('stopped') IS NULL"), table, warehouse)
+
+    found = read_cells(spark.newSession(), table.upper().replace(":", "."), warehouse)
+    assert not spark.catalog.databaseExists(table.partition(":")[0])
+    assert all(loaded.report["folder"] in path for path in found.inputFiles())
+    assert rows_of(found.groupBy("row_key").count()) == [(f"row{n}", 4) for n in range(1, 7)]
+
+
 def test_a_dump_is_in_the_text_order_of_row_keys(spark, tmp_path, table):
     cell_table.load_table(spark, write_text(tmp_path / "in.txt", [f"{n} 0 5 0" for n in range(1, 12)]), table)
     assert cell_table.export_table(spark, table, str(tmp_path / "dump")).report["n_rows"] == 11

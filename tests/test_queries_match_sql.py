@@ -20,6 +20,7 @@ STATEMENTS = {
     cell_table.scan_ratings_space: cell_table.UPLOAD_FIELDS_SQL,
     cell_table.assign_row_keys: cell_table.TRACED_LINES_SQL,
     cell_table.load_cell_table: cell_table.LOADED_CELLS_SQL,
+    cell_table.reload_and_reopen_table: cell_table.RELOADED_RECORDS_SQL,
     cell_table.export_table_text: cell_table.DUMPED_LINES_SQL,
     cell_table.cells_to_ratings: cell_table.TYPED_RECORDS_SQL,
     cell_table.apply_cell_puts: cell_table.UPDATED_CELLS_SQL,

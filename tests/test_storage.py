@@ -23,7 +23,7 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
     for name, lines in files.items():
         write_text(tmp_path / name, lines)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 0}):
-        numbered = number_lines(read_lines(spark, str(tmp_path)).where("NOT endswith(line_text, '7')"), "number")
+        numbered = number_lines(read_lines(spark, str(tmp_path)).where("NOT endswith(line_text, '7')"), "number").frame
     kept = [(name, line) for name, lines in files.items() for line in lines if not line.endswith("7")]
     assert rows_of(numbered.select("number", "file_name", "line_text")) == [(n, *row) for n, row in enumerate(kept, 1)]
 
