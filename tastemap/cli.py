@@ -47,6 +47,7 @@ JOBS: tuple[Callable[..., Result], ...] = (
     updates.merge_feed,
     updates.store_matrix,
     updates.update_matrix,
+    updates.remove_from_matrix,
     studies.backtest_matrix,
     studies.backtest_model,
     studies.group_items,
@@ -57,6 +58,7 @@ JOBS: tuple[Callable[..., Result], ...] = (
     streams.follow_daily_ratings,
     streams.follow_model_error,
     streams.follow_requests,
+    streams.follow_attributions,
     streams.follow_recommendations,
     streams.follow_factors,
     run_query,

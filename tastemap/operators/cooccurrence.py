@@ -56,7 +56,7 @@ def matrix_increments(earlier: DataFrame, added: DataFrame) -> DataFrame:
     """What the matrix gains when the tallies ``added`` join ``earlier``, the old tallies of the same users.
 
     The gain is the symmetric part of ``addedᵀ (2 earlier + added)``, so the work grows with the new ratings
-    times the histories they extend, never with a history squared.
+    times the histories they extend, never with a history squared. Negative tallies take ratings out.
     """
     both = earlier.selectExpr("user_id", "item_id", "0L AS new", "2 * n_ratings AS partner").unionByName(
         added.selectExpr("user_id", "item_id", "n_ratings AS new", "n_ratings AS partner")
@@ -64,7 +64,7 @@ def matrix_increments(earlier: DataFrame, added: DataFrame) -> DataFrame:
     weights = materialize(
         both.groupBy("user_id", "item_id").agg(F.sum("new").alias("new"), F.sum("partner").alias("partner"))
     )
-    left = F.when(F.col("new") > 0, _entry("new"))
+    left = F.when(F.col("new") != 0, _entry("new"))
     folded = _add_up(tiled_product(weights, "user_id", "item_id", left, _entry("partner")))
     return _mirror(folded.withColumn("n", F.expr("if(item_a = item_b, n, n DIV 2)")))
 

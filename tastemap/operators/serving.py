@@ -105,18 +105,25 @@ def top_items_or_popular(
     return personal.unionByName(popular)
 
 
+def with_lists(requests: DataFrame, model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
+    """Add the ``list`` of ``item_id`` and ``score`` for each row's user, without the item that it has as ``viewed``.
+
+    The list is null for a user without a vector. Every user of ``model`` is searched once, for one item more than
+    needed, however often they ask.
+    """
+    in_order = F.expr("sort_array(collect_list(struct(rank, item_id, score))) AS list")
+    lists = materialize(top_items(model, k + 1).groupBy("user_id").agg(in_order))
+    answered = lookup_join(requests, lists, ["user_id"], "left", row_bytes=ROW_BYTES + 80 * k)
+    return answered.withColumn("list", F.expr(f"slice(filter(list, entry -> NOT entry.item_id <=> viewed), 1, {k})"))
+
+
 def answer_requests(requests: DataFrame, model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
     """``request_id``, ``rank``, ``item_id`` and ``score``, never listing the item that a request is looking at.
 
-    Each user is searched once, for one item more than needed, however often they ask.
+    Narrow a large ``model`` to the asking users first, for instance by :func:`for_users`.
     """
-    spare = top_items(for_users(model, requests), k + 1)
-    in_order = F.expr("sort_array(collect_list(struct(rank, item_id, score))) AS list")
-    lists = materialize(spare.groupBy("user_id").agg(in_order))
-    asked = requests.selectExpr("request_id", "user_id", "item_id AS viewed")
-    answered = lookup_join(asked, lists, ["user_id"], row_bytes=ROW_BYTES + 80 * k)
-    others = f"slice(filter(list, entry -> NOT entry.item_id <=> viewed), 1, {k})"
-    return answered.selectExpr("request_id", f"posexplode({others}) AS (index, entry)").selectExpr(
+    answered = with_lists(requests.selectExpr("request_id", "user_id", "item_id AS viewed"), model, k)
+    return answered.selectExpr("request_id", "posexplode(list) AS (index, entry)").selectExpr(
         "request_id", "index + 1 AS rank", "entry.item_id", "entry.score"
     )
 

@@ -15,7 +15,8 @@ from tastemap.streaming.feed import Cooccurrence, DailyItemRatings, ModelError,
 from tastemap.streaming.ingest import CellRecords, RatingImport
 from tastemap.streaming.inputs import stream_lines, stream_table
 from tastemap.streaming.job import StreamJob
-from tastemap.streaming.recommendations import RefreshedLists, RequestAnswers
+from tastemap.streaming.recommendations import RefreshedLists
+from tastemap.streaming.requests import RatingAttribution, RequestAnswers
 
 
 def _follow(job: StreamJob, stream: DataFrame, interval: str | None) -> Result:
@@ -68,6 +69,15 @@ def follow_requests(
     return _follow(job, stream_table(spark, requests_path, "serve_requests"), interval)
 
 
+def follow_attributions(
+    spark: SparkSession, feed_path: str, requests_path: str, model_path: str, folder: str, interval: str | None = None
+) -> Result:
+    """Tie each arriving rating to its user's last request, and to its place in the list that a saved model gave."""
+    job = RatingAttribution(spark, folder, load_model(spark, model_path))
+    feed, requests = stream_table(spark, feed_path, "rating_feed"), stream_table(spark, requests_path, "serve_requests")
+    return _follow(job, job.combine(feed, requests), interval)
+
+
 def follow_recommendations(
     spark: SparkSession, feed_path: str, ratings_path: str, folder: str, interval: str | None = None
 ) -> Result:

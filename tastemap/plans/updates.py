@@ -1,4 +1,4 @@
-"""Bringing stored ratings and a stored matrix up to date with new events."""
+"""Bringing stored ratings and a stored matrix up to date with new events and removed accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from tastemap.operators.ratings import current_ratings, with_faults
 from tastemap.plans.imports import read_events, read_history
 from tastemap.plans.result import Result, finish
 from tastemap.runtime.files import refuse_existing
-from tastemap.runtime.scratch import materialize
+from tastemap.runtime.scratch import counted, materialize
 from tastemap.sources.quarantine import new_quarantine, screen
 from tastemap.sources.tables import read_as
 from tastemap.sources.versions import BatchTable, is_published, publish, read_current
@@ -37,22 +37,39 @@ def store_matrix(spark: SparkSession, ratings_path: str, matrix_path: str) -> Re
     stored = StoredMatrix(spark, matrix_path)
     if stored.entries.next_batch():
         refuse_existing(spark, matrix_path)
-    stored.add(0, read_history(spark, ratings_path))
+    stored.add(0, counted(read_history(spark, ratings_path)))
     return finish("store_matrix", stored.entries.read(), matrix=matrix_path)
 
 
+def _counted_events(spark: SparkSession, matrix_path: str, batch_id: int) -> BatchTable:
+    """The event ids that a stored matrix holds. Its batch 0 is the history, so those of batch n are under n - 1."""
+    table = BatchTable(spark, f"{matrix_path}/events", "event_id bigint")
+    if not 1 <= batch_id <= (expected := table.next_batch() + 1):
+        raise ValueError(f"The next batch is number {expected}, not {batch_id}.")
+    return table
+
+
 def update_matrix(spark: SparkSession, feed_path: str, matrix_path: str, batch_id: int) -> Result:
     """Add a feed to a stored matrix as batch 1, 2, ... and list the entries that changed.
 
     Neither a repeated batch nor an event that an earlier batch held counts twice.
     """
-    # Batch 0 of the matrix is the history, so the event ids of batch n are stored under n - 1.
-    counted_events = BatchTable(spark, f"{matrix_path}/events", "event_id bigint")
-    if not 1 <= batch_id <= (expected := counted_events.next_batch() + 1):
-        raise ValueError(f"The next batch is number {expected}, not {batch_id}.")
+    counted_events = _counted_events(spark, matrix_path, batch_id)
     events = read_events(spark, feed_path)
-    fresh = materialize(events.join(counted_events.read(through=batch_id - 2), "event_id", "anti")).frame
+    fresh = materialize(events.join(counted_events.read(through=batch_id - 2), "event_id", "anti"))
     stored = StoredMatrix(spark, matrix_path)
     stored.add(batch_id, fresh)
-    counted_events.commit(batch_id - 1, fresh.select("event_id"))
+    counted_events.commit(batch_id - 1, fresh.frame.select("event_id"))
     return finish("update_matrix", stored.changes(batch_id), matrix=matrix_path, batch_id=batch_id)
+
+
+def remove_from_matrix(spark: SparkSession, removals_path: str, matrix_path: str, batch_id: int) -> Result:
+    """Take the accounts of a removals table out of a stored matrix as its next batch; list all entries' counts.
+
+    Only those accounts' histories are read. They go too, so an account that is named again has nothing left to lose.
+    """
+    counted_events = _counted_events(spark, matrix_path, batch_id)
+    stored = StoredMatrix(spark, matrix_path)
+    stored.remove(batch_id, read_as(spark, removals_path, "account_removals"))
+    counted_events.commit(batch_id - 1, spark.range(0).toDF("event_id"))
+    return finish("remove_from_matrix", stored.changes(batch_id, unchanged=True), matrix=matrix_path, batch_id=batch_id)

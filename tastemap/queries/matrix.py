@@ -11,7 +11,7 @@ from tastemap.operators.ranking import number_lines
 from tastemap.operators.ratings import latest_items
 from tastemap.operators.vectors import neighbor_lists, vectors_by_item, vectors_by_user
 from tastemap.plans.cooccurrence import write_sorted_stages
-from tastemap.plans.updates import merge_feed, store_matrix, update_matrix
+from tastemap.plans.updates import merge_feed, remove_from_matrix, store_matrix, update_matrix
 from tastemap.queries import sql
 from tastemap.queries.inputs import history, history_tallies
 from tastemap.runtime.scratch import counted, materialize, scratch_path
@@ -194,6 +194,20 @@ FROM together a JOIN together b USING (user_id) GROUP BY ALL HAVING n_before !=
 """
 
 
+def cooccurrence_remove_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history's matrix, take the removed accounts out of it, and list every entry before and after."""
+    path = scratch_path(spark, "stored-matrix")
+    store_matrix(spark, table_path(data_dir, "ratings"), path)
+    return remove_from_matrix(spark, table_path(data_dir, "account_removals"), path, batch_id=1).rows
+
+
+REMAINING_ENTRIES_SQL = f"""
+WITH {sql.USED}, {sql.REMOVED}, marked AS (SELECT *, user_id NOT IN (FROM removed) AS stays FROM used)
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS n_before, count(*) FILTER (a.stays) AS n_after
+FROM marked a JOIN marked b USING (user_id) GROUP BY ALL
+"""
+
+
 def merge_feed_into_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into the history, keeping each user's current rating of each item."""
     ratings, feed = table_path(data_dir, "ratings"), table_path(data_dir, "rating_feed")

@@ -29,6 +29,7 @@ IS_HELD_OUT = f"coalesce(ts >= {HOLDOUT_CUTOFF}, false)"
 USED = f"used AS (SELECT * FROM ratings WHERE {IS_USABLE})"
 RATED = f"rated AS (SELECT DISTINCT user_id, item_id FROM ratings WHERE {IS_USABLE})"
 EVENTS = f"feed AS (SELECT DISTINCT * FROM rating_feed WHERE {IS_USABLE})"
+REMOVED = "removed AS (SELECT DISTINCT user_id FROM account_removals WHERE user_id IS NOT NULL)"
 
 MATRIX = """matrix AS (
     SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS n FROM used a JOIN used b USING (user_id) GROUP BY ALL

@@ -87,12 +87,27 @@ def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.follow_requests(spark, requests, data_dir, scratch_path(spark, "stream")).rows
 
 
-REQUEST_ANSWERS_SQL = f"""
-WITH {sql.MODEL}, {sql.PREDICTIONS}, options AS (
+_ANSWERS = f"""{sql.MODEL}, {sql.PREDICTIONS}, options AS (
     SELECT request_id, p.item_id, score
     FROM serve_requests r JOIN predictions p ON r.user_id = p.user_id AND r.item_id IS DISTINCT FROM p.item_id
+), answers AS {sql.top("options", "request_id", "score DESC, item_id")}"""
+
+REQUEST_ANSWERS_SQL = f"WITH {_ANSWERS} SELECT request_id, rank, item_id, score FROM answers"
+
+
+def stream_attribute_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure served lists live: tie each rating to its user's last request, and find the item in that list."""
+    feed, requests = table_path(data_dir, "rating_feed"), table_path(data_dir, "serve_requests")
+    return streams.follow_attributions(spark, feed, requests, data_dir, scratch_path(spark, "stream")).rows
+
+
+ATTRIBUTED_RATINGS_SQL = f"""
+WITH {_ANSWERS}, {sql.EVENTS}, tied AS (
+    SELECT event_id, feed.item_id, request_id, (epoch_us(rated_at) - epoch_us(requested_at)) // 1000000 AS delay_seconds
+    FROM feed LEFT JOIN serve_requests r ON feed.user_id = r.user_id AND requested_at <= rated_at
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY requested_at DESC, request_id DESC) = 1
 )
-SELECT request_id, rank, item_id, score FROM {sql.top("options", "request_id", "score DESC, item_id")}
+SELECT event_id, request_id, delay_seconds, rank FROM tied LEFT JOIN answers USING (request_id, item_id)
 """
 
 

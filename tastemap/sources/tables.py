@@ -16,6 +16,7 @@ SCHEMAS = {
     "serve_requests": "request_id bigint, user_id bigint, item_id bigint, requested_at timestamp",
     "user_factors": "user_id bigint, features array<double>",
     "item_factors": "item_id bigint, features array<double>",
+    "account_removals": "removal_id bigint, user_id bigint, reason string, decided_at timestamp",
 }
 
 

@@ -11,7 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tastemap.operators.joins import keep_keys
 from tastemap.runtime.files import is_finished, write_once
+from tastemap.runtime.scratch import Counted
+from tastemap.sources.buckets import Keys, bucket_paths, stored_rows, write_bucketed
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -71,12 +74,13 @@ def latest_per(*keys: str, by: Sequence[str] = ("batch_id",)) -> Transform:
     return merge
 
 
-def sum_per(*keys: str) -> Transform:
-    """Increments: a batch's row adds to earlier rows with the same key."""
+def sum_per(*keys: str, count: str | None = None) -> Transform:
+    """Increments: a batch's row adds to earlier rows with the same key. Rows whose ``count`` comes to 0 vanish."""
 
     def merge(rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in (*keys, "batch_id")]
-        return rows.groupBy(*keys).agg(*sums, F.max("batch_id").alias("batch_id"))
+        summed = rows.groupBy(*keys).agg(*sums, F.max("batch_id").alias("batch_id"))
+        return summed.where(F.col(count) != 0) if count else summed
 
     return merge
 
@@ -91,55 +95,77 @@ class BatchTable:
     """A table built from numbered batches, each of which takes effect exactly once.
 
     A batch writes only its own rows. Without ``merge`` they are appended. With it, each batch must be merged in
-    itself, readers merge the batches, and a merged copy is stored every ``compact_every`` batches so that reads
-    stay short.
+    itself and readers merge the batches. So that reads stay short, every ``compact_every`` batches are merged into
+    one folder, every so many of those into another, and so on. A row is thus rewritten a logarithmic number of
+    times, and batch 0, which may hold a large past, never.
+
+    With a ``key`` the folders are bucketed by that column, and reading some keys costs what their buckets hold.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Transform | None = None
-    compact_every: int = 32
+    key: str | None = None
+    compact_every: int = 8
 
     def next_batch(self) -> int:
         """The number of batches committed so far."""
         return _count_finished(self.spark, self.path, "batch")
 
-    def commit(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the next batch. Storing an earlier number again changes nothing."""
+    def commit(self, batch_id: int, rows: DataFrame, at_most: int = 0) -> None:
+        """Store the next batch. Storing an earlier number again changes nothing.
+
+        ``at_most`` bounds the number of rows, from which a table with a key chooses the number of buckets.
+        """
         if not 0 <= batch_id <= (expected := self.next_batch()):
             raise ValueError(f"The next batch of {self.path} is number {expected}, not {batch_id}.")
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        write_once(self.spark, _folder(self.path, "batch", batch_id), stamped.write.parquet)
-        if self._compacts_after(batch_id):
-            merged = self.read_stamped(through=batch_id)
-            write_once(self.spark, _folder(self.path, "merged", batch_id), merged.write.parquet)
+        self._write(_folder(self.path, "batch", batch_id), Counted(stamped, at_most))
+        if (span := self._merged_span(batch_id)) > 1:
+            folders = self._folders(batch_id - span + 1, batch_id)
+            size = sum(stored_rows(self.spark, folder) for folder in folders) if self.key else 0
+            self._write(_folder(self.path, "merged", batch_id), Counted(self.merge(self._scan(folders)), size))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch committed."""
         return self._scan([_folder(self.path, "batch", batch_id)]).drop("batch_id")
 
-    def read(self, through: int | None = None, narrow: Transform = keep_all) -> DataFrame:
-        """The table as of batch ``through``, by default the latest. ``narrow`` picks keys before merging."""
-        return self.read_stamped(through, narrow).drop("batch_id")
+    def read(self, through: int | None = None, only: Keys | None = None) -> DataFrame:
+        """The table as of batch ``through``, by default the latest; if asked, ``only`` the rows of some keys."""
+        return self.read_stamped(through, only).drop("batch_id")
 
-    def read_stamped(self, through: int | None = None, narrow: Transform = keep_all) -> DataFrame:
+    def read_stamped(self, through: int | None = None, only: Keys | None = None) -> DataFrame:
         """Like :meth:`read`, with the ``batch_id`` that last changed each row."""
-        folders = []
-        for number in reversed(range(self.next_batch() if through is None else through + 1)):
-            merged = _folder(self.path, "merged", number)
-            if self._compacts_after(number) and is_finished(self.spark, merged):
-                folders.append(merged)
-                break
-            folders.append(_folder(self.path, "batch", number))
-        rows = narrow(self._scan(folders))
+        folders = self._folders(0, self.next_batch() - 1 if through is None else through)
+        rows = self._scan(folders, only)
         return self.merge(rows) if self.merge and len(folders) > 1 else rows
 
-    def _compacts_after(self, batch_id: int) -> bool:
-        return self.merge is not None and (batch_id + 1) % self.compact_every == 0
+    def _merged_span(self, batch_id: int) -> int:
+        """The number of batches up to this one that are merged after it."""
+        span = 1
+        while self.merge and batch_id and batch_id % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return span
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _folders(self, first: int, last: int) -> list[str]:
+        """The fewest finished folders that hold these batches."""
+        folders = []
+        while last >= first:
+            span, merged = self._merged_span(last), _folder(self.path, "merged", last)
+            is_merged = span > 1 and is_finished(self.spark, merged)
+            folders.append(merged if is_merged else _folder(self.path, "batch", last))
+            last -= span if is_merged else 1
+        return folders
+
+    def _write(self, folder: str, rows: Counted) -> None:
+        write = (lambda path: write_bucketed(rows, self.key, path)) if self.key else rows.frame.write.parquet
+        write_once(self.spark, folder, write)
+
+    def _scan(self, folders: Sequence[str], only: Keys | None = None) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint"
-        if not folders:
+        paths = [path for folder in folders for path in bucket_paths(self.spark, folder, only)] if self.key else folders
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return keep_keys(only.values)(rows).select(rows.columns) if only else rows

@@ -4,12 +4,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tastemap.operators.als import AlsSettings, problem_sums, solve_vectors, start_vector
-from tastemap.operators.joins import keep_keys
-from tastemap.operators.ratings import TALLY_SCHEMA, sum_by_pair, usable, users_of
+from tastemap.operators.ratings import TALLY_SCHEMA, sum_by_pair, usable
 from tastemap.runtime.scratch import Counted, counted, materialize
+from tastemap.sources.buckets import keys_of
 from tastemap.sources.models import FactorModel, ModelNotFoundError
 from tastemap.sources.versions import latest_per, sum_per
 from tastemap.streaming.feed import FeedJob
@@ -28,8 +27,8 @@ class FactorRefresh(FeedJob):
         self._start_model = model
         self._ratings = ratings
         self._settings = AlsSettings.for_updating(model)
-        self._histories = self.table("histories", TALLY_SCHEMA, sum_per("user_id", "item_id"))
-        self._users = self.table("users", "user_id bigint, features array<double>", latest_per("user_id"))
+        self._histories = self.table("histories", TALLY_SCHEMA, sum_per("user_id", "item_id"), "user_id")
+        self._users = self.table("users", "user_id bigint, features array<double>", latest_per("user_id"), "user_id")
         self._items = self.table(
             "items", "item_id bigint, features array<double>, sums array<double>", latest_per("item_id")
         )
@@ -52,28 +51,25 @@ class FactorRefresh(FeedJob):
     def read(self) -> DataFrame:
         return self.model().flattened()
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        if not self.versions():
-            self._publish_start()
-        return super().start(stream, interval)
-
-    def _publish_start(self) -> None:
-        model = self._start_model
-        self._histories.commit(0, sum_by_pair(usable(self._ratings)))
-        self._users.commit(0, model.users.select("user_id", "features"))
-        sums = problem_sums(self._histories.read(0), "item_id", counted(model.users), model.rank)
+    def pin_inputs(self) -> None:
+        if self.versions():
+            return
+        model, users = self._start_model, counted(self._start_model.users)
+        self._histories.commit(0, sum_by_pair(usable(self._ratings)), self._ratings.count())
+        self._users.commit(0, users.frame.select("user_id", "features"), users.rows)
+        sums = problem_sums(self._histories.read(0), "item_id", Counted(self._users.read(0), users.rows), model.rank)
         self._items.commit(0, model.items.select("item_id", "features").join(sums, "item_id", "full"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Counted, batch_id: int) -> None:
         old, new, rank = batch_id, batch_id + 1, self._settings.rank
-        self._histories.commit(new, sum_by_pair(batch))
-        users = users_of(batch)
-        theirs = keep_keys(users)
-        histories = materialize(self._histories.read(new, narrow=theirs)).frame
+        self._histories.commit(new, sum_by_pair(batch.frame), batch.rows)
+        theirs = keys_of(batch.frame, "user_id")
+        users = theirs.values
+        histories = materialize(self._histories.read(new, theirs)).frame
 
         items = self._items_rated_in(histories, old)
         solved = solve_vectors(problem_sums(histories, "user_id", items, rank), "user_id", self._settings)
-        self._users.commit(new, solved.drop("n_ratings"))
+        self._users.commit(new, solved.drop("n_ratings"), users.rows)
 
         def terms(tallies: DataFrame, vectors: Counted, sign: int) -> DataFrame:
             return problem_sums(tallies, "item_id", vectors, rank).withColumn("sign", F.lit(sign))
@@ -81,7 +77,7 @@ class FactorRefresh(FeedJob):
         parts = [
             items.frame.selectExpr("item_id", "sums", "1 AS sign"),
             terms(histories, Counted(self._users.read_batch(new), users.rows), 1),
-            terms(self._histories.read(old, narrow=theirs), materialize(self._users.read(old, narrow=theirs)), -1),
+            terms(self._histories.read(old, theirs), materialize(self._users.read(old, theirs)), -1),
         ]
         added = F.expr(f"array({', '.join(f'sum(sign * sums[{i}])' for i in range(self._settings.n_sums))}) AS sums")
         problems = materialize(reduce(DataFrame.unionByName, parts).groupBy("item_id").agg(added)).frame

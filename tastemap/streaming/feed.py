@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.dates import SECONDS_PER_DAY, utc_date
-from tastemap.operators.joins import keep_keys
-from tastemap.operators.ratings import RATING_COLUMNS, usable_events, users_of
+from tastemap.operators.ratings import RATING_COLUMNS, usable_events
 from tastemap.operators.serving import predict
 from tastemap.operators.vectors import vectors_by_user
-from tastemap.runtime.scratch import materialize
+from tastemap.runtime.scratch import Counted, materialize
+from tastemap.sources.buckets import keys_of
 from tastemap.sources.models import FactorModel
-from tastemap.sources.versions import keep_all, latest_per, sum_per
+from tastemap.sources.versions import latest_per, sum_per
 from tastemap.streaming.job import StreamJob
 from tastemap.streaming.matrix import StoredMatrix
 
@@ -29,13 +29,15 @@ class UserVectors(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = self.table("events", "user_id bigint, item_id bigint, rating double", keep_all)
+        entry = "user_id bigint, item_id bigint, rating double, copies bigint"
+        self._entries = self.table("entries", entry, sum_per(*RATING_COLUMNS), key="user_id")
         self._vectors = self.table("vectors", "user_id bigint, n_entries bigint, entries string", latest_per("user_id"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._events.commit(batch_id, batch.select(*RATING_COLUMNS))
-        histories = materialize(self._events.read(batch_id, narrow=keep_keys(users_of(batch))))
-        self._vectors.commit(batch_id, vectors_by_user(histories))
+    def process(self, batch: Counted, batch_id: int) -> None:
+        added = batch.frame.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies"))
+        self._entries.commit(batch_id, added, batch.rows)
+        theirs = materialize(self._entries.read(batch_id, keys_of(batch.frame, "user_id")), copies=F.sum("copies"))
+        self._vectors.commit(batch_id, vectors_by_user(Counted(theirs.frame, theirs.totals["copies"] or 0)))
 
     def read(self) -> DataFrame:
         return self._vectors.read()
@@ -48,7 +50,7 @@ class Cooccurrence(FeedJob):
         super().__init__(spark, folder)
         self._matrix = StoredMatrix(spark, folder)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Counted, batch_id: int) -> None:
         self._matrix.add(batch_id, batch)
 
     def read(self) -> DataFrame:
@@ -75,8 +77,8 @@ class DailyItemRatings(FeedJob):
             F.count_if(delay > _LATE_AFTER_MICROS).alias("n_late"),
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.commit(batch_id, batch)
+    def process(self, batch: Counted, batch_id: int) -> None:
+        self._days.commit(batch_id, batch.frame)
 
     def read(self) -> DataFrame:
         return self._days.read()
@@ -94,8 +96,9 @@ class ModelError(FeedJob):
             sum_per("received_on"),
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.groupBy(utc_date(F.unix_seconds("received_at")).alias("received_on"), *RATING_COLUMNS).count()
+    def process(self, batch: Counted, batch_id: int) -> None:
+        received_on = utc_date(F.unix_seconds("received_at")).alias("received_on")
+        distinct = batch.frame.groupBy(received_on, *RATING_COLUMNS).count()
         days = predict(distinct, self._model).groupBy("received_on").agg(
             F.expr("sum(count) AS n_events"),
             F.expr("sum(if(status = 'ok', count, 0)) AS n_scored"),

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators.cells import RECORD_FIELDS, cells_to_records, overlay, winning_puts
-from tastemap.operators.joins import keep_keys
 from tastemap.operators.ratings import RATING_COLUMNS
-from tastemap.runtime.scratch import materialize
+from tastemap.runtime.scratch import Counted, materialize
+from tastemap.sources.buckets import keys_of
 from tastemap.sources.catalog import CELL_KEY
 from tastemap.sources.quarantine import bad_rows, good_rows
 from tastemap.sources.records import parse_rating_lines
@@ -27,9 +27,9 @@ class RatingImport(StreamJob):
         text_if_bad = "if(fault IS NULL, NULL, line_text) AS line_text"
         return parse_rating_lines(stream).selectExpr("file_name", *RATING_COLUMNS, "fault", text_if_bad)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.commit(batch_id, bad_rows(batch).drop(*RATING_COLUMNS))
-        self.ratings.commit(batch_id, good_rows(batch).drop("line_text"))
+    def process(self, batch: Counted, batch_id: int) -> None:
+        self.quarantine.commit(batch_id, bad_rows(batch.frame).drop(*RATING_COLUMNS))
+        self.ratings.commit(batch_id, good_rows(batch.frame).drop("line_text"))
 
     def read(self) -> DataFrame:
         return self.ratings.read()
@@ -44,20 +44,24 @@ class CellRecords(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cells: DataFrame):
         super().__init__(spark, folder)
         self._cells = cells
-        self._winners = self.table(
-            "puts", SCHEMAS["cell_puts"], latest_per(*CELL_KEY, by=("written_at", "put_id", "batch_id"))
-        )
+        self._start = self.table("cells", SCHEMAS["rating_cells"], key="row_key")
+        newest = latest_per(*CELL_KEY, by=("written_at", "put_id", "batch_id"))
+        self._winners = self.table("puts", SCHEMAS["cell_puts"], newest, key="row_key")
         self._records = self.table(
             "records",
             "row_key string, user_text string, item_text string, rating_text string, last_written_at timestamp",
             latest_per("row_key"),
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._winners.commit(batch_id, winning_puts(batch))
-        touched = keep_keys(materialize(batch.select("row_key").distinct()))
-        winners = materialize(self._winners.read(batch_id, narrow=touched)).frame
-        fields = cells_to_records(overlay(touched(self._cells), winners)).select("row_key", *RECORD_FIELDS)
+    def pin_inputs(self) -> None:
+        if not self._start.next_batch():
+            self._start.commit(0, self._cells, self._cells.count())
+
+    def process(self, batch: Counted, batch_id: int) -> None:
+        self._winners.commit(batch_id, winning_puts(batch.frame), batch.rows)
+        touched = keys_of(batch.frame, "row_key")
+        winners = materialize(self._winners.read(batch_id, touched)).frame
+        fields = cells_to_records(overlay(self._start.read(0, touched), winners)).select("row_key", *RECORD_FIELDS)
         rows = winners.groupBy("row_key").agg(F.max("written_at").alias("last_written_at"))
         self._records.commit(batch_id, rows.join(fields, "row_key", "left"))
 

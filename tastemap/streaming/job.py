@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemap.runtime.scratch import materialize
+from tastemap.runtime.scratch import Counted, materialize
 from tastemap.sources.versions import BatchTable, Transform
 
 # No event is ever too late, so state never expires and belongs on disk rather than on the heap.
@@ -43,15 +43,18 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, schema: str, merge: Transform | None = None) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, merge)
+    def table(self, name: str, schema: str, merge: Transform | None = None, key: str | None = None) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, merge, key)
+
+    def pin_inputs(self) -> None:
+        """Store what the job starts from, unless an earlier start has. Later changes to it then have no effect."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps."""
         return stream
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Counted, batch_id: int) -> None:
         """Commit the effect of one checkpointed batch of the prepared stream."""
 
     @abstractmethod
@@ -60,8 +63,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take a batch every ``interval``, such as ``"1 minute"``; without one, stop when the input is used up."""
+        self.pin_inputs()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
-        writer = writer.foreachBatch(lambda batch, batch_id: self.process(materialize(batch).frame, batch_id))
+        writer = writer.foreachBatch(lambda batch, batch_id: self.process(materialize(batch), batch_id))
         with _state_on_disk(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()

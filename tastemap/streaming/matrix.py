@@ -1,37 +1,58 @@
-"""A stored co-occurrence matrix that takes new ratings in batches, from a stream or from a scheduled job."""
+"""A stored co-occurrence matrix that changes in batches, from a stream or from a scheduled job."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators.cooccurrence import MATRIX_SCHEMA, build_matrix, matrix_increments
-from tastemap.operators.joins import keep_keys
-from tastemap.operators.ratings import TALLY_SCHEMA, sum_by_pair, users_of
-from tastemap.runtime.scratch import counted
+from tastemap.operators.ratings import sum_by_pair
+from tastemap.runtime.scratch import Counted, materialize
+from tastemap.sources.buckets import keys_of
 from tastemap.sources.versions import BatchTable, sum_per
 
+_HISTORY_SCHEMA = "user_id bigint, item_id bigint, n_ratings bigint"
+
 
 class StoredMatrix:
-    """A co-occurrence matrix that grows by numbered batches of ratings and always equals a full rebuild."""
+    """A co-occurrence matrix that always equals a full rebuild from the histories stored beside it.
+
+    Batches are numbered from 0 without gaps, and applying a number again changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.entries = BatchTable(spark, f"{path}/matrix", MATRIX_SCHEMA, sum_per("item_a", "item_b"))
-        self.histories = BatchTable(spark, f"{path}/histories", TALLY_SCHEMA, sum_per("user_id", "item_id"))
+        self.entries = BatchTable(spark, f"{path}/matrix", MATRIX_SCHEMA, sum_per("item_a", "item_b", count="n"))
+        by_pair = sum_per("user_id", "item_id", count="n_ratings")
+        self.histories = BatchTable(spark, f"{path}/histories", _HISTORY_SCHEMA, by_pair, key="user_id")
+
+    def add(self, batch_id: int, ratings: Counted) -> None:
+        """Add a batch of ratings."""
+        self._refuse_gap(batch_id)
+        self._apply(batch_id, Counted(sum_by_pair(ratings.frame).drop("rating_sum"), ratings.rows))
 
-    def add(self, batch_id: int, ratings: DataFrame) -> None:
-        """Add a batch. Numbers run from 0 without gaps, and adding a number again changes nothing."""
+    def remove(self, batch_id: int, users: DataFrame) -> None:
+        """Take out all that is stored for ``users``, who may repeat or be unknown. No other history is read."""
+        self._refuse_gap(batch_id)
+        theirs = self.histories.read(batch_id - 1, keys_of(users, "user_id"))
+        self._apply(batch_id, materialize(theirs.withColumn("n_ratings", -F.col("n_ratings"))))
+
+    def changes(self, batch_id: int, unchanged: bool = False) -> DataFrame:
+        """``n_before`` and ``n_after`` of the entries that one batch changed, and if asked of all others."""
+        pair = ["item_a", "item_b"]
+        before = self.entries.read(batch_id - 1).withColumnRenamed("n", "n_before")
+        if unchanged:
+            return before.join(self.entries.read(batch_id).withColumnRenamed("n", "n_after"), pair, "full").fillna(0)
+        changed = self.entries.read_batch(batch_id).join(before, pair, "left").fillna(0, "n_before")
+        return changed.select(*pair, "n_before", (F.col("n_before") + F.col("n")).alias("n_after"))
+
+    def _refuse_gap(self, batch_id: int) -> None:
         if batch_id > (expected := self.entries.next_batch()):
             raise ValueError(f"The next batch is number {expected}, not {batch_id}.")
-        self.histories.commit(batch_id, sum_by_pair(ratings))
+
+    def _apply(self, batch_id: int, tallies: Counted) -> None:
+        """The matrix follows the tallies as they were committed, so a repeated attempt cannot disagree with them."""
+        self.histories.commit(batch_id, tallies.frame, tallies.rows)
         added = self.histories.read_batch(batch_id)
         if batch_id == 0:
-            increments = build_matrix(counted(added))
+            increments = build_matrix(Counted(added, tallies.rows))
         else:
-            earlier = self.histories.read(batch_id - 1, narrow=keep_keys(users_of(added)))
-            increments = matrix_increments(earlier, added)
+            increments = matrix_increments(self.histories.read(batch_id - 1, keys_of(added, "user_id")), added)
         self.entries.commit(batch_id, increments)
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The entries that one batch changed, with ``n_before`` and ``n_after``."""
-        before = self.entries.read(batch_id - 1).withColumnRenamed("n", "n_before")
-        changed = self.entries.read_batch(batch_id).join(before, ["item_a", "item_b"], "left").fillna(0, "n_before")
-        return changed.select("item_a", "item_b", "n_before", (F.col("n_before") + F.col("n")).alias("n_after"))

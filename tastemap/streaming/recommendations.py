@@ -1,72 +1,54 @@
-"""Recommendations that follow requests and new ratings."""
+"""Co-occurrence lists that follow new ratings."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.operators.joins import keep_keys
+from tastemap.operators.cooccurrence import MATRIX_SCHEMA, build_matrix
 from tastemap.operators.ranking import LIST_LENGTH
-from tastemap.operators.ratings import TALLY_SCHEMA, sum_by_pair, tally, usable, users_of
+from tastemap.operators.ratings import TALLY_SCHEMA, sum_by_pair, usable
 from tastemap.operators.scoring import Scorer
-from tastemap.operators.serving import answer_requests
-from tastemap.runtime.scratch import Counted, materialize
-from tastemap.sources.models import FactorModel
+from tastemap.runtime.scratch import Counted, counted, materialize
+from tastemap.sources.buckets import keys_of
 from tastemap.sources.versions import latest_per, sum_per
 from tastemap.streaming.feed import FeedJob
-from tastemap.streaming.job import StreamJob
-
-
-class RequestAnswers(StreamJob):
-    """Appends one answer from a factor model for each request of a known user."""
-
-    def __init__(self, spark: SparkSession, folder: str, model: FactorModel, k: int = LIST_LENGTH):
-        super().__init__(spark, folder)
-        self._model = model
-        self._k = k
-        self._answers = self.table("answers", "request_id bigint, rank int, item_id bigint, score double")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._answers.commit(batch_id, answer_requests(batch, self._model, self._k))
-
-    def read(self) -> DataFrame:
-        return self._answers.read()
 
 
 class RefreshedLists(FeedJob):
     """Replaces a user's best unseen items whenever they rate something.
 
-    Events lengthen the histories that are scored, but the matrix stays that of ``ratings``. To rebuild it, start
-    the job in a new folder on a history that has absorbed the events so far.
+    Events lengthen the histories that are scored, but the matrix stays that of ``ratings`` as they were at the first
+    start. To rebuild it, start the job in a new folder on a history that has absorbed the events so far.
     """
 
     def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame, k: int = LIST_LENGTH):
         super().__init__(spark, folder)
         self._ratings = ratings
         self._k = k
-        self._events = self.table("events", TALLY_SCHEMA, sum_per("user_id", "item_id"))
+        self._histories = self.table("histories", TALLY_SCHEMA, sum_per("user_id", "item_id"), key="user_id")
+        self._matrix = self.table("matrix", MATRIX_SCHEMA)
         self._lists = self.table(
             "lists", "user_id bigint, list array<struct<rank int, item_id bigint, score double>>", latest_per("user_id")
         )
 
-    @cached_property
-    def _history(self) -> Counted:
-        return tally(usable(self._ratings))
+    def pin_inputs(self) -> None:
+        if not self._matrix.next_batch():
+            self._histories.commit(0, sum_by_pair(usable(self._ratings)), self._ratings.count())
+            self._matrix.commit(0, build_matrix(counted(self._histories.read(0))))
 
     @cached_property
     def _scorer(self) -> Scorer:
-        return Scorer.from_tallies(self._history)
+        return Scorer(counted(self._matrix.read(0)))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._events.commit(batch_id, sum_by_pair(batch))
-        users = users_of(batch)
-        theirs = keep_keys(users)
-        both = theirs(self._history.frame).unionByName(self._events.read(batch_id, narrow=theirs))
-        tallies = materialize(both.groupBy("user_id", "item_id").agg(F.sum("rating_sum").alias("rating_sum")))
-        ranked = self._scorer.top(tallies, self._k, unseen_only=True)
+    def process(self, batch: Counted, batch_id: int) -> None:
+        # Batch 0 of the histories is the past, so the events of batch n are stored under n + 1.
+        self._histories.commit(batch_id + 1, sum_by_pair(batch.frame), batch.rows)
+        users = keys_of(batch.frame, "user_id")
+        ranked = self._scorer.top(materialize(self._histories.read(batch_id + 1, users)), self._k, unseen_only=True)
         lists = ranked.groupBy("user_id").agg(F.expr("collect_list(struct(rank, item_id, score)) AS list"))
         # A user who has run out of candidates still needs a row, to replace their old list.
-        self._lists.commit(batch_id, lists.join(users.frame, "user_id", "right"))
+        self._lists.commit(batch_id, lists.join(users.values.frame, "user_id", "right"))
 
     def read(self) -> DataFrame:
         return self._lists.read().select("user_id", F.inline("list"))

@@ -121,6 +121,11 @@ REQUESTS = [
     )
 ]
 
+REMOVALS = [
+    (index, user, reason, at(index))
+    for index, (user, reason) in enumerate([(0, "abuse"), (0, None), (None, ""), (1, " x"), (2, ""), (HIGHEST, "")])
+]
+
 INVALID_VECTORS = [[], [1.0] * 4, [1.0] * 6, [1, 1, NAN, 1, 1], [1, 1, 1, 1, INFINITY], [1, None, 1, 1, 1]]
 
 
@@ -165,6 +170,7 @@ def write_odd_tables(folder, keep_rows=True):
         "serve_requests": (REQUESTS, {"request_id": LONG, **ids, "requested_at": TIME}),
         "user_factors": (USER_FACTORS, {"user_id": LONG, "features": pa.list_(DOUBLE)}),
         "item_factors": (ITEM_FACTORS, {"item_id": LONG, "features": pa.list_(DOUBLE)}),
+        "account_removals": (REMOVALS, {"removal_id": LONG, "user_id": LONG, "reason": TEXT, "decided_at": TIME}),
     }
     for name, (rows, columns) in tables.items():
         write_parquet(folder / f"{name}.parquet", rows if keep_rows else [], pa.schema(columns))

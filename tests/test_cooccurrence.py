@@ -6,12 +6,13 @@ from tastemap.operators.cooccurrence import MATRIX_SCHEMA, build_matrix
 from tastemap.operators.ratings import latest_items
 from tastemap.operators.scoring import Scorer, score_users
 from tastemap.plans.cooccurrence import recommend_from_files, resume_from_vectors, score_stages
-from tastemap.plans.updates import merge_feed, store_matrix, update_matrix
+from tastemap.plans.updates import merge_feed, remove_from_matrix, store_matrix, update_matrix
 from tastemap.runtime.limits import ROWS_PER_TASK
 from tastemap.runtime.scratch import counted
 from tastemap.sources import stages
 from tastemap.sources.quarantine import BadInputError
 from tastemap.sources.tables import SCHEMAS
+from tastemap.streaming import matrix as stored_matrix
 from tastemap.streaming.matrix import StoredMatrix
 from tests import brute_force
 from tests.odd_tables import FEED, RATINGS, at
@@ -167,6 +168,28 @@ def test_an_updated_matrix_equals_a_rebuild_however_often_a_batch_is_run(spark,
         store_matrix(spark, history, path)
 
 
+def test_accounts_leave_a_matrix_once_in_any_batches_and_after_a_stop(spark, tmp_path, monkeypatch):
+    ratings, path = random_ratings(8) + [(55, 999, 1.0)], str(tmp_path / "matrix")
+    store_matrix(spark, write_parquet(tmp_path / "ratings", [(*row, 0) for row in ratings], SCHEMAS["ratings"]), path)
+    entries = StoredMatrix(spark, path).entries
+
+    def remove(batch_id, users):
+        rows = [(number, user, None, at(0)) for number, user in enumerate(users)]
+        removals = write_parquet(tmp_path / f"removals-{batch_id}", rows, SCHEMAS["account_removals"])
+        return remove_from_matrix(spark, removals, path, batch_id).rows
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(stored_matrix, "matrix_increments", fail)
+        remove(1, [0, 0, None, 55])
+    assert rows_of(entries.read()) == flat(brute_force.matrix(ratings))
+    assert (999, 999, 1, 0) in rows_of(remove(1, [0, 0, None, 55]))
+    remove(2, [0, 100, 12345])
+    feed = write_parquet(tmp_path / "feed", [(1, 0, 7, 1.0, at(0), at(0))], SCHEMAS["rating_feed"])
+    update_matrix(spark, feed, path, 3)
+    remaining = [row for row in ratings if row[0] not in (0, 55, 100)] + [(0, 7, 1.0)]
+    assert rows_of(entries.read()) == flat(brute_force.matrix(remaining))
+
+
 def test_merging_feeds_in_any_order_and_again_gives_the_same_ratings(spark, tmp_path):
     history = write_parquet(tmp_path / "ratings", RATINGS, SCHEMAS["ratings"])
     whole, odd, even = (

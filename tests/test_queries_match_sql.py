@@ -58,6 +58,7 @@ STATEMENTS = {
     matrix.approx_cooccurrence: matrix.FREQUENT_PAIRS_SQL,
     matrix.frequent_item_triples: matrix.FREQUENT_TRIPLES_SQL,
     matrix.cooccurrence_incremental_update: matrix.CHANGED_ENTRIES_SQL,
+    matrix.cooccurrence_remove_users: matrix.REMAINING_ENTRIES_SQL,
     matrix.merge_feed_into_ratings: matrix.CURRENT_RATINGS_SQL,
     profiles.row_count: profiles.SOURCE_SIZES_SQL,
     profiles.distinct_counts: profiles.FILE_ID_COUNTS_SQL,
@@ -72,6 +73,7 @@ STATEMENTS = {
     streams.stream_daily_item_ratings: streams.DAILY_RATINGS_SQL,
     streams.stream_model_error: streams.DAILY_ERRORS_SQL,
     streams.stream_serve_requests: streams.REQUEST_ANSWERS_SQL,
+    streams.stream_attribute_ratings: streams.ATTRIBUTED_RATINGS_SQL,
     streams.stream_refresh_recommendations: streams.REFRESHED_LISTS_SQL,
 }
 

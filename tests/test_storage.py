@@ -10,7 +10,9 @@ from tastemap.operators.cells import trace_row_keys
 from tastemap.operators.profiles import check_files
 from tastemap.operators.ranking import number_lines
 from tastemap.plans.imports import import_ratings, import_titles
+from tastemap.runtime.limits import ROWS_PER_TASK
 from tastemap.runtime.scratch import CHECKPOINT_DIR, materialize, scratch_path
+from tastemap.sources.buckets import keys_of
 from tastemap.sources.lines import archive_schema, read_folders, read_lines
 from tastemap.sources.quarantine import BadInputError
 from tastemap.sources.records import parse_rating_lines, parse_upload_lines
@@ -109,13 +111,26 @@ def test_a_failed_replacement_leaves_the_old_table_and_can_be_repeated(spark, tm
     assert rows_of(read_current(spark, path)) == [(1,)]
 
 
-@pytest.mark.parametrize(("merge", "expected"), [(sum_per("key"), [1, 3, 6]), (latest_per("key"), [1, 2, 3])])
-def test_batches_count_once_through_compaction(spark, tmp_path, merge, expected):
-    table = BatchTable(spark, str(tmp_path), "key string, value bigint", merge, compact_every=2)
+@pytest.mark.parametrize(
+    ("merge", "key", "expected"), [(sum_per("key"), "key", [1, 6, 10, 21]), (latest_per("key"), None, [1, 3, 4, 6])]
+)
+def test_batches_count_once_through_compaction(spark, tmp_path, merge, key, expected):
+    table = BatchTable(spark, str(tmp_path), "key string, value bigint", merge, key, compact_every=2)
     assert rows_of(table.read()) == []
-    for batch_id, value in [(0, 1), (1, 2), (1, 99), (2, 3)]:
-        table.commit(batch_id, frame(spark, [("a", value)], table.schema))
-    with pytest.raises(ValueError, match="number 3, not 4"):
-        table.commit(4, table.read())
-    assert [table.read(through).first().value for through in range(3)] == expected
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"merged-0000000001", "batch-0000000002"}
+    for batch_id, value in [(0, 1), (1, 2), (2, 3), (2, 99), (3, 4), (4, 5), (5, 6)]:
+        table.commit(batch_id, frame(spark, [("a", value)], table.schema), at_most=1)
+    with pytest.raises(ValueError, match="number 6, not 7"):
+        table.commit(7, table.read())
+    assert [table.read(through).first().value for through in (0, 2, 3, 5)] == expected
+    folders = {path.partition(f"{tmp_path}/")[2].partition("/")[0] for path in table.read().inputFiles()}
+    assert folders == {"batch-0000000000", "merged-0000000004", "batch-0000000005"}
+
+
+def test_a_few_keys_are_read_from_a_few_buckets(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "value bigint, key bigint", sum_per("key", count="value"), "key")
+    with settings(spark, {ROWS_PER_TASK: 400}):
+        table.commit(0, spark.range(3000).selectExpr("1L AS value", "id AS key"), 3000)
+        table.commit(1, frame(spark, [(5, 7), (-1, 8), (2, 5000)], table.schema), 400)
+    found = table.read(only=keys_of(frame(spark, [(7,), (7,), (8,), (9,), (None,)], "key bigint"), "key"))
+    assert rows_of(found.select("key", "value")) == [(7, 6), (9, 1)]
+    assert len(found.inputFiles()) <= 6 < 32 <= len(table.read().inputFiles())

@@ -11,9 +11,11 @@ from pyspark.errors import StreamingQueryException
 from tastemap.plans import streams as jobs
 from tastemap.queries import streams
 from tastemap.queries.inputs import cell_view
-from tastemap.sources.models import ModelNotFoundError
+from tastemap.runtime.limits import ROWS_PER_TASK
+from tastemap.sources.models import ModelNotFoundError, save_model
 from tastemap.sources.tables import SCHEMAS, table_path
 from tastemap.sources.versions import BatchTable
+from tastemap.streaming import recommendations
 from tastemap.streaming.factors import FactorRefresh
 from tastemap.streaming.ingest import RatingImport
 from tastemap.streaming.inputs import stream_lines, stream_table
@@ -110,6 +112,52 @@ def test_a_list_disappears_when_its_user_has_rated_everything(spark, tmp_path):
     assert rate(20) == []
 
 
+def test_a_restart_keeps_its_matrix_and_a_small_batch_reads_little_of_the_past(spark, tmp_path, monkeypatch):
+    history = [(user, item, 3.0, 0) for user in range(100, 900) for item in (10, 20)]
+    ratings, scans, read = tmp_path / "ratings", [], BatchTable.read
+    write_parquet(ratings / "old", history, SCHEMAS["ratings"])
+
+    def rate(user):
+        write_parquet(tmp_path / "inbox" / f"{user}", [(user, user, 10, 4.0, at(0), at(0))], SCHEMAS["rating_feed"])
+        with settings(spark, {ROWS_PER_TASK: 200}):
+            return jobs.follow_recommendations(spark, str(tmp_path / "inbox"), str(ratings), str(tmp_path / "job")).rows
+
+    def read_and_note(table, *arguments):
+        scans.extend((rows := read(table, *arguments)).inputFiles())
+        return rows
+
+    rate(1)
+    write_parquet(ratings / "appended", history, SCHEMAS["ratings"])
+    monkeypatch.setattr(recommendations, "build_matrix", None)
+    monkeypatch.setattr(BatchTable, "read", read_and_note)
+    assert rows_of(rate(2)) == [(1, 1, 20, 3200.0), (2, 1, 20, 3200.0)]
+    past = tmp_path / "job" / "histories" / "batch-0000000000"
+    assert (sum(str(past) in path for path in scans), len(list(past.rglob("*.parquet")))) == (1, 32)
+
+
+def test_late_requests_correct_the_ratings_that_followed_them(spark, tmp_path, monkeypatch):
+    save_model(model_of(spark, {1: [1.0]}, {item: [-float(item)] for item in range(1, 13)}), str(tmp_path / "model"))
+
+    def deliver(name, events, requests):
+        feed = [(event_id, user, item, 4.0, rated_at, at(0)) for event_id, user, item, rated_at in events]
+        write_parquet(tmp_path / "feed" / name, feed, SCHEMAS["rating_feed"])
+        write_parquet(tmp_path / "requests" / name, requests, SCHEMAS["serve_requests"])
+
+    def run():
+        paths = (str(tmp_path / name) for name in ("feed", "requests", "model", "job"))
+        return rows_of(jobs.follow_attributions(spark, *paths).rows)
+
+    events = [(1, 1, 3, at(1)), (2, 1, 11, at(3.0005)), (3, 1, 2, at(9)), (4, 1, 1, None), (5, 2, 1, at(9))]
+    deliver("first", events, [(10, 1, None, at(2)), (11, 1, 2, at(8)), (12, 2, None, at(8)), (13, None, 1, at(0))])
+    settled = [(3, 11, 3600, None), (4, None, None, None), (5, 12, 3600, None)]
+    assert run() == [(1, None, None, None), (2, 10, 3601, None), *settled]
+
+    deliver("second", [events[0], (6, 1, 5, at(8))], [(8, 1, None, at(1)), (9, 1, 1, at(1)), (7, 1, 4, at(3))])
+    crash_after_first_commit(monkeypatch, run)
+    assert run() == [(1, 9, 0, 2), (2, 7, 1, 10), *settled, (6, 11, 0, 4)]
+    assert spark.read.parquet(str(tmp_path / "job" / "attributions" / "batch-0000000001")).count() == 3
+
+
 def test_each_model_version_is_an_exact_step_and_old_ones_stay_servable(spark, tmp_path, monkeypatch):
     ratings, generator = random_ratings(14), np.random.default_rng(14)
     users, items = ({row[side]: generator.normal(size=3) for row in ratings[:40]} for side in (0, 1))
