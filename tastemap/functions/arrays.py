@@ -5,6 +5,20 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+# The increment and the two multipliers of the SplitMix64 generator.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers, one to one."""
+    values = values ^ (values >> 30)
+    values *= _MULTIPLIERS[0]
+    values ^= values >> 27
+    values *= _MULTIPLIERS[1]
+    values ^= values >> 31
+    return values
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists as a two-dimensional array."""
@@ -68,6 +82,14 @@ def best_per_group(groups: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.n
     return ordered[ranks <= k], ranks[ranks <= k].astype(np.int32)
 
 
+def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, columns and ranks of each row's ``k`` highest scores above minus infinity; ties go to the left."""
+    floors = np.partition(scores, -k)[:, [-k]] if scores.shape[1] > k else -np.inf
+    rows, columns = np.nonzero(scores >= np.fmax(floors, np.finfo(float).min))
+    best, ranks = best_per_group(rows, scores[rows, columns], k)
+    return rows[best], columns[best], ranks
+
+
 def _contenders(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Discard most losers without sorting.
 

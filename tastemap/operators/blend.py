@@ -1,16 +1,35 @@
-"""One ranking from three signals, weighted by what users went on to like."""
+"""One ranking from three signals, weighted by what users went on to like.
 
-from collections.abc import Mapping
+For a user and an item the signals are:
 
+    cooccurrence    the user's co-occurrence score over the most that their ratings could give it (each rating's
+                    size times its item's diagonal entry), as a signed square root
+    prediction      the model's dot product, or 0 if it lacks either vector
+    has_prediction  1 if it has both
+    popularity      the logarithm of 1 plus the item's number of raters
+
+Blocks of users meet panels of the catalogue, and a task weighs every item of its panel for each of its users.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.operators.joins import broadcast_if_small, lookup_join
+from tastemap.functions.arrays import best_per_row, locate, mix, slabs, to_matrix
+from tastemap.functions.sparse import compress
+from tastemap.operators.blocks import Batches, Blocks, grid_shape
+from tastemap.operators.cooccurrence import build_matrix
+from tastemap.operators.joins import lookup_join
 from tastemap.operators.ranking import LIST_LENGTH, top_per_group
-from tastemap.operators.scoring import Scorer
-from tastemap.operators.serving import for_users, predict, top_items
+from tastemap.runtime.limits import task_count
 from tastemap.runtime.scratch import Counted, materialize
 from tastemap.sources.models import FactorModel
 
@@ -19,70 +38,157 @@ SIGNALS = ("cooccurrence", "prediction", "has_prediction", "popularity")
 # With nothing to learn from, co-occurrence decides and popularity breaks its ties.
 _UNTRAINED_WEIGHTS = dict.fromkeys(("intercept", *SIGNALS), 0.0) | {"cooccurrence": 1.0, "popularity": 1e-6}
 
+# Pairs are weighed a cache-sized slab at a time, and some dozens cost as much as one Spark row.
+_SLAB_PAIRS = 2**17
+_PAIRS_PER_ROW = 32
 
-def gather_candidates(tallies: Counted, model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
-    """For every user with ratings, the unseen items that any one signal puts forward, with all ``SIGNALS``.
 
-    ``cooccurrence`` is relative to the user's strongest score, so that long and short histories compare, and 0
-    for items off the co-occurrence shortlist. ``popularity`` is the logarithm of the number of raters.
-    """
-    raters = materialize(tallies.frame.groupBy("item_id").agg(F.count("*").alias("n_raters")))
-    chart = [row.item_id for row in raters.frame.orderBy(F.desc("n_raters"), "item_id").take(k)]
-    users = tallies.frame.select("user_id").distinct()
-    popular = users.withColumn("item_id", F.explode(F.lit(chart).cast("array<bigint>")))
-
-    proposed = Scorer.from_tallies(tallies).top(tallies, 3 * k, unseen_only=True).drop("rank")
-    for more in (
-        top_items(for_users(model, users), k, seen=tallies.frame),
-        popular.join(tallies.frame.where(F.col("item_id").isin(chart)), ["user_id", "item_id"], "anti"),
-    ):
-        proposed = proposed.unionByName(more.select("user_id", "item_id"), allowMissingColumns=True)
-
-    # From here on a user has at most five lists' worth of rows.
-    distinct = proposed.repartition("user_id").groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
-    strongest = F.max(F.abs("score")).over(Window.partitionBy("user_id"))
-    predicted = predict(distinct.withColumn("strongest", strongest), model, few_per_user=True)
-    return materialize(
-        lookup_join(predicted, raters, ["item_id"], "left").selectExpr(
-            "user_id",
-            "item_id",
-            "coalesce(try_divide(score, strongest), 0) AS cooccurrence",
-            "coalesce(prediction, 0) AS prediction",
-            "double(prediction IS NOT NULL) AS has_prediction",
-            "log1p(coalesce(n_raters, 0)) AS popularity",
-        )
-    ).frame
+class _Slab(NamedTuple):
+    """Some users and a panel's items. The other arrays have, or broadcast to, a row per user and a column per item."""
 
+    users: np.ndarray
+    items: np.ndarray
+    signals: tuple[np.ndarray, ...]
+    seen: np.ndarray
+    liked: np.ndarray
 
-def learn_weights(candidates: DataFrame, later: Counted, liked_from: float = 3.5) -> dict[str, float]:
-    """Fit by logistic regression which candidates are rated ``liked_from`` or higher in the ``later`` tallies.
 
-    Only users with later ratings are examples; the others say nothing about their candidates.
-    """
-    outcomes = later.select("user_id", "item_id", (F.expr("rating_sum / n_ratings") >= liked_from).alias("liked"))
-    active = Counted(outcomes.frame.select("user_id").distinct(), outcomes.rows)
-    judged = candidates.join(broadcast_if_small(active), "user_id", "semi").join(
-        broadcast_if_small(outcomes), ["user_id", "item_id"], "left"
-    )
-    examples = materialize(
-        judged.selectExpr(*SIGNALS, "double(coalesce(liked, false)) AS label"), liked=F.expr("count_if(label = 1)")
-    )
-    if not 0 < examples.totals["liked"] < examples.rows:
-        return dict(_UNTRAINED_WEIGHTS)
-    assembled = examples.frame.select(array_to_vector(F.array(*SIGNALS)).alias("features"), "label")
-    fitted = LogisticRegression(maxIter=30, regParam=1e-4, tol=1e-4).fit(assembled)
-    return {"intercept": fitted.intercept, **dict(zip(SIGNALS, fitted.coefficients.toArray().tolist()))}
-
-
-def rank_candidates(
-    candidates: DataFrame, weights: Mapping[str, float], later: Counted, k: int = LIST_LENGTH
-) -> DataFrame:
-    """``user_id``, ``rank``, ``item_id`` and ``score``, the estimated chance that the user rates and likes it.
-
-    Pairs in the ``later`` tallies were rated since the candidates were gathered, and are left out.
+class Blender:
+    """The signals of every user of ``history``, ``later`` or ``model`` for every item of ``history`` or ``model``.
+
+    Both are tallies. The matrix and popularity come from the history alone. A later rating is liked if its mean is
+    at least ``liked_from``.
     """
-    unseen = candidates.join(broadcast_if_small(later), ["user_id", "item_id"], "anti")
-    log_odds = sum((weights[signal] * F.col(signal) for signal in SIGNALS), F.lit(weights["intercept"]))
-    scored = unseen.select("user_id", "item_id", (1 / (1 + F.exp(-log_odds))).alias("score"))
-    ranked = top_per_group(scored, "user_id", [F.desc("score"), "item_id"], k)
-    return ranked.select("user_id", "rank", "item_id", "score")
+
+    def __init__(self, history: Counted, later: Counted, model: FactorModel, liked_from: float = 3.5):
+        rated = history.frame.groupBy("item_id").agg(
+            F.count("*").alias("n_raters"), F.expr("sum(double(n_ratings) * n_ratings) AS diagonal")
+        )
+        catalogue = materialize(rated.join(model.items.select("item_id", "features"), "item_id", "full").fillna(0))
+        matrix = materialize(build_matrix(history))
+        # A column of the matrix, like a tallied history, is no longer than the catalogue.
+        columns = matrix.frame.groupBy(F.col("item_b").alias("item_id")).agg(
+            F.expr("collect_list(struct(item_a, n)) AS entries")
+        )
+
+        earlier = history.frame.selectExpr("*", "false AS later", "false AS liked")
+        liked = (F.col("rating_sum") / F.col("n_ratings") >= liked_from).alias("liked")
+        both = earlier.unionByName(later.frame.select("*", F.lit(True).alias("later"), liked))
+        ratings = lookup_join(both, catalogue.select("item_id", "diagonal"), ["item_id"], "left").fillna(0, "diagonal")
+        profiles = ratings.groupBy("user_id").agg(
+            F.expr("sort_array(collect_list(struct(item_id, later, rating_sum, diagonal, liked))) AS ratings"),
+            F.bool_or("later").alias("active"),
+        )
+        users = profiles.join(model.users.select("user_id", "features"), "user_id", "full").fillna(False, "active")
+        users = materialize(users, active=F.count_if("active"))
+
+        n_parts, self._n_panels = grid_shape(
+            history.spark,
+            history.rows + later.rows + users.rows * model.rank,
+            matrix.rows + catalogue.rows * model.rank,
+            users.rows * catalogue.rows / _PAIRS_PER_ROW,
+        )
+        self._users = Blocks(users.frame, ["user_id"], n_parts)
+        self._panels = Blocks(catalogue.frame.join(columns, "item_id", "left"), ["item_id"], self._n_panels)
+        self._rank, self._active_pairs = model.rank, users.totals["active"] * catalogue.rows
+
+    def learn_weights(self, max_negatives: int = 200_000) -> dict[str, float]:
+        """Fit by logistic regression which unseen items are liked later, from signals that knew only the history.
+
+        Only users with later ratings are examples. All their liked items count. Of the other pairs an even sample
+        of about ``max_negatives`` at most is drawn, for which the intercept is corrected.
+        """
+        rate = min(1.0, max_negatives / max(1, self._active_pairs))
+
+        def draw(slab: _Slab) -> pa.RecordBatch:
+            lots = mix(mix(slab.users.view(np.uint64))[:, None] + slab.items.view(np.uint64))
+            chosen = np.nonzero(~slab.seen & (slab.liked | (lots <= min(int(rate * 2**64), 2**64 - 1))))
+            values = [np.broadcast_to(part, lots.shape)[chosen].astype(float) for part in (*slab.signals, slab.liked)]
+            return pa.record_batch(values, names=[*SIGNALS, "label"])
+
+        drawn = self._weigh(draw, ", ".join(f"{name} double" for name in (*SIGNALS, "label")), learning=True)
+        examples = materialize(drawn, liked=F.expr("count_if(label = 1)"))
+        if not 0 < examples.totals["liked"] < examples.rows:
+            return dict(_UNTRAINED_WEIGHTS)
+        assembled = examples.frame.select(array_to_vector(F.array(*SIGNALS)).alias("features"), "label")
+        estimator = LogisticRegression(maxIter=50, regParam=1e-5, tol=1e-4)
+        fitted = estimator.fit(assembled.coalesce(task_count(examples.spark, examples.rows)))
+        return {"intercept": fitted.intercept + math.log(rate), **dict(zip(SIGNALS, map(float, fitted.coefficients)))}
+
+    def top(self, weights: Mapping[str, float], k: int = LIST_LENGTH) -> DataFrame:
+        """``user_id``, ``rank``, ``item_id`` and ``score``, the estimated chance that the user rates and likes it.
+
+        A user's earlier and later ratings all count as theirs, and none of those items is listed. Ties go to the
+        lower id.
+        """
+
+        def choose(slab: _Slab) -> pa.RecordBatch:
+            log_odds = sum((weights[name] * part for name, part in zip(SIGNALS, slab.signals)), weights["intercept"])
+            log_odds[slab.seen] = -np.inf
+            rows, columns, ranks = best_per_row(log_odds, k)
+            listed = [slab.users[rows], ranks, slab.items[columns], log_odds[rows, columns]]
+            return pa.record_batch(listed, names=["user_id", "rank", "item_id", "log_odds"])
+
+        ranked = self._weigh(choose, "user_id bigint, rank int, item_id bigint, log_odds double", learning=False)
+        if self._n_panels > 1:
+            ranked = top_per_group(ranked, "user_id", [F.desc("log_odds"), "item_id"], k)
+        return ranked.selectExpr("user_id", "rank", "item_id", "1 / (1 + exp(-log_odds)) AS score")
+
+    def _weigh(self, use: Callable[[_Slab], pa.RecordBatch], schema: str, learning: bool) -> DataFrame:
+        rank = self._rank
+
+        def combine(items: pa.Table, blocks: Batches) -> Batches:
+            panel = _Panel(items.sort_by("item_id").combine_chunks().to_batches()[0], rank)
+            for users in blocks:
+                yield from map(use, panel.slabs(users.filter(users["active"]) if learning else users, learning))
+
+        return self._users.meet(self._panels, combine, schema)
+
+
+def _vectors(features: pa.Array, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors, with zeros for missing ones, and which of them are there."""
+    present = features.is_valid().to_numpy(zero_copy_only=False)
+    vectors = np.zeros((len(features), rank))
+    vectors[present] = to_matrix(features, rank)
+    return vectors, present
+
+
+def _unnest(lists: pa.Array) -> list[np.ndarray]:
+    """For a column of lists of structs: each element's row, and then its fields."""
+    fields = [pc.list_parent_indices(lists), *lists.flatten().flatten()]
+    return [field.to_numpy(zero_copy_only=False) for field in fields]
+
+
+class _Panel:
+    """Some items, by ascending id, with their vectors and their columns of the matrix."""
+
+    def __init__(self, items: pa.RecordBatch, rank: int):
+        self._ids, self._popularity = items["item_id"].to_numpy(), np.log1p(items["n_raters"].to_numpy())
+        vectors, self._in_model = _vectors(items["features"], rank)
+        self._factors = np.ascontiguousarray(vectors.T)
+        columns, rows, values = _unnest(items["entries"])
+        self._matrix = compress(rows, columns, values, self._ids)
+
+    def slabs(self, users: pa.RecordBatch, learning: bool) -> Iterator[_Slab]:
+        ids, width = users["user_id"].to_numpy(), len(self._ids)
+        vectors, in_model = _vectors(users["features"], len(self._factors))
+        owners, items, later, sums, diagonal, liked = _unnest(users["ratings"])
+        known = ~(later & learning)
+        most = np.bincount(owners, np.abs(sums) * diagonal * known, len(ids))
+        rows, (columns, in_panel) = self._matrix.find(items), locate(self._ids, items)
+        costs = width + np.bincount(owners, self._matrix.row_lengths[rows], len(ids)).astype(np.int64)
+
+        for part in slabs(ids, costs, _SLAB_PAIRS):
+            shape, own = (part.stop - part.start, width), slice(*np.searchsorted(owners, [part.start, part.stop]))
+            offsets = (owners[own] - part.start) * width
+            cells, products = self._matrix.products(rows[own], sums[own] * known[own], offsets)
+            scores = np.bincount(cells, products, math.prod(shape)).reshape(shape)
+            shares = scores / np.where(most[part] > 0, most[part], 1.0)[:, None]
+            # Added up in a fixed order, so that equal vectors tie exactly.
+            prediction = sum(map(np.multiply.outer, vectors[part].T, self._factors))
+            has_prediction = in_model[part, None] & self._in_model
+            signals = np.copysign(np.sqrt(np.abs(shares)), shares), prediction, has_prediction, self._popularity
+            marks = np.zeros((2, math.prod(shape)), dtype=bool)
+            for mark, applies in zip(marks, (known, liked)):
+                mark[(offsets + columns[own])[in_panel[own] & applies[own]]] = True
+            yield _Slab(ids[part], self._ids, signals, *marks.reshape(2, *shape))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from tastemap.operators import blend
+from tastemap.operators.blend import Blender
 from tastemap.operators.presentation import with_titles
 from tastemap.operators.ranking import LIST_LENGTH
 from tastemap.operators.ratings import tally
@@ -46,11 +46,11 @@ def publish_blended_lists(
 ) -> Result:
     """Learn from a feed how to blend co-occurrence, a saved model and popularity, and publish the lists.
 
-    The signals come from the history alone, so the feed, which is later, cannot leak into them. Items that a
-    user rated in either are not recommended. The report holds the learned weights.
+    The weights are learned from signals of the history alone, so the feed, which is later, cannot leak into them.
+    Every user of the history, the feed or the model gets the best of all items that they have rated in neither. The
+    report holds the learned weights.
     """
-    candidates = blend.gather_candidates(tally(read_history(spark, ratings_path)), load_model(spark, model_path), k)
-    later = tally(read_events(spark, feed_path))
-    weights = blend.learn_weights(candidates, later)
-    lists = blend.rank_candidates(candidates, weights, later, k)
-    return finish("publish_blended_lists", publish(lists, table_path), **weights, table=table_path)
+    model = load_model(spark, model_path)
+    blender = Blender(tally(read_history(spark, ratings_path)), tally(read_events(spark, feed_path)), model)
+    weights = blender.learn_weights()
+    return finish("publish_blended_lists", publish(blender.top(weights, k), table_path), **weights, table=table_path)

@@ -9,11 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.ml.recommendation import ALS
 from pyspark.mllib.recommendation import ALS as RddALS
 
-from tastemap.operators import als, blend, serving
+from tastemap.operators import als, serving
+from tastemap.operators.blend import Blender
 from tastemap.plans import factors
+from tastemap.plans.lists import publish_blended_lists
 from tastemap.queries import serving as serving_queries
 from tastemap.sources.models import ModelNotFoundError, load_model, save_model
+from tastemap.sources.tables import SCHEMAS
 from tests import brute_force
+from tests.odd_tables import at
 from tests.support import (
     frame,
     lines_in,
@@ -24,6 +28,7 @@ from tests.support import (
     sql_rows,
     tallies,
     vectors_of,
+    write_parquet,
     write_text,
 )
 
@@ -154,17 +159,54 @@ def test_serving_fails_clearly_without_a_model(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def blended_scores(history, later, users, items, weights):
+    """The chance for every user and unseen item, signal by signal."""
+    entries, everything = brute_force.matrix(history), history + later
+    totals, rated = brute_force.scores(everything, entries), brute_force.histories(everything)
+    scores = {}
+    for user in {*rated, *users}:
+        own = dict(rated[user]).keys()
+        sums = [sum(row[2] for row in rows if row[:2] == (user, a)) for a in own for rows in (history, later)]
+        most = np.abs(sums) @ np.repeat([entries[a, a] for a in own], 2)
+        for item in {*items, *(row[1] for row in history)} - own:
+            share, in_model = totals.get((user, item), 0) / (most or 1), user in users and item in items
+            signals = {
+                "intercept": 1,
+                "cooccurrence": np.sign(share) * abs(share) ** 0.5,
+                "prediction": np.cumsum(users[user] * items[item])[-1] if in_model else 0,
+                "has_prediction": in_model,
+                "popularity": np.log1p(len({row[0] for row in history if row[1] == item})),
+            }
+            scores[user, item] = 1 / (1 + np.exp(-sum(weights[name] * value for name, value in signals.items())))
+    return scores
+
+
+def test_every_user_gets_the_best_of_all_unseen_items_under_the_learned_weights(spark, tmp_path, either_plan):
+    history, later = random_ratings(17, 20, 30, 150), random_ratings(18, 26, 33, 60) + [(777, 999, 5.0)]
+    random = np.random.default_rng(19)
+    users = {user: random.normal(size=3) for user in (0, 100, 101, 120, 888)}
+    items = {item: random.normal(size=3) for item in (7, *range(210, 250))}
+    save_model(model_of(spark, users, items), str(tmp_path / "model"))
+    ratings = write_parquet(tmp_path / "ratings", [(*row, 0) for row in history], SCHEMAS["ratings"])
+    events = [(number, *row, at(0), at(0)) for number, row in enumerate(later)]
+    feed = write_parquet(tmp_path / "feed", events + events[:9], SCHEMAS["rating_feed"])
+
+    result = publish_blended_lists(spark, ratings, feed, str(tmp_path / "model"), str(tmp_path / "lists"))
+    expected = brute_force.top(blended_scores(history, later, users, items, result.report), 10)
+    assert rows_of(result.rows) == [(*row[:3], pytest.approx(row[3])) for row in expected]
+    assert [sum(row[0] == user for row in expected) for user in (777, 888)] == [10, 10]
+
+
 def test_the_blend_learns_which_signal_predicts_held_out_users(spark):
     random = np.random.default_rng(10)
     users, items = (dict(enumerate(random.normal(size=(count, 3)))) for count in (200, 60))
     history = [(user, int(item), 3.0) for user in users for item in random.choice(60, 5, replace=False)]
     unseen = {pair: score for pair, score in all_scores(users, items).items() if (*pair, 3.0) not in history}
     liked = [(user, item, 5.0) for user, _, item, _ in brute_force.top(unseen, 2)]
-    candidates = blend.gather_candidates(tallies(spark, history), model_of(spark, users, items), k=3)
 
     def held_out_hits(later):
-        stored = tallies(spark, later)
-        lists = rows_of(blend.rank_candidates(candidates, blend.learn_weights(candidates, stored), stored, k=3))
+        blender = Blender(tallies(spark, history), tallies(spark, later), model_of(spark, users, items))
+        lists = rows_of(blender.top(blender.learn_weights(max_negatives=2000), k=3))
         assert len(lists) == 3 * len(users)
         assert all((user, item) in unseen and (user, item, 5.0) not in later for user, _, item, _ in lists)
         return sum(user >= 100 and (user, item, 5.0) in liked for user, _, item, _ in lists)
