@@ -8,7 +8,7 @@ next to it.
 import numpy as np
 import xxhash
 
-from tastemap.llm.words import GOLDEN, mix
+from tastemap.functions.arrays import GOLDEN, mix
 
 # The hash of a place depends on the 32 bytes up to it, one for each of its bits.
 _MEMORY = 32

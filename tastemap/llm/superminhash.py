@@ -5,7 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tastemap.llm.words import GOLDEN, find_words, flat_bytes, hash_spans, mix, owners_of
+from tastemap.functions.arrays import GOLDEN, mix
+from tastemap.llm.words import find_words, flat_bytes, hash_spans, owners_of
 
 # A value of a signature is a rank followed by a fraction of this many bits.
 _FRACTION_BITS = 40

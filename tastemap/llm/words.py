@@ -9,9 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+from tastemap.functions.arrays import GOLDEN, mix
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
@@ -50,16 +48,6 @@ def find_words(in_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers, one to one."""
-    values = values ^ (values >> 30)
-    values *= _MULTIPLIERS[0]
-    values ^= values >> 27
-    values *= _MULTIPLIERS[1]
-    values ^= values >> 31
-    return values
-
-
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span: the sum of its eight-byte lanes, each scrambled with its place."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])

@@ -5,9 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tastemap.functions.arrays import GOLDEN, mix
 from tastemap.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tastemap.llm.superminhash import shingle_sets, signatures
-from tastemap.llm.words import GOLDEN, mix
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
