@@ -1,8 +1,9 @@
 """Taste groups: k-means over user vectors.
 
-A single k-means run often ends in a poor optimum, and Spark's estimator can neither restart cheaply nor take
-starting means. So the restarts run on a small weighted summary of the vectors (Bachem et al., 2018), and only
-the winner is refined by passes over all users.
+A single k-means run often ends in a poor optimum, and Spark's estimator cannot restart cheaply. So several k-means++
+runs go side by side, in the same passes over all distinct vectors, each weighted by its number of users.
+
+Centers are an array by run, cluster and element. A center that has yet to be drawn is NaN.
 """
 
 from typing import NamedTuple
@@ -12,12 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.functions.arrays import to_matrix
-from tastemap.runtime.scratch import Counted, materialize
+from tastemap.functions.arrays import GOLDEN, mix, to_lists, to_matrix
+from tastemap.operators.blocks import Batches, Blocks
+from tastemap.runtime.limits import task_count
+from tastemap.runtime.scratch import materialize
+
+_RUNS = 16
+_MAX_PASSES = 500
 
-_SUMMARY_SIZE = 4096
-_RESTARTS = 16
-_MAX_ITERATIONS = 100
+# The runs have converged when a pass takes less than this share off the lowest cost.
+_MIN_GAIN = 2e-3
 
 
 class Clusters(NamedTuple):
@@ -33,95 +38,94 @@ class Clusters(NamedTuple):
 def cluster_users(users: DataFrame, rank: int, k: int = 8, unsettled_share: float = 0.01, seed: int = 0) -> Clusters:
     """Divide users into ``k`` clusters, or one per distinct vector if there are fewer.
 
-    Refinement ends when at most ``unsettled_share`` of the users are nearer to another cluster's mean.
+    In the result at most ``unsettled_share`` of the users are nearer to another cluster's mean.
     """
-    overall_mean = ", ".join(f"sum(weight * features[{index}]) / sum(weight)" for index in range(rank))
-    distinct = materialize(
-        users.groupBy("features").agg(F.count("*").alias("weight")), mean=F.expr(f"array({overall_mean})")
+    distinct = materialize(users.groupBy("features").agg(F.count("*").cast("double").alias("weight")))
+    centers = np.zeros((1, rank))
+    if distinct.rows:
+        keyed = distinct.frame.withColumn("lot", F.xxhash64("features", F.lit(seed)))
+        points = Blocks(keyed, ["lot"], task_count(distinct.spark, distinct.rows * _RUNS))
+        centers = _best_centers(points, (_RUNS, min(k, distinct.rows), rank), unsettled_share)
+
+    @F.arrow_udf("bigint")
+    def nearest(features: pa.Array) -> pa.Array:
+        return pa.array(_squared_distances(to_matrix(features, rank), centers).argmin(axis=0))
+
+    placed = materialize(users.withColumn("cluster", nearest("features"))).frame
+    means = placed.groupBy("cluster").agg(
+        F.expr("min(user_id) AS cluster_id"),
+        F.expr("count(*) AS n_users"),
+        F.expr(f"array({', '.join(f'avg(features[{index}])' for index in range(rank))}) AS mean"),
     )
-    points, weights = _summarize(distinct) if distinct.rows else (np.zeros((1, rank)), np.ones(1))
-    random = np.random.default_rng(seed)
-    tries = (_local_kmeans(points, weights, min(k, len(points)), random) for _ in range(_RESTARTS))
-    centers, found = _refine(users, min(tries, key=lambda attempt: attempt[0])[1], points, unsettled_share)
-
-    means = users.sparkSession.createDataFrame(found.drop_columns("moved"))
+    means = materialize(means).frame
     squares = " + ".join(f"pow(features[{index}] - mean[{index}], 2)" for index in range(rank))
-    placed = _with_nearest(users, cluster=centers).join(F.broadcast(means), "cluster")
-    return Clusters(placed.selectExpr("user_id", "cluster_id", f"sqrt({squares}) AS distance"), means.drop("cluster"))
-
-
-def _summarize(distinct: Counted) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample that favours common and outlying vectors, weighted to stand for all of them."""
-    mean = distinct.totals["mean"]
-    spread = sum(F.pow(F.col("features")[index] - value, 2) for index, value in enumerate(mean))
-    variance = distinct.frame.agg(F.sum(F.col("weight") * spread) / F.sum("weight")).first()[0] or 1.0
-    drawn = distinct.frame.withColumn("boost", 1 + spread / variance).selectExpr(
-        "*", f"weight * boost * {2**53} / (1 + shiftrightunsigned(xxhash64(features), 11)) AS priority"
-    )
-    sample = drawn.orderBy(F.desc("priority"), "features").limit(_SUMMARY_SIZE).toArrow()
-    threshold = sample["priority"][-1].as_py() if len(sample) == _SUMMARY_SIZE else 0.0
-    weights = np.maximum(sample["weight"].to_numpy(), threshold / sample["boost"].to_numpy())
-    return to_matrix(sample["features"], len(mean)), weights
+    measured = placed.join(F.broadcast(means), "cluster")
+    return Clusters(measured.selectExpr("user_id", "cluster_id", f"sqrt({squares}) AS distance"), means.drop("cluster"))
+
+
+def _best_centers(points: Blocks, shape: tuple[int, int, int], unsettled_share: float) -> np.ndarray:
+    """The centers of the cheapest run, once their clusters hardly change under their own means."""
+    centers, earlier, least_cost = np.full(shape, np.nan), None, np.inf
+    for step in range(_MAX_PASSES):
+        if np.isnan(centers).any():
+            centers, earlier = _draw_centers(points, centers, step), None
+            continue
+        totals = _assign(points, centers, centers if earlier is None else earlier)
+        sums, weights, (costs, moved) = totals[..., :-3], totals[..., -3:-2], totals[..., -2:].sum(axis=1).T
+        best = np.where(weights.all(axis=(1, 2)), costs, np.inf).argmin()
+        settled = moved[best] <= unsettled_share * weights[best].sum() and costs[best] >= least_cost * (1 - _MIN_GAIN)
+        if earlier is not None and settled:
+            return earlier[best]
+        # A cluster that ran empty is drawn anew.
+        means = np.divide(sums, weights, out=np.full(shape, np.nan), where=weights > 0)
+        centers, earlier, least_cost = means, centers, costs[best]
+    raise ArithmeticError(f"The clusters did not settle in {_MAX_PASSES} passes.")
 
 
 def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """One row per center, one column per point."""
-    return sum(np.square(column - center[:, None]) for column, center in zip(points.T, centers.T))
-
-
-def _local_kmeans(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the centers of one k-means++ run on the summary."""
-    centers = points[[random.choice(len(points), p=weights / weights.sum())]]
-    while len(centers) < k and (pull := weights * _squared_distances(points, centers).min(axis=0)).any():
-        centers = np.vstack([centers, points[random.choice(len(points), p=pull / pull.sum())]])
-    cost = np.inf
-    for _ in range(_MAX_ITERATIONS):
-        distances = _squared_distances(points, centers)
-        earlier, cost = cost, weights @ distances.min(axis=0)
-        if cost >= earlier * (1 - 1e-4):
-            break
-        shares = (distances.argmin(axis=0) == np.arange(len(centers))[:, None]) * weights
-        filled = shares.any(axis=1)
-        centers[filled] = shares[filled] @ points / shares[filled].sum(axis=1, keepdims=True)
-    return cost, centers
-
-
-def _with_nearest(users: DataFrame, **center_sets: np.ndarray) -> DataFrame:
-    """Add a column for each set of centers, with the number of the one nearest to the user."""
-
-    def nearest_of(centers: np.ndarray):
-        def nearest(features: pa.Array) -> pa.Array:
-            return pa.array(_squared_distances(to_matrix(features, centers.shape[1]), centers).argmin(axis=0))
-
-        return F.arrow_udf(nearest, "bigint")
-
-    return users.withColumns({name: nearest_of(centers)("features") for name, centers in center_sets.items()})
-
-
-def _refine(
-    users: DataFrame, centers: np.ndarray, spares: np.ndarray, unsettled_share: float
-) -> tuple[np.ndarray, pa.Table]:
-    """Lloyd iterations. Returns centers, and their clusters, which hardly change under their own means."""
-    k, rank = centers.shape
-    candidate = None
-    for _ in range(_MAX_ITERATIONS):
-        placed = _with_nearest(users, cluster=centers, earlier=candidate[0] if candidate else centers)
-        clusters = placed.groupBy("cluster").agg(
-            F.expr("min(user_id) AS cluster_id"),
-            F.expr("count(*) AS n_users"),
-            F.expr(f"array({', '.join(f'avg(features[{index}])' for index in range(rank))}) AS mean"),
-            F.expr("count_if(cluster != earlier) AS moved"),
-        )
-        found = clusters.toArrow().sort_by("cluster")
-        if not len(found):
-            return centers, found
-        if candidate and sum(found["moved"].to_pylist()) <= unsettled_share * sum(found["n_users"].to_pylist()):
-            return candidate
-        candidate = (centers, found) if len(found) == k else None
-        centers = to_matrix(found["mean"], rank)
-        # A cluster that ran empty starts again from the vector that is served worst.
-        while len(centers) < k:
-            centers = np.vstack([centers, spares[_squared_distances(spares, centers).min(axis=0).argmax()]])
-    raise ArithmeticError(f"The clusters did not settle in {_MAX_ITERATIONS} iterations.")
+    return sum(np.square(column - center[:, None]) for column, center in zip(points.T.copy(), centers.T))
+
+
+def _draw_centers(points: Blocks, centers: np.ndarray, step: int) -> np.ndarray:
+    """Give each run that lacks a center one vector, drawn by its weight times its squared distance to the others.
+
+    Every vector bids that chance over an exponential variate; the highest bid wins with just that probability.
+    """
+    missing, rank = np.isnan(centers[..., 0]), centers.shape[2]
+    wanting = np.flatnonzero(missing.any(axis=1))
+    seeds = GOLDEN * (step * len(centers) + wanting).astype(np.uint64)
+
+    def bid(blocks: Batches) -> Batches:
+        for block in blocks:
+            vectors, lots = to_matrix(block["features"], rank), block["lot"].to_numpy().view(np.uint64)
+            bids = block["weight"].to_numpy() / -np.log(((mix(lots + seeds[:, None]) >> 12) + 0.5) / 2**52)
+            for own, run in zip(bids, wanting):
+                if not missing[run].all():
+                    own *= _squared_distances(vectors, centers[run, ~missing[run]]).min(axis=0)
+            yield pa.record_batch({"run": wanting, "bid": bids.max(axis=1), "point": to_lists(vectors[bids.argmax(1)])})
+
+    bids = points.map(bid, "run bigint, bid double, point array<double>")
+    winners = bids.groupBy("run").agg(F.max_by("point", "bid").alias("point")).toArrow().sort_by("run")
+    filled = centers.copy()
+    filled[wanting, missing[wanting].argmax(axis=1)] = to_matrix(winners["point"], rank)
+    return filled
+
+
+def _assign(points: Blocks, centers: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """By run and cluster: the sum of its vectors, its weight, its cost, and the weight that was elsewhere before."""
+    n_runs, k, rank = centers.shape
+
+    def add_up(blocks: Batches) -> np.ndarray:
+        totals = np.zeros((n_runs, k, rank + 3))
+        for block in blocks:
+            vectors, weights = to_matrix(block["features"], rank), block["weight"].to_numpy()
+            for run in range(n_runs):
+                distances = _squared_distances(vectors, centers[run])
+                nearest = distances.argmin(axis=0)
+                moved = nearest != _squared_distances(vectors, earlier[run]).argmin(axis=0)
+                terms = [*vectors.T, 1, distances.min(axis=0), moved]
+                totals[run] += np.transpose([np.bincount(nearest, weights * term, k) for term in terms])
+        return totals
+
+    return points.sum(add_up, (n_runs, k, rank + 3))

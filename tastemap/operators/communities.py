@@ -4,9 +4,10 @@ This is the Louvain method (Blondel et al., 2008) with parallel moves: all nodes
 communities at once, and a pseudo-random majority of them moves, which keeps neighbours from swapping forever.
 """
 
+import itertools
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.operators.cooccurrence import build_matrix
@@ -14,8 +15,10 @@ from tastemap.operators.joins import lookup_join
 from tastemap.operators.ratings import once_per_pair
 from tastemap.runtime.scratch import Counted, materialize, materialize_table
 
-_MOVING_PERCENT = 70
-_MAX_SWEEPS = 20
+_MOVING_SHARE = 0.7
+
+# Smaller changes of modularity are rounding.
+_NO_GAIN = 1e-12
 
 
 class Communities(NamedTuple):
@@ -61,22 +64,38 @@ def _relabel(frame: DataFrame, column: str, members: Counted) -> DataFrame:
 
 
 def _move_nodes(links: Counted, total_weight: float, tolerance: float) -> tuple[Counted, float, bool]:
-    """From single nodes, the best grouping that sweeps reach, its modularity, and whether any node moved."""
+    """From single nodes, the grouping that no moves improve any more, its modularity, and whether any node moved.
+
+    Moves made together can cancel out. Such a sweep is taken back and tried with half as many, down to the single
+    best move, which cannot fail. So every sweep that stands is a gain, and the search ends on the gain alone.
+    """
+
+    def judge(members: Counted) -> Counted:
+        judged = _judge(links, members, total_weight)
+        return materialize_table(judged, modularity=F.sum("modularity"), promised=F.sum("gain"))
+
     degrees = materialize(links.frame.groupBy("node").agg(F.sum("weight").alias("degree")))
-    members = degrees.select("node", "degree", F.col("node").alias("community"))
-    best = None
-    for sweep in range(_MAX_SWEEPS):
-        judged = materialize_table(
-            _judge(links, members, total_weight), modularity=F.sum("modularity"), promised=F.sum("gain")
-        )
-        modularity = judged.totals["modularity"]
-        if best is None or modularity > best[1] + 1e-12:
-            best = members, modularity, sweep > 0
-        if judged.totals["promised"] <= max(tolerance * modularity, 1e-12):
+    start = current = judge(degrees.select("node", "degree", F.col("node").alias("community")))
+    share = _MOVING_SHARE
+    for sweep in itertools.count():
+        modularity = current.totals["modularity"]
+        if current.totals["promised"] <= max(tolerance * modularity, _NO_GAIN):
+            break
+        drawn = F.pmod(F.xxhash64("node", F.lit(sweep), F.lit(links.rows)), F.lit(2**30)) < share * 2**30
+        moves = (F.col("gain") > 0) & (drawn if share else _is_best_move(current))
+        community = F.when(moves, F.col("favorite")).otherwise(F.col("community")).alias("community")
+        tried = judge(current.select("node", "degree", community))
+        if tried.totals["modularity"] > modularity + _NO_GAIN:
+            current, share = tried, min(_MOVING_SHARE, max(2 * share, 1 / current.rows))
+        elif share:
+            share = share / 2 if share * current.rows > 2 else 0
+        else:
             break
-        moves = f"gain > 0 AND pmod(xxhash64(node, {sweep}, {links.rows}), 100) < {_MOVING_PERCENT}"
-        members = judged.select("node", "degree", F.expr(f"if({moves}, favorite, community) AS community"))
-    return best
+    return current.select("node", "community"), modularity, current is not start
+
+
+def _is_best_move(judged: Counted) -> Column:
+    return F.col("node") == judged.frame.agg(F.max_by("node", F.struct("gain", "node"))).scalar()
 
 
 def _judge(links: Counted, members: Counted, total_weight: float) -> DataFrame:

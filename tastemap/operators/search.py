@@ -29,6 +29,9 @@ _SCORES_PER_ROW = 200
 # A generous bound on the relative error by which two ways of adding up a dot product can differ.
 _SUMMATION_ERROR = 1e-12
 
+# This many subjects of similar direction share a shortlist.
+_BUNDLE_SIZE = 256
+
 
 @dataclass(frozen=True)
 class _Matcher:
@@ -37,6 +40,7 @@ class _Matcher:
     width: int
     k: int
     decimals: int | None
+    bundled: bool
 
     def unpack(self, side: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one side, ascending, and their vectors."""
@@ -53,10 +57,38 @@ class _Matcher:
         if "skip" in subjects.column_names:
             columns, found = locate(ids, subjects["skip"].flatten().to_numpy())
             skipped = (pc.list_parent_indices(subjects["skip"]).to_numpy() * len(ids) + columns)[found]
-        blocks = self._match_blocks(own, vectors, np.sort(skipped))
+        if self.bundled and not len(skipped) and len(ids) > self.k:
+            blocks = self._match_bundles(own, vectors)
+        else:
+            blocks = self._match_blocks(own, vectors, np.sort(skipped))
         rows, ranks, columns, scores, keys = map(np.concatenate, zip(*blocks))
         return pa.record_batch([subjects["subject"].take(rows), ranks, ids[columns], scores, keys], _MATCH_COLUMNS)
 
+    def _match_bundles(self, own: np.ndarray, vectors: np.ndarray) -> Iterator[tuple]:
+        """Halve the subjects by direction again and again, each time dropping candidates that none of them can list.
+
+        Rankings depend neither on a subject's length nor on the origin from which candidates are measured. Around a
+        bundle's mean, a score can vary by at most the bundle's radius times the candidate's distance from there.
+        """
+        peaks = np.abs(own).max(axis=1, keepdims=True)
+        directions = own / np.where(peaks > 0, peaks, 1)
+        waiting = [(np.arange(len(own)), np.arange(len(vectors)))]
+        while waiting:
+            members, shortlist = waiting.pop()
+            bundle, listed = directions[members], vectors[shortlist]
+            mean = bundle.mean(axis=0)
+            offsets = listed - listed[np.argpartition(listed @ mean, -self.k)[-self.k :]].mean(axis=0)
+            leeway = np.linalg.norm(bundle - mean, axis=1).max() * np.linalg.norm(offsets, axis=1)
+            leeway += _SUMMATION_ERROR * self.width * np.abs(listed).max()
+            central = offsets @ mean
+            shortlist = shortlist[~(central + leeway < np.partition(central - leeway, -self.k)[-self.k])]
+            if len(members) > _BUNDLE_SIZE:
+                in_order = members[np.argsort(bundle[:, np.ptp(bundle, axis=0).argmax()])]
+                waiting += [(half, shortlist) for half in np.array_split(in_order, 2)]
+                continue
+            for rows, ranks, columns, *scores in self._match_blocks(own[members], vectors[shortlist], members[:0]):
+                yield members[rows], ranks, shortlist[columns], *scores
+
     def _match_blocks(self, own: np.ndarray, vectors: np.ndarray, skipped: np.ndarray) -> Iterator[tuple]:
         """Rows, ranks, columns, scores and sort keys of the winners, a block of subjects at a time.
 
@@ -111,12 +143,14 @@ def top_matches(
     k: int,
     skip: DataFrame | None = None,
     decimals: int | None = None,
+    bundled: bool = False,
 ) -> DataFrame:
     """For each subject the ``k`` candidates with the highest dot product; ties go to the lower id.
 
     Each side is an id column, named differently on the two sides, and ``features`` of ``width`` finite numbers.
     The result has the subject's id, ``rank``, the candidate's id and ``score``. ``skip`` holds pairs of ids to
-    leave out. With ``decimals``, scores that agree to that many places count as tied.
+    leave out. With ``decimals``, scores that agree to that many places count as tied. ``bundled`` lets subjects of
+    similar direction share a shortlist, which changes no result and pays off for short vectors.
 
     A side that is small enough is broadcast while the other streams past it. If neither is, both are cut into
     blocks that meet in a grid of tasks. Either way only winners leave a task.
@@ -130,7 +164,7 @@ def top_matches(
         pairs = skip.selectExpr(f"{subject} AS subject", f"{candidate} AS candidate").distinct()
         skip = lookup_join(pairs, candidates.select("candidate"), ["candidate"], "semi")
 
-    matcher = _Matcher(width, k, decimals)
+    matcher = _Matcher(width, k, decimals, bundled)
     tasks = task_count(spark, subjects.rows * (k + candidates.rows / _SCORES_PER_ROW))
     row_bytes = 2 * 8 * (width + 1)
     if skip is None and subjects.rows * 4 < candidates.rows and fits_broadcast(spark, subjects.rows * k, row_bytes):

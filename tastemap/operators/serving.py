@@ -30,23 +30,13 @@ def top_users(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
     return top_matches(counted(model.items), counted(model.users), model.rank, k)
 
 
-def top_items_from_shortlist(
-    model: FactorModel, k: int = LIST_LENGTH, n_probes: int = 1000, max_miss_rate: float = 0.04
-) -> DataFrame:
-    """Like :func:`top_items`, but every user is scored only against the items that some probe user lists.
+def top_items_from_shortlists(model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
+    """Like :func:`top_items`, but users of similar taste are scored only against the items that could win for them.
 
-    With few factors, a small part of the catalogue wins nearly all places. The places held by items that just one
-    probe lists estimate what the shortlist misses (Good and Turing). If that is too much, all items are scored.
+    With few factors, a small part of the catalogue wins nearly all places. Items are ruled out by bounds that hold
+    for every user concerned, so no taste is too rare and the lists are exact.
     """
-    users, items = counted(model.users), counted(model.items)
-    probes = materialize(model.users.orderBy(F.xxhash64("user_id")).limit(n_probes))
-    votes = materialize(
-        top_matches(probes, items, model.rank, k).groupBy("item_id").count(),
-        miss_rate=F.expr("coalesce(count_if(count = 1) / sum(count), 0)"),
-    )
-    if votes.totals["miss_rate"] <= max_miss_rate:
-        items = Counted(model.items.join(broadcast_if_small(votes), "item_id", "semi"), votes.rows)
-    return top_matches(users, items, model.rank, k)
+    return top_matches(counted(model.users), counted(model.items), model.rank, k, bundled=True)
 
 
 def similar_items(items: DataFrame, rank: int, k: int = LIST_LENGTH) -> DataFrame:

@@ -47,8 +47,8 @@ SELECT item_id, rank, user_id, score FROM {sql.top("predictions", "item_id", "sc
 
 
 def approx_top_items_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve near-best top tens with exact scores, at the cost of scoring a small part of the catalogue."""
-    return serving.top_items_from_shortlist(load_model(spark, data_dir))
+    """Serve every user's top ten without scoring the items that bounds rule out for their taste."""
+    return serving.top_items_from_shortlists(load_model(spark, data_dir))
 
 
 def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,15 +69,13 @@ def test_cosines_survive_extreme_lengths(spark):
     assert similar == [(1, 1, 2, pytest.approx(0.5**0.5)), (2, 1, 1, pytest.approx(0.5**0.5))]
 
 
-@pytest.mark.parametrize(("rank", "n_probes"), [(3, 200), (40, 10)])
-def test_a_shortlist_keeps_nine_in_ten_places_even_where_probing_fails(spark, rank, n_probes):
-    users, items = random_vectors(5, 400, rank), random_vectors(6, 200, rank)
-    scores = all_scores(users, items)
-    last_place = {user: score for user, _, _, score in brute_force.top(scores, 10)}
-    lists = rows_of(serving.top_items_from_shortlist(model_of(spark, users, items), n_probes=n_probes))
-    assert len(lists) == 10 * len(users)
-    assert lists == brute_force.top({(user, item): scores[user, item] for user, _, item, _ in lists}, 10)
-    assert np.mean([score >= last_place[user] for user, _, _, score in lists]) >= 0.9
+@pytest.mark.parametrize("rank", [3, 40])
+def test_shortlists_lose_nothing_even_for_a_small_group_of_opposite_taste(spark, rank):
+    items = random_vectors(6, 200, rank)
+    users = {user: 1 + vector / 20 for user, vector in random_vectors(5, 1200, rank).items()}
+    users |= {1: -np.ones(rank), 2: -np.arange(float(rank)), 3: np.zeros(rank)}
+    lists = serving.top_items_from_shortlists(model_of(spark, users, items))
+    assert rows_of(lists) == brute_force.top(all_scores(users, items), 10)
 
 
 def test_reports_spell_out_the_lists_by_ascending_id(spark, odd_dir, tmp_path):

@@ -100,6 +100,13 @@ def test_clusters_are_as_tight_as_the_best_of_ten_runs(spark, tmp_path):
     np.testing.assert_allclose([row[-1] for row in saved], means, atol=1e-9)
 
 
+def test_a_small_group_of_opposite_taste_gets_its_own_cluster(spark):
+    points = 1 + np.random.default_rng(20).normal(size=(9000, 5)) / 100
+    points[-4:] *= -1
+    clusters = cluster_users(model_of(spark, dict(enumerate(points)), {0: points[0]}).users, rank=5, k=2)
+    assert rows_of(clusters.means.drop("mean")) == [(0, 8996), (8996, 4)]
+
+
 def test_few_distinct_vectors_each_get_a_cluster(spark):
     users = {5: [1.0, 0.0], 3: [1.0, -0.0], 9: [-2.0, 1.0]}
     clusters = cluster_users(model_of(spark, users, users).users, rank=2)
