@@ -29,6 +29,9 @@ _START_NOISE = 0.1
 # This many sums take numpy about as long as one row takes Spark.
 _SUMS_PER_ROW = 10
 
+# Every running task holds several copies of all items' sums, so these may fill only a small part of a broadcast.
+_BYTES_PER_SUM = 8 * 16
+
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -161,7 +164,7 @@ def _alternate(tallies: Counted, items: Counted, grid: Sequence[AlsSettings], re
         tallies = once_per_pair(tallies)
     if not items.rows:
         return FactorModel(*(items.spark.createDataFrame([], _vector_schema(key)) for key in _SIDES), rank)
-    if fits_broadcast(items.spark, items.rows, 8 * sum(settings.n_sums for settings in grid)):
+    if fits_broadcast(items.spark, items.rows, _BYTES_PER_SUM * sum(settings.n_sums for settings in grid)):
         return FactorModel(*_alternate_by_broadcast(tallies, items, grid, refit_users), rank)
     stored, sides = materialize_table(tallies.frame).frame, None
     for settings, part in zip(grid, feature_slices(grid)):
@@ -207,7 +210,7 @@ def _alternate_by_joins(
 def _alternate_by_broadcast(
     tallies: Counted, items: Counted, grid: Sequence[AlsSettings], refit_users: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """For a catalogue that fits a broadcast: the tallies are shuffled once, not twice per iteration.
+    """For a small catalogue: the tallies are shuffled once, not twice per iteration.
 
     In each pass a task solves its own users and at once turns them into sums per item, so user vectors are
     stored only at the end. A history is no longer than the catalogue, whose size has been checked.
