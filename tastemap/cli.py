@@ -10,7 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from tastemap.plans import cell_table, cooccurrence, factors, imports, lists, streams, studies, updates
+from tastemap.plans import (
+    cell_table,
+    cooccurrence,
+    erasure,
+    factors,
+    imports,
+    lists,
+    releases,
+    streams,
+    studies,
+    updates,
+)
 from tastemap.plans.result import Result
 from tastemap.queries.runner import run_query
 from tastemap.sources.quarantine import BadInputError
@@ -32,14 +43,17 @@ JOBS: tuple[Callable[..., Result], ...] = (
     cell_table.load_and_recommend,
     factors.train_model,
     factors.serve_model,
+    factors.serve_items,
     factors.train_and_serve,
     factors.export_reports,
     factors.import_model,
+    factors.export_model,
     factors.fold_in_users,
     factors.retrain_model,
     factors.train_implicit_model,
     factors.tune_model,
     factors.segment_users,
+    releases.release_model,
     lists.publish_matrix_lists,
     lists.publish_model_lists,
     lists.publish_titled_lists,
@@ -48,6 +62,7 @@ JOBS: tuple[Callable[..., Result], ...] = (
     updates.store_matrix,
     updates.update_matrix,
     updates.remove_from_matrix,
+    erasure.erase_accounts,
     studies.backtest_matrix,
     studies.backtest_model,
     studies.group_items,

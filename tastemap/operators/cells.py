@@ -55,6 +55,12 @@ def cells_to_records(cells: DataFrame) -> DataFrame:
     return cells.groupBy("row_key").agg(*(winner(name).alias(field) for field, name in QUALIFIERS.items()))
 
 
+def row_owners(cells: DataFrame) -> DataFrame:
+    """``row_key`` and ``user_id`` of the rows that have a user field; the id is null if the field spells none."""
+    records = cells_to_records(cells.where(F.col("qualifier") == QUALIFIERS["user_text"]))
+    return records.select("row_key", parse_id(records.user_text).alias("user_id"))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Add typed fields, null where invalid, and the ``fault`` of records that make no rating."""
     return project_ratings(records, *RECORD_FIELDS).withColumn("ts", parse_id(records.time_text))

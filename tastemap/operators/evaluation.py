@@ -54,7 +54,7 @@ def backtest_all(
     """One row per ``recommender`` on the back-test of :func:`backtest_cooccurrence`, with popularity as the yardstick.
 
     ``hit_share``, ``recall`` and ``ndcg`` are means over the ``n_users``. ``n_items_listed`` shows how much of the
-    catalogue the lists draw on. A recommender that lists nothing has no row.
+    catalogue the lists draw on. A recommender that lists nothing has a row of zeros.
     """
     known, targets, users = _split(ratings, cutoff)
     theirs = materialize_table(tallies_of(known, users).frame)
@@ -68,14 +68,16 @@ def backtest_all(
         lists = lists.unionByName(top_items(model, k, seen=theirs.frame).withColumn("recommender", F.lit(name)))
 
     sized_targets = Counted(lookup_join(targets.frame, users, ["user_id"]), targets.rows)
+    names = ratings.sparkSession.range(1).select(F.explode(F.lit(["cooccurrence", *fitted])).alias("recommender"))
     judged = lists.join(broadcast_if_small(sized_targets), ["user_id", "item_id"], "left")
+    judged, n_users = judged.unionByName(names, allowMissingColumns=True), max(1, users.rows)
     best_gains = F.lit(list(itertools.accumulate(1 / math.log2(rank + 1) for rank in range(1, k + 1))))
     best_gain = F.get(best_gains, F.expr(f"int(if(n_targets > {k}, {k}, n_targets)) - 1"))
     return judged.groupBy("recommender").agg(
         F.lit(users.rows).cast("bigint").alias("n_users"),
-        (F.expr("count(DISTINCT if(n_targets IS NULL, NULL, user_id))") / users.rows).alias("hit_share"),
-        (F.zeroifnull(F.sum(1 / F.col("n_targets"))) / users.rows).alias("recall"),
-        (F.zeroifnull(F.sum(1 / F.log2(F.col("rank") + 1) / best_gain)) / users.rows).alias("ndcg"),
+        (F.expr("count(DISTINCT if(n_targets IS NULL, NULL, user_id))") / n_users).alias("hit_share"),
+        (F.zeroifnull(F.sum(1 / F.col("n_targets"))) / n_users).alias("recall"),
+        (F.zeroifnull(F.sum(1 / F.log2(F.col("rank") + 1) / best_gain)) / n_users).alias("ndcg"),
         F.count_distinct("item_id").alias("n_items_listed"),
     )
 
@@ -139,6 +141,31 @@ def _settings_table(spark: SparkSession, grid: Sequence[als.AlsSettings]) -> Dat
     return spark.sql(f"SELECT * FROM VALUES {rows} AS settings(trial, rank, regularization)")
 
 
+def compare_models(ratings: DataFrame, models: Mapping[str, FactorModel]) -> DataFrame:
+    """One row per named ``model``: its size, the ratings it can predict, and its error on those that all models can.
+
+    The columns are ``model``, ``n_users``, ``n_items``, ``n_scored``, ``n_common``, ``rmse`` and ``live``, which marks
+    the lowest error. The first model wins ties, and wins if there is nothing to compare on.
+    """
+    judged = ratings.groupBy("user_id", "item_id", "rating").count()
+    for number, model in enumerate(models.values()):
+        missed = predict(judged, model).withColumn(f"miss{number}", F.expr("rating - prediction"))
+        judged = missed.drop("status", "prediction")
+    common = " AND ".join(f"miss{number} IS NOT NULL" for number in range(len(models)))
+    figures = [
+        f"""struct(coalesce(sum(count) FILTER (WHERE miss{number} IS NOT NULL), 0) AS n_scored,
+                   coalesce(sum(count) FILTER (WHERE {common}), 0) AS n_common,
+                   sqrt(sum(count * pow(miss{number}, 2)) FILTER (WHERE {common})
+                        / sum(count) FILTER (WHERE {common})) AS rmse)"""
+        for number in range(len(models))
+    ]
+    measured = dict(zip(models, judged.selectExpr(*figures).first()))
+    best = min(models, key=lambda name: measured[name].rmse or 0)
+    rows = [(name, own.users.count(), own.items.count(), *measured[name], name == best) for name, own in models.items()]
+    schema = "model string, n_users bigint, n_items bigint, n_scored bigint, n_common bigint, rmse double, live boolean"
+    return ratings.sparkSession.createDataFrame(rows, schema)
+
+
 def compare_recommenders(tallies: Counted, model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
     """Per user known to both recommenders: the lengths of their two lists and the items these have in common."""
     shared = for_users(model, tallies.frame)

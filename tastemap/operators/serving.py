@@ -20,6 +20,12 @@ def for_users(model: FactorModel, users: DataFrame) -> FactorModel:
     return replace(model, users=materialize(known).frame)
 
 
+def for_items(model: FactorModel, items: DataFrame) -> FactorModel:
+    """The model with only the vectors of ``items``, which may repeat or be unknown."""
+    known = model.items.join(items.select("item_id").distinct(), "item_id", "semi")
+    return replace(model, items=materialize(known).frame)
+
+
 def top_items(model: FactorModel, k: int = LIST_LENGTH, seen: DataFrame | None = None) -> DataFrame:
     """``user_id``, ``rank``, ``item_id`` and ``score`` for every user, leaving out the pairs in ``seen``."""
     return top_matches(counted(model.users), counted(model.items), model.rank, k, skip=seen)

@@ -16,12 +16,13 @@ from tastemap.operators.presentation import render_reports
 from tastemap.operators.profiles import count_by_id
 from tastemap.operators.ranking import LIST_LENGTH
 from tastemap.operators.ratings import sum_by_pair, tally
-from tastemap.operators.serving import for_users, top_items, top_users
+from tastemap.operators.serving import for_items, for_users, top_items, top_users
 from tastemap.plans.imports import read_events, read_history, read_rating_files
 from tastemap.plans.result import QUARANTINE, Result, finish
 from tastemap.runtime.files import claim_or_resume, refuse_existing, write_once
 from tastemap.runtime.scratch import materialize
 from tastemap.sources.lines import read_lines, write_lines
+from tastemap.sources.mllib import export_als_model, read_export
 from tastemap.sources.models import (
     FactorModel,
     is_saved,
@@ -50,15 +51,20 @@ def _write_reports(reports: DataFrame, path: str) -> None:
     write_lines(reports, F.col("report"), path, order=["id"])
 
 
-def _publish_lists(model: FactorModel, output: str, k: int) -> DataFrame:
-    """Store every user's list as the table ``recommendations`` and as the text ``report``."""
+def _publish_lists(model: FactorModel, output: str, k: int, kind: str = "user") -> DataFrame:
+    """Store every user's or item's list as the table ``recommendations`` and as the text ``report``."""
     spark, table = model.users.sparkSession, f"{output}/recommendations"
-    write_once(spark, table, lambda path: top_items(model, k).write.parquet(path))
+    write_once(spark, table, lambda path: (top_items if kind == "user" else top_users)(model, k).write.parquet(path))
     ranked = spark.read.parquet(table)
-    write_once(spark, f"{output}/report", lambda path: _write_reports(render_reports(ranked, "user"), path))
+    write_once(spark, f"{output}/report", lambda path: _write_reports(render_reports(ranked, kind), path))
     return ranked
 
 
+def _ids_in_files(spark: SparkSession, input_path: str, output: str, strict: bool) -> DataFrame:
+    lines = screen(parse_id_lines(read_lines(spark, input_path)), f"{output}/{QUARANTINE}", strict)
+    return materialize(count_by_id(lines)).frame
+
+
 def train_model(
     spark: SparkSession,
     input_path: str,
@@ -83,12 +89,22 @@ def serve_model(
     """List the best items of a saved model for every user in tab-separated rating files."""
     refuse_existing(spark, output)
     model = load_model(spark, model_path)
-    lines = screen(parse_id_lines(read_lines(spark, input_path)), f"{output}/{QUARANTINE}", strict)
-    ids = materialize(count_by_id(lines)).frame
+    ids = _ids_in_files(spark, input_path, output, strict)
     served = for_users(model, ids.where("kind = 'user'").selectExpr("id AS user_id"))
     return finish("serve_model", _publish_lists(served, output, k), **_profile(ids), output=output)
 
 
+def serve_items(
+    spark: SparkSession, input_path: str, model_path: str, output: str, strict: bool = False, k: int = LIST_LENGTH
+) -> Result:
+    """List the best users of a saved model for every item in tab-separated rating files."""
+    refuse_existing(spark, output)
+    model = load_model(spark, model_path)
+    ids = _ids_in_files(spark, input_path, output, strict)
+    served = for_items(model, ids.where("kind = 'item'").selectExpr("id AS item_id"))
+    return finish("serve_items", _publish_lists(served, output, k, "item"), **_profile(ids), output=output)
+
+
 def train_and_serve(
     spark: SparkSession,
     input_path: str,
@@ -143,6 +159,16 @@ def import_model(
     return finish("import_model", restored, **left_out, model=model_path, quarantine=quarantine_path)
 
 
+def export_model(spark: SparkSession, model_path: str, export_path: str, strict: bool = False) -> Result:
+    """Export a saved model so that Spark's own ``ALSModel`` loads it; the result is the vectors as loaded.
+
+    Ids beyond 32 bits are renumbered and listed beside the vectors, or refused if ``strict``.
+    """
+    renumbered = export_als_model(load_model(spark, model_path), export_path, strict)
+    counts = {f"{kind}s_renumbered": count for kind, count in renumbered.items()}
+    return finish("export_model", read_export(spark, export_path), **counts, export=export_path)
+
+
 def fold_in_users(spark: SparkSession, feed_path: str, model_path: str, new_model_path: str) -> Result:
     """Save a copy of a model that also knows the new users of a feed; the result is their vectors."""
     refuse_overwrite(spark, new_model_path)

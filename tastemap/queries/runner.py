@@ -6,11 +6,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.plans.result import Result, finish
-from tastemap.queries import cell_table, files, matrix, profiles, scores, serving, streams, structure, training
+from tastemap.queries import (
+    accounts,
+    cell_table,
+    files,
+    matrix,
+    profiles,
+    scores,
+    serving,
+    streams,
+    structure,
+    training,
+)
 from tastemap.runtime.files import refuse_existing
 from tastemap.sources.tables import write_table
 
-_TOPICS = (files, profiles, cell_table, matrix, scores, training, serving, structure, streams)
+_TOPICS = (files, profiles, cell_table, matrix, scores, training, serving, structure, streams, accounts)
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemap.operators import serving
 from tastemap.operators.evaluation import compare_recommenders, measure_exposure
 from tastemap.operators.scoring import Scorer
-from tastemap.plans.factors import export_reports, serve_model
+from tastemap.plans.factors import export_reports, serve_items, serve_model
 from tastemap.plans.lists import publish_blended_lists, publish_model_lists, publish_titled_lists
 from tastemap.queries import sql
 from tastemap.queries.inputs import history, history_tallies
@@ -27,6 +27,18 @@ SELECT * FROM lists WHERE user_id IN (SELECT user_id FROM typed_lines WHERE item
 """
 
 
+def als_serve_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the model's ten best users for every item in the rating files, and write them as a report."""
+    return serve_items(spark, table_path(data_dir, "rating_lines"), data_dir, scratch_path(spark, "served")).rows
+
+
+SERVED_AUDIENCES_SQL = f"""
+WITH {sql.MODEL}, {sql.PREDICTIONS}, {sql.TYPED_LINES}
+SELECT item_id, rank, user_id, score FROM {sql.top("predictions", "item_id", "score DESC, user_id")}
+WHERE item_id IN (SELECT item_id FROM typed_lines WHERE user_id IS NOT NULL)
+"""
+
+
 def top_items_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user of the model, list the ten items they are most likely to like."""
     return serving.top_items(load_model(spark, data_dir))

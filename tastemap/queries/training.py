@@ -5,12 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemap.operators.baseline import fit_biases
 from tastemap.operators.evaluation import backtest_all
 from tastemap.plans import factors
+from tastemap.plans.releases import release_model
 from tastemap.plans.studies import backtest_model
 from tastemap.queries import sql
 from tastemap.queries.inputs import HOLDOUT_CUTOFF, history, history_tallies
 from tastemap.runtime.scratch import scratch_path
+from tastemap.sources.models import load_model, save_model
 from tastemap.sources.tables import table_path
 
+# 2025-01-22 in epoch seconds: a release is judged on the events received from then on.
+_RELEASE_CUTOFF = 1_737_504_000
+
 
 def als_train_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the factor model to the rating files, save it, and return its vectors."""
@@ -35,6 +40,40 @@ FROM (SELECT 'user', * FROM model_users UNION ALL SELECT 'item', * FROM model_it
 """
 
 
+def als_export_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the model for Spark's own recommender, and return the vectors that it loads, under both their ids."""
+    return factors.export_model(spark, data_dir, scratch_path(spark, "export")).rows
+
+
+def als_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release a model: retrain, compare with the saved one on the feed's last week, and serve the better one."""
+    save_model(load_model(spark, data_dir), folder := scratch_path(spark, "model"))
+    ratings, feed = table_path(data_dir, "ratings"), table_path(data_dir, "rating_feed")
+    return release_model(spark, ratings, feed, _RELEASE_CUTOFF, folder).rows
+
+
+# The comparison, with a candidate that always predicts the training mean; the real one must do better.
+RELEASE_YARDSTICKS_SQL = f"""
+WITH {sql.USED}, {sql.EVENTS}, {sql.MODEL}, training AS (
+    SELECT user_id, item_id, rating FROM used
+    UNION ALL SELECT user_id, item_id, rating FROM feed WHERE epoch(received_at) < {_RELEASE_CUTOFF}
+), misses AS (
+    SELECT rating - {sql.dot("u", "i")} AS saved,
+           CASE WHEN user_id IN (SELECT user_id FROM training) AND item_id IN (SELECT item_id FROM training)
+                THEN rating - (SELECT avg(rating) FROM training) END AS candidate
+    FROM feed LEFT JOIN model_users u USING (user_id) LEFT JOIN model_items i USING (item_id)
+    WHERE epoch(received_at) >= {_RELEASE_CUTOFF}
+)
+SELECT 'saved', (SELECT count(*) FROM model_users), (SELECT count(*) FROM model_items), count(saved),
+       count(saved + candidate), sqrt(avg(saved * saved) FILTER (candidate NOT NULL))
+FROM misses
+UNION ALL
+SELECT 'candidate', (SELECT count(DISTINCT user_id) FROM training), (SELECT count(DISTINCT item_id) FROM training),
+       count(candidate), count(saved + candidate), sqrt(avg(candidate * candidate) FILTER (saved NOT NULL))
+FROM misses
+"""
+
+
 def als_fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the feed's unknown users a vector without retraining, and save the model with them added."""
     feed = table_path(data_dir, "rating_feed")

@@ -30,6 +30,10 @@ def test_training_and_serving_from_the_command_line(spark, tmp_path, capsys):
     heading, entry = lines_in(tmp_path / "out" / "report")
     assert heading == "Recommended items for user 2:" and entry.startswith("\titem 10, score ")
 
+    assert run(capsys, "serve-items", asking, tmp_path / "model", tmp_path / "by-item", "--k", 1)["n_items"] == 1
+    heading, entry = lines_in(tmp_path / "by-item" / "report")
+    assert heading == "Recommended users for item 10:" and entry.startswith("\tuser 1, score ")
+
 
 def test_a_query_runs_by_name_and_a_refusal_is_one_line(spark, odd_dir, tmp_path, capsys):
     run(capsys, "run-query", "row_count", odd_dir, tmp_path / "out")

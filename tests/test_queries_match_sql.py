@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tastemap.queries import cell_table, files, matrix, profiles, scores, serving, streams, training
+from tastemap.queries import accounts, cell_table, files, matrix, profiles, scores, serving, streams, training
 from tests.support import TIGHT_LIMITS, assert_same_table, run_sql
 
 STATEMENTS = {
@@ -30,6 +30,7 @@ STATEMENTS = {
     cell_table.load_verify_recommend: cell_table.UPLOAD_SCORES_SQL,
     training.als_save_and_load: training.MODEL_VECTORS_SQL,
     serving.als_serve_saved_model: serving.SERVED_LISTS_SQL,
+    serving.als_serve_items: serving.SERVED_AUDIENCES_SQL,
     serving.top_items_per_user: serving.TOP_ITEMS_SQL,
     serving.top_users_per_item: serving.TOP_USERS_SQL,
     serving.top_unseen_by_factors: serving.TOP_UNSEEN_PREDICTIONS_SQL,
@@ -40,6 +41,7 @@ STATEMENTS = {
     serving.catalog_exposure: serving.ITEM_EXPOSURE_SQL,
     serving.recommender_overlap: serving.LIST_OVERLAP_SQL,
     serving.rerank_candidates_by_factors: serving.RERANKED_LISTS_SQL,
+    accounts.erase_accounts: accounts.ERASED_COUNTS_SQL,
     files.scan_ratings_tsv: files.TYPED_RATINGS_SQL,
     files.check_rating_files: files.FILE_FAULTS_SQL,
     files.last_value_lookup: files.LAST_TITLES_SQL,
