@@ -16,7 +16,7 @@ from tastemap.runtime.files import claim_or_resume, refuse_existing, write_once
 from tastemap.runtime.limits import ROWS_PER_TASK, limit
 from tastemap.runtime.scratch import Counted, counted, materialize
 from tastemap.sources import stages
-from tastemap.sources.lines import read_folders, write_long_lines
+from tastemap.sources.lines import read_folders, read_lines, write_long_lines
 from tastemap.sources.quarantine import screen, screen_and_store
 from tastemap.sources.records import parse_rating_lines
 from tastemap.sources.tables import write_table

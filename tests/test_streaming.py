@@ -28,6 +28,7 @@ from tests.support import (
     random_ratings,
     rows_of,
     run_sql,
+    settings,
     vectors_of,
     write_parquet,
     write_text,
