@@ -24,6 +24,7 @@ from tastemap.plans import (
 )
 from tastemap.plans.result import Result
 from tastemap.queries.runner import run_query
+from tastemap.runtime.scratch import releasing_tables
 from tastemap.sources.quarantine import BadInputError
 
 JOBS: tuple[Callable[..., Result], ...] = (
@@ -131,7 +132,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         .getOrCreate()
     )
     try:
-        result = options.job(spark, *(_value(options, parameter) for parameter in _parameters(options.job)))
+        with releasing_tables():
+            result = options.job(spark, *(_value(options, parameter) for parameter in _parameters(options.job)))
     except (AnalysisException, BadInputError, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {str(error).splitlines()[0]}\n")
     print(json.dumps(result.report))

@@ -14,7 +14,7 @@ from tastemap.plans.imports import read_history
 from tastemap.plans.result import QUARANTINE, Result, finish
 from tastemap.runtime.files import claim_or_resume, refuse_existing, write_once
 from tastemap.runtime.limits import ROWS_PER_TASK, limit
-from tastemap.runtime.scratch import Counted, counted, materialize
+from tastemap.runtime.scratch import Counted, counted, materialize, releasing_tables
 from tastemap.sources import stages
 from tastemap.sources.lines import read_folders, read_lines, write_long_lines
 from tastemap.sources.quarantine import screen, screen_and_store
@@ -56,8 +56,9 @@ def store_scores(tallies: Counted, matrix: Counted, output: str) -> DataFrame:
 
 def recommend(parsed: DataFrame, output: str, strict: bool = False, ordered: bool = False) -> DataFrame:
     """Write the quarantine and all four stages for parsed rows, which are evaluated once; return the scores."""
-    ratings = screen_and_store(parsed, RATING_COLUMNS, f"{output}/{QUARANTINE}", strict)
-    return store_scores(*write_stages(ratings, output, ordered), output)
+    with releasing_tables():
+        ratings = screen_and_store(parsed, RATING_COLUMNS, f"{output}/{QUARANTINE}", strict)
+        return store_scores(*write_stages(ratings, output, ordered), output)
 
 
 def recommend_from_files(

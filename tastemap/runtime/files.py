@@ -1,4 +1,4 @@
-"""Folder bookkeeping on whichever file system a path names. Nothing here deletes anything."""
+"""Folder bookkeeping on whichever file system a path names."""
 
 import json
 import uuid
@@ -84,6 +84,14 @@ def claim_or_resume(spark: SparkSession, folder: str, run: Mapping[str, Any]) ->
     write_json(spark, run_file, run)
 
 
+def make_temporary(spark: SparkSession, parent: str, label: str) -> tuple[str, Callable[[], object]]:
+    """Make a folder of a new name inside ``parent``. Returns it, and the only way in which anything is deleted."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    system, target = _locate(spark, folder)
+    system.mkdirs(target)
+    return folder, lambda: system.delete(target, True)
+
+
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> None:
     """Have ``write`` make ``folder``, unless an earlier attempt finished it.
 

@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tastemap.runtime.files import make_temporary
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 @dataclass(frozen=True)
 class Counted:
@@ -44,9 +50,21 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _own_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/tastemap-{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder. Each application has a subfolder, which can expire as a whole."""
-    return f"{_shared_folder(spark).rstrip('/')}/tastemap-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def releasing_tables() -> Iterator[None]:
+    """On leaving, delete the tables that :func:`materialize_table` made inside. Store all results before that."""
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
 
 
 def counted(frame: DataFrame) -> Counted:
@@ -76,8 +94,10 @@ def materialize_table(frame: DataFrame, **totals: Column) -> Counted:
     on every turn until planning itself stalls.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "step")
+    path, delete = make_temporary(spark, _own_folder(spark), "step")
+    if (releases := _releases.get()) is not None:
+        releases.callback(delete)
     observed, observation = _observed(frame, totals)
-    observed.write.parquet(path)
+    observed.write.parquet(path, mode="append")
     measured = observation.get
     return Counted(spark.read.schema(frame.schema).parquet(path), measured["rows"], measured)

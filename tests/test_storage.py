@@ -10,8 +10,9 @@ from tastemap.operators.cells import trace_row_keys
 from tastemap.operators.profiles import check_files
 from tastemap.operators.ranking import number_lines
 from tastemap.plans.imports import import_ratings, import_titles
+from tastemap.runtime.files import exists
 from tastemap.runtime.limits import ROWS_PER_TASK
-from tastemap.runtime.scratch import CHECKPOINT_DIR, materialize, scratch_path
+from tastemap.runtime.scratch import CHECKPOINT_DIR, materialize, materialize_table, releasing_tables, scratch_path
 from tastemap.sources.buckets import keys_of
 from tastemap.sources.lines import archive_schema, read_folders, read_lines
 from tastemap.sources.quarantine import BadInputError
@@ -99,6 +100,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert (stored.rows, stored.totals["total"]) == (5, 10)
 
 
+def test_only_the_tables_made_inside_a_scope_are_released(spark):
+    before = materialize_table(spark.range(3))
+    with releasing_tables():
+        paths = materialize_table(before.frame).frame.inputFiles()
+        assert paths and all(exists(spark, path) for path in paths)
+    assert not any(exists(spark, path) for path in paths)
+    assert before.frame.count() == materialize_table(before.frame).frame.count() == 3
+
+
 def test_a_failed_replacement_leaves_the_old_table_and_can_be_repeated(spark, tmp_path):
     path = str(tmp_path / "table")
     with pytest.raises(FileNotFoundError):
