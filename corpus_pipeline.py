@@ -5,13 +5,15 @@ before it kept. All but the last return the columns of ``docs``. No stage fails
 repeated rows, further columns or an empty table; the operators' docstrings give the details.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm import bpe, decontamination, language, near_dedup, substring_dedup
 from tastemap.llm.tables import read_corpus_table
-from tastemap.runtime.scratch import scratch_path
-from tastemap.sources.tables import write_table
+from tastemap.runtime.files import claim_or_resume, write_once
+from tastemap.runtime.scratch import releasing_tables, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +56,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is stored in the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, writing each result as Parquet and reading it again.
+
+    Results go to ``output/<stage>``, by default in the shared scratch folder. Run again with the same ``output``
+    after a stop, the pipeline keeps the stages that it had finished.
+    """
+    output = output or scratch_path(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
+    claim_or_resume(spark, output, {"job": "corpus_pipeline", "corpus": sf_dir})
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), scratch_path(spark, name))
+        with releasing_tables():
+            write_once(spark, f"{output}/{name}", lambda path: stage(spark, docs, sf_dir).write.parquet(path))
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, or that of a stopped run")
+    options = parser.parse_args()
+    encoded = run(SparkSession.builder.getOrCreate(), options.corpus, options.output)
+    print(encoded.selectExpr("to_json(struct(count(*) AS n_documents, sum(n_tokens) AS n_tokens))").first()[0])
