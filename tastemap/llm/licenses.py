@@ -4,10 +4,10 @@ A licence may be a whole file or one line of it, so a text is compared as a whol
 sentence. Case, punctuation, comment signs and the spelling of "licence" do not count.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemap.llm.license_templates import default_templates
@@ -32,7 +32,7 @@ def find_licenses(
     min_dice -= _TOLERANCE
     # Sets reach the coefficient only if the smaller one, and the part they share, has this share of the larger.
     share = min_dice / (2 - min_dice)
-    known = _template_bigrams(docs, default_templates() if templates is None else templates)
+    known = _template_bigrams(docs.sparkSession, default_templates() if templates is None else templates)
 
     suspects = docs.select("doc_id", F.col("text").cast("string")).where(_holds_any(_telltale_bigrams(known, share)))
     passages = suspects.select("doc_id", F.explode(_passages(F.col("text"))).alias("passage"))
@@ -82,13 +82,13 @@ def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), *(F.split(text, separator) for separator in separators)))
 
 
-def _template_bigrams(docs: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """``template``, ``license``, ``n_bigrams`` and each distinct ``bigram`` with its number of ``letters``."""
     if sum(len(text) for _, text in templates) > _MAX_TEMPLATE_CHARS:
         raise ValueError(f"Templates may have {_MAX_TEMPLATE_CHARS} characters in all.")
-    rows = [{"template": number, "license": key, "text": text} for number, (key, text) in enumerate(templates)]
-    schema = pa.schema({"template": pa.int32(), "license": pa.string(), "text": pa.string()})
-    listed = docs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
+    pairs = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+    numbered = spark.range(1, numPartitions=1).select(F.posexplode(pairs).alias("template", "pair"))
+    listed = numbered.selectExpr("template", "pair[0] AS license", "pair[1] AS text")
 
     def describe(one: Column, other: Column) -> Column:
         return F.struct(F.xxhash64(one, other).alias("bigram"), (F.length(one) + F.length(other)).alias("letters"))
@@ -102,7 +102,7 @@ def _telltale_bigrams(known: DataFrame, share: float) -> list[int]:
     place = F.row_number().over(Window.partitionBy("template").orderBy(F.desc("letters"), "bigram"))
     spare = F.col("n_bigrams") - F.ceil(share * F.col("n_bigrams"))
     telltale = known.withColumn("place", place).where(F.col("place") <= spare + 1)
-    return telltale.select("bigram").distinct().toArrow()["bigram"].to_pylist()
+    return telltale.agg(F.collect_set("bigram")).first()[0]
 
 
 def _holds_any(bigrams: list[int]) -> Column:

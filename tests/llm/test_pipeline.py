@@ -1,5 +1,7 @@
+import pytest
+
 import corpus_pipeline
-from tastemap.llm import bpe
+from tastemap.llm import bpe, language
 from tastemap.llm.tables import SCHEMAS
 from tests.llm.support import CLASHING_NAMES, prose
 from tests.support import rows_of, write_parquet
@@ -48,7 +50,12 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(encoded.select("doc_id", "decoded", "round_trip")) == [(*row, True) for row in texts.items()]
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
-    result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))
+def test_an_empty_corpus_runs_through_and_a_stopped_run_keeps_its_finished_stages(spark, tmp_path, monkeypatch):
+    folder, output = write_corpus(tmp_path, [], []), str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(bpe, "round_trip", None)
+        corpus_pipeline.run(spark, folder, output)
+    monkeypatch.setattr(language, "fit", None)
+    result = corpus_pipeline.run(spark, folder, output)
     assert result.columns == ["doc_id", "ids", "n_tokens", "round_trip"]
     assert result.collect() == []
