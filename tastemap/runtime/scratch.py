@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.runtime.files import make_temporary
+from tastemap.runtime.settings import preferring
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Once a table is stored, the shuffles that made it are dead. Spark would keep their files until its next collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
@@ -98,6 +102,7 @@ def materialize_table(frame: DataFrame, **totals: Column) -> Counted:
     if (releases := _releases.get()) is not None:
         releases.callback(delete)
     observed, observation = _observed(frame, totals)
-    observed.write.parquet(path, mode="append")
+    with preferring(spark, _DROP_SHUFFLE_FILES):
+        observed.write.parquet(path, mode="append")
     measured = observation.get
     return Counted(spark.read.schema(frame.schema).parquet(path), measured["rows"], measured)

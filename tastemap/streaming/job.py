@@ -1,13 +1,12 @@
 """What all streaming jobs share: a folder, a checkpoint and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemap.runtime.scratch import Counted, materialize
+from tastemap.runtime.settings import preferring
 from tastemap.sources.versions import BatchTable, Transform
 
 # No event is ever too late, so state never expires and belongs on disk rather than on the heap.
@@ -19,19 +18,6 @@ _STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session leaves open. A query copies its settings when it starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder; start it on the same folder to resume.
 
@@ -67,5 +53,5 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").trigger(**trigger)
         writer = writer.foreachBatch(lambda batch, batch_id: self.process(materialize(batch), batch_id))
-        with _state_on_disk(self.spark):
+        with preferring(self.spark, _STATE_DEFAULTS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
