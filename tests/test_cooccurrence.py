@@ -105,7 +105,7 @@ def test_a_dominant_user_gets_one_line_from_which_the_run_can_be_resumed(spark,
     with settings(spark, {ROWS_PER_TASK: 500, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
         scores = rows_of(recommend_from_files(spark, rating_file(tmp_path / "in", ratings), str(tmp_path / "run")).rows)
     lines = [
-        f"{user}\t{','.join(f'{item}:{rating}' for item, rating in sorted(rated))}"
+        f"{user}\t" + ",".join(f"{item}:{rating}" for item, rating in sorted(rated))
         for user, rated in brute_force.histories(ratings).items()
     ]
     assert sorted(lines_in(tmp_path / "run" / "output1")) == sorted(lines)
