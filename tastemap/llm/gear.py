@@ -20,9 +20,6 @@ _WINDOW = 96
 # The digest of a short chunk takes in the bytes after it, so that a few common words are no match.
 _MIN_DIGESTED = 32
 
-# A shorter pattern that repeats, such as a row of dashes, is not cut at every turn.
-_MIN_PERIOD = 8
-
 # Copies of a passage this long have a chunk in common, whatever stands around them.
 SURE_BYTES = _MEMORY + 2 * _WINDOW
 
@@ -38,7 +35,7 @@ def gear_hashes(data: bytes) -> np.ndarray:
 
 
 def chunk_starts(data: bytes) -> np.ndarray:
-    """Where the chunks of ``data`` begin, from 0."""
+    """Where the chunks of ``data`` begin, from 0. A row of equal bytes is not cut at every one."""
     if len(data) < _WINDOW:
         return np.zeros(1, np.int64)
     hashes = gear_hashes(data)
@@ -46,16 +43,17 @@ def chunk_starts(data: bytes) -> np.ndarray:
     minima = np.concatenate([padding, _over_windows(np.minimum, hashes), padding])
     cuts = np.flatnonzero(_over_windows(np.maximum, minima)[1:] == hashes[1:]) + 1
     stands = np.ones(len(cuts), dtype=bool)
-    stands[1:] = (cuts[1:] - cuts[:-1] >= _MIN_PERIOD) | (hashes[cuts[1:]] != hashes[cuts[:-1]])
+    stands[1:] = (cuts[1:] - cuts[:-1] > 1) | (hashes[cuts[1:]] != hashes[cuts[:-1]])
     return np.concatenate([[0], cuts[stands]])
 
 
-def digest_chunks(data: bytes) -> tuple[np.ndarray, np.ndarray, list[int]]:
+def digest_chunks(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start and end of the bytes under each chunk's digest, and the digests."""
     starts = chunk_starts(data)
     ends = np.maximum(np.append(starts[1:], len(data)), starts + _MIN_DIGESTED)
     starts, ends = starts[ends <= len(data)], ends[ends <= len(data)]
-    return starts, ends, [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    chunks = map(data.__getitem__, map(slice, starts.data, ends.data))
+    return starts, ends, np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(starts)).view(np.int64)
 
 
 def _over_windows(choose: np.ufunc, values: np.ndarray) -> np.ndarray:

@@ -12,14 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.llm.gear import SURE_BYTES, digest_chunks
-from tastemap.llm.tables import identified_texts
+from tastemap.llm.tables import identified_texts, with_ids
 from tastemap.llm.tasks import add_columns, in_slabs, unused_name
-from tastemap.operators.joins import broadcast_if_small
-from tastemap.runtime.scratch import materialize_table
+from tastemap.runtime.scratch import materialize, materialize_table, releasing_tables
 
 # A repeat of this size goes whatever its number of words, for scripts that are written without spaces.
 _LONG_BYTES = 1000
@@ -40,7 +39,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Earlier means in a smaller ``doc_id`` or further up in the same text, so the first copy stays. Adds
     ``removed_spans`` (``start`` from 0 and ``length``, in characters of the old text) and ``removed_chars``. A passage
-    is sure to be found from 224 bytes on, unless it is one pattern of under 8 bytes repeated; shorter ones mostly are.
+    is sure to be found from 224 bytes on, and shorter ones mostly are. Adjoining repeats count as one stretch.
 
     Null and empty texts stay as they are, and texts of any length are searched whole. Identical rows are one
     document and get the same result. Rows without a ``doc_id`` take no part and stay whole. An empty table stays
@@ -48,7 +47,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     texts = identified_texts(docs).select("doc_id", F.col("text").cast("binary")).where("text IS NOT NULL")
     found = unused_name(docs)
-    anchors = _fetch_originals(_repeated_runs(texts), texts)
+    with releasing_tables():
+        runs = materialize(_runs(_repeated_chunks(texts))).frame
+    anchors = _fetch_originals(runs, texts)
 
     def trim(old: pa.Array, anchor_lists: pa.Array) -> list[pa.Array]:
         new, spans = [], [[] for _ in range(len(old))]
@@ -74,53 +75,71 @@ def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per chunk. ``back`` is the distance to the first chunk of the same text with its digest."""
+    """The chunks of all texts. ``back`` is the distance to the previous one with its digest in the same text, or 0.
+
+    Neighbours that repeat from equally far back, as where one word or line goes on and on, become one row.
+    """
     for slab in in_slabs(batches):
-        starts, ends, digests = zip(*map(digest_chunks, slab["text"].to_pylist()))
-        owners = np.repeat(np.arange(len(slab)), list(map(len, digests)))
-        starts, ends = np.concatenate(starts).astype(np.int32), np.concatenate(ends).astype(np.int32)
-        digests = np.array([digest for own in digests for digest in own], np.uint64).view(np.int64)
-        _, first, same = np.unique(digests ^ owners, return_index=True, return_inverse=True)
-        columns = [digests, slab["doc_id"].take(owners), starts, ends - starts, starts - starts[first[same]]]
+        by_text = list(zip(*map(digest_chunks, slab["text"].to_pylist())))
+        starts, ends, digests = map(np.concatenate, by_text)
+        owners = np.repeat(np.arange(len(slab)), list(map(len, by_text[0])))
+        order, back = np.argsort(digests, kind="stable"), np.zeros_like(starts)
+        back[order[1:]] = np.diff(starts[order]) * ((np.diff(digests[order]) == 0) & (np.diff(owners[order]) == 0))
+        is_border = np.ones(len(back) + 1, dtype=bool)
+        is_border[1:-1] = (back[1:] == 0) | (back[1:] != back[:-1])
+        first, last = is_border[:-1], is_border[1:]
+        places = np.array([starts[first], ends[last] - starts[first], back[first]], np.int32)
+        columns = [digests[first], slab["doc_id"].take(owners[first]), *places]
         yield pa.record_batch(columns, names=["digest", "doc_id", "start", "size", "back"])
 
 
-def _repeated_runs(texts: DataFrame) -> DataFrame:
-    """Unbroken runs of chunks whose first occurrences lie, ``shift`` bytes further on, in the text ``source_id``.
+def _repeated_chunks(texts: DataFrame) -> DataFrame:
+    """The chunks that also occur, ``shift`` bytes further on, at an earlier place in the text ``source_id``.
 
-    A digest's first occurrence is an aggregate, which tasks reduce before the shuffle. It is stored before the
-    join, so that adaptive execution is free to split the join's hot digests.
+    A digest's first text is an aggregate, which tasks reduce before the shuffle. It is stored before the join, so
+    that adaptive execution is free to split the join's hot digests.
     """
     chunks = materialize_table(texts.mapInArrow(_chunk, "digest bigint, doc_id bigint, start int, size int, back int"))
-    firsts = chunks.frame.groupBy("digest").agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by(F.col("start") - F.col("back"), "doc_id").alias("source_start"),
-        F.count("*").alias("copies"),
+    first_in_text = chunks.frame.where("back = 0")
+    origins = first_in_text.groupBy("digest").agg(
+        F.min("doc_id").alias("source_id"), F.min_by("start", "doc_id").alias("source_start"), F.count("*").alias("n")
     )
-    repeated = materialize_table(firsts.where("copies > 1").drop("copies")).frame
-    later = chunks.frame.join(repeated, "digest").where("doc_id > source_id OR start > source_start")
-    matches = later.selectExpr("doc_id", "source_id", "source_start - start AS shift", "start", "start + size AS end")
+    shared = materialize_table(origins.where("n > 1").drop("n")).frame
+    span = "start", "start + size AS end"
+    across = first_in_text.join(shared, "digest").where("doc_id > source_id")
+    within = chunks.frame.where("back > 0").selectExpr("doc_id", "doc_id AS source_id", "-back AS shift", *span)
+    return across.selectExpr("doc_id", "source_id", "source_start - start AS shift", *span).union(within)
+
 
+def _runs(repeated: DataFrame) -> DataFrame:
+    """Unbroken runs of chunks with one source and shift, and the room that each has to grow at either end."""
     diagonal = ["doc_id", "source_id", "shift"]
-    along = Window.partitionBy(*diagonal).orderBy("start")
-    after_gap = matches.withColumn("after_gap", F.col("start") > F.lag("end").over(along))
-    numbered = after_gap.withColumn("run", F.count_if("after_gap").over(along))
-    return numbered.groupBy(*diagonal, "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+    along, in_text = Window.partitionBy(*diagonal).orderBy("start"), Window.partitionBy("doc_id").orderBy("start")
+    marked = repeated.repartition("doc_id").withColumn("after_gap", F.col("start") > F.lag("end").over(along))
+    numbered = marked.withColumn("run", F.count_if("after_gap").over(along))
+    runs = numbered.groupBy(*diagonal, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+    def room(gap: Column) -> Column:
+        return F.greatest(F.least(gap, F.lit(SURE_BYTES)), F.lit(0))
+
+    # A run may grow past its neighbour but not past the next, which keeps a text's anchors in proportion to it.
+    before, after = F.col("start") - F.lag("end", 2).over(in_text), F.lead("start", 2).over(in_text) - F.col("end")
+    return runs.withColumns({"room_before": room(before), "room_after": room(after)}).drop("run")
 
 
 def _fetch_originals(runs: DataFrame, texts: DataFrame) -> DataFrame:
     """``doc_id`` and one ``anchor`` for each run. Its size does not depend on the run's or the source's."""
-    with_source = texts.toDF("source_id", "source").join(broadcast_if_small(materialize_table(runs)), "source_id")
+    sources = with_ids(texts, materialize_table(runs.selectExpr("source_id AS doc_id").distinct()))
     source, start, size = F.col("source"), F.col("start") + F.col("shift"), F.col("end") - F.col("start")
-    lead = F.least(start, F.lit(SURE_BYTES))
+    lead = F.least(start, "room_before")
     anchor = F.struct(
         "start",
         "end",
         F.xxhash64(source.substr(start + 1, size)).alias("digest"),
         source.substr(start - lead + 1, lead).alias("before"),
-        source.substr(start + size + 1, F.lit(SURE_BYTES)).alias("after"),
+        source.substr(start + size + 1, F.col("room_after")).alias("after"),
     )
-    return with_source.select("doc_id", anchor.alias("anchor"))
+    return sources.toDF("source_id", "source").join(runs, "source_id").select("doc_id", anchor.alias("anchor"))
 
 
 def _long_repeats(data: bytes, anchors: list[dict], min_words: int) -> Iterator[tuple[int, int]]:

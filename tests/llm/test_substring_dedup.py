@@ -60,13 +60,14 @@ def test_odd_rows(spark):
     line = f"{prose(5, 12)}\n"
     kept = [*enumerate(ODD_TEXTS), (20, long_text), (21, unspaced), *[(22, prose(6, 90))] * 2, (None, long_text)]
     changed = [(30, f"{long_text[:600_000]} new {long_text[600_000:]}"), (31, f"旦{unspaced}旦"), (32, line * 500)]
-    docs = with_clashing_columns(documents(spark, [*kept, *changed, (33, prose(6, 90)), (33, prose(7, 90))]))
+    changed += [(33, prose(6, 90)), (33, prose(7, 90)), (34, "la " * 100_000)]
+    docs = with_clashing_columns(documents(spark, kept + changed))
     trimmed = drop_repeats(docs)
     result = trimmed.collect()
     assert trimmed.dtypes == docs.dtypes and all(set(row[2:]) == {"extra"} for row in result)
     texts = {row.doc_id: row.text for row in result}
-    assert len(result) == len(kept) + 4 and all(texts[doc_id] == text for doc_id, text in kept)
-    assert [texts[doc_id].strip() for doc_id in range(30, 34)] == ["new", "旦旦", line.strip(), prose(7, 90)]
+    assert len(result) == len(kept) + 5 and all(texts[doc_id] == text for doc_id, text in kept)
+    assert [texts[doc_id].strip() for doc_id in range(30, 35)] == ["new", "旦旦", line.strip(), prose(7, 90), "la"]
 
 
 def test_an_empty_table_stays_empty(spark):
