@@ -7,10 +7,10 @@ its hash, so one list of hash bits serves for every folder.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.runtime.files import exists, read_json, write_json
+from tastemap.runtime.files import read_json, write_json
 from tastemap.runtime.limits import ROWS_PER_TASK, limit
 from tastemap.runtime.scratch import Counted, materialize
 
@@ -41,14 +41,16 @@ def keys_of(rows: DataFrame, key: str) -> Keys:
 def write_bucketed(rows: Counted, key: str, folder: str) -> None:
     """Write a new folder. The count of ``rows`` may be a generous bound."""
     wanted = max(1, math.ceil(rows.rows * _BUCKETS_PER_TASK / limit(rows.spark, ROWS_PER_TASK)))
-    count = min(_MAX_BUCKETS, 1 << (wanted - 1).bit_length())
-    write_json(rows.spark, f"{folder}/{_LAYOUT_FILE}", {"rows": rows.rows, "buckets": count})
+    count, empty = min(_MAX_BUCKETS, 1 << (wanted - 1).bit_length()), set()
     if count == 1:
         rows.frame.write.parquet(f"{folder}/rows")
-        return
-    dealt = rows.frame.withColumn("_bucket", _bucket(key, count))
-    by_task = dealt.repartitionById(math.ceil(count / _BUCKETS_PER_TASK), "_bucket")
-    by_task.sortWithinPartitions("_bucket", key).write.partitionBy("_bucket").parquet(f"{folder}/rows")
+    else:
+        dealt, seen = rows.frame.withColumn("_bucket", _bucket(key, count)), Observation()
+        by_task = dealt.repartitionById(math.ceil(count / _BUCKETS_PER_TASK), "_bucket")
+        observed = by_task.observe(seen, F.collect_set("_bucket").alias("buckets"))
+        observed.sortWithinPartitions("_bucket", key).write.partitionBy("_bucket").parquet(f"{folder}/rows")
+        empty = set(range(count)) - set(seen.get["buckets"])
+    write_json(rows.spark, f"{folder}/{_LAYOUT_FILE}", {"rows": rows.rows, "buckets": count, "empty": sorted(empty)})
 
 
 def stored_rows(spark: SparkSession, folder: str) -> int:
@@ -57,10 +59,10 @@ def stored_rows(spark: SparkSession, folder: str) -> int:
 
 
 def bucket_paths(spark: SparkSession, folder: str, keys: Keys | None = None) -> list[str]:
-    """The paths below which a folder's rows with ``keys``, or all its rows, lie."""
-    count = read_json(spark, f"{folder}/{_LAYOUT_FILE}")["buckets"] if keys else 1
-    touched = {slot % count for slot in keys.slots} if keys else {0}
-    if len(touched) == count:
-        return [f"{folder}/rows"]
-    paths = (f"{folder}/rows/_bucket={bucket}" for bucket in sorted(touched))
-    return [path for path in paths if exists(spark, path)]
+    """The paths below which a folder's rows with ``keys``, or all its rows, lie. No folder is listed for this."""
+    if keys is not None:
+        layout = read_json(spark, f"{folder}/{_LAYOUT_FILE}")
+        touched = {slot % layout["buckets"] for slot in keys.slots}
+        if len(touched) < layout["buckets"]:
+            return [f"{folder}/rows/_bucket={bucket}" for bucket in sorted(touched - set(layout["empty"]))]
+    return [f"{folder}/rows"]
