@@ -45,9 +45,9 @@ def write_bucketed(rows: Counted, key: str, folder: str) -> None:
     if count == 1:
         rows.frame.write.parquet(f"{folder}/rows")
     else:
-        dealt, seen = rows.frame.withColumn("_bucket", _bucket(key, count)), Observation()
-        by_task = dealt.repartitionById(math.ceil(count / _BUCKETS_PER_TASK), "_bucket")
-        observed = by_task.observe(seen, F.collect_set("_bucket").alias("buckets"))
+        # Rebalancing lets several tasks write the bucket of a hot key.
+        dealt = rows.frame.withColumn("_bucket", _bucket(key, count)).hint("rebalance", "_bucket")
+        observed = dealt.observe(seen := Observation(), F.collect_set("_bucket").alias("buckets"))
         observed.sortWithinPartitions("_bucket", key).write.partitionBy("_bucket").parquet(f"{folder}/rows")
         empty = set(range(count)) - set(seen.get["buckets"])
     write_json(rows.spark, f"{folder}/{_LAYOUT_FILE}", {"rows": rows.rows, "buckets": count, "empty": sorted(empty)})
