@@ -82,9 +82,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Of rows that share the kept id, the one with the first text stays. Rows without an id all stay.
     """
-    judged = near_duplicates(docs, shingle_words, percent).groupBy("doc_id")
-    verdicts = judged.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
-    special = materialize_table(verdicts.where("NOT kept OR n > 1"), repeated=F.count_if("kept"))
+    by_id = near_duplicates(docs, shingle_words, percent).groupBy("doc_id")
+    judged = by_id.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n"))
+    special = materialize_table(judged.where("NOT kept OR n > 1"), repeated=F.count_if("kept"))
     single = without_ids(docs, special)
     if not special.totals["repeated"]:
         return single

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemap.operators.joins import broadcast_if_small
 from tastemap.runtime.scratch import Counted
@@ -9,7 +10,7 @@ from tastemap.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
@@ -20,8 +21,10 @@ _ID_BYTES = 128
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the tables above, with any further columns that it has."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one of the tables above. Its standard columns get their types, and any further ones stay."""
+    table = spark.read.parquet(table_path(folder, name))
+    standard = (field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in table.columns)
+    return table.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in standard})
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

@@ -63,22 +63,26 @@ def write_pages(
 
     # Only digests are shuffled, and a payload's copies are reduced to one inside each task.
     alike = captures.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1")
-    last = alike.agg(F.max(F.struct("page_id", "record_id")).alias("last"), F.count("*").alias("copies"))
-    originals = materialize_table(last.where("copies > 1").selectExpr("sha1", "last.record_id AS original"))
-    linked = captures.join(broadcast_if_small(originals, _ORIGINAL_BYTES), "sha1", "left")
+    last = alike.agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("copies"))
+    url_bytes = F.expr("coalesce(avg(octet_length(original.url)), 0)")
+    originals = materialize_table(last.where("copies > 1").drop("copies"), url_bytes=url_bytes)
+    row_bytes = _ORIGINAL_BYTES + 2 * originals.totals["url_bytes"]
+    linked = captures.join(broadcast_if_small(originals, row_bytes), "sha1", "left")
 
-    revisits = F.col("original") != F.col("record_id")
+    revisits = F.col("original.record_id") != F.col("record_id")
     head = F.concat(F.lit(_HTTP_HEAD), F.length("payload").cast("string"), F.lit("\r\n\r\n")).cast("binary")
-    date = (captured_at or datetime.now()).astimezone(timezone.utc)
+    date = F.lit(f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}")
     records = linked.select(
         F.when(revisits, "revisit").otherwise("response").alias("record_type"),
         "record_id",
-        F.lit(f"{date:%Y-%m-%dT%H:%M:%SZ}").alias("date"),
+        date.alias("date"),
         "url",
         "page_id",
         F.concat(F.lit("sha1:"), base32(F.col("sha1"))).alias("payload_digest"),
         F.when(revisits, _REVISIT_PROFILE).alias("profile"),
-        F.when(revisits, F.col("original")).alias("refers_to"),
+        F.when(revisits, F.col("original.record_id")).alias("refers_to"),
+        F.when(revisits, F.col("original.url")).alias("refers_to_url"),
+        F.when(revisits, date).alias("refers_to_date"),
         F.lit("application/http; msgtype=response").alias("content_type"),
         F.when(revisits, head).otherwise(F.concat(head, "payload")).alias("block"),
     )

@@ -9,12 +9,12 @@ import numpy as np
 import pytest
 
 from tastemap.llm import bpe, queries
-from tastemap.llm.tables import read_corpus_table
+from tastemap.llm.tables import SCHEMAS, read_corpus_table
 from tastemap.llm.vocabulary import read_ranks, tokenizer_file
 from tests.llm.test_bpe import plain_encoder
 from tests.llm.test_substring_dedup import unrepeated_words
 from tests.llm.test_token_files import expected_documents
-from tests.support import assert_same_table, rows_of, run_sql, sql_rows
+from tests.support import assert_same_table, rows_of, run_sql, sql_rows, write_parquet
 
 
 def sha256(text):
@@ -84,11 +84,13 @@ def test_language_id(spark, sample_dir):
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in result if row.held_out]) >= 0.95
 
 
-def test_warc_round_trip(spark, sample_dir):
-    pages = sql_rows(sample_dir, "SELECT page_id, encode(html), max(page_id) OVER (PARTITION BY html) FROM pages")
+def test_warc_round_trip(spark, sample_dir, tmp_path):
+    rows = sql_rows(sample_dir, "FROM pages UNION ALL SELECT -1 - page_id, url, html FROM pages WHERE page_id % 3 = 0")
+    write_parquet(tmp_path / "pages.parquet", rows, SCHEMAS["pages"])
+    pages = sql_rows(tmp_path, "SELECT page_id, encode(html), max(page_id) OVER (PARTITION BY html) FROM pages")
     expected = [
         (n, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode())
         + (("response", None) if n == last else ("revisit", last))
         for n, html, last in sorted(pages)
     ]
-    assert rows_of(queries.warc_round_trip(spark, sample_dir)) == expected
+    assert rows_of(queries.warc_round_trip(spark, str(tmp_path))) == expected

@@ -105,7 +105,9 @@ def test_odd_pages_round_trip_with_equal_payloads_stored_once(spark, tmp_path, t
         response = by_id[record.refers_to or record.record_id]
         assert (response.page_id, response.record_type, response.payload) == (last, "response", payload)
         assert record.payload_digest == f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
-        assert record.page_id == last or (record.record_type, record.payload) == ("revisit", b"")
+        if record.page_id != last:
+            assert (record.record_type, record.payload) == ("revisit", b"")
+            assert record.headers["warc-refers-to-target-uri"] == response.url
 
 
 def test_a_loaded_source_can_be_filtered_in_several_ways(spark, tmp_path):
