@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.lattice import PieceTrie
-from tastemap.llm.tasks import add_columns, in_slabs, per_worker, unused_name
+from tastemap.llm.tasks import add_columns, in_slabs, map_batches, per_worker, unused_name
 from tastemap.llm.vocabulary import read_ranks, tokenizer_file
 from tastemap.llm.words import WordMemo, binary_parts, bounds_of, find_words, flat_bytes, owners_of
 from tastemap.runtime.limits import task_count
@@ -53,7 +53,7 @@ def fit(labelled: DataFrame, vocabulary_path: str | None = None, iterations: int
     spark = labelled.sparkSession
     trie = PieceTrie(list(read_ranks(vocabulary_path or tokenizer_file(VOCABULARY_FILE))))
     examples = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    seen = examples.mapInArrow(_count_words, "lang string, word binary, n bigint")
+    seen = map_batches(examples, _count_words, "lang string, word binary, n bigint")
     counts = materialize_table(seen.groupBy("lang", "word").agg(F.sum("n").alias("n")))
     totals = counts.frame.groupBy("lang").agg(F.sum("n").alias("n")).orderBy("lang").take(_MAX_LANGUAGES + 1)
     if len(totals) > _MAX_LANGUAGES:

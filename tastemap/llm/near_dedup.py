@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tastemap.functions.arrays import locate, runs, slabs, to_lists, whole_runs
 from tastemap.llm.superminhash import ShingleSets, band_keys, shingle_sets, signatures
 from tastemap.llm.tables import identified_texts, with_ids, without_ids
-from tastemap.llm.tasks import in_slabs, unused_name
+from tastemap.llm.tasks import in_slabs, map_batches, unused_name
 from tastemap.llm.words import flat_bytes
 from tastemap.operators.components import connected_components
 from tastemap.runtime.limits import TILE_SIZE, limit
@@ -54,7 +54,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     similarity = _Similarity(shingle_words, percent)
     texts = identified_texts(docs)
-    sketched = texts.mapInArrow(similarity.sketch, "doc_id bigint, size bigint, digest binary, bands array<bigint>")
+    sketched = map_batches(texts, similarity.sketch, "doc_id bigint, size bigint, digest binary, bands array<bigint>")
     sketches = materialize_table(sketched).frame
     worded = sketches.where("size > 0")
 
@@ -105,7 +105,7 @@ def _verified_links(postings: DataFrame, texts: DataFrame, similarity: "_Similar
         tiles.append(_deal_tiles(circles.frame.where("NOT crowded"), len(tiles)))
         crowd = circles.frame.where("crowded").select("pivot", "doc_id", "label")
         paired = crowd.join(texts, "doc_id").join(pivot_texts, "pivot")
-        checked = materialize_table(paired.mapInArrow(similarity.check_against_pivot, _CHECKED_SCHEMA)).frame
+        checked = materialize_table(map_batches(paired, similarity.check_against_pivot, _CHECKED_SCHEMA)).frame
         links.append(checked.where("label = pivot AND doc_id != pivot").selectExpr("pivot AS a", "doc_id AS b"))
         prefixes = checked.selectExpr("*", "inline(arrays_zip(keys, reaches)) AS (key, reach)")
         circles = _draw_circles(prefixes.withColumn("bucket", F.xxhash64("pivot", "key")))
@@ -113,7 +113,7 @@ def _verified_links(postings: DataFrame, texts: DataFrame, similarity: "_Similar
 
     dealt = reduce(DataFrame.union, tiles).join(texts, "doc_id").selectExpr("explode(tiles) AS tile", "doc_id", "text")
     in_tiles = dealt.repartition("tile").sortWithinPartitions("tile", "doc_id")
-    links.append(in_tiles.mapInArrow(similarity.link_tiles, "a bigint, b bigint"))
+    links.append(map_batches(in_tiles, similarity.link_tiles, "a bigint, b bigint"))
     return materialize_table(reduce(DataFrame.union, links).distinct())
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tastemap.llm.gear import SURE_BYTES, digest_chunks
 from tastemap.llm.tables import identified_texts, with_ids
-from tastemap.llm.tasks import add_columns, in_slabs, unused_name
+from tastemap.llm.tasks import add_columns, in_slabs, map_batches, unused_name
 from tastemap.runtime.scratch import materialize, materialize_table, releasing_tables
 
 # A repeat of this size goes whatever its number of words, for scripts that are written without spaces.
@@ -99,7 +99,8 @@ def _repeated_chunks(texts: DataFrame) -> DataFrame:
     A digest's first text is an aggregate, which tasks reduce before the shuffle. It is stored before the join, so
     that adaptive execution is free to split the join's hot digests.
     """
-    chunks = materialize_table(texts.mapInArrow(_chunk, "digest bigint, doc_id bigint, start int, size int, back int"))
+    schema = "digest bigint, doc_id bigint, start int, size int, back int"
+    chunks = materialize_table(map_batches(texts, _chunk, schema))
     first_in_text = chunks.frame.where("back = 0")
     origins = first_in_text.groupBy("digest").agg(
         F.min("doc_id").alias("source_id"), F.min_by("start", "doc_id").alias("source_start"), F.count("*").alias("n")

@@ -1,7 +1,7 @@
 """Running array kernels over a table in pieces of bounded size."""
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import TypeVar
 
 import numpy as np
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tastemap.functions.arrays import slabs
+from tastemap.operators.blocks import Batches
 
 T = TypeVar("T")
 
@@ -19,10 +20,20 @@ T = TypeVar("T")
 _SLAB_BYTES = 1 << 20
 _ROW_BYTES = 256
 
+# A batch in transit is copied several times outside the JVM's heap, and by default it may have 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * _SLAB_BYTES
+
 _MAX_MODEL_BYTES = 256 << 20
 
 
-def in_slabs(batches: Iterable[pa.RecordBatch], column: str | int = "text") -> Iterator[pa.RecordBatch]:
+def map_batches(frame: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows of any size. Makes the session's Arrow batches small, unless their size has been set."""
+    if frame.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return frame.mapInArrow(transform, schema)
+
+
+def in_slabs(batches: Iterable[pa.RecordBatch], column: str | int = "text") -> Batches:
     """Cut batches into non-empty pieces by the size of a column of texts or lists."""
     for batch in batches:
         values = batch.column(column)
@@ -44,12 +55,12 @@ def add_columns(
     kept = [at for at, name in enumerate(frame.columns) if name.lower() not in added.names]
     result = StructType([*(frame.schema[at] for at in kept), *added])
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extend(batches: Batches) -> Batches:
         for slab in in_slabs(batches, width):
             yield pa.record_batch([*map(slab.column, kept), *kernel(*slab.columns[width:])], names=result.names)
 
     numbered = frame.select("*", *inputs).toDF(*(f"c{at}" for at in range(width + len(inputs))))
-    return numbered.mapInArrow(extend, result)
+    return map_batches(numbered, extend, result)
 
 
 def unused_name(frame: DataFrame) -> str:

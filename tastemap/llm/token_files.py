@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from tastemap.functions.arrays import slabs
 from tastemap.llm import pfor
 from tastemap.llm.tables import identified_texts
-from tastemap.llm.tasks import in_slabs, per_worker
+from tastemap.llm.tasks import in_slabs, map_batches, per_worker
 from tastemap.llm.vocabulary import encode_by_word, tokenizer_file
 from tastemap.llm.words import WordMemo, binary_parts, bounds_of
 from tastemap.runtime.files import file_system, qualified, refuse_existing
@@ -83,7 +83,7 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([{"file": name, **sizes}])
 
     in_order = identified_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    written = in_order.mapInArrow(write_range, "file string, n_docs bigint, n_tokens bigint, n_bytes bigint")
+    written = map_batches(in_order, write_range, "file string, n_docs bigint, n_tokens bigint, n_bytes bigint")
     # The window sees one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     return write_table(materialize_table(written).frame.withColumn("start", start), table_path(folder, "manifest"))
