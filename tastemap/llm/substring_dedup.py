@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.llm.gear import SURE_BYTES, digest_chunks
-from tastemap.llm.tables import identified_texts, with_ids
+from tastemap.llm.tables import identified_texts, narrowed_to_ids
 from tastemap.llm.tasks import add_columns, in_slabs, map_batches, unused_name
 from tastemap.runtime.scratch import materialize, materialize_table, releasing_tables
 
@@ -130,7 +130,7 @@ def _runs(repeated: DataFrame) -> DataFrame:
 
 def _fetch_originals(runs: DataFrame, texts: DataFrame) -> DataFrame:
     """``doc_id`` and one ``anchor`` for each run. Its size does not depend on the run's or the source's."""
-    sources = with_ids(texts, materialize_table(runs.selectExpr("source_id AS doc_id").distinct()))
+    sources = narrowed_to_ids(texts, materialize_table(runs.selectExpr("source_id AS doc_id").distinct()))
     source, start, size = F.col("source"), F.col("start") + F.col("shift"), F.col("end") - F.col("start")
     lead = F.least(start, "room_before")
     anchor = F.struct(

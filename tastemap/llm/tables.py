@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemap.operators.joins import broadcast_if_small
+from tastemap.runtime.limits import fits_broadcast
 from tastemap.runtime.scratch import Counted
 from tastemap.sources.tables import table_path
 
@@ -37,6 +38,14 @@ def with_ids(docs: DataFrame, ids: Counted) -> DataFrame:
     return _filter_by_ids(docs, ids, "semi")
 
 
+def narrowed_to_ids(docs: DataFrame, ids: Counted) -> DataFrame:
+    """Ahead of a join on the id: :func:`with_ids` if that takes no shuffle, and otherwise all rows.
+
+    The join would build on a shuffle made here, and adaptive execution could then not split its hot keys.
+    """
+    return with_ids(docs, ids) if fits_broadcast(ids.spark, ids.rows, _ID_BYTES) else docs
+
+
 def without_ids(docs: DataFrame, ids: Counted) -> DataFrame:
     """The rows that :func:`with_ids` leaves out."""
     return _filter_by_ids(docs, ids, "anti")
