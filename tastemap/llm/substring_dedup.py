@@ -121,9 +121,10 @@ def _runs(repeated: DataFrame) -> DataFrame:
     runs = numbered.groupBy(*diagonal, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
     def room(gap: Column) -> Column:
-        return F.greatest(F.least(gap, F.lit(SURE_BYTES)), F.lit(0))
+        most = F.lit(SURE_BYTES)
+        return F.greatest(F.least(gap, most), F.least(F.col("end") - F.col("start"), most))
 
-    # A run may grow past its neighbour but not past the next, which keeps a text's anchors in proportion to it.
+    # A run may grow by its own size or up to its neighbour's neighbour, so a text's anchors stay in proportion to it.
     before, after = F.col("start") - F.lag("end", 2).over(in_text), F.lead("start", 2).over(in_text) - F.col("end")
     return runs.withColumns({"room_before": room(before), "room_after": room(after)}).drop("run")
 
@@ -144,31 +145,36 @@ def _fetch_originals(runs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _long_repeats(data: bytes, anchors: list[dict], min_words: int) -> Iterator[tuple[int, int]]:
-    """Confirm and grow the anchors of one text, join those that touch, and keep the long ones, in whole words."""
-    grown = []
-    for anchor in anchors:
-        start, end = anchor["start"], anchor["end"]
-        if xxhash.xxh64_intdigest(data[start:end], _SEED) == anchor["digest"] % 2**64:
-            before = commonprefix([data[max(0, start - SURE_BYTES) : start][::-1], anchor["before"][::-1]])
-            after = commonprefix([data[end : end + SURE_BYTES], anchor["after"]])
-            grown.append([start - len(before), end + len(after)])
+    """Confirm and grow the anchors of one text, join those that touch, and keep the long ones."""
+    grown = [
+        _grow(data, anchor["start"], anchor["end"], anchor["before"][::-1], anchor["after"])
+        for anchor in anchors
+        if xxhash.xxh64_intdigest(data[anchor["start"] : anchor["end"]], _SEED) == anchor["digest"] % 2**64
+    ]
     joined: list[list[int]] = []
-    for span in sorted(grown):
-        if joined and span[0] <= joined[-1][1]:
-            joined[-1][1] = max(joined[-1][1], span[1])
+    for start, end in sorted(grown):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
         else:
-            joined.append(span)
-    for span in joined:
-        start, end = _whole_words(data, *span)
+            joined.append([start, end])
+    for start, end in joined:
         if end - start >= _LONG_BYTES or len(data[start:end].split()) >= min_words:
             yield start, end
 
 
-def _whole_words(data: bytes, start: int, end: int) -> tuple[int, int]:
-    """Shrink a span until it cuts no word or, far from any white space, no character."""
-    if start and not data[start - 1 : start].isspace() and (rest := _WORD_REST.match(data, start, end)):
+def _grow(data: bytes, start: int, end: int, backwards: bytes, onwards: bytes) -> tuple[int, int]:
+    """Widen a span as far as it equals its original's surroundings.
+
+    Then shrink it until it cuts no word of either text or, far from any white space, no character.
+    """
+    before = len(commonprefix([data[max(0, start - SURE_BYTES) : start][::-1], backwards]))
+    after = len(commonprefix([data[end : end + SURE_BYTES], onwards]))
+    start, end = start - before, end + after
+    preceding = data[max(0, start - 1) : start] + backwards[before : before + 1]
+    following = data[end : end + 1] + onwards[after : after + 1]
+    if preceding.strip() and (rest := _WORD_REST.match(data, start, end)):
         start = rest.end()
-    if data[end : end + 1].strip() and (rest := _WORD_REST.match(data[max(start, end - _WORD_BYTES) : end][::-1])):
+    if following.strip() and (rest := _WORD_REST.match(data[max(start, end - _WORD_BYTES) : end][::-1])):
         end -= rest.end() - 1
     while start < end and data[start] & 0xC0 == 0x80:
         start += 1
