@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.arrays import locate, runs, slabs, to_lists, whole_runs
 from tastemap.llm.superminhash import ShingleSets, band_keys, shingle_sets, signatures
-from tastemap.llm.tables import identified_texts, with_ids, without_ids
+from tastemap.llm.tables import identified_texts, narrowed_to_ids, with_ids, without_ids
 from tastemap.llm.tasks import in_slabs, map_batches, unused_name
 from tastemap.llm.words import flat_bytes
 from tastemap.operators.components import connected_components
-from tastemap.runtime.limits import TILE_SIZE, limit
+from tastemap.runtime.limits import ROWS_PER_TASK, TILE_SIZE, limit
 from tastemap.runtime.scratch import Counted, materialize_table
 
 _SLOTS = 128
@@ -56,17 +56,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = identified_texts(docs)
     sketched = map_batches(texts, similarity.sketch, "doc_id bigint, size bigint, digest binary, bands array<bigint>")
     sketches = materialize_table(sketched).frame
-    worded = sketches.where("size > 0")
 
     # Equal sets, however many, go on as one document.
-    distinct = worded.groupBy("digest", "size", "bands").agg(F.min("doc_id").alias("doc_id"))
+    alike = sketches.where("size > 0").groupBy("digest", "size", "bands")
+    distinct = materialize_table(alike.agg(F.min("doc_id").alias("doc_id"))).frame
     postings = distinct.selectExpr(
         "explode(bands) AS bucket", "doc_id", "doc_id AS label", "size", f"100 * size DIV {percent} AS reach"
     )
     groups = connected_components(_verified_links(postings, texts, similarity))
 
-    originals = worded.groupBy("digest").agg(F.min("doc_id").alias("member"))
-    copies = sketches.join(materialize_table(originals).frame, "digest", "left")
+    copies = sketches.join(distinct.selectExpr("digest", "doc_id AS member"), "digest", "left")
     placed = copies.withColumn("member", F.coalesce("member", "doc_id")).join(groups, "member", "left")
     component = F.coalesce("component_id", "member")
     return placed.select(
@@ -95,16 +94,19 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def _verified_links(postings: DataFrame, texts: DataFrame, similarity: "_Similarity") -> Counted:
-    """Enough links ``a``-``b`` to connect every two similar documents that share a bucket."""
+    """Enough links ``a``-``b`` to connect every two similar documents that share a bucket.
+
+    Crowded circles are split for as long as their pairs are more than one task's work and at least halve.
+    """
     circles = _draw_circles(postings)
     texts = materialize_table(with_ids(texts, circles).distinct()).frame
-    pivot_texts = texts.toDF("pivot", "pivot_text")
     links, tiles, pairs_before = [], [], math.inf
-    while 0 < (pairs := circles.totals["crowded_pairs"] or 0) <= pairs_before / 2:
+    while limit(circles.spark, ROWS_PER_TASK) < (pairs := circles.totals["crowded_pairs"] or 0) <= pairs_before / 2:
         pairs_before = pairs
         tiles.append(_deal_tiles(circles.frame.where("NOT crowded"), len(tiles)))
-        crowd = circles.frame.where("crowded").select("pivot", "doc_id", "label")
-        paired = crowd.join(texts, "doc_id").join(pivot_texts, "pivot")
+        crowd = circles.where("crowded").select("pivot", "doc_id", "label")
+        theirs = narrowed_to_ids(texts, crowd)
+        paired = crowd.frame.join(theirs, "doc_id").join(theirs.toDF("pivot", "pivot_text"), "pivot")
         checked = materialize_table(map_batches(paired, similarity.check_against_pivot, _CHECKED_SCHEMA)).frame
         links.append(checked.where("label = pivot AND doc_id != pivot").selectExpr("pivot AS a", "doc_id AS b"))
         prefixes = checked.selectExpr("*", "inline(arrays_zip(keys, reaches)) AS (key, reach)")
@@ -114,13 +116,22 @@ def _verified_links(postings: DataFrame, texts: DataFrame, similarity: "_Similar
     dealt = reduce(DataFrame.union, tiles).join(texts, "doc_id").selectExpr("explode(tiles) AS tile", "doc_id", "text")
     in_tiles = dealt.repartition("tile").sortWithinPartitions("tile", "doc_id")
     links.append(map_batches(in_tiles, similarity.link_tiles, "a bigint, b bigint"))
-    return materialize_table(reduce(DataFrame.union, links).distinct())
+    return materialize_table(reduce(DataFrame.union, links))
+
+
+def _totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Aggregates per ``key``, to be joined back to the rows.
+
+    The key comes out as an aggregate too. The join would otherwise build on this shuffle, and adaptive execution
+    could not split its hot keys.
+    """
+    return rows.groupBy(F.col(key).alias("group")).agg(F.min(key).alias(key), *totals).drop("group")
 
 
 def _open_buckets(postings: DataFrame, *totals: Column) -> DataFrame:
     """Totals of the buckets whose members are not yet known to be connected."""
     is_open = (F.min("label") != F.max("label")).alias("is_open")
-    return materialize_table(postings.groupBy("bucket").agg(is_open, *totals).where("is_open").drop("is_open")).frame
+    return _totals(postings, "bucket", is_open, *totals).where("is_open").drop("is_open")
 
 
 def _draw_circles(postings: DataFrame) -> Counted:
@@ -146,14 +157,15 @@ def _draw_circles(postings: DataFrame) -> Counted:
     def blocks(chosen: Column) -> Column:
         return F.least(F.ceil(F.sum(F.when(chosen, F.col("load"))) / block_size), F.count_if(chosen))
 
-    sizes = members.groupBy("pivot").agg(
+    sizes = _totals(
+        members,
+        "pivot",
         blocks(inner).alias("inner_blocks"),
         blocks(~inner).alias("outer_blocks"),
         (blocks(~inner) > 1).alias("crowded"),
         F.count_if(~inner).cast("double").alias("n_outer"),
     )
-    sized = members.join(materialize_table(sizes).frame, "pivot")
-    return materialize_table(sized, crowded_pairs=F.sum(F.when(F.col("crowded"), F.col("n_outer"))))
+    return materialize_table(members.join(sizes, "pivot"), crowded_pairs=F.expr("sum(if(crowded, n_outer, 0))"))
 
 
 def _deal_tiles(circles: DataFrame, level: int) -> DataFrame:
