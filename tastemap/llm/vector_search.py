@@ -88,15 +88,14 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, skip_own: bool =
         return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
 
     def meetings(first: Column, count: int, step: int) -> Column:
-        first = first.cast("bigint")
-        return F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step).cast("bigint")))
+        return F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step)))
 
     tasks = min(index.trees * blocks, task_count(spark, index.trees * blocks * limit(spark, ROWS_PER_TASK)))
     sides = (
         index.entries.withColumn("meeting", meetings(F.col("tree"), blocks, index.trees)),
-        asked.frame.withColumn("meeting", meetings(_lot(blocks).cast("bigint") * index.trees, index.trees, 1)),
+        asked.frame.withColumn("meeting", meetings(_lot(blocks) * index.trees, index.trees, 1)),
     )
-    trees, query_blocks = (side.repartition(2 * tasks, "meeting").groupBy("meeting") for side in sides)
+    trees, query_blocks = (side.repartitionById(tasks, "meeting").groupBy("meeting") for side in sides)
     winners = trees.cogroup(query_blocks).applyInArrow(walk, "query_id bigint, vec_id bigint, score bigint")
     ranked = top_per_group(winners, "query_id", [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "score")
