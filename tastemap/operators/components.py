@@ -41,13 +41,14 @@ def connected_components(edges: Counted) -> DataFrame:
     return labelled.select("member", "component_id", "component_size")
 
 
-def _find_roots(edges: Counted) -> Counted:
+def _find_roots(edges: Counted, is_rest: bool = False) -> Counted:
     """``node`` and ``root``, one node that stands for its whole component, for the edges ``a``-``b``.
 
     Every task contracts its share of the edges. Where tasks gave one node different roots, those roots form a
-    smaller graph, which is solved the same way.
+    smaller graph, which is solved the same way. Once that rest is one task's work, it needs no further shuffle.
     """
-    shares = edges.frame.repartition(task_count(edges.spark, edges.rows), "a", "b")
+    tasks = task_count(edges.spark, edges.rows)
+    shares = edges.frame.coalesce(1) if is_rest and tasks == 1 else edges.frame.repartition(tasks, "a", "b")
     claims = materialize_table(shares.mapInArrow(_contract_share, "node bigint, root bigint"))
     choices = materialize(
         claims.frame.groupBy("node").agg(F.min("root").alias("chosen"), F.max("root").alias("rival")),
@@ -56,7 +57,7 @@ def _find_roots(edges: Counted) -> Counted:
     if not choices.totals["disputed"]:
         return choices.select("node", F.col("chosen").alias("root"))
     disputes = lookup_join(claims.frame, choices, ["node"]).where("root != chosen")
-    settled = _find_roots(materialize(disputes.selectExpr("root AS a", "chosen AS b").distinct()))
+    settled = _find_roots(materialize(disputes.selectExpr("root AS a", "chosen AS b").distinct()), is_rest=True)
     resolved = lookup_join(choices.frame, settled.select(F.col("node").alias("chosen"), "root"), ["chosen"], "left")
     return materialize(resolved.selectExpr("node", "coalesce(root, chosen) AS root"))
 
