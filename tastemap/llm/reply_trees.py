@@ -2,15 +2,18 @@
 
 A table of *messages* has ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``. Each self-join
 doubles the distance that a message has climbed, so their number is logarithmic in the depth. They carry no text,
-and no path is spelled out before it is chosen.
+and no path is spelled out before it is chosen. Texts are then shuffled once, to their conversation.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tastemap.operators.joins import ROW_BYTES, lookup_join
 from tastemap.operators.ranking import top_per_group
+from tastemap.runtime.limits import TILE_SIZE, fits_broadcast, limit
 from tastemap.runtime.scratch import Counted, materialize_table
 
 _MESSAGE = ["conv_id", "message_id"]
@@ -20,10 +23,11 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages, each a reply to the one before.
 
     Every row becomes a message, repeated rows too. Rows without a turn come last; ties go by role, then by text.
+    Turns that count up from 0 are the message ids as they stand, so only other conversations need sorting.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = conversations.select("conv_id", F.row_number().over(in_order).alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+    turns = conversations.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL")
+    message = F.col("message_id")
+    return _numbered(turns).withColumns({"parent_id": F.when(message > 0, message - 1), "score": F.lit(0.0)})
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -37,8 +41,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     score, role and text stands. An empty table gives no paths. Other columns are ignored.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
-    by_id = messages.select(*_MESSAGE, "parent_id", score, "role", "text").dropna(subset=_MESSAGE).groupBy(*_MESSAGE)
-    links = by_id.agg(F.min(F.struct("parent_id", "score")).alias("link"))
+    usable = messages.select(*_MESSAGE, "parent_id", score, "role", "text").dropna(subset=_MESSAGE)
+    links = usable.groupBy(*_MESSAGE).agg(F.min(F.struct("parent_id", "score")).alias("link"))
     start = _stored(links.selectExpr(*_MESSAGE, "link.parent_id AS above", "1L AS depth", "link.score"))
     rooted, jumps = _climb(start)
 
@@ -53,8 +57,45 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         both = F.inline(F.array(F.struct("message_id", "position"), higher))
         steps = steps.join(jump.select(*_MESSAGE, "above"), _MESSAGE, "left").select(*path, both).where("position > 0")
 
-    contents = by_id.agg(F.min(F.struct("parent_id", "score", "role", "text")).alias("message"))
-    return steps.join(contents, _MESSAGE).select(*path, "position", "message.role", "message.text")
+    return _with_texts(materialize_table(steps).frame, usable)
+
+
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Replace ``turn`` by ``message_id``, the row's place in its conversation from 0."""
+
+    def with_id(rows: DataFrame, place: Column) -> DataFrame:
+        return rows.select("conv_id", place.cast("bigint").alias("message_id"), "role", "text")
+
+    by_turn = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    by_sorting = F.row_number().over(by_turn) - 1
+    if not isinstance(turns.schema["turn"].dataType, IntegralType):
+        return with_id(turns, by_sorting)
+    counts_up = F.expr("count(DISTINCT turn) = count(*) AND min(turn) = 0 AND max(turn) = count(*) - 1 AS counts_up")
+    irregular = materialize_table(turns.groupBy("conv_id").agg(counts_up).where("NOT counts_up").select("conv_id"))
+    if not irregular.rows:
+        return with_id(turns, F.col("turn"))
+    if not fits_broadcast(irregular.spark, irregular.rows, ROW_BYTES):
+        return with_id(turns, by_sorting)
+    in_order, rest = (turns.join(F.broadcast(irregular.frame), "conv_id", how) for how in ("anti", "semi"))
+    return with_id(in_order, F.col("turn")).union(with_id(rest, by_sorting))
+
+
+def _with_texts(steps: DataFrame, messages: DataFrame) -> DataFrame:
+    """The steps of the chosen paths with ``role`` and ``text``, partitioned by conversation.
+
+    A large tree first loses its repeated rows and the messages that were not chosen, spread out by message.
+    """
+    contents = messages.select(*_MESSAGE, F.struct("parent_id", "score", "role", "text").alias("message"))
+    sizes = messages.groupBy("conv_id").count()
+    large = materialize_table(sizes.where(F.col("count") > limit(steps.sparkSession, TILE_SIZE)).select("conv_id"))
+    if large.rows:
+        of_small, of_large = (lookup_join(contents, large, ["conv_id"], how) for how in ("anti", "semi"))
+        chosen = of_large.groupBy(*_MESSAGE).agg(F.min("message").alias("message")).join(steps, _MESSAGE, "semi")
+        contents = of_small.unionByName(chosen)
+    # A join would partition by message, and the texts would have to move again to meet their path.
+    together = steps.unionByName(contents, allowMissingColumns=True).repartition("conv_id")
+    filled = together.withColumn("message", F.min("message").over(Window.partitionBy(*_MESSAGE)))
+    return filled.where("position > 0").select(*steps.drop("message_id").columns, "message.role", "message.text")
 
 
 def _stored(climbers: DataFrame) -> Counted:

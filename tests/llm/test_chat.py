@@ -80,5 +80,29 @@ def test_tied_repeated_and_unnumbered_turns_all_stay(spark):
     assert read_back(chat.format_conversations(as_reply_chains(turns))) == {1: (expected, [])}
 
 
+def test_turns_need_not_count_up_from_zero(spark, either_plan):
+    numberings = [[0, 1, 2], [1, 2, 3], [0, 1, 5], [0, 2, 2], [0, 1, None], [-(2**63), 0, 2**63 - 1], [None] * 3]
+    rows = [(key, turn, "user", text) for key, turns in enumerate(numberings) for turn, text in zip(turns, "abc")]
+    expected = [(key, n, "user", "abc"[n], n - 1 if n else None, 0.0) for key in range(7) for n in range(3)]
+    turns = frame(spark, rows[::-1], TURNS)
+    assert rows_of(as_reply_chains(turns)) == expected
+    assert rows_of(as_reply_chains(turns.withColumn("turn", F.col("turn") / 2))) == expected
+
+
+def test_texts_are_shuffled_once(spark):
+    rows = [(key, turn, "user", "hello") for key in range(5) for turn in range(4)]
+    formatted = chat.format_conversations(as_reply_chains(frame(spark, rows, TURNS)))
+    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_a_dominant_tree_gives_only_its_chosen_path(spark):
+    wide = spark.range(60_000).selectExpr(
+        "1L AS conv_id", "id DIV 2 AS message_id", "if(id < 2, NULL, 0L) AS parent_id", "double(id DIV 2) AS score"
+    )
+    messages = wide.selectExpr("*", "'user' AS role", "string(message_id) AS text")
+    formatted = chat.format_conversations(messages.union(frame(spark, [(2, 0, None, 0.0, "user", "alone")], MESSAGES)))
+    assert read_back(formatted) == {1: ([("user", "0"), ("user", "29999")], []), 2: ([("user", "alone")], [])}
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert chat.format_conversations(frame(spark, [], MESSAGES)).collect() == []
