@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.tables import identified_texts, without_ids
-from tastemap.operators.joins import broadcast_if_small
-from tastemap.runtime.scratch import materialize_table
+from tastemap.runtime.limits import BROADCAST_BYTES, fits_broadcast, limit
+from tastemap.runtime.scratch import Counted, materialize_table
 
 # Words that count as numbers.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -39,6 +39,9 @@ _MIN_ITEM_WORDS = 4
 # What a window costs in a broadcast hash table, for each of its words.
 _WORD_BYTES = 128
 
+# What 64 bits of a Bloom filter cost in a broadcast hash table.
+_CELL_BYTES = 64
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13, min_share: float = 0.8
@@ -66,7 +69,10 @@ def find_leaks(
     widths = F.explode(F.lit(sorted(known.totals["widths"]) or [window]))
     doc_windows = _windows(_with_template(identified_texts(docs)).withColumn("width", widths), window)
     probes = doc_windows.select("key", "doc_id", "at", "now")
-    matches = probes.join(broadcast_if_small(known, window * _WORD_BYTES), "key")
+    if fits_broadcast(known.spark, known.rows, window * _WORD_BYTES):
+        matches = probes.join(F.broadcast(known.frame), "key")
+    else:
+        matches = sieve(probes, known).join(known.frame, "key")
     covered = _align(matches).groupBy("doc_id", "item_id", "item").agg(
         F.size(_union("places")).alias("matched_words"),
         F.max("item_words").alias("item_words"),
@@ -97,6 +103,18 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     return without_ids(docs, materialize_table(find_leaks(docs, benchmark, **settings).select("doc_id").distinct()))
 
 
+def sieve(rows: DataFrame, known: Counted) -> DataFrame:
+    """Every row whose hash ``key`` is among ``known``, and few others, without shuffling the rows.
+
+    The keys set three bits each in one cell of a Bloom filter, which has no more cells than may be broadcast.
+    """
+    cells = max(1, min(known.rows, limit(known.spark, BROADCAST_BYTES) // _CELL_BYTES))
+    cell = F.pmod(F.shiftright("key", 18), F.lit(cells))
+    own = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {low}) & 63))" for low in (0, 6, 12)))
+    bloom = known.frame.groupBy(cell.alias("cell")).agg(F.bit_or(own).alias("bits"))
+    return rows.join(F.broadcast(bloom), (cell == bloom.cell) & (own.bitwiseAND(bloom.bits) == own), "semi")
+
+
 def _with_template(frame: DataFrame) -> DataFrame:
     """Replace ``text`` by its lower-cased ``words`` and its ``template``."""
 
@@ -118,15 +136,19 @@ def _is_slot(kind: Column) -> Column:
 
 
 def _windows(templates: DataFrame, widest: int) -> DataFrame:
-    """Each run of ``width`` words: its place ``at``, its words ``now``, their ``kinds`` and its join ``key``.
+    """Each run of ``width`` words: its place ``at``, its words ``now``, their ``kinds`` and a join ``key``.
 
-    A window of mostly placeholders would match any table of numbers, so it is keyed by its words instead.
+    Every window is keyed by its words, because capitals make other words names in a copy. One with placeholders is
+    listed again under its template, unless it has so many that it would match any table of numbers.
     """
     last = F.size("words") - F.col("width") + 1
     placed = templates.withColumn("at", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
     cut = placed.withColumns({"kinds": F.slice("template", "at", "width"), "now": F.slice("words", "at", "width")})
     slots = reduce(operator.add, (F.when(_is_slot(F.get("kinds", at)), 1).otherwise(0) for at in range(widest)))
-    return cut.withColumn("key", F.when(2 * slots > F.col("width"), F.xxhash64("now")).otherwise(F.xxhash64("kinds")))
+    by_words, by_template = F.xxhash64("now"), F.xxhash64("kinds")
+    is_template = F.col("slots").between(1, F.col("width") / 2)
+    keys = F.when(is_template, F.array(by_words, by_template)).otherwise(F.array(by_words))
+    return cut.withColumn("slots", slots).withColumn("key", F.explode(keys))
 
 
 def _union(lists: Column | str) -> Column:

@@ -1,6 +1,8 @@
-from tastemap.llm.decontamination import drop_leaks, find_leaks, flag_leaks
+from tastemap.llm.decontamination import drop_leaks, find_leaks, flag_leaks, sieve
+from tastemap.runtime.limits import BROADCAST_BYTES
+from tastemap.runtime.scratch import counted
 from tests.llm.support import ODD_TEXTS, assert_native, documents, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 ITEMS = "item_id bigint, text string"
 
@@ -14,6 +16,8 @@ def test_copies_are_found_if_they_fill_the_slots_consistently(spark, either_plan
         ORIGINAL: (True, 0),
         ORIGINAL.lower().replace(" ", ",\n "): (True, 0),
         ORIGINAL.upper(): (True, 0),
+        ORIGINAL.title(): (True, 0),
+        ORIGINAL.replace("see", "See").replace("shop", "Shop"): (True, 0),
         QUESTION.format("Zoë", "McKay", "1,200.5", "twelve", "km", "McKay", "Zoë"): (True, 5),
         QUESTION.format("Bob", "Ann", 7, 7, "miles", "Ann", "Bob"): (True, 4),
         QUESTION.format("Eve", "Joe", 5, 6, "km", "Kim", "Eve"): (False, 0),
@@ -51,6 +55,13 @@ def test_items_of_mostly_placeholders_match_only_with_their_own_values(spark):
     assert rows_of(leaks) == [(1, 7, 20, 20, 0)]
 
 
+def test_a_benchmark_too_large_to_broadcast_lets_all_its_keys_and_few_others_reach_the_shuffle(spark):
+    rows = spark.range(200_000).selectExpr("id", "xxhash64(id) AS key")
+    with settings(spark, {BROADCAST_BYTES: 320_000}):
+        passed = sieve(rows, counted(rows.where("id < 20000"))).selectExpr("count_if(id < 20000)", "count(*)").first()
+    assert passed[0] == 20_000 and passed[1] < 23_000
+
+
 def test_odd_rows(spark):
     items = [(1, ORIGINAL), (1, ORIGINAL), (2, ORIGINAL), (3, None), (4, ""), (5, "x"), (None, "what is a short item")]
     rows = [*enumerate(ODD_TEXTS), (20, ORIGINAL), (20, ORIGINAL), (None, ORIGINAL)]
