@@ -32,6 +32,8 @@ _COUNTED_WORDS = 1 << 20
 # The share of probability that is spread evenly, so that no piece is impossible in any language.
 _SMOOTHING = 1e-3
 
+_RESULT = "lang_pred string, score double, familiarity double"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -71,16 +73,21 @@ def fit(labelled: DataFrame, vocabulary_path: str | None = None, iterations: int
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its posterior probability.
 
-    A text that is null or has no letter gives ``und`` and 0, as does every text under a model without languages.
+    The score only compares the learned languages. ``familiarity`` tells whether the text is in any of them: the bits
+    per byte of its words that the language saves over a model in which all pieces are equally likely.
+
+    A text that is null or has no letter gives ``und`` and zeros, as does every text under a model without languages.
     Ties go to the first language by name. Each row is judged by itself, so repeated rows stay and an empty table
     stays empty. Other columns pass through unread; one named like a result column is replaced.
     """
     judge = _shared_judge(docs, model)
-    return add_columns(docs, [F.col("text").cast("string")], lambda t: judge()(t), "lang_pred string, score double")
+    return add_columns(docs, [F.col("text").cast("string")], lambda texts: judge()(texts), _RESULT)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.9) -> DataFrame:
-    """The rows, unchanged, that :func:`identify` gives a language with at least ``min_score``.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.9, min_familiarity: float = -0.5
+) -> DataFrame:
+    """The rows, unchanged, that :func:`identify` gives a language with at least ``min_score`` and ``min_familiarity``.
 
     A model without languages has no ground to reject a text, so then only texts without letters go.
     """
@@ -89,8 +96,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     judge = _shared_judge(docs, model)
 
     def accept(texts: pa.Array) -> list[pa.Array]:
-        scores = judge()(texts)[1].to_numpy()
-        return [pa.array((scores > 0) & (scores >= min_score))]
+        scores, familiarity = (column.to_numpy() for column in judge()(texts)[1:])
+        return [pa.array((scores > 0) & (scores >= min_score) & (familiarity >= min_familiarity))]
 
     flag = unused_name(docs)
     return add_columns(docs, [F.col("text").cast("string")], accept, f"{flag} boolean").where(flag).drop(flag)
@@ -156,24 +163,29 @@ class _Judge:
 
     def __init__(self, model: LanguageModel) -> None:
         self._model = model
+        flat = np.full((model.trie.size, 1), -np.log(model.trie.size))
+        self._weights = np.hstack([model.log_probabilities, flat])
         self._word_scores = WordMemo(self._score_words)
         self._names = pa.array([*model.languages, UNDETERMINED], pa.string())
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         n_languages = len(self._model.languages)
         if not n_languages:
-            return [pa.repeat(UNDETERMINED, len(texts)), pa.repeat(0.0, len(texts))]
+            return [pa.repeat(UNDETERMINED, len(texts)), *[pa.repeat(0.0, len(texts))] * 2]
         data, bounds, owners = _split_words(texts)
-        by_word = flat_bytes(self._word_scores(data, bounds))[0].view(np.float32).reshape(-1, n_languages)
+        by_word = flat_bytes(self._word_scores(data, bounds))[0].view(np.float32).reshape(-1, n_languages + 1)
         by_text = np.stack([np.bincount(owners, column, len(texts)) for column in by_word.T], axis=1)
-        joint = by_text + self._model.log_priors
+        joint = by_text[:, :-1] + self._model.log_priors
+        best = joint.argmax(axis=1)
+        saved_bits = (by_text[np.arange(len(texts)), best] - by_text[:, -1]) / np.log(2)
+        familiarity = saved_bits / np.maximum(np.bincount(owners, np.diff(bounds), len(texts)), 1)
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        names = self._names.take(np.where(has_letter, joint.argmax(axis=1), n_languages))
-        return [names, pa.array(posterior * has_letter)]
+        names = self._names.take(np.where(has_letter, best, n_languages))
+        return [names, pa.array(posterior * has_letter), pa.array(np.where(has_letter, familiarity, 0.0))]
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        trie, weights = self._model.trie, self._model.log_probabilities
+        trie, weights = self._model.trie, self._weights
         lattices = (trie.lattice(words.slice(start, _LATTICE_WORDS)) for start in range(0, len(words), _LATTICE_WORDS))
         scores = np.concatenate([lattice.log_likelihoods(weights) for lattice in lattices]).astype(np.float32)
         return binary_parts(scores.ravel(), np.arange(len(words) + 1) * scores.shape[1])

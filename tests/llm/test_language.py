@@ -85,6 +85,17 @@ def test_the_filter_leaves_kept_rows_unchanged(spark, model):
     assert language.keep_identified(docs, model).collect() == docs.take(1)
 
 
+def test_texts_in_no_learned_language_go_however_sure_the_score(spark, model):
+    own = prose(98, 60, LETTERS["aa"])
+    foreign = [prose(1, 200, letters) for letters in ("абвгдежзиклмн", "日本語文字漢", "bcdfghjlmpqvwxz")]
+    texts = [own, f"{own} {foreign[0][:40]}", *(f"{own[:120]} {text}" for text in foreign)]
+    docs = documents(spark, list(enumerate(texts)))
+    judged = language.identify(docs, model).collect()
+    assert all(row.score > 0.9 for row in judged)
+    assert [row.familiarity > 0 for row in judged] == [True, True, False, False, False]
+    assert [row.doc_id for row in language.keep_identified(docs, model).collect()] == [0, 1]
+
+
 def test_an_empty_table_teaches_nothing_and_stays_empty(spark, model):
     blank = language.fit(frame(spark, [], LABELLED))
     docs = documents(spark, [(1, "words"), (2, "123")])
