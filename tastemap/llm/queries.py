@@ -118,7 +118,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages, and report each page's payload as the archives give it, revisits resolved."""
+    """Archive the pages, and report each page's payload as the archives give it, revisits resolved.
+
+    Every row of ``pages`` gets one row, also if it or the page that it revisits is repeated.
+    """
     folder = scratch_path(spark, "archives")
     warc.write_pages(read_corpus_table(spark, data_dir, "pages"), folder)
 
@@ -131,7 +134,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     digested = measured.withColumn("payload_digest", warc.base32(F.col("sha1"))).drop("payload", "sha1")
     responses = materialize_table(digested).frame
-    targets = responses.selectExpr("record_id", "page_id AS refers_to", "payload_bytes", "payload_digest")
+    targets = responses.selectExpr("record_id", "page_id AS refers_to", "payload_bytes", "payload_digest").distinct()
     revisits = records("revisit", "refers_to string").withColumnRenamed("refers_to", "record_id")
     every_page = responses.unionByName(revisits.join(targets, "record_id"), allowMissingColumns=True)
     return every_page.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

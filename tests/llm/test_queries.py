@@ -94,3 +94,16 @@ def test_warc_round_trip(spark, sample_dir, tmp_path):
         for n, html, last in sorted(pages)
     ]
     assert rows_of(queries.warc_round_trip(spark, str(tmp_path))) == expected
+
+
+def test_repeated_pages_do_not_multiply_their_revisits(spark, tmp_path):
+    # Made-up pages. The one that holds the shared payload is there three times.
+    rows = [*[(9, "https://example.org/9", "same")] * 3, *[(2, None, "same")] * 2, (1, None, "same")]
+    write_parquet(tmp_path / "pages.parquet", [*rows, (3, None, None), (4, None, "")], SCHEMAS["pages"])
+    assert rows_of(queries.warc_round_trip(spark, str(tmp_path)).drop("payload_digest")) == [
+        (1, 4, "revisit", 9),
+        *[(2, 4, "revisit", 9)] * 2,
+        (3, 0, "revisit", 4),
+        (4, 0, "response", None),
+        *[(9, 4, "response", None)] * 3,
+    ]
