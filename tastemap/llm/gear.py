@@ -5,6 +5,8 @@ the hash's bits, that bounds the size of a chunk without regard to earlier cuts,
 next to it.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import xxhash
 
@@ -40,8 +42,8 @@ def chunk_starts(data: bytes) -> np.ndarray:
         return np.zeros(1, np.int64)
     hashes = gear_hashes(data)
     padding = np.zeros(_WINDOW - 1, np.uint32)
-    minima = np.concatenate([padding, _over_windows(np.minimum, hashes), padding])
-    cuts = np.flatnonzero(_over_windows(np.maximum, minima)[1:] == hashes[1:]) + 1
+    minima = np.concatenate([padding, over_windows(np.minimum, hashes, _WINDOW), padding])
+    cuts = np.flatnonzero(over_windows(np.maximum, minima, _WINDOW)[1:] == hashes[1:]) + 1
     stands = np.ones(len(cuts), dtype=bool)
     stands[1:] = (cuts[1:] - cuts[:-1] > 1) | (hashes[cuts[1:]] != hashes[cuts[:-1]])
     return np.concatenate([[0], cuts[stands]])
@@ -56,9 +58,10 @@ def digest_chunks(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.fromiter(map(xxhash.xxh3_64_intdigest, chunks), np.uint64, len(starts)).view(np.int64)
 
 
-def _over_windows(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
+def over_windows(choose: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
+    """Fold every ``width`` consecutive values into one, from parts that may overlap."""
     span = 1
-    while step := min(span, _WINDOW - span):
+    while step := min(span, width - span):
         values = choose(values[:-step], values[step:])
         span += step
     return values

@@ -2,6 +2,9 @@
 
 Chunks find a repeat, but their borders are not the passage's. So each run of repeated chunks becomes an *anchor*,
 which fetches a digest of its original and the few bytes around it, and is then grown to where the texts differ.
+
+That settles the bulk of long copies, but an anchor knows one original only, and a passage of short words may hold no
+chunk. So every window that no grown anchor contains is then compared with all other such windows, by its digest.
 """
 
 import re
@@ -18,14 +21,10 @@ from pyspark.sql import functions as F
 from tastemap.llm.gear import SURE_BYTES, digest_chunks
 from tastemap.llm.tables import identified_texts, narrowed_to_ids
 from tastemap.llm.tasks import add_columns, in_slabs, map_batches, unused_name
+from tastemap.llm.windows import LONG_BYTES, WORD_BYTES, digest_windows, signatures
 from tastemap.runtime.scratch import materialize, materialize_table, releasing_tables
 
-# A repeat of this size goes whatever its number of words, for scripts that are written without spaces.
-_LONG_BYTES = 1000
-
-# A repeat loses a cut word at either end if white space is this near.
-_WORD_BYTES = 48
-_WORD_REST = re.compile(rb"\S{0,%d}\s" % _WORD_BYTES)
+_WORD_REST = re.compile(rb"\S{0,%d}\s" % WORD_BYTES)
 
 # The seed of Spark's xxhash64.
 _SEED = 42
@@ -33,13 +32,17 @@ _SEED = 42
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
 _RESULT = "text string, removed_spans array<struct<start: bigint, length: bigint>>, removed_chars bigint"
 
+# Spans in bytes. ``version`` is the digest of their text, because rows with different texts may share a ``doc_id``.
+_FOUND = pa.list_(pa.struct([("version", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
+
 
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Cut from ``text`` every stretch of ``min_words`` words that repeats earlier text byte for byte.
 
     Earlier means in a smaller ``doc_id`` or further up in the same text, so the first copy stays. Adds
-    ``removed_spans`` (``start`` from 0 and ``length``, in characters of the old text) and ``removed_chars``. A passage
-    is sure to be found from 224 bytes on, and shorter ones mostly are. Adjoining repeats count as one stretch.
+    ``removed_spans`` (``start`` from 0 and ``length``, in characters of the old text) and ``removed_chars``. A repeat
+    of 1000 bytes goes whatever its number of words, though a row of equal bytes is no repeat of itself. Repeats that
+    are too short stay, also where they adjoin.
 
     Null and empty texts stay as they are, and texts of any length are searched whole. Identical rows are one
     document and get the same result. Rows without a ``doc_id`` take no part and stay whole. An empty table stays
@@ -48,14 +51,19 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     texts = identified_texts(docs).select("doc_id", F.col("text").cast("binary")).where("text IS NOT NULL")
     found = unused_name(docs)
     with releasing_tables():
-        runs = materialize(_runs(_repeated_chunks(texts))).frame
-    anchors = _fetch_originals(runs, texts)
-
-    def trim(old: pa.Array, anchor_lists: pa.Array) -> list[pa.Array]:
+        with releasing_tables():
+            runs = materialize(_runs(_repeated_chunks(texts))).frame
+        scanned = materialize_table(_settle_and_sign(texts, _fetch_originals(runs, texts), min_words)).frame
+        settled = scanned.select("doc_id", F.explode("settled").alias("span"))
+        signed = scanned.select("doc_id", F.explode("signatures").alias("signature"))
+        repeated = settled.union(_repeated_windows(texts, signed, settled, min_words))
+        by_text = materialize(repeated.groupBy("doc_id").agg(F.collect_list("span").alias(found))).frame
+
+    def trim(old: pa.Array, span_lists: pa.Array) -> list[pa.Array]:
         new, spans = [], [[] for _ in range(len(old))]
-        for row in pc.indices_nonzero(pc.and_(old.is_valid(), anchor_lists.is_valid())).to_pylist():
+        for row in pc.indices_nonzero(pc.and_(old.is_valid(), span_lists.is_valid())).to_pylist():
             data = old[row].as_buffer().to_pybytes()
-            if repeats := list(_long_repeats(data, anchor_lists[row].as_py(), min_words)):
+            if repeats := _join(data, _own_spans(data, span_lists[row].as_py())):
                 text, spans[row] = _cut_out(data, repeats)
                 new.append(text)
         changed = pa.array(map(bool, spans), pa.bool_())
@@ -63,8 +71,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         removed = [sum(length for _, length in own) for own in spans]
         return [trimmed, pa.array(spans, _SPANS), pa.array(removed, pa.int64())]
 
-    anchored = docs.join(anchors.groupBy("doc_id").agg(F.collect_list("anchor").alias(found)), "doc_id", "left")
-    return add_columns(anchored, [F.col("text").cast("string"), F.col(found)], trim, _RESULT).drop(found)
+    marked = docs.join(by_text, "doc_id", "left")
+    return add_columns(marked, [F.col("text").cast("string"), F.col(found)], trim, _RESULT).drop(found)
 
 
 def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -144,22 +152,87 @@ def _fetch_originals(runs: DataFrame, texts: DataFrame) -> DataFrame:
     return sources.toDF("source_id", "source").join(runs, "source_id").select("doc_id", anchor.alias("anchor"))
 
 
+def _settle_and_sign(texts: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame:
+    """For each text, the spans that its anchors have ``settled`` and the ``signatures`` of the windows in none."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in in_slabs(batches):
+            settled, signed = [], []
+            for data, own in zip(slab["text"].to_pylist(), slab["anchors"].to_pylist()):
+                spans, version = list(_long_repeats(data, own or [], min_words)), _version(data)
+                settled.append([(version, *span) for span in spans])
+                signed.append(signatures(data, min_words, spans))
+            columns = [slab["doc_id"], pa.array(settled, _FOUND), pa.array(signed, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, names=["doc_id", "settled", "signatures"])
+
+    anchored = texts.join(anchors.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "doc_id", "left")
+    schema = "doc_id bigint, settled array<struct<version: bigint, start: int, end: int>>, signatures array<bigint>"
+    return map_batches(anchored, scan, schema)
+
+
+def _repeated_windows(texts: DataFrame, signed: DataFrame, settled: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id`` and ``span`` of every window that occurred before and is not ``settled``.
+
+    Only windows whose signature occurs twice are digested. Settled ones are not missed: none is the first of its kind.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in in_slabs(batches):
+            rows = slab.to_pylist()
+            by_text = [
+                digest_windows(row["text"], min_words, _own_spans(row["text"], row["spans"]), np.array(row["wanted"]))
+                for row in rows
+            ]
+            starts, ends, digests, again = map(np.concatenate, zip(*by_text))
+            owners = np.repeat(np.arange(len(slab)), [len(own[0]) for own in by_text])
+            versions = np.array([_version(row["text"]) for row in rows])[owners]
+            columns = [digests, slab["doc_id"].take(owners), versions, *np.array([starts, ends], np.int32), again]
+            yield pa.record_batch(columns, names=["digest", "doc_id", "version", "start", "end", "again"])
+
+    shared = materialize_table(signed.groupBy("signature").count().where("count > 1").drop("count")).frame
+    marks = signed.join(shared, "signature").unionByName(settled, allowMissingColumns=True).groupBy("doc_id")
+    listed = marks.agg(F.collect_set("signature").alias("wanted"), F.collect_list("span").alias("spans"))
+    suspects = materialize_table(listed.where("size(wanted) > 0"))
+    suspect_texts = narrowed_to_ids(texts, suspects).join(suspects.frame, "doc_id")
+    schema = "digest bigint, doc_id bigint, version bigint, start int, end int, again boolean"
+    windows = materialize_table(map_batches(suspect_texts, digest, schema)).frame
+    first_in_text = windows.where("NOT again")
+    origins = first_in_text.groupBy("digest").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("n"))
+    across = first_in_text.join(materialize_table(origins.where("n > 1").drop("n")).frame, "digest")
+    span = "doc_id", F.struct("version", "start", "end").alias("span")
+    return across.where("doc_id > source_id").select(*span).union(windows.where("again").select(*span))
+
+
+def _version(data: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(data) - 2**63
+
+
+def _own_spans(data: bytes, spans: list[dict]) -> list[tuple[int, int]]:
+    version = _version(data)
+    return [(span["start"], span["end"]) for span in spans if span["version"] == version]
+
+
 def _long_repeats(data: bytes, anchors: list[dict], min_words: int) -> Iterator[tuple[int, int]]:
-    """Confirm and grow the anchors of one text, join those that touch, and keep the long ones."""
-    grown = [
+    """Confirm and grow the anchors of one text, and keep the long ones."""
+    grown = {
         _grow(data, anchor["start"], anchor["end"], anchor["before"][::-1], anchor["after"])
         for anchor in anchors
         if xxhash.xxh64_intdigest(data[anchor["start"] : anchor["end"]], _SEED) == anchor["digest"] % 2**64
-    ]
+    }
+    for start, end in grown:
+        if end - start >= LONG_BYTES or len(data[start:end].split()) >= min_words:
+            yield start, end
+
+
+def _join(data: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Make one of the spans that touch, and take their ends off cut words and characters."""
     joined: list[list[int]] = []
-    for start, end in sorted(grown):
+    for start, end in sorted(spans):
         if joined and start <= joined[-1][1]:
             joined[-1][1] = max(joined[-1][1], end)
         else:
             joined.append([start, end])
-    for start, end in joined:
-        if end - start >= _LONG_BYTES or len(data[start:end].split()) >= min_words:
-            yield start, end
+    return [_grow(data, start, end, b"", b"") for start, end in joined]
 
 
 def _grow(data: bytes, start: int, end: int, backwards: bytes, onwards: bytes) -> tuple[int, int]:
@@ -174,7 +247,7 @@ def _grow(data: bytes, start: int, end: int, backwards: bytes, onwards: bytes) -
     following = data[end : end + 1] + onwards[after : after + 1]
     if preceding.strip() and (rest := _WORD_REST.match(data, start, end)):
         start = rest.end()
-    if following.strip() and (rest := _WORD_REST.match(data[max(start, end - _WORD_BYTES) : end][::-1])):
+    if following.strip() and (rest := _WORD_REST.match(data[max(start, end - WORD_BYTES) : end][::-1])):
         end -= rest.end() - 1
     while start < end and data[start] & 0xC0 == 0x80:
         start += 1

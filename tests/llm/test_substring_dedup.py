@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,6 +21,15 @@ def unrepeated_words(texts, min_words=50):
         yield [word for at, word in enumerate(words) if at not in repeated]
 
 
+def remaining_texts(spark, texts, min_words=50):
+    return [row.text for row in sorted(remove_repeats(documents(spark, list(enumerate(texts))), min_words).collect())]
+
+
+def count_unlike_brute_force(spark, texts, min_words=50):
+    pairs = zip(remaining_texts(spark, texts, min_words), unrepeated_words(texts, min_words), strict=True)
+    return sum(text.split() != words for text, words in pairs)
+
+
 def test_the_hash_equals_rolling_byte_by_byte():
     data, state, expected = prose(1, 40).encode(), 0, []
     for byte in data:
@@ -55,6 +66,23 @@ def test_exactly_the_later_copies_of_long_passages_go(spark, either_plan):
         assert text == row.text
 
 
+def test_a_large_group_of_edited_copies_is_cut_as_by_brute_force(spark):
+    draw, texts = random.Random(1), []
+    # Made up for the test: copies of one text, each with six words replaced.
+    for copy in range(400):
+        words = prose(8, 300).split()
+        for at in draw.sample(range(300), 6):
+            words[at] = f"<{copy}.{at}>"
+        texts.append(" ".join(words))
+    assert count_unlike_brute_force(spark, texts) == 0
+
+
+def test_an_unspaced_passage_goes_although_its_first_holder_has_only_a_part(spark):
+    passages = [prose(seed, 100, "日本語文字漢").replace(" ", "")[:335] for seed in range(10)]
+    texts = [text for passage in passages for text in (f"a{passage[:331]}a", f"b{passage}b", f"c{passage}c")]
+    assert remaining_texts(spark, texts) == ["cc" if text[0] == "c" else text for text in texts]
+
+
 def test_odd_rows(spark):
     long_text, unspaced = prose(3, 200_000), prose(4, 100, "日本語文字漢").replace(" ", "")
     line = f"{prose(5, 12)}\n"
