@@ -83,6 +83,14 @@ def test_an_unspaced_passage_goes_although_its_first_holder_has_only_a_part(spar
     assert remaining_texts(spark, texts) == ["cc" if text[0] == "c" else text for text in texts]
 
 
+def test_passages_of_very_short_words_are_cut_as_by_brute_force(spark):
+    draw = random.Random(2)
+    tables = [" ".join(str(draw.randrange(10 ** (n % 3 + 1))) for _ in range(49 + n % 4)) for n in range(60)]
+    texts = [f"{prose(n, 20)} <{n}> {table} [{n}] {prose(n + 500, 20)}" for n, table in enumerate(tables * 2)]
+    assert min(len(table) for table in tables if len(table.split()) == 50) == 99
+    assert count_unlike_brute_force(spark, texts) == 0
+
+
 def test_odd_rows(spark):
     long_text, unspaced = prose(3, 200_000), prose(4, 100, "日本語文字漢").replace(" ", "")
     line = f"{prose(5, 12)}\n"
