@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.tables import identified_texts, without_ids
+from tastemap.llm.tables import identified_texts, with_ids, without_ids
 from tastemap.runtime.limits import BROADCAST_BYTES, fits_broadcast, limit
 from tastemap.runtime.scratch import Counted, materialize_table
 
@@ -50,8 +50,8 @@ def find_leaks(
 
     An item has leaked if matching windows cover ``min_words`` of its words, or ``min_share`` of them. Case,
     punctuation and spacing do not count. A name is any word in mixed case. A window that has the item's own words
-    always counts. Others count if at least half of their words are fixed, each value of the item has one
-    replacement throughout, and different names stay different.
+    always counts. Others count if the whole match has fixed words for half a window, each value of the item has
+    one replacement throughout, and different names stay different.
 
     Items shorter than ``window`` are matched whole; null items and those of under four words match nothing.
     Documents are treated as by :func:`flag_leaks`.
@@ -61,18 +61,30 @@ def find_leaks(
     forms = items.select("item_id", F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text"))
     forms = _with_template(forms.withColumns({"form": F.xxhash64("text"), "item": F.xxhash64(F.lower("text"))}))
     sized = forms.withColumns({"item_words": F.size("words"), "width": F.least(F.size("words"), F.lit(window))})
-    item_windows = _windows(sized.where(F.col("item_words") >= min(window, _MIN_ITEM_WORDS)), window).select(
-        "key", "item_id", "item", "form", "item_words", "kinds", F.col("at").alias("item_at"), F.col("now").alias("was")
+    item_windows = _windows(sized.where(F.col("item_words") >= min(window, _MIN_ITEM_WORDS)), window).selectExpr(
+        "key", "loose", "item_id", "item", "form", "item_words", "kinds", "at AS item_at", "now AS was"
     )
-    known = materialize_table(item_windows, widths=F.collect_set(F.size("was")))
+    listed = materialize_table(item_windows, widths=F.collect_set(F.size("was")), loose=F.count_if("loose"))
+    known = listed.where("NOT loose")
 
-    widths = F.explode(F.lit(sorted(known.totals["widths"]) or [window]))
-    doc_windows = _windows(_with_template(identified_texts(docs)).withColumn("width", widths), window)
-    probes = doc_windows.select("key", "doc_id", "at", "now")
+    def doc_windows(texts: DataFrame) -> DataFrame:
+        widths = F.explode(F.lit(sorted(listed.totals["widths"]) or [window]))
+        return _windows(_with_template(texts).withColumn("width", widths), window)
+
+    texts, probed = identified_texts(docs), ["key", "doc_id", "at", "now"]
+    probes = doc_windows(texts).select(probed)
     if fits_broadcast(known.spark, known.rows, window * _WORD_BYTES):
         matches = probes.join(F.broadcast(known.frame), "key")
     else:
         matches = sieve(probes, known).join(known.frame, "key")
+    if listed.totals["loose"]:
+        # Loose keys fit any table of numbers, so they are looked up only where another window has aligned the item.
+        matches = materialize_table(matches).frame
+        alignments = matches.selectExpr("doc_id", "form", "at - item_at AS shift").distinct()
+        wanted = alignments.join(listed.frame.where("loose"), "form").withColumn("at", F.expr("item_at + shift"))
+        suspects = with_ids(texts, materialize_table(wanted.select("doc_id").distinct()))
+        further = doc_windows(suspects).where("loose").select(probed).join(wanted, ["key", "doc_id", "at"])
+        matches = matches.unionByName(further.drop("shift"))
     covered = _align(matches).groupBy("doc_id", "item_id", "item").agg(
         F.size(_union("places")).alias("matched_words"),
         F.max("item_words").alias("item_words"),
@@ -139,16 +151,16 @@ def _windows(templates: DataFrame, widest: int) -> DataFrame:
     """Each run of ``width`` words: its place ``at``, its words ``now``, their ``kinds`` and a join ``key``.
 
     Every window is keyed by its words, because capitals make other words names in a copy. One with placeholders is
-    listed again under its template, unless it has so many that it would match any table of numbers.
+    listed again under its template. That key is ``loose`` if the window has no fixed word.
     """
     last = F.size("words") - F.col("width") + 1
     placed = templates.withColumn("at", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
     cut = placed.withColumns({"kinds": F.slice("template", "at", "width"), "now": F.slice("words", "at", "width")})
     slots = reduce(operator.add, (F.when(_is_slot(F.get("kinds", at)), 1).otherwise(0) for at in range(widest)))
     by_words, by_template = F.xxhash64("now"), F.xxhash64("kinds")
-    is_template = F.col("slots").between(1, F.col("width") / 2)
-    keys = F.when(is_template, F.array(by_words, by_template)).otherwise(F.array(by_words))
-    return cut.withColumn("slots", slots).withColumn("key", F.explode(keys))
+    keys = F.when(F.col("slots") > 0, F.array(by_words, by_template)).otherwise(F.array(by_words))
+    keyed = cut.withColumn("slots", slots).select("*", F.posexplode(keys).alias("nth_key", "key"))
+    return keyed.withColumn("loose", (F.col("nth_key") > 0) & (F.col("slots") == F.col("width")))
 
 
 def _union(lists: Column | str) -> Column:
@@ -159,11 +171,13 @@ def _align(matches: DataFrame) -> DataFrame:
     """For each way to lay an item over a document, the ``places`` of the item that count and its ``changed_slots``."""
     places = F.sequence("item_at", F.col("item_at") + F.size("was") - 1)
     fillings = F.filter(F.arrays_zip("kinds", "was", "now"), lambda word: _is_slot(word.kinds))
+    fixed = F.filter(places, lambda _, at: ~_is_slot(F.get("kinds", at)))
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     aligned = matches.groupBy("doc_id", "item_id", "item", "form", "item_words", shift).agg(
         _union(places).alias("matching"),
         _union(F.when(F.col("was") == F.col("now"), places)).alias("verbatim"),
         _union(fillings).alias("fillings"),
+        (F.size(_union(fixed)) >= F.max(F.size("was")) / 2).alias("specific"),
     )
 
     def all_differ(values: Column) -> Column:
@@ -171,10 +185,11 @@ def _align(matches: DataFrame) -> DataFrame:
 
     names = F.filter("fillings", lambda slot: slot.kinds == _NAME)
     consistent = all_differ(F.col("fillings.was")) & all_differ(names.getField("now"))
+    counts = F.col("specific") & consistent
     changed = F.size(F.filter("fillings", lambda slot: slot.was != slot.now))
     return aligned.withColumns(
         {
-            "places": F.when(consistent, F.col("matching")).otherwise(F.col("verbatim")),
-            "changed_slots": F.when(consistent, changed).otherwise(0),
+            "places": F.when(counts, F.col("matching")).otherwise(F.col("verbatim")),
+            "changed_slots": F.when(counts, changed).otherwise(0),
         }
     )

@@ -55,6 +55,17 @@ def test_items_of_mostly_placeholders_match_only_with_their_own_values(spark):
     assert rows_of(leaks) == [(1, 7, 20, 20, 0)]
 
 
+def test_items_dense_in_slots_match_by_the_fixed_words_of_the_whole_match(spark, either_plan):
+    # Made up for the test: questions with few fixed words, and copies with other values.
+    money = "Tom has {} dollars and Ann has {} dollars. How many dollars do {} and Ann have?"
+    series, table = (" ".join(map(str, range(start, start + 20))) for start in (100, 300))
+    items = [money.format(3, 5, "Tom"), f"What is the mean of {series}?", f"sum of {series}"]
+    texts = [money.format(7, 9, "Tom"), f"What is the mean of {table}?", f"sum of {table}", money.format(7, 9, "Kim")]
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), frame(spark, list(enumerate(items)), ITEMS))
+    assert rows_of(leaks) == [(0, 0, 17, 17, 2), (1, 1, 25, 25, 20)]
+    assert_native(leaks)
+
+
 def test_a_benchmark_too_large_to_broadcast_lets_all_its_keys_and_few_others_reach_the_shuffle(spark):
     rows = spark.range(200_000).selectExpr("id", "xxhash64(id) AS key")
     with settings(spark, {BROADCAST_BYTES: 320_000}):
