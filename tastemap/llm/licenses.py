@@ -1,7 +1,7 @@
 """Finding licence texts and notices by the Dice coefficient of word bigrams. Built-in functions only.
 
-A licence may be a whole file or one line of it, so a text is compared as a whole and by paragraph, line and
-sentence. Case, punctuation, comment signs and the spelling of "licence" do not count.
+A licence may be a whole file or one line of it, so a text is compared as a whole and by run of paragraphs,
+paragraph, line and sentence. Case, punctuation, comment signs and the spelling of "licence" do not count.
 """
 
 import json
@@ -18,6 +18,11 @@ _MAX_TEMPLATE_CHARS = 8_000_000
 # Keeps a coefficient that is exactly at the threshold from being lost to rounding.
 _TOLERANCE = 1e-9
 
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+
+# Sets of bigrams. Those of runs have the numbers of their first and last paragraph.
+_SETS = "array<struct<first: int, last: int, bigrams: array<bigint>>>"
+
 
 def find_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = 0.8
@@ -25,7 +30,8 @@ def find_licenses(
     """``doc_id``, ``license``, ``dice`` and ``n_bigrams`` (of the template) for every passage like a template.
 
     ``templates`` are pairs of licence and text. A passage counts for its closest template only; ties go to the
-    longer template, then to the first licence by name. Odd rows are treated as by :func:`scan_licenses`.
+    longer template, then to the first licence by name. Of runs of paragraphs that overlap, the closest one counts.
+    Odd rows are treated as by :func:`scan_licenses`.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1.")
@@ -35,17 +41,23 @@ def find_licenses(
     known = _template_bigrams(docs.sparkSession, default_templates() if templates is None else templates)
 
     suspects = docs.select("doc_id", F.col("text").cast("string")).where(_holds_any(_telltale_bigrams(known, share)))
-    passages = suspects.select("doc_id", F.explode(_passages(F.col("text"))).alias("passage"))
-    sets = passages.select("doc_id", F.xxhash64("passage").alias("passage"), _words(F.col("passage")).alias("words"))
-    sets = sets.select("doc_id", "passage", F.array_distinct(_bigrams(F.col("words"))).alias("bigrams"))
-    bigrams = sets.selectExpr("doc_id", "passage", "size(bigrams) AS size", "explode_outer(bigrams) AS bigram")
+    cut = suspects.withColumns({"version": F.xxhash64("text"), "paragraphs": _paragraphs(F.col("text"))})
+    runs = _runs(F.col("paragraphs"), share, *known.agg(F.collect_set("bigram"), F.max("n_bigrams")).first())
+    passages = F.concat(F.transform(_passages(F.col("text")), _single_passage), runs)
+    sets = cut.select("doc_id", "version", F.posexplode(passages).alias("passage", "own"))
+    passage = "doc_id", "version", "passage", "first", "last"
+    sets = sets.selectExpr("doc_id", "version", "passage", "own.*", "size(own.bigrams) AS size")
+    bigrams = sets.selectExpr(*passage, "size", "explode_outer(bigrams) AS bigram")
 
     sizes = F.col("size"), F.col("n_bigrams")
     shared = bigrams.join(F.broadcast(known), "bigram").where(F.least(*sizes) >= share * F.greatest(*sizes))
-    overlaps = shared.groupBy("doc_id", "passage", "size", "template", "license", "n_bigrams")
+    overlaps = shared.groupBy(*passage, "size", "template", "license", "n_bigrams")
     scored = overlaps.agg((2 * F.size(F.collect_set("bigram")) / (sizes[0] + sizes[1])).alias("dice"))
-    closest = scored.where(F.col("dice") >= min_dice).groupBy("doc_id", "passage").agg(_closest())
-    return closest.select("doc_id", "closest.*")
+    closest = scored.where(F.col("dice") >= min_dice).groupBy(*passage).agg(_closest()).select(*passage, "closest.*")
+    match = F.struct(_order().alias("order"), F.expr("last - first"), "first", "last", "license", "dice", "n_bigrams")
+    by_text = closest.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(match)).alias("matches"))
+    kept = by_text.select("doc_id", F.inline(_without_overlaps(F.col("matches"))))
+    return kept.select("doc_id", "license", "dice", "n_bigrams")
 
 
 def scan_licenses(
@@ -62,11 +74,31 @@ def scan_licenses(
     return summed.select("doc_id", "closest.license", "closest.dice", "licenses")
 
 
+def _order() -> Column:
+    return F.struct(-F.col("dice"), -F.col("n_bigrams"), "license")
+
+
 def _closest() -> Column:
-    order = F.when(F.col("dice").isNotNull(), F.struct(-F.col("dice"), -F.col("n_bigrams"), "license"))
+    order = F.when(F.col("dice").isNotNull(), _order())
     return F.min_by(F.struct("license", "dice", "n_bigrams"), order).alias("closest")
 
 
+def _without_overlaps(matches: Column) -> Column:
+    """Go through sorted matches and skip the runs that overlap a kept one: part of a licence may resemble another."""
+
+    def add(kept: Column, run: Column) -> Column:
+        overlaps = F.exists(kept, lambda other: (other["first"] <= run["last"]) & (run["first"] <= other["last"]))
+        return F.when(overlaps, kept).otherwise(F.concat(kept, F.array(run)))
+
+    runs = F.aggregate(F.filter(matches, lambda match: match["first"].isNotNull()), F.slice(matches, 1, 0), add)
+    return F.concat(F.filter(matches, lambda match: match["first"].isNull()), runs)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once."""
+    return F.transform(F.array(value), lambda named: use(named))[0]
+
+
 def _words(text: Column) -> Column:
     plain = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -78,10 +110,77 @@ def _bigrams(words: Column, describe: Callable[[Column, Column], Column] = F.xxh
 
 
 def _passages(text: Column) -> Column:
-    separators = r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?])\s"
+    separators = _PARAGRAPH_BREAK, r"\n", r"(?<=[.!?])\s"
     return F.array_distinct(F.concat(F.array(text), *(F.split(text, separator) for separator in separators)))
 
 
+def _set(first: Column, last: Column, bigrams: Column) -> Column:
+    return F.struct(first.alias("first"), last.alias("last"), bigrams.alias("bigrams"))
+
+
+def _single_passage(passage: Column) -> Column:
+    nowhere = F.lit(None).cast("int")
+    return _set(nowhere, nowhere, F.array_distinct(_let(_words(passage), _bigrams)))
+
+
+def _paragraphs(text: Column) -> Column:
+    """For a text of several paragraphs, each one's place ``at``, ``bigrams``, and the bigrams across its two ends."""
+
+    def describe(all_words: Column) -> Column:
+        return F.transform(
+            all_words,
+            lambda words, at: F.struct(
+                at.alias("at"),
+                F.array_distinct(_bigrams(words)).alias("bigrams"),
+                F.xxhash64(F.element_at(F.get(all_words, at - 1), -1), words[0]).alias("before"),
+                F.xxhash64(F.element_at(words, -1), F.get(all_words, at + 1)[0]).alias("after"),
+            ),
+        )
+
+    parts = _let(F.split(text, _PARAGRAPH_BREAK), lambda parts: F.when(F.size(parts) > 1, parts))
+    return _let(F.filter(F.transform(parts, _words), lambda words: F.size(words) > 0), describe)
+
+
+def _runs(paragraphs: Column, share: float, known: list[int], largest: int | None) -> Column:
+    """The bigram sets of the runs of two or more paragraphs that could be the closest to some template.
+
+    One pass extends all open runs. A run is closed when it outgrows the ``largest`` template's bound, or has the same
+    set as a shorter one. None starts with a paragraph that gives it no ``known`` bigram, as it is closer without.
+    """
+    nothing = F.array().cast(_SETS)
+    if not known:
+        return nothing
+    is_known = _is_among(known)
+
+    def count_known(bigrams: Column) -> Column:
+        return F.size(F.call_function("filter", bigrams, is_known))
+
+    def step(state: Column, paragraph: Column) -> Column:
+        def advance(runs: Column) -> Column:
+            def is_open(run: Column, at: Column) -> Column:
+                shorter = F.array_size(F.get(runs, at + 1).bigrams)
+                return (share * F.size(run.bigrams) <= largest) & ~F.size(run.bigrams).eqNullSafe(shorter)
+
+            def is_candidate(run: Column, at: Column) -> Column:
+                size = F.size(run.bigrams)
+                is_new = size > F.size(F.get(state.open, at).bigrams)
+                return is_new & (share * size <= largest) & (count_known(run.bigrams) >= share * size)
+
+            own = F.array(_set(paragraph.at, paragraph.at, paragraph.bigrams))
+            opened = F.filter(own, lambda run: count_known(F.array_append(run.bigrams, paragraph.after)) > 0)
+            return F.struct(
+                F.concat(F.filter(runs, is_open), opened).alias("open"),
+                F.concat(state.found, F.filter(runs, is_candidate)).alias("found"),
+            )
+
+        added = F.array_append(paragraph.bigrams, paragraph.before)
+        grown = F.transform(state.open, lambda run: _set(run["first"], paragraph.at, F.array_union(run.bigrams, added)))
+        return _let(grown, advance)
+
+    start = F.struct(nothing.alias("open"), nothing.alias("found"))
+    return F.coalesce(F.aggregate(paragraphs, start, step, lambda state: state.found), nothing)
+
+
 def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """``template``, ``license``, ``n_bigrams`` and each distinct ``bigram`` with its number of ``letters``."""
     if sum(len(text) for _, text in templates) > _MAX_TEMPLATE_CHARS:
@@ -105,10 +204,14 @@ def _telltale_bigrams(known: DataFrame, share: float) -> list[int]:
     return telltale.agg(F.collect_set("bigram")).first()[0]
 
 
+def _is_among(bigrams: list[int]) -> Column:
+    return F.expr(f"bigram -> bigram IN ({', '.join(f'{bigram}L' for bigram in sorted(bigrams))})")
+
+
 def _holds_any(bigrams: list[int]) -> Column:
     """Whether ``text`` has one of the bigrams. Texts that have none cannot match, and are never cut into passages."""
     if not bigrams:
         return F.lit(False)
-    wanted = F.expr(f"bigram -> bigram IN ({', '.join(f'{bigram}L' for bigram in sorted(bigrams))})")
+    wanted = _is_among(bigrams)
     # The one-element array gives the words a name, so that the text is split once.
     return F.exists(F.array(_words(F.col("text"))), lambda words: F.call_function("exists", _bigrams(words), wanted))

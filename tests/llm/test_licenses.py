@@ -49,6 +49,18 @@ def test_licences_are_found_as_files_headers_lines_and_sentences(spark):
     assert_native(result)
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_file(spark):
+    def spread(key, words_each):
+        words = longest_text(key).split()
+        return "\n\n".join(" ".join(words[at : at + words_each]) for at in range(0, len(words), words_each))
+
+    cases = [(["BSD-2-Clause"], 40), (["BSD-3-Clause"], 9), (["MIT"], 5), (["BSD-2-Clause", "MIT"], 30)]
+    texts = ["\n\n".join([prose(1, 400), *(spread(key, size) for key in keys), prose(2, 400)]) for keys, size in cases]
+    result = scan_licenses(documents(spark, list(enumerate([*texts, "Released under the ISC License.\n\n" * 3000]))))
+    assert [row[2:] for row in rows_of(result)] == [*((1.0, keys) for keys, _ in cases), (1.0, ["ISC"])]
+    assert_native(result)
+
+
 def test_odd_rows(spark):
     notice = "Released under the ISC License."
     rows = [*enumerate(ODD_TEXTS), (20, notice), (20, notice), (None, notice), (21, f"{prose(6, 200_000)}\n{notice}")]
