@@ -8,6 +8,7 @@ problem is a short list of sums, which every task adds up for its own rows befor
 import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.arrays import runs, to_lists, to_matrix
-from tastemap.operators.blocks import Batches, Blocks
+from tastemap.operators.blocks import Batches, Blocks, summing_tasks
 from tastemap.operators.joins import ROW_BYTES, lookup_join
 from tastemap.operators.ratings import once_per_pair
-from tastemap.runtime.limits import fits_broadcast, task_count
+from tastemap.runtime.limits import fits_broadcast
 from tastemap.runtime.scratch import Counted, counted, materialize, materialize_table
 from tastemap.sources.models import DEFAULT_RANK, FactorModel
 
@@ -164,16 +165,44 @@ def _alternate(tallies: Counted, items: Counted, grid: Sequence[AlsSettings], re
         tallies = once_per_pair(tallies)
     if not items.rows:
         return FactorModel(*(items.spark.createDataFrame([], _vector_schema(key)) for key in _SIDES), rank)
-    if fits_broadcast(items.spark, items.rows, _BYTES_PER_SUM * sum(settings.n_sums for settings in grid)):
-        return FactorModel(*_alternate_by_broadcast(tallies, items, grid, refit_users), rank)
-    stored, sides = materialize_table(tallies.frame).frame, None
-    for settings, part in zip(grid, feature_slices(grid)):
-        start = items.select("item_id", F.slice("features", part.start + 1, settings.rank).alias("features"))
-        fitted = _alternate_by_joins(stored, start, settings, refit_users)
+
+    @cache
+    def by_user() -> Blocks:
+        work = tallies.rows * sum(settings.n_sums for settings in grid) / _SUMS_PER_ROW
+        return Blocks(tallies.frame, _SIDES, summing_tasks(tallies.spark, tallies.rows, work))
+
+    @cache
+    def stored() -> DataFrame:
+        return materialize_table(tallies.frame).frame
+
+    if _sums_fit(items, grid):
+        return FactorModel(*_alternate_by_broadcast(by_user(), items, grid, refit_users), rank)
+    groups, sides = _fitting_groups(items, grid), None
+    for group, part in zip(groups, _slices([feature_slices(group)[-1].stop for group in groups])):
+        start = items.select("item_id", F.slice("features", part.start + 1, part.stop - part.start).alias("features"))
+        if _sums_fit(items, group):
+            fitted = _alternate_by_broadcast(by_user(), start, group, refit_users)
+        else:
+            fitted = _alternate_by_joins(stored(), start, group[0], refit_users)
         sides = fitted if sides is None else tuple(map(_lay_end_to_end, sides, fitted))
     return FactorModel(*sides, rank)
 
 
+def _sums_fit(items: Counted, grid: Sequence[AlsSettings]) -> bool:
+    return fits_broadcast(items.spark, items.rows, _BYTES_PER_SUM * sum(settings.n_sums for settings in grid))
+
+
+def _fitting_groups(items: Counted, grid: Sequence[AlsSettings]) -> list[list[AlsSettings]]:
+    """Runs of models whose sums for all items fit into a task together. A model too large for that stands alone."""
+    groups: list[list[AlsSettings]] = []
+    for settings in grid:
+        if groups and _sums_fit(items, [*groups[-1], settings]):
+            groups[-1].append(settings)
+        else:
+            groups.append([settings])
+    return groups
+
+
 def feature_slices(grid: Sequence[AlsSettings]) -> list[slice]:
     """Where each model's elements lie in the vectors of :func:`train_together`."""
     return _slices([settings.rank for settings in grid])
@@ -208,17 +237,16 @@ def _alternate_by_joins(
 
 
 def _alternate_by_broadcast(
-    tallies: Counted, items: Counted, grid: Sequence[AlsSettings], refit_users: bool
+    by_user: Blocks, items: Counted, grid: Sequence[AlsSettings], refit_users: bool
 ) -> tuple[DataFrame, DataFrame]:
     """For a small catalogue: the tallies are shuffled once, not twice per iteration.
 
     In each pass a task solves its own users and at once turns them into sums per item, so user vectors are
     stored only at the end. A history is no longer than the catalogue, whose size has been checked.
     """
-    spark = tallies.spark
+    spark = items.spark
     sum_slices = _slices([settings.n_sums for settings in grid])
     n_sums = sum_slices[-1].stop
-    by_user = Blocks(tallies.frame, ["user_id", "item_id"], task_count(spark, tallies.rows * n_sums / _SUMS_PER_ROW))
 
     start = items.frame.toArrow().sort_by("item_id")
     item_ids = start["item_id"].to_numpy()

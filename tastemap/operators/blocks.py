@@ -105,6 +105,16 @@ class Blocks:
         return total.ravel()[:size]
 
 
+def summing_tasks(spark: SparkSession, rows: float, work: float) -> int:
+    """The number of partitions for :meth:`Blocks.sum`, given the rows and the total work.
+
+    Every task sends off a whole array, however few its rows. So work only decides how many cores take part, and each
+    of them gets as few tasks as the rows allow.
+    """
+    busy = min(spark.sparkContext.defaultParallelism, task_count(spark, work))
+    return busy * max(1, math.ceil(rows / busy / limit(spark, ROWS_PER_TASK)))
+
+
 def grid_shape(spark: SparkSession, rows: float, panel_rows: float, work: float) -> tuple[int, int]:
     """The numbers of partitions for the two sides of :meth:`Blocks.meet`, given their sizes and the total work.
 

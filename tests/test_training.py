@@ -7,11 +7,13 @@ import pytest
 
 from tastemap.operators import als
 from tastemap.operators.baseline import fit_biases
+from tastemap.operators.blocks import Blocks, summing_tasks
 from tastemap.operators.evaluation import backtest_all, predict_held_out, search_settings
 from tastemap.plans.factors import fold_in_users, tune_model
 from tastemap.plans.studies import backtest_model
 from tastemap.queries import sql, training
 from tastemap.queries.inputs import HOLDOUT_CUTOFF
+from tastemap.runtime.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from tastemap.sources.models import load_model
 from tastemap.sources.tables import SCHEMAS, table_path
 from tests import brute_force
@@ -65,6 +67,46 @@ def test_models_trained_together_each_follow_their_own_alternation(spark, either
             assert_same_vectors({key: vector[part] for key, vector in vectors_of(side).items()}, expected)
 
 
+def test_more_models_do_not_make_more_tasks_send_the_sums_of_all_items(spark, monkeypatch):
+    add_up, senders = Blocks.sum, []
+
+    def counting(blocks, accumulate, shape):
+        senders.append(add_up(blocks, lambda _: np.ones(1), (1,))[0])
+        return add_up(blocks, accumulate, shape)
+
+    monkeypatch.setattr(Blocks, "sum", counting)
+    stored, cores = tallies(spark, random_ratings(7)), spark.sparkContext.defaultParallelism
+    with settings(spark, {ROWS_PER_TASK: stored.rows}):
+        als.train_together(stored, [als.AlsSettings(6, 1, seed=seed) for seed in range(cores)])
+    assert senders == [cores]
+
+
+def test_summing_tasks_stay_within_their_rows_and_come_in_whole_waves(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {ROWS_PER_TASK: 100}):
+        counts = [summing_tasks(spark, rows, 30 * rows) for rows in (0, 100 * cores, 100 * cores + 1)]
+    assert counts == [1, cores, 2 * cores]
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "joined_ranks"), [(24_000, []), (20_000, [4])])
+def test_only_models_too_large_on_their_own_are_trained_by_joins(spark, monkeypatch, broadcast_bytes, joined_ranks):
+    by_joins, joined = als._alternate_by_joins, []
+
+    def recording(stored, items, one, refit_users):
+        joined.append(one.rank)
+        return by_joins(stored, items, one, refit_users)
+
+    monkeypatch.setattr(als, "_alternate_by_joins", recording)
+    stored = tallies(spark, random_ratings(7))
+    grid = [als.AlsSettings(rank, 2, seed=seed) for seed, rank in enumerate([2, 2, 4, 3])]
+    at_once = als.train_together(stored, grid)
+    with settings(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        in_groups = als.train_together(stored, grid)
+    assert joined == joined_ranks
+    assert_same_vectors(vectors_of(in_groups.users), vectors_of(at_once.users))
+    assert_same_vectors(vectors_of(in_groups.items), vectors_of(at_once.items))
+
+
 def test_training_on_files_converges(spark, sample_dir):
     good_lines = f"WITH {sql.TYPED_LINES} SELECT user_id, item_id, rating FROM typed_lines WHERE {sql.IS_USABLE}"
     ratings = sql_rows(sample_dir, good_lines)
