@@ -97,6 +97,10 @@ class Scorer:
         """A scorer for the co-occurrence matrix of ``tallies``."""
         return cls(materialize(build_matrix(tallies)))
 
+    def estimate_products(self, tallies: Counted) -> float:
+        """Roughly how many partial scores add up to :meth:`scores`, without a pass over the data."""
+        return tallies.rows * self._typical_row_length
+
     def scores(self, tallies: Counted) -> DataFrame:
         """``user_id``, ``item_id`` and ``score`` for every reached item, rated or not."""
         return self._multiply_in_tasks(tallies, k=None, unseen_only=False)

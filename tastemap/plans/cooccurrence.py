@@ -47,10 +47,15 @@ def write_sorted_stages(spark: SparkSession, ratings_path: str, output: str) ->
     return finish("write_sorted_stages", read_folders(spark, [output]), output=output)
 
 
+def _write_scores(tallies: Counted, matrix: Counted, path: str) -> None:
+    scorer = Scorer(matrix)
+    stages.write_scores(scorer.scores(tallies), path, scorer.estimate_products(tallies))
+
+
 def store_scores(tallies: Counted, matrix: Counted, output: str) -> DataFrame:
     """Write the scores stage below ``output`` and return it as stored."""
     path = f"{output}/{stages.SCORES}"
-    stages.write_scores(Scorer(matrix).scores(tallies), path)
+    _write_scores(tallies, matrix, path)
     return stages.read_scores(tallies.spark, path)
 
 
@@ -90,7 +95,7 @@ def resume_from_vectors(spark: SparkSession, input_paths: Sequence[str], output:
 
     def write_scores(path: str) -> None:
         matrix = materialize(stages.read_matrix(spark, f"{output}/{stages.MATRIX}"))
-        stages.write_scores(Scorer(matrix).scores(tally(entries())), path)
+        _write_scores(tally(entries()), matrix, path)
 
     write_once(spark, f"{output}/{stages.MATRIX}", write_matrix)
     write_once(spark, f"{output}/{stages.ITEM_RATINGS}", lambda path: stages.write_item_ratings(entries(), path))

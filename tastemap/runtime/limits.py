@@ -5,11 +5,13 @@ import math
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tastemap.broadcastBytes"
+PLAIN_SCORES = "spark.tastemap.plainScores"
 ROWS_PER_TASK = "spark.tastemap.rowsPerTask"
 TILE_SIZE = "spark.tastemap.tileSize"
 
 DEFAULTS = {
     BROADCAST_BYTES: 256 * 2**20,
+    PLAIN_SCORES: 100_000_000,
     ROWS_PER_TASK: 4_000_000,
     TILE_SIZE: 512,
 }

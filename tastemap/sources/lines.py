@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.fields import folder_name
 from tastemap.runtime import files
+from tastemap.runtime.limits import ROWS_PER_TASK, limit
 
 _WILDCARD = re.compile(r"[*?\[{]")
 
 # The scheme and the authority of a path.
 _ORIGIN = re.compile("[^/]*(?://[^/]*)?")
 
+# On lines of numbers, higher levels take several times as long and save little more.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
@@ -91,15 +95,20 @@ def read_folders(spark: SparkSession, paths: Sequence[str], only: Sequence[str]
     return lines.where(is_wanted(lines.file_path)).withColumn("source", folder_name(lines.file_path))
 
 
-def write_lines(frame: DataFrame, line: Column, path: str, order: Sequence[Column | str] = ()) -> None:
+def write_lines(
+    frame: DataFrame, line: Column, path: str, order: Sequence[Column | str] = (), compressed: bool = False
+) -> None:
     """Write ``line`` for every row into a new folder.
 
     With ``order``, the lines are sorted within and across the files, taken in name order. Rows that tie are
     spread by their input partition, so no key has to fit into one task.
+
+    If ``compressed``, the files are gzipped. A reader cannot split those, so each holds at most one task's rows.
     """
     if order:
         frame = frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    frame.select(line).write.text(path)
+    options = {**_GZIP, "maxRecordsPerFile": limit(frame.sparkSession, ROWS_PER_TASK)} if compressed else {}
+    frame.select(line).write.options(**options).text(path)
 
 
 def write_long_lines(pieces: DataFrame, path: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.functions.fields import decimal_text, evaluate_once, parse_id, parse_number, split_fields
+from tastemap.runtime.limits import PLAIN_SCORES, limit
 from tastemap.sources.lines import read_folders, write_lines
 from tastemap.sources.quarantine import first_fault
 
@@ -40,9 +41,14 @@ def write_item_ratings(ratings: DataFrame, path: str, ordered: bool = False) ->
     write_lines(ratings, line, path, ["item_id", "user_id"] if ordered else [])
 
 
-def write_scores(scores: DataFrame, path: str) -> None:
-    """Write ``user<TAB>item,score``."""
-    write_lines(scores, F.concat_ws("\t", "user_id", F.concat_ws(",", "item_id", "score")), path)
+def write_scores(scores: DataFrame, path: str, n_products: float = 0) -> None:
+    """Write ``user<TAB>item,score``.
+
+    A user has a line for every item reached, so this stage dwarfs all others. It is gzipped if ``n_products``, the
+    number of partial scores behind it, exceeds ``spark.tastemap.plainScores``.
+    """
+    line = F.concat_ws("\t", "user_id", F.concat_ws(",", "item_id", "score"))
+    write_lines(scores, line, path, compressed=n_products > limit(scores.sparkSession, PLAIN_SCORES))
 
 
 def read_vectors(spark: SparkSession, key: str, path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The co-occurrence recommender: its operators against brute force, and its jobs on real files."""
 
+import gzip
+
 import pytest
 
 from tastemap.operators.cooccurrence import MATRIX_SCHEMA, build_matrix
@@ -7,7 +9,7 @@ from tastemap.operators.ratings import latest_items
 from tastemap.operators.scoring import Scorer, score_users
 from tastemap.plans.cooccurrence import recommend_from_files, resume_from_vectors, score_stages
 from tastemap.plans.updates import merge_feed, remove_from_matrix, store_matrix, update_matrix
-from tastemap.runtime.limits import ROWS_PER_TASK
+from tastemap.runtime.limits import PLAIN_SCORES, ROWS_PER_TASK
 from tastemap.runtime.scratch import counted
 from tastemap.sources import stages
 from tastemap.sources.quarantine import BadInputError
@@ -100,6 +102,21 @@ def test_a_run_writes_all_four_stages_and_each_can_be_taken_up_again(spark, tmp_
         recommend_from_files(spark, source, str(tmp_path / "strict"), strict=True)
 
 
+def test_many_scores_are_the_same_lines_in_short_gzipped_files(spark, tmp_path):
+    source, plain = rating_file(tmp_path / "in.tsv", random_ratings(9, 40, 30, 300)), tmp_path / "plain"
+    scores = rows_of(recommend_from_files(spark, source, str(plain)).rows)
+    lines = sorted(lines_in(plain / "output4"))
+    inputs = {recommend_from_files: source, resume_from_vectors: [str(plain)], score_stages: [str(plain)]}
+    for job, given in inputs.items():
+        with settings(spark, {PLAIN_SCORES: 1000, ROWS_PER_TASK: 500}):
+            assert rows_of(job(spark, given, str(tmp_path / job.__name__)).rows) == scores
+        parts = [part.read_bytes() for part in (tmp_path / job.__name__ / "output4").glob("part-*")]
+        assert sum(map(len, parts)) < sum(map(len, lines)) / 2
+        unpacked = [gzip.decompress(part).decode().splitlines() for part in parts]
+        assert sorted(line for part in unpacked for line in part) == lines
+        assert max(map(len, unpacked)) == 500
+
+
 def test_a_dominant_user_gets_one_line_from_which_the_run_can_be_resumed(spark, tmp_path):
     ratings = [(0, 7, 5.0)] * 600 + random_ratings(7)
     with settings(spark, {ROWS_PER_TASK: 500, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
