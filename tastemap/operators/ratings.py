rerank_candidates_by_factors: keep a user's rows together

Symptom: The job shuffled 128 MB to process 17 MB of input.
Evidence: After tallying, the tallies were dealt by user three more times (8, 24 and 21 MB). Once the user vectors were too many to broadcast, the plan also shuffled all 50 candidates per user to join them.
Fix: Store the tallies once in buckets by user, and size, pair and score the histories from there. User vectors are joined in that partitioning, before scoring, so only the ten winners per user are shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 753 -> 637 s, shuffle 2.24 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.49 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 877 -> 238 MB; at 6 GB of input CPU 2768 -> 2278 s, shuffle 14.09 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.99 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1127 -> 997 s, shuffle 2.26 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.54 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 877 -> 168 MB.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.fields import is_finite
 from tastemap.operators.ranking import top_per_group
-from tastemap.runtime.scratch import Counted, materialize, materialize_table
+from tastemap.operators.tiles import grouping_tasks
+from tastemap.runtime.scratch import Bucketing, Counted, materialize, materialize_table
 
 RATING_COLUMNS = ("user_id", "item_id", "rating")
 TALLY_SCHEMA = "user_id bigint, item_id bigint, n_ratings bigint, rating_sum double"
@@ -48,6 +49,12 @@ def tally(ratings: DataFrame) -> Counted:
     return materialize_table(sum_by_pair(ratings))
 
 
+def bucketed_by_user(tallies: Counted) -> Counted:
+    """Store tallies by user, so that one shuffle serves all the steps that need whole histories."""
+    bucketing = Bucketing(grouping_tasks(tallies), "user_id")
+    return materialize_table(tallies.frame.repartition(*bucketing), bucketing)
+
+
 def once_per_pair(tallies: Counted) -> Counted:
     """Tallies that say only who rated what."""
     return tallies.select("user_id", "item_id", F.expr("1L AS n_ratings"), F.expr("1D AS rating_sum"))

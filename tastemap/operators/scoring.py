@@ -3,6 +3,7 @@ with a matrix entry ``(a, b, n)``. Items that none of their ratings reach get no
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from tastemap.operators.ratings import sum_by_pair, tally, users_of
 from tastemap.runtime.limits import fits_broadcast, task_count
 from tastemap.runtime.scratch import Counted, materialize
 
+Annotate = Callable[[DataFrame], DataFrame]
+
+_LIST_ENTRY = pa.struct({"rank": pa.int32(), "item_id": pa.int64(), "score": pa.float64()})
 _ENTRY_BYTES = 24
 
 # Products are formed a cache-sized slab at a time, and a few dozen cost as much as one Spark row.
@@ -74,6 +78,18 @@ def _multiply(tallies: pa.RecordBatch, matrix: SparseRows, k: int | None, unseen
         yield pa.record_batch({**ids, "score": scores, **ranked})
 
 
+def _list_best(histories: pa.ListArray, matrix: SparseRows, k: int, unseen_only: bool) -> pa.ListArray:
+    """For each history, sorted by item, the list of its ``k`` best items."""
+    # The place of a history stands in for its user.
+    tallies = pa.RecordBatch.from_struct_array(histories.flatten())
+    found = list(_multiply(tallies.append_column("user_id", histories.value_parent_indices()), matrix, k, unseen_only))
+    if not found:
+        return pa.array([[]] * len(histories), pa.list_(_LIST_ENTRY))
+    best = pa.concat_batches(found)
+    offsets = np.searchsorted(best["user_id"].to_numpy(), np.arange(len(histories) + 1))
+    return pa.ListArray.from_arrays(offsets, best.select(_LIST_ENTRY.names).to_struct_array())
+
+
 class Scorer:
     """Scores tallies against one matrix, which need not be symmetric.
 
@@ -105,12 +121,43 @@ class Scorer:
         """``user_id``, ``item_id`` and ``score`` for every reached item, rated or not."""
         return self._multiply_in_tasks(tallies, k=None, unseen_only=False)
 
-    def top(self, tallies: Counted, k: int = LIST_LENGTH, unseen_only: bool = False) -> DataFrame:
-        """``user_id``, ``rank``, ``item_id`` and ``score`` of each user's best items; ties go to the lower id."""
+    def top(
+        self, tallies: Counted, k: int = LIST_LENGTH, unseen_only: bool = False, annotate: Annotate | None = None
+    ) -> DataFrame:
+        """``user_id``, ``rank``, ``item_id`` and ``score`` of each user's best items; ties go to the lower id.
+
+        ``annotate`` joins further columns by ``user_id``. It is applied where the rows are partitioned by user anyway,
+        whereas a join to the result would shuffle every list.
+        """
+        if annotate and self._shared is not None:
+            users = self._lists(tallies, k, unseen_only, annotate)
+            return users.selectExpr("user_id", "inline(list)", "* EXCEPT (user_id, list)")
         ranked = self._multiply_in_tasks(tallies, k, unseen_only)
         if self._shared is None:
             ranked = top_per_group(ranked, "user_id", [F.desc("score"), "item_id"], k)
-        return ranked.select("user_id", "rank", "item_id", "score")
+        ranked = ranked.select("user_id", "rank", "item_id", "score")
+        return annotate(ranked) if annotate else ranked
+
+    def _work(self, tallies: Counted) -> float:
+        return tallies.rows * max(1.0, self._typical_row_length / _PRODUCTS_PER_ROW)
+
+    def _lists(self, tallies: Counted, k: int, unseen_only: bool, annotate: Annotate) -> DataFrame:
+        """One row per user with their ``list``, so that what is joined to a user passes through Python only once."""
+
+        def score(batches: Batches) -> Batches:
+            matrix, step = SparseRows(*shared.value), math.ceil(_SLAB_PRODUCTS / max(1, k))
+            for batch in batches:
+                for start in range(0, len(batch), step):
+                    some = batch.slice(start, step)
+                    lists = _list_best(some["_history"], matrix, k, unseen_only)
+                    yield some.drop_columns("_history").append_column("list", lists)
+
+        shared, tasks, rows = self._shared, task_count(tallies.spark, self._work(tallies)), tallies.frame
+        by_user = rows if tallies.buckets_by("user_id") >= tasks else rows.repartition(tasks, "user_id")
+        history = F.expr("sort_array(collect_list(struct(item_id, rating_sum))) AS _history")
+        users = annotate(by_user.groupBy("user_id").agg(history))
+        kept = users.drop("_history").schema.toDDL()
+        return users.mapInArrow(score, f"{kept}, list array<struct<rank int, item_id bigint, score double>>")
 
     def _multiply_in_tasks(self, tallies: Counted, k: int | None, unseen_only: bool) -> DataFrame:
         def score(matrix: SparseRows, histories: Batches) -> Batches:
@@ -119,7 +166,7 @@ class Scorer:
 
         shared, order = self._shared, ["user_id", "item_id"]
         weights = tallies.frame.select(*order, "rating_sum")
-        work = tallies.rows * max(1.0, self._typical_row_length / _PRODUCTS_PER_ROW)
+        work = self._work(tallies)
         schema = "user_id bigint, item_id bigint, score double" + ("" if k is None else ", rank int")
         if shared is not None:
             by_user = weights.repartition(task_count(tallies.spark, work), "user_id").sortWithinPartitions(*order)

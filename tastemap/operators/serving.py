@@ -57,19 +57,27 @@ def similar_items(items: DataFrame, rank: int, k: int = LIST_LENGTH) -> DataFram
     return top_matches(units, neighbors, rank, k, skip=itself, decimals=9).withColumnRenamed("score", "cosine")
 
 
-def with_vectors(pairs: DataFrame, model: FactorModel, few_per_user: bool = False) -> DataFrame:
-    """Add ``user_features`` and ``item_features``, null where the model has none.
+def _row_bytes(model: FactorModel) -> int:
+    return ROW_BYTES + 16 * model.rank
+
+
+def with_user_vectors(rows: DataFrame, model: FactorModel, few_per_user: bool = False) -> DataFrame:
+    """Add ``user_features``, null where the model has none.
 
     ``few_per_user`` promises that no user has many rows, which saves looking for heavy ones.
     """
-    row_bytes = ROW_BYTES + 16 * model.rank
     users = counted(model.users.selectExpr("user_id", "features AS user_features"))
-    items = counted(model.items.selectExpr("item_id", "features AS item_features"))
     if few_per_user:
-        pairs = pairs.join(broadcast_if_small(users, row_bytes), "user_id", "left")
-    else:
-        pairs = lookup_join(pairs, users, ["user_id"], "left", row_bytes)
-    return lookup_join(pairs, items, ["item_id"], "left", row_bytes)
+        return rows.join(broadcast_if_small(users, _row_bytes(model)), "user_id", "left")
+    return lookup_join(rows, users, ["user_id"], "left", _row_bytes(model))
+
+
+def with_vectors(pairs: DataFrame, model: FactorModel, few_per_user: bool = False) -> DataFrame:
+    """Add ``item_features``, null where the model has none, and :func:`with_user_vectors` unless they are there."""
+    if "user_features" not in pairs.columns:
+        pairs = with_user_vectors(pairs, model, few_per_user)
+    items = counted(model.items.selectExpr("item_id", "features AS item_features"))
+    return lookup_join(pairs, items, ["item_id"], "left", _row_bytes(model))
 
 
 def predict(pairs: DataFrame, model: FactorModel, few_per_user: bool = False) -> DataFrame:
@@ -125,7 +133,11 @@ def answer_requests(requests: DataFrame, model: FactorModel, k: int = LIST_LENGT
 
 
 def rerank(shortlists: DataFrame, model: FactorModel, k: int = LIST_LENGTH) -> DataFrame:
-    """Order short lists of scored items by the model's ``prediction``; items without one come last, by score."""
-    predicted = predict(shortlists.select("user_id", "item_id", "score"), model, few_per_user=True)
+    """Order short lists of scored items by the model's ``prediction``; items without one come last, by score.
+
+    Of lists that bring their ``user_features`` along, only the ``k`` winners are shuffled by user.
+    """
+    needed = [name for name in shortlists.columns if name in ("user_id", "item_id", "score", "user_features")]
+    predicted = predict(shortlists.select(*needed), model, few_per_user=True)
     order = [F.desc_nulls_last("prediction"), F.desc("score"), "item_id"]
     return top_per_group(predicted, "user_id", order, k).select("user_id", "rank", "item_id", "score", "prediction")

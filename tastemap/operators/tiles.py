@@ -1,5 +1,7 @@
 """The within-group step of a sparse matrix product, in tiles of bounded size."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from tastemap.runtime.scratch import Counted, materialize
 _TYPICAL_GROUP_SIZE = 16
 
 
+def grouping_tasks(members: Counted) -> int:
+    """The number of tasks in which :func:`tiled_product` gathers the groups. As many buckets save it a shuffle."""
+    return task_count(members.spark, members.rows * _TYPICAL_GROUP_SIZE)
+
+
 def tiled_product(members: Counted, group: str, member: str, left: Column, right: Column | None = None) -> DataFrame:
     """Combine each ``left`` value of a group with each of its ``right`` values, as columns of those names.
 
@@ -26,8 +33,12 @@ def tiled_product(members: Counted, group: str, member: str, left: Column, right
     lefts = F.collect_list("_left")
     sides = lefts.alias("_left"), (lefts if right is None else F.collect_list("_right")).alias("_right")
     small = lookup_join(values, large, [group], "anti") if large.rows else values
-    spread = small.repartition(task_count(spark, members.rows * _TYPICAL_GROUP_SIZE), group)
+    wanted, buckets = grouping_tasks(members), members.buckets_by(group)
+    spread = small if buckets >= wanted else small.repartition(wanted, group)
     tiles = spread.groupBy(group).agg(*sides).select("_left", "_right")
+    if (buckets_per_task := buckets // wanted) > 1:
+        # Every task shuffles its own sums of the combinations, so needless tasks would add to the shuffle.
+        tiles = tiles.coalesce(math.ceil(buckets / buckets_per_task))
 
     if large.rows:
         piece = F.pmod(F.xxhash64(member), F.col("_pieces")).alias("_piece")

@@ -1,9 +1,12 @@
 """Queries that serve from the data folder's saved factor model, alone or with co-occurrence."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators import serving
 from tastemap.operators.evaluation import compare_recommenders, measure_exposure
+from tastemap.operators.ratings import bucketed_by_user
 from tastemap.operators.scoring import Scorer
 from tastemap.plans.factors import export_reports, serve_items, serve_model
 from tastemap.plans.lists import publish_blended_lists, publish_model_lists, publish_titled_lists
@@ -170,7 +173,9 @@ WHERE user_id IN (SELECT user_id FROM used INTERSECT SELECT user_id FROM model_u
 def rerank_candidates_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortlist 50 unseen items per user by co-occurrence, and keep the ten that the model rates highest."""
     tallies = history_tallies(spark, data_dir)
-    return serving.rerank(Scorer.from_tallies(tallies).top(tallies, 50, unseen_only=True), load_model(spark, data_dir))
+    by_user, model = bucketed_by_user(tallies), load_model(spark, data_dir)
+    add_vectors = partial(serving.with_user_vectors, model=model, few_per_user=True)
+    return serving.rerank(Scorer.from_tallies(by_user).top(by_user, 50, unseen_only=True, annotate=add_vectors), model)
 
 
 RERANKED_LISTS_SQL = f"""

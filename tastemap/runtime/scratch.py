@@ -6,12 +6,12 @@ from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.runtime.files import make_temporary
+from tastemap.runtime.files import make_temporary, qualified
 from tastemap.runtime.settings import preferring
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -22,6 +22,13 @@ _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
+class Bucketing(NamedTuple):
+    """Rows dealt into so many ``buckets`` by a hash of ``key``, as ``repartition`` deals them."""
+
+    buckets: int
+    key: str
+
+
 @dataclass(frozen=True)
 class Counted:
     """A DataFrame known to hold at most ``rows`` rows, with any other totals measured along the way."""
@@ -29,16 +36,21 @@ class Counted:
     frame: DataFrame
     rows: int
     totals: Mapping[str, Any] = field(default_factory=dict)
+    bucketing: Bucketing | None = None
 
     @property
     def spark(self) -> SparkSession:
         return self.frame.sparkSession
 
     def select(self, *columns: Column | str) -> "Counted":
-        return Counted(self.frame.select(*columns), self.rows)
+        return Counted(self.frame.select(*columns), self.rows, bucketing=self.bucketing)
 
     def where(self, condition: Column | str) -> "Counted":
-        return Counted(self.frame.where(condition), self.rows)
+        return Counted(self.frame.where(condition), self.rows, bucketing=self.bucketing)
+
+    def buckets_by(self, key: str) -> int:
+        """The number of tasks that can group the rows by ``key`` without a shuffle; 0 if they are not stored so."""
+        return self.bucketing.buckets if self.bucketing and self.bucketing.key == key else 0
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -91,11 +103,14 @@ def materialize(frame: DataFrame, **totals: Column) -> Counted:
     return Counted(stored, measured["rows"], measured)
 
 
-def materialize_table(frame: DataFrame, **totals: Column) -> Counted:
+def materialize_table(frame: DataFrame, bucketing: Bucketing | None = None, **totals: Column) -> Counted:
     """Like :func:`materialize`, but through a Parquet table: slower to write and faster to read many times.
 
     It also has a true size. A checkpoint inherits the optimizer's estimate, which a loop with self-joins squares
     on every turn until planning itself stalls.
+
+    If ``frame`` was repartitioned by a ``bucketing``, the table keeps it, and is grouped or joined by that key without
+    another shuffle.
     """
     spark = frame.sparkSession
     path, delete = make_temporary(spark, _own_folder(spark), "step")
@@ -103,6 +118,20 @@ def materialize_table(frame: DataFrame, **totals: Column) -> Counted:
         releases.callback(delete)
     observed, observation = _observed(frame, totals)
     with preferring(spark, _DROP_SHUFFLE_FILES):
-        observed.write.parquet(path, mode="append")
+        if bucketing:
+            stored = _store_in_buckets(observed, bucketing, path)
+        else:
+            observed.write.parquet(path, mode="append")
+            stored = spark.read.schema(frame.schema).parquet(path)
     measured = observation.get
-    return Counted(spark.read.schema(frame.schema).parquet(path), measured["rows"], measured)
+    return Counted(stored, measured["rows"], measured, bucketing)
+
+
+def _store_in_buckets(frame: DataFrame, bucketing: Bucketing, path: str) -> DataFrame:
+    """Spark buckets only named tables. This one is external, so its files and the frame outlive the name."""
+    spark, name = frame.sparkSession, f"tastemap_{uuid.uuid4().hex}"
+    frame.write.bucketBy(*bucketing).saveAsTable(name, "parquet", path=qualified(spark, path))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

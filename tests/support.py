@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -67,6 +68,11 @@ def rows_of(result):
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def shuffle_keys(plan):
+    """The columns by which each exchange of a printed plan deals its rows, from the last exchange to the first."""
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"\bExchange \w+\((.*)\), ", plan)]
+
+
 def write_parquet(path, rows, schema):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, schema), path)
