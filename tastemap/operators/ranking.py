capped_history_cooccurrence: shuffle the ratings once

Symptom: The job shuffled 78 MB to process 14 MB of ratings.
Evidence: Nearly every rating crossed the network three times: by user and item to drop repeats (25 MB), by user to keep the latest (23 MB), and by user again to be paired (16 MB, and 2 MB to size the histories).
Fix: Deal the ratings by user once, drop repeats and rank there, and store the kept items in the same buckets for the matrix. A counting pass with a result of fixed size finds hot users, whose repeats are still collapsed first. Writing a bucket needs no sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 242 -> 246 s, shuffle 0.81 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.45 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 302 -> 84 MB; at 6 GB of input CPU 797 -> 781 s, shuffle 4.93 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 2.72 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 839 -> 369 MB; with hot keys, at 1 GB of input CPU 235 -> 248 s, shuffle 0.62 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.43 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 235 -> 84 MB.

@@ -12,7 +12,7 @@ from tastemap.runtime.scratch import Counted, materialize
 LIST_LENGTH = 10
 
 
-def top_per_group(frame: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
+def top_per_group(frame: DataFrame, group: str | list[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with a ``rank`` from 1.
 
     Spark applies the limit in every task before it shuffles, so a large group is never gathered.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemap.functions.fields import is_finite
 from tastemap.operators.ranking import top_per_group
+from tastemap.operators.skew import split_hot_keys
 from tastemap.operators.tiles import grouping_tasks
 from tastemap.runtime.scratch import Bucketing, Counted, materialize, materialize_table
 
@@ -61,10 +62,16 @@ def once_per_pair(tallies: Counted) -> Counted:
 
 
 def latest_items(ratings: DataFrame, k: int) -> Counted:
-    """Tallies of each user's ``k`` most recently rated items, once each. Unknown times are the oldest."""
-    dated = ratings.groupBy("user_id", "item_id").agg(F.max("ts").alias("ts"))
-    kept = top_per_group(dated, "user_id", [F.desc_nulls_last("ts"), "item_id"], k)
-    return once_per_pair(materialize_table(kept.select("user_id", "item_id")))
+    """Tallies of each user's ``k`` most recently rated items, once each. Unknown times are the oldest.
+
+    The ratings are shuffled once, by user, and stored in those buckets. Only hot users' repeats are dropped before.
+    """
+    even, hot = split_hot_keys(ratings.select("user_id", "item_id", "ts"), "user_id")
+    rows = even.frame.unionByName(hot.groupBy("user_id", "item_id").agg(F.max("ts").alias("ts")))
+    bucketing, latest = Bucketing(grouping_tasks(even), "user_id"), F.desc_nulls_last("ts")
+    dated = top_per_group(rows.repartition(*bucketing), ["user_id", "item_id"], [latest], 1)
+    kept = top_per_group(dated, "user_id", [latest, "item_id"], k)
+    return once_per_pair(materialize_table(kept.select("user_id", "item_id"), bucketing))
 
 
 def users_of(rows: DataFrame) -> Counted:

@@ -19,6 +19,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Once a table is stored, the shuffles that made it are dead. Spark would keep their files until its next collection.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A task that holds a single bucket has nothing to sort. With this, Spark sorts only once a second bucket turns up.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 _releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
@@ -130,7 +133,8 @@ def materialize_table(frame: DataFrame, bucketing: Bucketing | None = None, **to
 def _store_in_buckets(frame: DataFrame, bucketing: Bucketing, path: str) -> DataFrame:
     """Spark buckets only named tables. This one is external, so its files and the frame outlive the name."""
     spark, name = frame.sparkSession, f"tastemap_{uuid.uuid4().hex}"
-    frame.write.bucketBy(*bucketing).saveAsTable(name, "parquet", path=qualified(spark, path))
+    with preferring(spark, _WRITE_UNSORTED):
+        frame.write.bucketBy(*bucketing).saveAsTable(name, "parquet", path=qualified(spark, path))
     try:
         return spark.table(name)
     finally:

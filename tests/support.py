@@ -70,7 +70,7 @@ def rows_of(result):
 
 def shuffle_keys(plan):
     """The columns by which each exchange of a printed plan deals its rows, from the last exchange to the first."""
-    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"\bExchange \w+\((.*)\), ", plan)]
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"\bExchange (.*)", plan)]
 
 
 def write_parquet(path, rows, schema):

@@ -4,10 +4,13 @@ from functools import partial
 
 import pytest
 
+from tastemap.operators import ratings as rating_operators
 from tastemap.operators import serving
 from tastemap.operators.cooccurrence import build_matrix
-from tastemap.operators.ratings import bucketed_by_user
+from tastemap.operators.ratings import bucketed_by_user, latest_items
 from tastemap.operators.scoring import Scorer
+from tastemap.operators.skew import split_hot_keys
+from tastemap.queries.matrix import RECENT_MATRIX_SQL, capped_history_cooccurrence
 from tastemap.queries.serving import RERANKED_LISTS_SQL, rerank_candidates_by_factors
 from tastemap.runtime import limits
 from tastemap.runtime.scratch import Bucketing, materialize_table
@@ -37,6 +40,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, plan_of):
+    """The plans of the tallies that are stored during a test."""
+    plans = []
+
+    def note_and_store(rows, *arguments):
+        plans.append(plan_of(rows))
+        return materialize_table(rows, *arguments)
+
+    monkeypatch.setattr(rating_operators, "materialize_table", note_and_store)
+    return plans
+
+
 def data_folder(path, **tables):
     for name, rows in tables.items():
         write_parquet(table_path(path, name), rows, SCHEMAS[name])
@@ -86,3 +102,32 @@ def test_user_vectors_may_be_joined_before_or_after_scoring(spark, either_plan,
     early = scorer.top(bucketed_by_user(stored), 6, unseen_only=True, annotate=add_vectors)
     late = scorer.top(stored, 6, unseen_only=True)
     assert rows_of(serving.rerank(early, model, 4)) == rows_of(serving.rerank(late, model, 4))
+
+
+@pytest.mark.parametrize("hot_key", ["7L", "bigint(NULL)"])
+def test_a_hot_key_is_set_apart_and_no_row_is_lost(spark, hot_key):
+    rows = spark.range(100_000).selectExpr(f"if(id % 5 = 0, {hot_key}, id) AS key")
+    even, hot = split_hot_keys(rows, "key")
+    assert even.frame.where(f"key <=> {hot_key}").isEmpty()
+    assert hot.count() < 20_100
+    assert even.frame.count() + hot.count() == even.rows == 100_000
+
+
+def test_capped_histories_are_shuffled_once_on_their_way_into_the_matrix(spark, tmp_path, plan_of, stored_plans):
+    ratings = [(*rating, number % 9) for number, rating in enumerate(random_ratings(3, 90, 90, 8000))]
+    data = data_folder(tmp_path, ratings=ratings)
+    matrix = capped_history_cooccurrence(spark, data)
+    assert [shuffle_keys(plan) for plan in stored_plans] == [[["user_id"]]]
+    assert ["user_id"] not in shuffle_keys(plan_of(matrix))
+    assert_same_table(matrix.toArrow(), run_sql(data, RECENT_MATRIX_SQL))
+
+
+@pytest.mark.parametrize("rows_per_task", [10**6, 2000, 200], ids=["no hot user", "one", "all"])
+def test_latest_items_of_odd_rows_do_not_depend_on_who_is_hot(spark, rows_per_task):
+    repeats = [(1, 10, ts) for ts in range(20)] + [(1, 20, None), (1, 30, 3), (1, 30, None), (1, 40, 3)]
+    nulls = [(None, 10, 1), (None, 20, 2), (None, 30, 3), (2, None, None), (2, 20, None), (2, 10, None), (2, 10, None)]
+    ratings = frame(spark, repeats + nulls, "user_id bigint, item_id bigint, ts bigint")
+    with settings(spark, {limits.ROWS_PER_TASK: rows_per_task}):
+        kept = latest_items(ratings, 2).frame.select("user_id", "item_id")
+        assert rows_of(kept) == [(None, 20), (None, 30), (1, 10), (1, 30), (2, None), (2, 10)]
+        assert rows_of(build_matrix(latest_items(ratings.where("ts < 0"), 2))) == []
