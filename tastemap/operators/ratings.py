@@ -56,6 +56,17 @@ def bucketed_by_user(tallies: Counted) -> Counted:
     return materialize_table(tallies.frame.repartition(*bucketing), bucketing)
 
 
+def tally_by_user(ratings: DataFrame) -> Counted:
+    """:func:`tally` and :func:`bucketed_by_user` in one shuffle, for ratings that are cheap to scan again.
+
+    Only hot users are tallied before they are dealt to their bucket.
+    """
+    even, hot = split_hot_keys(ratings, "user_id")
+    bucketing = Bucketing(grouping_tasks(even), "user_id")
+    tallies = sum_by_pair(even.frame.repartition(*bucketing))
+    return materialize_table(tallies.unionByName(sum_by_pair(hot).repartition(*bucketing)), bucketing)
+
+
 def once_per_pair(tallies: Counted) -> Counted:
     """Tallies that say only who rated what."""
     return tallies.select("user_id", "item_id", F.expr("1L AS n_ratings"), F.expr("1D AS rating_sum"))

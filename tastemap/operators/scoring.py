@@ -90,6 +90,11 @@ def _list_best(histories: pa.ListArray, matrix: SparseRows, k: int, unseen_only:
     return pa.ListArray.from_arrays(offsets, best.select(_LIST_ENTRY.names).to_struct_array())
 
 
+def _nest(ranked: DataFrame, users: DataFrame) -> DataFrame:
+    lists = ranked.groupBy("user_id").agg(F.expr("sort_array(collect_list(struct(rank, item_id, score))) AS list"))
+    return lists.join(users, "user_id", "right").withColumn("list", F.coalesce("list", F.array()))
+
+
 class Scorer:
     """Scores tallies against one matrix, which need not be symmetric.
 
@@ -122,26 +127,34 @@ class Scorer:
         return self._multiply_in_tasks(tallies, k=None, unseen_only=False)
 
     def top(
-        self, tallies: Counted, k: int = LIST_LENGTH, unseen_only: bool = False, annotate: Annotate | None = None
+        self,
+        tallies: Counted,
+        k: int = LIST_LENGTH,
+        unseen_only: bool = False,
+        annotate: Annotate | None = None,
+        nested: bool = False,
     ) -> DataFrame:
         """``user_id``, ``rank``, ``item_id`` and ``score`` of each user's best items; ties go to the lower id.
 
         ``annotate`` joins further columns by ``user_id``. It is applied where the rows are partitioned by user anyway,
-        whereas a join to the result would shuffle every list.
+        whereas a join to the result would shuffle every list. Likewise, ``nested`` saves grouping the result: every
+        user gets one row, with a ``list`` of ``rank``, ``item_id`` and ``score`` that may be empty.
         """
-        if annotate and self._shared is not None:
+        if (annotate or nested) and self._shared is not None:
             users = self._lists(tallies, k, unseen_only, annotate)
-            return users.selectExpr("user_id", "inline(list)", "* EXCEPT (user_id, list)")
+            return users if nested else users.selectExpr("user_id", "inline(list)", "* EXCEPT (user_id, list)")
         ranked = self._multiply_in_tasks(tallies, k, unseen_only)
         if self._shared is None:
             ranked = top_per_group(ranked, "user_id", [F.desc("score"), "item_id"], k)
         ranked = ranked.select("user_id", "rank", "item_id", "score")
+        if nested:
+            ranked = _nest(ranked, tallies.frame.select("user_id").distinct())
         return annotate(ranked) if annotate else ranked
 
     def _work(self, tallies: Counted) -> float:
         return tallies.rows * max(1.0, self._typical_row_length / _PRODUCTS_PER_ROW)
 
-    def _lists(self, tallies: Counted, k: int, unseen_only: bool, annotate: Annotate) -> DataFrame:
+    def _lists(self, tallies: Counted, k: int, unseen_only: bool, annotate: Annotate | None) -> DataFrame:
         """One row per user with their ``list``, so that what is joined to a user passes through Python only once."""
 
         def score(batches: Batches) -> Batches:
@@ -155,7 +168,8 @@ class Scorer:
         shared, tasks, rows = self._shared, task_count(tallies.spark, self._work(tallies)), tallies.frame
         by_user = rows if tallies.buckets_by("user_id") >= tasks else rows.repartition(tasks, "user_id")
         history = F.expr("sort_array(collect_list(struct(item_id, rating_sum))) AS _history")
-        users = annotate(by_user.groupBy("user_id").agg(history))
+        histories = by_user.groupBy("user_id").agg(history)
+        users = annotate(histories) if annotate else histories
         kept = users.drop("_history").schema.toDDL()
         return users.mapInArrow(score, f"{kept}, list array<struct<rank int, item_id bigint, score double>>")
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tastemap.operators.cooccurrence import MATRIX_SCHEMA, build_matrix
 from tastemap.operators.ranking import LIST_LENGTH
-from tastemap.operators.ratings import TALLY_SCHEMA, sum_by_pair, usable
+from tastemap.operators.ratings import RATING_COLUMNS, TALLY_SCHEMA, sum_by_pair, tally_by_user, usable
 from tastemap.operators.scoring import Scorer
-from tastemap.runtime.scratch import Counted, counted, materialize
+from tastemap.runtime.scratch import Counted, counted, materialize, releasing_tables
 from tastemap.sources.buckets import keys_of
 from tastemap.sources.versions import latest_per, sum_per
 from tastemap.streaming.feed import FeedJob
@@ -33,9 +33,20 @@ class RefreshedLists(FeedJob):
         )
 
     def pin_inputs(self) -> None:
-        if not self._matrix.next_batch():
-            self._histories.commit(0, sum_by_pair(usable(self._ratings)), self._ratings.count())
-            self._matrix.commit(0, build_matrix(counted(self._histories.read(0))))
+        if self._matrix.next_batch():
+            return
+        with releasing_tables():
+            if self._histories.next_batch():
+                # An earlier start stopped halfway, and the ratings may have changed since.
+                tallies = counted(self._histories.read(0))
+            else:
+                tallies = tally_by_user(usable(self._ratings))
+                self._histories.commit(0, tallies.frame, self._ratings.count())
+            self._matrix.commit(0, build_matrix(tallies))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # Spark cannot see which columns a batch will use, and would shuffle them all to drop copies.
+        return super().prepare(stream.select("event_id", *RATING_COLUMNS))
 
     @cached_property
     def _scorer(self) -> Scorer:
@@ -44,11 +55,9 @@ class RefreshedLists(FeedJob):
     def process(self, batch: Counted, batch_id: int) -> None:
         # Batch 0 of the histories is the past, so the events of batch n are stored under n + 1.
         self._histories.commit(batch_id + 1, sum_by_pair(batch.frame), batch.rows)
-        users = keys_of(batch.frame, "user_id")
-        ranked = self._scorer.top(materialize(self._histories.read(batch_id + 1, users)), self._k, unseen_only=True)
-        lists = ranked.groupBy("user_id").agg(F.expr("collect_list(struct(rank, item_id, score)) AS list"))
-        # A user who has run out of candidates still needs a row, to replace their old list.
-        self._lists.commit(batch_id, lists.join(users.values.frame, "user_id", "right"))
+        theirs = materialize(self._histories.read(batch_id + 1, keys_of(batch.frame, "user_id")))
+        # A user who has run out of candidates gets an empty list, which replaces their old one.
+        self._lists.commit(batch_id, self._scorer.top(theirs, self._k, unseen_only=True, nested=True))
 
     def read(self) -> DataFrame:
         return self._lists.read().select("user_id", F.inline("list"))

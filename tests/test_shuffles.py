@@ -7,16 +7,22 @@ import pytest
 from tastemap.operators import ratings as rating_operators
 from tastemap.operators import serving
 from tastemap.operators.cooccurrence import build_matrix
-from tastemap.operators.ratings import bucketed_by_user, latest_items
+from tastemap.operators.ratings import bucketed_by_user, latest_items, tally_by_user
 from tastemap.operators.scoring import Scorer
 from tastemap.operators.skew import split_hot_keys
+from tastemap.plans.streams import follow_recommendations
 from tastemap.queries.matrix import RECENT_MATRIX_SQL, capped_history_cooccurrence
 from tastemap.queries.serving import RERANKED_LISTS_SQL, rerank_candidates_by_factors
+from tastemap.queries.streams import REFRESHED_LISTS_SQL
 from tastemap.runtime import limits
 from tastemap.runtime.scratch import Bucketing, materialize_table
 from tastemap.sources.models import FactorModel
 from tastemap.sources.tables import SCHEMAS, table_path
+from tastemap.sources.versions import BatchTable
+from tastemap.streaming import recommendations
+from tastemap.streaming.inputs import stream_table
 from tests import brute_force
+from tests.odd_tables import at
 from tests.support import (
     assert_same_table,
     frame,
@@ -28,7 +34,7 @@ from tests.support import (
     tallies,
     write_parquet,
 )
-from tests.test_cooccurrence import flat
+from tests.test_cooccurrence import fail, flat
 
 
 @pytest.fixture
@@ -131,3 +137,56 @@ def test_latest_items_of_odd_rows_do_not_depend_on_who_is_hot(spark, rows_per_ta
         kept = latest_items(ratings, 2).frame.select("user_id", "item_id")
         assert rows_of(kept) == [(None, 20), (None, 30), (1, 10), (1, 30), (2, None), (2, 10)]
         assert rows_of(build_matrix(latest_items(ratings.where("ts < 0"), 2))) == []
+
+
+@pytest.mark.parametrize("rows_per_task", [10**6, 8000, 200], ids=["no hot user", "one", "all"])
+def test_tallies_of_odd_rows_do_not_depend_on_who_is_hot(spark, rows_per_task):
+    nulls = [(None, 10, 1.0), (None, 10, 2.0), (2, None, 1.0), (2, 10, None)]
+    ratings = [(0, 7, 0.5)] * 1000 + random_ratings(3) + nulls
+    with settings(spark, {limits.ROWS_PER_TASK: rows_per_task}):
+        stored = tally_by_user(frame(spark, ratings))
+        assert rows_of(stored.frame) == rows_of(tallies(spark, ratings).frame)
+        assert rows_of(build_matrix(stored)) == rows_of(build_matrix(tallies(spark, ratings)))
+
+
+def test_refreshing_regroups_neither_tallies_nor_lists(spark, odd_dir, tmp_path, monkeypatch, plan_of, stored_plans):
+    plans, commit = {}, BatchTable.commit
+
+    def note_and_commit(table, batch_id, rows, *arguments):
+        plans[table.path.rpartition("/")[2]] = plan_of(rows)
+        commit(table, batch_id, rows, *arguments)
+
+    monkeypatch.setattr(BatchTable, "commit", note_and_commit)
+    feed, ratings = table_path(odd_dir, "rating_feed"), table_path(odd_dir, "ratings")
+    lists = follow_recommendations(spark, feed, ratings, str(tmp_path)).rows
+    assert_same_table(lists.toArrow(), run_sql(odd_dir, REFRESHED_LISTS_SQL))
+    assert [len(shuffle_keys(plan)) for plan in stored_plans] == [1]
+    assert shuffle_keys(plans["matrix"].split("collect_list", 1)[1]) == []
+    assert shuffle_keys(plans["lists"].partition("MapInArrow")[0]) == []
+    job = recommendations.RefreshedLists(spark, str(tmp_path), frame(spark, []))
+    assert job.prepare(stream_table(spark, feed, "rating_feed")).columns == ["event_id", "user_id", "item_id", "rating"]
+
+
+def test_nested_lists_hold_the_same_entries_and_every_user(spark, either_plan):
+    stored = tallies(spark, [*random_ratings(3), (55, 999, 1.0)])
+    scorer = Scorer.from_tallies(stored)
+    lists = dict(scorer.top(stored, 3, unseen_only=True, nested=True).collect())
+    entries = sorted((user, *entry) for user in lists for entry in lists[user])
+    assert entries == rows_of(scorer.top(stored, 3, unseen_only=True))
+    assert lists[55] == []
+
+
+@pytest.mark.parametrize(
+    ("history", "rating", "expected"),
+    [([10, 20], 4.0, [(2, 1, 20, 4.0)]), ([10, 20], None, []), ([], 4.0, [])],
+    ids=["plain", "no usable event", "no history"],
+)
+def test_a_start_that_stops_halfway_keeps_its_ratings(spark, tmp_path, monkeypatch, history, rating, expected):
+    write_parquet(tmp_path / "ratings" / "old", [(1, item, 5.0, 0) for item in history], SCHEMAS["ratings"])
+    feed = write_parquet(tmp_path / "feed", [(1, 2, 10, rating, at(0), at(0))] * 2, SCHEMAS["rating_feed"])
+    run = partial(follow_recommendations, spark, feed, str(tmp_path / "ratings"), str(tmp_path / "job"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(recommendations, "build_matrix", fail)
+        run()
+    write_parquet(tmp_path / "ratings" / "appended", [(3, 10, 5.0, 0), (3, 30, 5.0, 0)], SCHEMAS["ratings"])
+    assert rows_of(run().rows) == expected
